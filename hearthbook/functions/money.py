@@ -25,8 +25,8 @@ def difference(minuend: str, subtrahend: str) -> Column:
 
 
 def mean(amount: Column, count: Column) -> Column:
-    """The unrounded quotient of a total and its row count."""
-    return amount.cast("double") / count
+    """The double nearest to a total divided by its row count. Whole cents convert exactly."""
+    return (amount * 100).cast("double") / (count * 100)
 
 
 def ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.jobs import database as database_jobs
-from hearthbook.jobs import exports, load, rebuild, reports
+from hearthbook.jobs import exports, load, onboarding, rebuild, reports
 from hearthbook.jobs.datasets import publish
 from hearthbook.jobs.statement_import import import_statement_lines
 from hearthbook.jobs.transaction_store import TransactionStore
@@ -26,6 +26,15 @@ def ledger_load(spark: SparkSession, folder: str, output: str | None = None) ->
     return load.load_ledgers(records, output or scratch_path(spark, "load")).outcome
 
 
+def ledger_onboarding(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the new households and store them under ledger-wide ids; returns old and new ids."""
+    output = output or scratch_path(spark, "onboarding")
+    loaded = load.load_ledgers(read_table(spark, folder, LOAD_RECORDS), f"{output}/loaded")
+    renumbered = onboarding.renumber(loaded.ledger, Ledger.read(spark, folder))
+    rebuild.save_ledger(renumbered.ledger, f"{output}/ledger")
+    return publish(renumbered.id_map, output, "id_map")
+
+
 def ledger_rebuild(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the ledger anew by month and open it to SQL; returns control figures."""
     return rebuild.rebuild_ledger(spark, folder, output or scratch_path(spark, "ledger"))

@@ -19,6 +19,7 @@ from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.ranking import assign_ids
 from hearthbook.schema import ID, STATEMENT_LINES, TEXT, TIMESTAMP, TRANSACTIONS
 from hearthbook.sources.stored import StoredTable
+from hearthbook.sources.tables import with_defaults
 
 # The reason given when a column breaks its rules, in the order in which columns are checked.
 _REASONS = {
@@ -113,13 +114,7 @@ def _deliver(journal: StoredTable, store: TransactionStore, quarantine: StoredTa
 
 def _as_transactions(entries: DataFrame) -> DataFrame:
     typed = {name: _parsed(name) for name in _REASONS}
-    defaults = {
-        "tags": F.lit(None),
-        "notes": F.lit(None),
-        "created_at": F.col("loaded_at"),
-        "updated_at": F.col("loaded_at"),
-    }
-    return entries.withColumns(typed | defaults).select(TRANSACTIONS.columns)
+    return with_defaults(entries.withColumns(typed), TRANSACTIONS, F.col("loaded_at"))
 
 
 def _parsed(name: str) -> Column:

@@ -52,6 +52,14 @@ class Ledger:
 
         return cls(spark, open_table)
 
+    def with_transactions(self, transactions: DataFrame) -> Self:
+        """This ledger with other transactions, such as merged or cleaned ones."""
+
+        def open_table(table: Table) -> DataFrame:
+            return transactions if table is schema.TRANSACTIONS else self._open(table)
+
+        return type(self)(self.spark, open_table)
+
     def table(self, table: Table) -> DataFrame:
         """The declared columns of one of the seven tables."""
         return self._open(table).drop(MONTH_PARTITION)

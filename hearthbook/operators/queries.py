@@ -1,6 +1,6 @@
 """Every analysis as one call on a data folder, with its standard parameters.
 
-The folder holds the tables as ``<table>.parquet``. These are what ``hearthbook query`` runs; for
+The folder holds the tables as ``<table>.parquet``. These are what ``hearthbook run`` runs; for
 other parameters, or to compose analyses, call the operators themselves.
 """
 
@@ -13,6 +13,7 @@ from hearthbook.ledger import DEFAULT_AS_OF, Ledger
 from hearthbook.operators import (
     accounts,
     anomalies,
+    audit,
     budgets,
     cashflow,
     categories,
@@ -29,6 +30,7 @@ from hearthbook.operators import (
     report,
     sketches,
     spending,
+    statements,
 )
 from hearthbook.plans import ranking
 from hearthbook.schema import LOAD_RECORDS, STATEMENT_LINES
@@ -335,6 +337,31 @@ def dashboard_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return enrichment.dashboard_transactions(Ledger.read(spark, folder))
 
 
+def add_period_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """All transactions, categorized or not, with their month, quarter and week labels."""
+    return enrichment.add_period_columns(Ledger.read(spark, folder).transactions)
+
+
+def round_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly totals per category type, with their means rounded to cents for display."""
+    return enrichment.round_measures(cashflow.monthly_type_totals(Ledger.read(spark, folder)))
+
+
+def report_documents(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each household's monthly report as one Markdown document."""
+    return report.report_documents(report.monthly_report(Ledger.read(spark, folder), as_of))
+
+
+def ledger_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared constraint with the number of stored rows that break it."""
+    return audit.ledger_audit(Ledger.read(spark, folder))
+
+
+def resent_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The statement uploads that repeat an earlier one line for line."""
+    return statements.resent_batches(read_table(spark, folder, STATEMENT_LINES))
+
+
 def check_required(spark: SparkSession, folder: str) -> DataFrame:
     """The required fields that load records lack."""
     return records.check_required(read_table(spark, folder, LOAD_RECORDS))

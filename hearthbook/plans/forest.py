@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.plans.joins import splittable_join
-from hearthbook.plans.lineage import checkpoint, checkpoint_and_measure
+from hearthbook.plans.lineage import checkpoint
 
 
 @dataclass(frozen=True)
@@ -41,21 +41,20 @@ def climb(links: DataFrame, label: str | None = None) -> Ascent:
     at_root = F.col("ancestor").isNull()
     rooted, pending, hops = known.where(at_root), known.where(~at_root), []
     while True:
-        advanced, counts = checkpoint_and_measure(
+        advanced = checkpoint(
             _with_ancestor_state(pending, rooted.unionByName(pending)).select(
                 "node",
                 "above.ancestor",
                 (F.col("length") + F.col("above.length")).alias("length"),
                 F.concat("above.path", "path").alias("path"),
-            ),
-            arrived=F.count_if(at_root),
-            pending=F.count_if(~at_root),
+            )
         )
-        if counts["arrived"]:
+        arrived, under_way = advanced.agg(F.count_if(at_root), F.count_if(~at_root)).first()
+        if arrived:
             hops.append(pending.select("node", "ancestor"))
             rooted, pending = rooted.unionByName(advanced.where(at_root)), advanced.where(~at_root)
         # A deeper rooted node would have had an ancestor that arrived in this step.
-        if not counts["arrived"] or not counts["pending"]:
+        if not arrived or not under_way:
             return Ascent(rooted.select("node", (F.col("length") - 1).alias("level"), "path"), hops)
 
 

@@ -1,0 +1 @@
+"""Sample data for demos and load tests, generated by Spark for any number of households."""

@@ -1,0 +1,19 @@
+"""Stand-in transactions for the households in a data folder, for demos that must not show theirs."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hearthbook.ledger import DEFAULT_AS_OF, Ledger
+from hearthbook.samples import transactions
+
+
+def generate_income(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """A year of sample salaries on every household's own accounts and income category."""
+    return transactions.generate_income(Ledger.read(spark, folder), as_of)
+
+
+def generate_expenses(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """A year of sample debits for every household, following habits learned from the real ones."""
+    ledger = Ledger.read(spark, folder)
+    return transactions.generate_expenses(ledger, transactions.learn_habits(ledger), as_of)

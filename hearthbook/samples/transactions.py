@@ -1,0 +1,166 @@
+"""Sample salaries and purchases for a ledger's own accounts and categories.
+
+Every draw is a hash of the seed and the row's identity, so neither partitioning nor a retried task
+can change the data. The rows have no ids yet.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
+from decimal import Decimal
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hearthbook.functions.transactions import in_income_category
+from hearthbook.ledger import Ledger
+from hearthbook.operators.merchants import merchant_debits
+from hearthbook.operators.totals import with_category
+from hearthbook.plans.ranking import first_per_group, top_per_group
+from hearthbook.plans.running import Span, running_count, with_running
+from hearthbook.schema import MONEY
+
+# The shape of the sample: days in a month, the salary's range and the debits on one day.
+DAYS_PER_MONTH = 30
+SALARY_RANGE = (4800, 5200)
+DAILY_DEBITS = (2, 8)
+
+SALARY_CATEGORY = "Salary"
+
+_DRAW_STEPS = 1 << 53
+
+
+@dataclass(frozen=True)
+class SpendingHabit:
+    """How often, relative to other habits, a category is spent in, for how much and where."""
+
+    category_name: str
+    weight: float
+    low: Decimal | int
+    high: Decimal | int
+    merchants: Sequence[str] = ("Corner Shop",)
+
+
+def learn_habits(ledger: Ledger, categories: int = 12, merchants: int = 5) -> list[SpendingHabit]:
+    """The commonest category names of a real ledger, with typical amounts and top merchants."""
+    debits = with_category(merchant_debits(ledger), ledger.categories, "category_name")
+    amounts = debits.groupBy("category_name").agg(
+        F.count("*").alias("weight"), F.percentile_approx("amount", [0.1, 0.9]).alias("range")
+    )
+    visits = debits.groupBy("category_name", "merchant").count()
+    favourites = (
+        top_per_group(visits, ["category_name"], [F.desc("count"), "merchant"], merchants)
+        .groupBy("category_name")
+        .agg(F.sort_array(F.collect_list("merchant")).alias("merchants"))
+    )
+    commonest = amounts.join(favourites, "category_name").orderBy(F.desc("weight"), "category_name")
+    return [
+        SpendingHabit(row["category_name"], row["weight"], *row["range"], row["merchants"])
+        for row in commonest.take(categories)
+    ]
+
+
+def generate_income(ledger: Ledger, as_of: date, months: int = 12, seed: int = 0) -> DataFrame:
+    """A salary on every first of a month, into one of the household's checking accounts.
+
+    It is booked on the income category named ``SALARY_CATEGORY``, or else on the first one.
+    """
+    preference = [F.col("category_name") != SALARY_CATEGORY, "category_id"]
+    salary = first_per_group(ledger.categories.where(in_income_category()), ["household_id"], preference)
+    accounts = _numbered_accounts(ledger, "checking")
+    paydays = _days(accounts, as_of, months).where(F.dayofmonth("transaction_date") == 1)
+    return (
+        _on_random_account(paydays.withColumn("serial", F.lit(0)), accounts, seed)
+        .join(salary.select("household_id", "category_id"), "household_id")
+        .select(
+            *_identity(),
+            _amount_between(*map(F.lit, SALARY_RANGE), seed).alias("amount"),
+            F.lit("Monthly pay").alias("description"),
+            F.lit("Employer").alias("merchant"),
+            F.lit("credit").alias("transaction_type"),
+        )
+    )
+
+
+def generate_expenses(
+    ledger: Ledger, habits: Sequence[SpendingHabit], as_of: date, months: int = 12, seed: int = 0
+) -> DataFrame:
+    """A few debits on every day, on the household's checking accounts and credit cards.
+
+    A debit drawn for a category that its household does not have is left out.
+    """
+    accounts = _numbered_accounts(ledger, "checking", "credit_card")
+    fewest, most = DAILY_DEBITS
+    debits_today = fewest + _draw_index(most - fewest + 1, "debits", seed)
+    debits = (
+        _days(accounts, as_of, months)
+        .withColumn("serial", F.lit(0))
+        .withColumn("serial", F.explode(F.sequence(F.lit(1), debits_today)))
+    )
+    named = ledger.categories.groupBy("household_id", "category_name").agg(
+        F.min("category_id").alias("category_id")
+    )
+    merchant = F.get("merchants", _draw_index(F.size("merchants"), "merchant", seed))
+    return (
+        _on_random_account(debits, accounts, seed)
+        .withColumn("habit", _draw_habit(habits, seed))
+        .select("*", "habit.*")
+        .join(named, ["household_id", "category_name"])
+        .select(
+            *_identity(),
+            _amount_between(F.col("low"), F.col("high"), seed).alias("amount"),
+            F.concat(F.lit("Paid to "), merchant).alias("description"),
+            merchant.alias("merchant"),
+            F.lit("debit").alias("transaction_type"),
+        )
+    )
+
+
+def _identity() -> list[str]:
+    """``serial`` tells apart a household's rows of one day; the salary has 0."""
+    return ["household_id", "transaction_date", "serial", "account_id", "category_id"]
+
+
+def _draw(purpose: str, seed: int) -> Column:
+    """A number from 0 up to 1 that depends only on the seed, the purpose and the row."""
+    hashed = F.xxhash64(F.lit(seed), F.lit(purpose), "household_id", "transaction_date", "serial")
+    return F.pmod(hashed, F.lit(_DRAW_STEPS)) / _DRAW_STEPS
+
+
+def _draw_index(choices: Column | int, purpose: str, seed: int) -> Column:
+    return F.floor(_draw(purpose, seed) * choices).cast("int")
+
+
+def _amount_between(low: Column, high: Column, seed: int) -> Column:
+    return (low + (high - low) * _draw("amount", seed)).cast(MONEY)
+
+
+def _draw_habit(habits: Sequence[SpendingHabit], seed: int) -> Column:
+    """One of the habits as a struct, chosen in proportion to its weight."""
+    options = F.array(
+        [F.struct(*map(F.lit, (h.category_name, h.low, h.high, list(h.merchants)))) for h in habits]
+    ).cast("array<struct<category_name:string,low:double,high:double,merchants:array<string>>>")
+    point = _draw("habit", seed) * sum(habit.weight for habit in habits)
+    bounds = accumulate(habit.weight for habit in habits[:-1])
+    return F.get(options, sum(((point >= bound).cast("int") for bound in bounds), F.lit(0)))
+
+
+def _numbered_accounts(ledger: Ledger, *account_types: str) -> DataFrame:
+    """The accounts of these types, with their ``number`` among the household's ``choices``."""
+    accounts = ledger.accounts.where(F.col("account_type").isin(*account_types))
+    measures = {"number": running_count(Span.THROUGH), "choices": running_count(Span.WHOLE)}
+    ids = accounts.select("household_id", "account_id")
+    return with_running(ids, ["household_id"], ["account_id"], measures)
+
+
+def _days(accounts: DataFrame, as_of: date, months: int) -> DataFrame:
+    """Every day of the sample, both ends included, for each household that has such accounts."""
+    first_day = as_of - timedelta(days=months * DAYS_PER_MONTH)
+    days = F.explode(F.sequence(F.lit(first_day), F.lit(as_of))).alias("transaction_date")
+    return accounts.where(F.col("number") == 1).select("household_id", "choices", days)
+
+
+def _on_random_account(rows: DataFrame, accounts: DataFrame, seed: int) -> DataFrame:
+    chosen = rows.withColumn("number", 1 + _draw_index(F.col("choices"), "account", seed))
+    return chosen.join(accounts.drop("choices"), ["household_id", "number"])

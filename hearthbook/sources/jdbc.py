@@ -29,7 +29,7 @@ class Database:
     batch_size: int = DEFAULT_BATCH_SIZE
 
     def read(self, spark: SparkSession, table: str, schema: StructType, key: str) -> DataFrame:
-        """The columns of ``schema``, fetched in parallel ranges of the whole-number ``key``."""
+        """The table, typed as in ``schema`` and fetched in parallel ranges of its ``key``."""
         extremes = f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}'
         low, high = self._reader(spark).option("query", extremes).load().first()
         reader = self._reader(spark).options(
@@ -40,7 +40,7 @@ class Database:
             upperBound=high or 0,
             numPartitions=self.connections,
         )
-        return reader.load().select(schema.names)
+        return reader.load()
 
     def append(self, rows: DataFrame, table: str, key: str) -> None:
         """Insert, in batches, the rows whose ``key`` the table lacks; create it if it is missing.
@@ -50,7 +50,7 @@ class Database:
         """
         self._write(rows.limit(0), table, "ignore")
         present = self.read(rows.sparkSession, table, rows.select(key).schema, key)
-        missing = rows.join(present, key, "left_anti")
+        missing = rows.join(present.select(key), key, "left_anti")
         self._write(missing.repartition(self.connections, key), table, "append")
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
@@ -64,27 +64,31 @@ class Database:
         ).save()
 
 
+def configured_database(spark: SparkSession) -> Database:
+    """The database at ``spark.hearthbook.jdbc.url``, with the other such settings as properties."""
+    settings = {
+        name.removeprefix(SETTINGS_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTINGS_PREFIX)
+    }
+    if "url" not in settings:
+        raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+    return Database(settings.pop("url"), settings)
+
+
 @contextmanager
 def session_database(spark: SparkSession, database: Database | None = None) -> Iterator[Database]:
-    """The given database, or else the one in the session's ``spark.hearthbook.jdbc.*`` settings.
+    """The given database, or else the configured one.
 
     With neither, a single-machine session gets a new Derby database inside its own process, which
     is shut down afterwards. Executors in other processes cannot reach that one.
     """
-    settings = {
-        name.removeprefix(SETTINGS_PREFIX): value
-        for name, value in spark.conf.getAll.items()
-        if name.startswith(SETTINGS_PREFIX)
-    }
-    if database is not None:
-        yield database
-    elif "url" in settings:
-        yield Database(settings.pop("url"), settings)
-    elif runs_on_one_machine(spark):
+    is_configured = spark.conf.get(f"{SETTINGS_PREFIX}url", None) is not None
+    if database is not None or is_configured or not runs_on_one_machine(spark):
+        yield database or configured_database(spark)
+    else:
         with _embedded_database(spark) as embedded:
             yield embedded
-    else:
-        raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
 
 
 @contextmanager

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hearthbook.schema import Table
+from hearthbook.schema import TIMESTAMP, Field, Table
 from hearthbook.sources.csv import TIMESTAMP_FORMAT, read_csv, write_csv
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
@@ -55,6 +56,24 @@ def stream_table(
     return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
 
 
+def with_defaults(rows: DataFrame, table: Table, load_time: Column | None = None) -> DataFrame:
+    """The rows in the table's columns and types, with defaults for the columns they lack.
+
+    Missing timestamps become ``load_time``, by default now. Nulls in given columns stay null.
+    """
+
+    def value(field: Field) -> Column:
+        if field.name in rows.columns:
+            return F.col(field.name)
+        if field.required:
+            raise ValueError(f"{table.name} needs the column {field.name}")
+        if field.type == TIMESTAMP:
+            return F.localtimestamp() if load_time is None else load_time
+        return F.lit(field.default)
+
+    return rows.select([value(field).cast(field.type).alias(field.name) for field in table.fields])
+
+
 def literal_frame(
     spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
 ) -> DataFrame:
