@@ -62,23 +62,25 @@ def recommendations(ledger: Ledger, as_of: date) -> DataFrame:
 
 
 def monthly_report(ledger: Ledger, as_of: date) -> DataFrame:
-    """Every household's report as lines, ordered by ``section_no`` and ``line_no``.
+    """The report of every household with an account, as lines ordered by ``section_no`` and ``line_no``.
 
     ``label`` and ``value`` hold a line's subject and figure, and ``line`` its displayed text.
     Sections are numbered as in ``SECTIONS``, from 1; one with nothing to show has no lines.
     """
-    # Both feed three sections, and have at most ten rows per household.
+    # The key figures and the leading budgets each feed three sections.
     kpis = checkpoint(month_kpis(ledger, as_of))
-    budgets = checkpoint(_leading_budgets(ledger, as_of, BUDGET_LINES))
+
+    def of_recipients(rows: DataFrame) -> DataFrame:
+        return rows.join(kpis, "household_id", "left_semi")
+
+    budgets = checkpoint(of_recipients(_leading_budgets(ledger, as_of, BUDGET_LINES)))
     sections = [
         _title_lines(kpis, as_of),
         _summary_lines(kpis),
         _alert_lines(budgets),
         _budget_lines(budgets),
-        _trend_lines(recent_spending_trend(ledger, as_of).join(kpis, "household_id", "left_semi")),
-        _expense_lines(
-            top_expenses(ledger, as_of, EXPENSE_LINES).join(kpis, "household_id", "left_semi")
-        ),
+        _trend_lines(of_recipients(recent_spending_trend(ledger, as_of))),
+        _expense_lines(of_recipients(top_expenses(ledger, as_of, EXPENSE_LINES))),
         _advice_lines(kpis, budgets),
     ]
     numbered = [rows.withColumn("section_no", F.lit(no)) for no, rows in enumerate(sections, 1)]

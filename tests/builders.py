@@ -93,11 +93,12 @@ def make_ledger(spark: SparkSession, **parts: Rows) -> Ledger:
 
 
 def add_file(folder: Path | str, table: Table, rows: Rows) -> None:
-    """Add one Parquet file to a table of a data folder."""
+    """Add one Parquet file to a table of a data folder. A stream never sees it half written."""
     location = Path(folder) / f"{table.name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
     number = len(list(location.iterdir()))
-    pq.write_table(arrow_table(table, rows), location / f"part-{number:03}.parquet")
+    pq.write_table(arrow_table(table, rows), location / ".incoming")
+    (location / ".incoming").rename(location / f"part-{number:03}.parquet")
 
 
 def write_folder(folder: Path, tables: Mapping[Table, Rows]) -> str:

@@ -1,0 +1,66 @@
+"""Generated sample data: valid, shaped as described, and independent of partitioning."""
+
+from datetime import timedelta
+
+import pytest
+
+from hearthbook import Ledger
+from hearthbook.operators.audit import constraint_violations
+from hearthbook.operators.budgets import budget_listing
+from hearthbook.operators.enrichment import enriched_transactions
+from hearthbook.samples.starter import BUDGET_TEMPLATE, HABITS, generate_ledger
+from hearthbook.samples.transactions import generate_expenses, generate_income, learn_habits
+from tests.builders import AS_OF
+from tests.compare import rows_of
+
+
+@pytest.fixture(scope="module")
+def sample(spark):
+    return generate_ledger(spark.range(1, 6).toDF("household_id"), AS_OF)
+
+
+def test_sample_ledger_meets_every_constraint(sample):
+    assert constraint_violations(sample).isEmpty()
+    assert (sample.categories.count(), sample.accounts.count()) == (5 * 41, 5 * 7)
+
+
+def test_starter_budgets_follow_the_category_order(sample):
+    listing = budget_listing(sample).where("household_id = 1")
+    assert rows_of(listing, "budget_id", "category_name", "budget_amount", "start_date") == [
+        (number, name, amount, AS_OF.replace(day=1))
+        for number, (name, amount) in enumerate(BUDGET_TEMPLATE.items(), 1)
+    ]
+
+
+def test_transactions_follow_the_habits(sample):
+    rows = enriched_transactions(sample).toPandas()
+    salaries, debits = (rows[rows["transaction_type"] == kind] for kind in ("credit", "debit"))
+    assert len(salaries) == 5 * 12
+    assert salaries["amount"].between(4800, 5200).all()
+    assert set(salaries["account_type"]) == {"checking"}
+
+    per_day = debits.groupby(["household_id", "transaction_date"]).size()
+    assert len(per_day) == 5 * 361
+    assert set(per_day) == set(range(2, 9))
+    assert debits["transaction_date"].min() == AS_OF - timedelta(days=360)
+    assert set(debits["account_type"]) == {"checking", "credit_card"}
+    all_weights = sum(habit.weight for habit in HABITS)
+    for habit in HABITS:
+        drawn = debits[debits["category_name"] == habit.category_name]
+        assert len(drawn) / len(debits) == pytest.approx(habit.weight / all_weights, abs=0.015)
+        assert drawn["amount"].between(habit.low, habit.high).all()
+        assert set(drawn["merchant"]) == set(habit.merchants)
+
+
+def test_draws_depend_on_the_seed_but_not_on_partitioning(spark, awkward_folder):
+    ledger = Ledger.read(spark, awkward_folder)
+    scattered = Ledger.of(
+        spark, accounts=ledger.accounts.repartition(5), categories=ledger.categories.repartition(3)
+    )
+    habits = learn_habits(ledger)
+
+    def history(source, seed):
+        expenses = generate_expenses(source, habits, AS_OF, months=2, seed=seed)
+        return rows_of(generate_income(source, AS_OF, months=2, seed=seed).unionByName(expenses))
+
+    assert history(ledger, 1) == history(scattered, 1) != history(ledger, 2)
