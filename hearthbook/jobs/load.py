@@ -33,7 +33,7 @@ from hearthbook.operators.records import (
     with_fields,
 )
 from hearthbook.plans.forest import climb
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint, spill
 from hearthbook.plans.ranking import first_per_group
 from hearthbook.schema import (
@@ -174,7 +174,7 @@ def _dangling_references(owners: DataFrame) -> DataFrame:
         F.lit(True).alias("exists"),
     )
     references = owners.select(*RECORD, "key", F.inline("references")).dropna(subset="id")
-    resolved = checkpoint(splittable_join(references, targets, target, "left"))
+    resolved = checkpoint(lookup_join(references, targets, target, "left", spread_by="record_id"))
 
     # Only categories both refer and are referred to. Seen as roots, those with a missing parent
     # carry exactly the categories that fall with them.
@@ -186,7 +186,7 @@ def _dangling_references(owners: DataFrame) -> DataFrame:
     )
     fallen = climb(links).rooted.select("node.*")
     return resolved.where(F.col("exists").isNull()).unionByName(
-        splittable_join(resolved, fallen, target, "left_semi")
+        lookup_join(resolved, fallen, target, "left_semi", spread_by="record_id")
     )
 
 

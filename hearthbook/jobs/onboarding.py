@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.ledger import Ledger
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.ranking import assign_ids
 from hearthbook.schema import LEDGER_TABLES, Table
 from hearthbook.session import run_side_by_side
@@ -38,11 +39,13 @@ def renumber(newcomers: Ledger, existing: Ledger) -> Renumbering:
     ids = dict(zip(names, run_side_by_side(newcomers.spark, number, LEDGER_TABLES), strict=True))
 
     def repoint(table: Table) -> DataFrame:
-        rows = newcomers.table(table)
-        targets = {table.key: table.name} | {f.name: f.references for f in table.fields if f.references}
-        for column, target in targets.items():
+        rows = given = newcomers.table(table)
+        references = {field.name: field.references for field in table.fields if field.references}
+        for column, target in {table.key: table.name, **references}.items():
             new_ids = ids[target].withColumnRenamed("local_id", column)
-            rows = rows.join(new_ids, ["household_id", column], "left")
+            rows = lookup_join(
+                rows, new_ids, ["household_id", column], "left", spread_by=table.key, census=given
+            )
             rows = rows.drop(column).withColumnRenamed("ledger_id", column)
         return rows.select(table.columns)
 

@@ -15,6 +15,7 @@ from hearthbook.functions.parsing import parse_as
 from hearthbook.jobs.transaction_store import TransactionStore
 from hearthbook.ledger import Ledger
 from hearthbook.operators.records import broken_rule
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.ranking import assign_ids
 from hearthbook.schema import ID, STATEMENT_LINES, TEXT, TIMESTAMP, TRANSACTIONS
@@ -61,9 +62,9 @@ def import_statement_lines(
     )
 
     _deliver(journal, store, quarantine)
-    unseen = lines.join(journal.read(), "line_id", "left_anti").distinct()
-    checked = checkpoint(check_lines(unseen, ledger))
-    if not checked.isEmpty():
+    unseen = checkpoint(lines.distinct().join(journal.read(), "line_id", "left_anti"))
+    if not unseen.isEmpty():
+        checked = checkpoint(check_lines(unseen, ledger))
         accepted = assign_ids(
             checked.where(_is_accepted()), ["line_id"], "transaction_id", store.highest_id() + 1
         )
@@ -99,7 +100,9 @@ def check_lines(lines: DataFrame, ledger: Ledger) -> DataFrame:
     for reason, rows in (("account", ledger.accounts), ("category", ledger.categories)):
         reference, found = f"{reason}_id", f"{reason}_found"
         known = rows.select("household_id", reference, F.lit(True).alias(found))
-        looked_up = looked_up.join(known, ["household_id", reference], "left")
+        looked_up = lookup_join(
+            looked_up, known, ["household_id", reference], "left", spread_by="line_id", census=lines
+        )
         failures.append(F.when(F.isnotnull(reference) & F.isnull(found), reason))
     return looked_up.select(*lines.columns, F.coalesce(*failures).alias("reason"))
 

@@ -14,7 +14,8 @@ from hearthbook.functions.names import bare_name, trade_word
 from hearthbook.functions.transactions import is_debit
 from hearthbook.ledger import Ledger
 from hearthbook.operators.totals import with_category
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
+from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.ranking import first_per_group
 
 CLUES = (
@@ -45,14 +46,16 @@ def category_prediction(ledger: Ledger, cutoff: date) -> DataFrame:
     )
     rules = _learn(with_category(examples, ledger.categories, "category_name"))
 
-    actual = ledger.categories.select("category_id", F.col("category_name").alias("actual_category"))
-    scored = debits.join(actual, "category_id", "left").where(
+    names = ledger.categories.select("category_id", F.col("category_name").alias("actual_category"))
+    scored = lookup_join(debits, names, ["category_id"], "left", spread_by="transaction_id").where(
         (F.col("transaction_date") >= cutoff) | F.isnull("actual_category")
     )
-    suggestions = splittable_join(_with_clues(scored), rules, ["clue"], "left")
+    debit = ["transaction_id", "household_id", "actual_category"]
+    clues = checkpoint(_with_clues(scored).select(*debit, "clue"))
+    suggestions = lookup_join(clues, rules, ["clue"], "left", spread_by="transaction_id")
     most_reliable = [F.desc_nulls_last("confidence"), "predicted_category"]
     return first_per_group(suggestions, ["transaction_id"], most_reliable).select(
-        "transaction_id", "household_id", "actual_category", "predicted_category", "confidence"
+        *debit, "predicted_category", "confidence"
     )
 
 

@@ -15,7 +15,7 @@ from hearthbook.functions.transactions import is_debit, transaction_month
 from hearthbook.ledger import Ledger
 from hearthbook.models.logistic import fit_and_score
 from hearthbook.operators.budgets import is_monthly
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
 
 MID_MONTH = 15
 
@@ -61,7 +61,7 @@ def _cases(ledger: Ledger, as_of: date) -> DataFrame:
     month, history = F.col("month"), F.coalesce("history", F.array())
     spent = F.col("early") + F.zeroifnull("current.late")
     return (
-        splittable_join(budgets, histories, ["category_id"], "left")
+        lookup_join(budgets, histories, ["category_id"], "left", spread_by="budget_id")
         .withColumn("allowed", to_cents(F.col("budget_amount")))
         .withColumn("age", F.explode(ages))
         .withColumn("month", F.add_months(month_of("start_date"), "age"))

@@ -16,7 +16,7 @@ from hearthbook.functions.names import bare_name
 from hearthbook.functions.transactions import is_debit
 from hearthbook.ledger import Ledger
 from hearthbook.models.logistic import fit_and_score
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
 
 WORDING_FEATURES = 256
@@ -44,9 +44,8 @@ def recurring_prediction(ledger: Ledger, cutoff: date) -> DataFrame:
         )
     )
     payees = debits.groupBy("payee").agg(_flag_counts().alias("payee_flags"))
-    described = splittable_join(
-        splittable_join(debits, _series(debits), ["series"]), payees, ["payee"]
-    )
+    in_series = lookup_join(debits, _series(debits), ["series"], spread_by="transaction_id")
+    described = lookup_join(in_series, payees, ["payee"], spread_by="transaction_id", census=debits)
     features = _features()
     cases = described.withColumns(features).select(
         "transaction_id", "household_id", "is_recurring", "label", "words", *features

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.names import bare_name, has_processor_prefix
 from hearthbook.ledger import Ledger
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.ranking import first_per_group
 
@@ -40,7 +40,7 @@ def merchant_resolution(ledger: Ledger) -> DataFrame:
     )
     texts = usage.groupBy("merchant", "name").agg(F.sum("uses").alias("transaction_count"))
     clustered = checkpoint(
-        texts.join(_corrections(usage), "name", "left").withColumn(
+        lookup_join(texts, _corrections(usage), ["name"], "left", spread_by="merchant").withColumn(
             "cluster", F.coalesce("full_name", "name")
         )
     )
@@ -56,7 +56,7 @@ def merchant_resolution(ledger: Ledger) -> DataFrame:
         F.sum("transaction_count").alias("merchant_transaction_count"),
     )
     is_same = F.col("merchant") == F.col("resolved_merchant")
-    return splittable_join(clustered, merchants, ["cluster"]).select(
+    return lookup_join(clustered, merchants, ["cluster"], spread_by="merchant").select(
         "merchant",
         "resolved_merchant",
         F.coalesce("match", F.when(is_same, "same").otherwise("spelling")).alias("match"),
@@ -69,7 +69,7 @@ def with_resolved_merchants(ledger: Ledger) -> Ledger:
     """The ledger with one name per merchant, for any report that groups by merchant."""
     names = merchant_resolution(ledger).select("merchant", "resolved_merchant")
     transactions = (
-        splittable_join(ledger.transactions, names, ["merchant"], "left")
+        lookup_join(ledger.transactions, names, ["merchant"], "left", spread_by="transaction_id")
         .withColumn("merchant", F.col("resolved_merchant"))
         .select(ledger.transactions.columns)
     )
@@ -91,12 +91,14 @@ def _corrections(usage: DataFrame) -> DataFrame:
     is_cut_off, shared = F.col("match") == "cut_off", F.zeroifnull("shared_households")
     is_rarer = F.col("uses") * F.when(is_cut_off, 1).otherwise(TYPO_RARITY) <= F.col("full_uses")
     has_same_customers = 2 * shared >= F.col("households")
-    accepted = candidates.join(
-        _shared_households(candidates, usage), ["name", "full_name"], "left"
-    ).where((is_rarer & has_same_customers) | (is_cut_off & F.col("processor_only")))
+    accepted = checkpoint(
+        candidates.join(_shared_households(candidates, usage), ["name", "full_name"], "left").where(
+            (is_rarer & has_same_customers) | (is_cut_off & F.col("processor_only"))
+        )
+    )
 
     damaged = accepted.select(F.col("name").alias("full_name")).distinct()
-    to_whole_names = splittable_join(accepted, damaged, ["full_name"], "left_anti")
+    to_whole_names = lookup_join(accepted, damaged, ["full_name"], "left_anti", spread_by="name")
     best_first = [shared.desc(), F.desc("full_uses"), "full_name", "match"]
     return first_per_group(to_whole_names, ["name"], best_first).select("name", "full_name", "match")
 
@@ -112,7 +114,8 @@ def _completions(names: DataFrame) -> DataFrame:
     longer = names.where(F.length("name") > MIN_NAME_LENGTH).select(
         *_as_full_name(), F.explode(beginnings).alias("name")
     )
-    return longer.join(names, "name").withColumn("match", F.lit("cut_off"))
+    found = lookup_join(longer, names, ["name"], spread_by="full_name")
+    return found.withColumn("match", F.lit("cut_off"))
 
 
 def _near_spellings(names: DataFrame) -> DataFrame:
@@ -126,9 +129,15 @@ def _near_spellings(names: DataFrame) -> DataFrame:
 
     shortened = F.array_distinct(F.transform(F.sequence(F.lit(0), F.length("name")), without))
     fragments = names.withColumn("fragment", F.explode(shortened))
-    commonest = first_per_group(fragments, ["fragment"], [F.desc("uses"), "name"])
+    commonest = checkpoint(
+        fragments.groupBy("fragment")
+        .agg(F.max(F.struct("uses", "name")).alias("top"), F.count("*").alias("names"))
+        .where(F.col("names") > 1)
+        .select("fragment", "top.*")
+        .select("fragment", *_as_full_name())
+    )
     return (
-        splittable_join(fragments, commonest.select("fragment", *_as_full_name()), ["fragment"])
+        lookup_join(fragments, commonest, ["fragment"], spread_by="name")
         .where((F.col("name") != F.col("full_name")) & (digits("name") == digits("full_name")))
         .drop("fragment")
         .distinct()
@@ -148,7 +157,7 @@ def _shared_households(candidates: DataFrame, usage: DataFrame) -> DataFrame:
         F.when(is_cut_off, F.col("name")).otherwise(F.col("full_name")).alias("other"),
     )
     return (
-        customers.join(pairs, "name")
+        lookup_join(customers, pairs, ["name"], spread_by="household_id", census=usage)
         .join(customers.withColumnRenamed("name", "other"), ["other", "household_id"], "left_semi")
         .groupBy("pair.name", "pair.full_name")
         .agg(F.countDistinct("household_id").alias("shared_households"))

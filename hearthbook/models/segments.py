@@ -9,7 +9,7 @@ from hearthbook.functions.money import total
 from hearthbook.functions.transactions import is_debit
 from hearthbook.ledger import Ledger
 from hearthbook.operators.totals import with_category
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.session import run_side_by_side
 
@@ -29,7 +29,8 @@ def household_segments(ledger: Ledger, segments: int = 5, seed: int = 0) -> Data
     A household's profile is the share of its positive debits under each category name.
     """
     profiles = checkpoint(_profiles(ledger))
-    members = splittable_join(profiles, _assign(profiles, segments, seed), ["household_id"])
+    assigned = _assign(profiles, segments, seed)
+    members = lookup_join(profiles, assigned, ["household_id"], spread_by="category_name")
     return _with_distances(checkpoint(members))
 
 
@@ -39,14 +40,14 @@ def _profiles(ledger: Ledger) -> DataFrame:
         .groupBy("household_id", "category_id")
         .agg(total("amount").alias("spent"))
     )
-    per_name = (
+    per_name = checkpoint(
         with_category(per_category, ledger.categories, "category_name")
         .groupBy("household_id", "category_name")
         .agg(total("spent").alias("spent"))
     )
     totals = per_name.groupBy("household_id").agg(total("spent").alias("total_spent"))
     share = F.col("spent").cast("double") / F.col("total_spent")
-    return splittable_join(per_name, totals, ["household_id"]).select(
+    return lookup_join(per_name, totals, ["household_id"], spread_by="category_name").select(
         "household_id", "total_spent", "category_name", share.alias("share")
     )
 
@@ -98,7 +99,7 @@ def _with_distances(members: DataFrame) -> DataFrame:
     correction = F.pow(F.col("share") - F.col("mean"), 2) - F.pow("mean", 2)
     squared = F.greatest(F.col("squared_length") + F.col("correction"), F.lit(0.0))
     return (
-        splittable_join(members, means, ["segment", "category_name"])
+        lookup_join(members, means, ["segment", "category_name"], spread_by="household_id")
         .groupBy("household_id", "total_spent", "segment")
         .agg(F.sum(correction).alias("correction"))
         .join(F.broadcast(lengths), "segment")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.dates import day_of_week
 from hearthbook.functions.names import bare_name
 from hearthbook.ledger import Ledger
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
 
 ASPECTS = ("merchant", "account", "timing", "amount")
@@ -51,12 +51,18 @@ def unusual_behaviour_scores(ledger: Ledger, threshold: float = DEFAULT_THRESHOL
             (F.signum("amount") * F.log1p(F.abs("amount"))).alias("size"),
         )
     )
-    described = splittable_join(rows, _habits(rows), ["habit"])
-    for choice in ("payee", "source"):
-        described = splittable_join(described, _choice_surprises(rows, choice), ["habit", choice])
-    named = described.join(
-        ledger.categories.select("category_id", "category_name"), "category_id", "left"
-    ).join(ledger.accounts.select("account_id", "account_name", "is_active"), "account_id", "left")
+    lookups = [
+        (_habits(rows), ["habit"]),
+        (_choice_surprises(rows, "payee"), ["habit", "payee"]),
+        (_choice_surprises(rows, "source"), ["habit", "source"]),
+        (ledger.categories.select("category_id", "category_name"), ["category_id"]),
+        (ledger.accounts.select("account_id", "account_name", "is_active"), ["account_id"]),
+    ]
+    described = rows
+    for other, on in lookups:
+        described = lookup_join(
+            described, other, on, "left", spread_by="transaction_id", census=rows
+        )
 
     inactivity = F.when(~F.col("is_active"), INACTIVE_ACCOUNT_SURPRISE).otherwise(0.0)
     surprises = {
@@ -71,7 +77,7 @@ def unusual_behaviour_scores(ledger: Ledger, threshold: float = DEFAULT_THRESHOL
         *[F.struct(F.col(f"{a}_surprise").alias("size"), F.lit(a).alias("aspect")) for a in ASPECTS]
     )
     score = sum(map(F.col, surprises))
-    return named.withColumns(surprises).select(
+    return described.withColumns(surprises).select(
         "transaction_id",
         "household_id",
         "transaction_date",
@@ -116,9 +122,9 @@ def _choice_surprises(rows: DataFrame, choice: str) -> DataFrame:
 
     A household that never goes to the same shop twice is thus not surprising at a new one.
     """
-    counts = rows.groupBy("habit", choice).count()
+    counts = checkpoint(rows.groupBy("habit", choice).count())
     typical = counts.groupBy("habit").agg((F.sum(F.pow("count", 2)) / F.sum("count")).alias("usual"))
-    return splittable_join(counts, typical, ["habit"]).select(
+    return lookup_join(counts, typical, ["habit"], spread_by=choice).select(
         "habit", choice, _surprise(F.col("count"), F.col("usual")).alias(f"{choice}_surprise")
     )
 

@@ -8,7 +8,7 @@ from hearthbook.functions.transactions import is_debit
 from hearthbook.ledger import Ledger
 from hearthbook.operators.merchants import merchant_debits
 from hearthbook.operators.totals import with_category
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.ranking import top_per_group
 from hearthbook.schema import MONEY
 
@@ -25,20 +25,19 @@ def category_baselines(transactions: DataFrame) -> DataFrame:
     )
 
 
-def outliers(rows: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
+def outliers(
+    rows: DataFrame, baselines: DataFrame, threshold: float, row_id: str = "transaction_id"
+) -> DataFrame:
     """The rows more than ``threshold`` sample deviations from their category's baseline mean.
 
     They gain ``category_avg`` and a signed ``z_score``, both unrounded.
     """
     stats = F.col("stats")
     return (
-        splittable_join(rows, baselines, ["category_id"])
-        .select(
-            *rows.columns,
-            mean_of(stats).alias("category_avg"),
-            z_score(F.col("amount"), stats).alias("z_score"),
-        )
+        lookup_join(rows, baselines, ["category_id"], spread_by=row_id)
+        .withColumns({"category_avg": mean_of(stats), "z_score": z_score(F.col("amount"), stats)})
         .where(F.abs("z_score") > threshold)
+        .drop("stats")
     )
 
 
@@ -47,10 +46,10 @@ def zscore_anomalies(
 ) -> DataFrame:
     """Each household's most unusual debits, measured against all debits of their category."""
     debits = ledger.transactions.where(is_debit())
-    unusual = outliers(debits, category_baselines(debits), threshold)
-    named = with_category(unusual, ledger.categories, "category_name")
+    baselines = with_category(category_baselines(debits), ledger.categories, "category_name")
+    unusual = outliers(debits, baselines, threshold)
     most_extreme = [F.abs("z_score").desc(), "transaction_id"]
-    return top_per_group(named, ["household_id"], most_extreme, limit).select(
+    return top_per_group(unusual, ["household_id"], most_extreme, limit).select(
         "transaction_id",
         "household_id",
         "transaction_date",
@@ -66,7 +65,7 @@ def zscore_anomalies(
 def zscore_anomalies_all(ledger: Ledger, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """All unusual transactions of any type, with all their columns and their ``z_score``."""
     rows = ledger.transactions
-    return outliers(rows, category_baselines(rows), threshold).drop("category_avg")
+    return outliers(rows, category_baselines(rows), threshold).select(*rows.columns, "z_score")
 
 
 def duplicate_charges(ledger: Ledger) -> DataFrame:
@@ -79,7 +78,7 @@ def duplicate_charges(ledger: Ledger) -> DataFrame:
         .where(F.col("group_size") > 1)
     )
     return (
-        splittable_join(debits, repeated, charge)
+        lookup_join(debits, repeated, charge, spread_by="transaction_id")
         .where(F.col("transaction_id") != F.col("original_id"))
         .select("transaction_id", "household_id", *charge, "original_id", "group_size")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.ledger import Ledger
+from hearthbook.plans.joins import lookup_join
 from hearthbook.schema import LEDGER_TABLES, Field, Table
 from hearthbook.sources.tables import literal_frame
 
@@ -70,12 +71,12 @@ def _broken_values(ledger: Ledger, table: Table) -> DataFrame:
     return (
         ledger.table(table)
         .where(F.coalesce(*broken).isNotNull())
-        .select(F.inline(F.array_compact(F.array(broken))), F.col(table.key).alias("row_key"))
+        .select(F.inline(F.array_compact(F.array(broken))), _row_key(table))
     )
 
 
 def _repeated_keys(ledger: Ledger, table: Table) -> DataFrame:
-    keys = ledger.table(table).groupBy(F.col(table.key).alias("row_key")).count()
+    keys = ledger.table(table).groupBy(_row_key(table)).count()
     repeated = keys.where(F.isnotnull("row_key") & (F.col("count") > 1))
     return repeated.select(*_rule(table, table.key, "duplicate_key"), "row_key")
 
@@ -83,9 +84,10 @@ def _repeated_keys(ledger: Ledger, table: Table) -> DataFrame:
 def _dangling(ledger: Ledger, table: Table, field: Field) -> DataFrame:
     target = _TABLES[field.references]
     known = ledger.table(target).select("household_id", F.col(target.key).alias(field.name))
-    return (
-        ledger.table(table)
-        .where(F.isnotnull(field.name))
-        .join(known, ["household_id", field.name], "left_anti")
-        .select(*_rule(table, field.name, "dangling"), F.col(table.key).alias("row_key"))
-    )
+    referring = ledger.table(table).where(F.isnotnull(field.name))
+    unresolved = lookup_join(referring, known, known.columns, "left_anti", spread_by=table.key)
+    return unresolved.select(*_rule(table, field.name, "dangling"), _row_key(table))
+
+
+def _row_key(table: Table) -> Column:
+    return F.col(table.key).alias("row_key")

@@ -22,7 +22,7 @@ from hearthbook.functions.transactions import is_debit
 from hearthbook.ledger import Ledger
 from hearthbook.operators.categories import subcategories
 from hearthbook.operators.totals import category_spend, with_category
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.ranking import assign_ids
 from hearthbook.plans.running import Span, running_count, with_running
 from hearthbook.schema import TOTAL
@@ -38,14 +38,14 @@ _IDENTITY = ["budget_id", "household_id", "category_name"]
 
 def tracked_budgets(ledger: Ledger) -> DataFrame:
     """The active budgets on subcategories, with their ``category_name``."""
-    active = ledger.budgets.where("is_active")
-    return with_category(active, subcategories(ledger.categories), "category_name")
+    active, categories = ledger.budgets.where("is_active"), subcategories(ledger.categories)
+    return with_category(active, categories, "category_name", spread_by="budget_id")
 
 
 def with_spend(budgets: DataFrame, spend: DataFrame) -> DataFrame:
     """Add each budget's share of ``category_spend`` totals, 0 if none, and its ``variance``."""
     return (
-        splittable_join(budgets, spend, ["category_id"], "left")
+        lookup_join(budgets, spend, ["category_id"], "left", spread_by="budget_id")
         .withColumn("actual_spend", or_zero("actual_spend"))
         .withColumn("num_transactions", F.zeroifnull("num_transactions"))
         .withColumn("variance", difference("budget_amount", "actual_spend"))
@@ -171,7 +171,7 @@ def budget_history(ledger: Ledger, as_of: date) -> DataFrame:
         .agg(F.sum("amount").alias("amount"))
     )
     spent = (
-        runs.join(daily, "category_id")
+        lookup_join(runs, daily, ["category_id"], spread_by="budget_id")
         .where(F.col("transaction_date").between(F.col("start_date"), F.col("until")))
         .withColumn("period_start", period_of("transaction_date"))
     )
@@ -187,9 +187,8 @@ def budget_history(ledger: Ledger, as_of: date) -> DataFrame:
 
 def budget_listing(ledger: Ledger) -> DataFrame:
     """All budgets that have a category, active or not, with the category's name."""
-    return with_category(ledger.budgets, ledger.categories, "category_name").select(
-        *_IDENTITY, "budget_amount", "budget_period", "start_date", "is_active"
-    )
+    named = with_category(ledger.budgets, ledger.categories, "category_name", spread_by="budget_id")
+    return named.select(*_IDENTITY, "budget_amount", "budget_period", "start_date", "is_active")
 
 
 def budgets_from_template(

@@ -7,6 +7,7 @@ from hearthbook.functions.money import or_zero, total
 from hearthbook.functions.transactions import is_debit, transaction_month
 from hearthbook.ledger import Ledger
 from hearthbook.plans.forest import climb, find_cycles, subtree_sums
+from hearthbook.plans.joins import lookup_join
 
 PATH_SEPARATOR = " > "
 
@@ -68,7 +69,7 @@ def with_parent_name(categories: DataFrame) -> DataFrame:
         F.col("category_id").alias("parent_category_id"),
         F.col("category_name").alias("parent_category"),
     )
-    return categories.join(parents, "parent_category_id", "left")
+    return lookup_join(categories, parents, ["parent_category_id"], "left", spread_by="category_id")
 
 
 def subcategories(categories: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hearthbook.functions.transactions import in_expense_category, is_debit
 from hearthbook.ledger import Ledger
 from hearthbook.operators.totals import monthly_category_spend, with_category
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
+from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.quantiles import quantiles, value_ranks
 
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -32,13 +33,14 @@ def peer_spending_rank(ledger: Ledger) -> DataFrame:
     ``peer_percentile`` is the share of the other peers that spent strictly less.
     """
     categories = ledger.categories.where(in_expense_category())
-    spend = monthly_category_spend(ledger.transactions, categories).drop("transaction_count")
+    spend = checkpoint(monthly_category_spend(ledger.transactions, categories))
     peers = ["month", "category_name"]
-    ranks = value_ranks(spend, peers, "monthly_spend", census=categories.select("category_name"))
+    ranks = checkpoint(value_ranks(spend, peers, "monthly_spend"))
     medians = quantiles(ranks, peers, "monthly_spend", {"peer_median": 0.5}).drop("group_size")
-    standings = splittable_join(ranks, medians, peers)
+    standings = lookup_join(ranks, medians, peers, spread_by="monthly_spend")
+    placed = lookup_join(spend, standings, [*peers, "monthly_spend"], spread_by="household_id")
     share_below = F.try_divide("rows_below", F.col("group_size") - 1)
-    return splittable_join(spend, standings, [*peers, "monthly_spend"]).select(
+    return placed.select(
         "household_id",
         *peers,
         "monthly_spend",

@@ -13,6 +13,7 @@ from hearthbook.functions.parsing import parse_as
 from hearthbook.ledger import Ledger
 from hearthbook.operators.categories import with_parent_name
 from hearthbook.operators.totals import with_category
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.schema import DATE, TEXT
 from hearthbook.sources.tables import literal_frame
@@ -39,26 +40,28 @@ def enriched_transactions(
     """
     category = ["category_name", "category_type", "is_essential", "parent_category"]
     account = ["account_name", "account_type"]
-    transactions = ledger.transactions_between(start_date, end_date)
-    return (
-        with_category(transactions, with_parent_name(ledger.categories), *category)
-        .join(ledger.accounts.select("account_id", *account), "account_id")
-        .select(
-            "transaction_id",
-            "household_id",
-            "transaction_date",
-            "amount",
-            "description",
-            "merchant",
-            "transaction_type",
-            *category,
-            *account,
-            F.year("transaction_date").alias("year"),
-            F.month("transaction_date").alias("month"),
-            day_of_week("transaction_date").alias("day_of_week"),
-            day_name("transaction_date").alias("day_name"),
-            month_name("transaction_date").alias("month_name"),
-        )
+    rows = ledger.transactions_between(start_date, end_date)
+    categorized = with_category(
+        rows, with_parent_name(ledger.categories), *category, spread_by="transaction_id"
+    )
+    accounts = ledger.accounts.select("account_id", *account)
+    return lookup_join(
+        categorized, accounts, ["account_id"], spread_by="transaction_id", census=rows
+    ).select(
+        "transaction_id",
+        "household_id",
+        "transaction_date",
+        "amount",
+        "description",
+        "merchant",
+        "transaction_type",
+        *category,
+        *account,
+        F.year("transaction_date").alias("year"),
+        F.month("transaction_date").alias("month"),
+        day_of_week("transaction_date").alias("day_of_week"),
+        day_name("transaction_date").alias("day_name"),
+        month_name("transaction_date").alias("month_name"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.money import difference, or_zero, percent, ratio
 from hearthbook.ledger import Ledger
 from hearthbook.operators.totals import savings
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.running import Span, running_sum, with_running
 from hearthbook.schema import TOTAL
 
@@ -58,7 +58,7 @@ def goal_funding(ledger: Ledger, as_of: date, months: int = 6) -> DataFrame:
     surplus = F.greatest(ratio(F.col("net_savings"), F.lit(months)), F.lit(0))
     left_over = F.greatest(F.col("monthly_surplus") - or_zero("needed_ahead"), F.lit(0))
     return (
-        splittable_join(queue, saved, ["household_id"], "left")
+        lookup_join(queue, saved, ["household_id"], "left", spread_by="goal_id", census=open_goals)
         .withColumn("monthly_surplus", surplus)
         .withColumn("allocated", F.least(need, left_over).cast(TOTAL))
         .withColumn("on_track", F.col("allocated") == need)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.transactions import in_expense_category, is_credit, is_debit
 from hearthbook.ledger import Ledger
 from hearthbook.operators.totals import with_category
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.nearest import with_nearest_amounts
 from hearthbook.plans.ranking import first_per_group, top_per_group
@@ -37,7 +37,7 @@ def transfer_matching(ledger: Ledger, max_days: int = 3) -> DataFrame:
     arrivals = transfers.withColumn(
         "days_in_transit", F.explode(F.sequence(F.lit(0), F.lit(max_days), F.lit(1)))
     ).withColumn("credit_date", F.date_add("transaction_date", "days_in_transit"))
-    options = splittable_join(arrivals, contenders, arrival).where(
+    options = lookup_join(arrivals, contenders, arrival, spread_by="transaction_id").where(
         F.col("to_account_id") != F.col("account_id")
     )
     best = first_per_group(options, ["transaction_id"], ["days_in_transit", "credit_id"]).select(
@@ -55,14 +55,15 @@ def refund_matching(ledger: Ledger, max_days: int = 90) -> DataFrame:
     """
     payee = ["account_id", "merchant"]
     credits = ledger.transactions.where(is_credit() & (F.col("amount") > 0))
+    expense_categories = ledger.categories.where(in_expense_category())
     refunds = checkpoint(
-        with_category(credits, ledger.categories.where(in_expense_category())).select(
+        with_category(credits, expense_categories, spread_by="transaction_id").select(
             "transaction_id", "household_id", "amount", "transaction_date", *payee
         )
     )
+    debits = ledger.transactions.where(is_debit())
     purchases = checkpoint(
-        ledger.transactions.where(is_debit())
-        .transform(splittable_join, refunds.select(payee).distinct(), payee)
+        lookup_join(debits, refunds.select(payee).distinct(), payee, spread_by="transaction_id")
         .groupBy(*payee, F.col("transaction_date").alias("day"), "amount")
         .agg(F.max("transaction_id").alias("offer_id"))
     )
@@ -70,7 +71,7 @@ def refund_matching(ledger: Ledger, max_days: int = 90) -> DataFrame:
     # A refund looks once into each day of its window on which the account paid the merchant.
     paid_days = purchases.groupBy(payee).agg(F.collect_set("day").alias("days"))
     in_window = F.filter("days", lambda day: F.datediff("transaction_date", day).between(0, max_days))
-    probes = splittable_join(refunds, paid_days, payee).select(
+    probes = lookup_join(refunds, paid_days, payee, spread_by="transaction_id").select(
         "transaction_id", "transaction_date", "amount", *payee, F.explode(in_window).alias("day")
     )
     options = (

@@ -22,7 +22,6 @@ from hearthbook.operators.debts import (
     monthly_interest,
     open_debts,
 )
-from hearthbook.plans.joins import splittable_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.ranking import first_per_group
 from hearthbook.plans.running import Span, running_count, with_running
@@ -228,7 +227,8 @@ def _next_entries(played: DataFrame, segments: DataFrame, outlook: DataFrame) ->
     between = Window.partitionBy("household_id").orderBy("segment")
     owed_between = F.sum("owed").over(between.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        splittable_join(segments.select(_SEGMENT), fronts, ["household_id"])
+        segments.select(_SEGMENT)
+        .join(fronts, "household_id")
         .where(F.col("segment") > F.col("front"))
         .join(outlook, [*_SEGMENT, "month_no"], "left")
         .withColumn("entry_money", F.col("left") - F.zeroifnull(owed_between))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearthbook.functions.parsing import has_form, parse_as, parse_json_object
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.schema import ID, LEDGER_TABLES, TEXT, TIMESTAMP, Field, Table
 
@@ -124,7 +124,7 @@ def check_keys(records: DataFrame) -> DataFrame:
         .when(F.col("is_given") & owner.isNull(), "dangling")
     )
     return (
-        splittable_join(ids.where(is_key | F.col("is_given")), owners, identity, "left")
+        lookup_join(ids, owners, identity, "left", spread_by="record_id")
         .select(*RECORD, "column_name", rule.alias("rule"))
         .where(F.col("rule").isNotNull())
         .distinct()

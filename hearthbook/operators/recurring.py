@@ -11,7 +11,7 @@ from hearthbook.functions.money import or_zero, total
 from hearthbook.functions.transactions import in_expense_category, in_income_category
 from hearthbook.ledger import Ledger
 from hearthbook.operators.totals import with_category
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.nearest import with_nearest_amounts
 from hearthbook.plans.ranking import first_per_group
 from hearthbook.schema import TOTAL
@@ -51,7 +51,9 @@ def cash_flow_projection(ledger: Ledger, as_of: date, months: int = 12) -> DataF
         .agg(total("current_balance", where=is_cash).alias("starting_cash"))
         .withColumn("month", F.explode(horizon))
     )
-    templates = with_category(ledger.recurring, ledger.categories, "category_type")
+    templates = with_category(
+        ledger.recurring, ledger.categories, "category_type", spread_by="recurring_id"
+    )
     due = (
         _due_dates(templates, "next_occurrence", month_end(as_of, months))
         .where(F.col("due_date") > month_end(as_of))
@@ -86,10 +88,9 @@ def recurring_reconciliation(ledger: Ledger, as_of: date, tolerance_days: int =
         .withColumn("offset", F.explode(nearby))
         .select(*due, "category_id", "amount", F.date_add("due_date", "offset").alias("day"))
     )
+    categories = templates.select("category_id").distinct()
     payments = (
-        ledger.transactions.transform(
-            splittable_join, templates.select("category_id").distinct(), ["category_id"]
-        )
+        lookup_join(ledger.transactions, categories, ["category_id"], spread_by="transaction_id")
         .groupBy("category_id", F.col("transaction_date").alias("day"), "amount")
         .agg(F.min("transaction_id").alias("offer_id"))
     )

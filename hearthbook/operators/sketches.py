@@ -27,7 +27,7 @@ def approx_amount_percentiles(ledger: Ledger, rank_error: float = 0.001) -> Data
     accuracy = math.ceil(1 / rank_error)
     estimates = F.percentile_approx("amount", list(PERCENTILES.values()), accuracy)
     return (
-        with_category(debits, ledger.categories, "category_name")
+        with_category(debits, ledger.categories, "category_name", spread_by="transaction_id")
         .groupBy("category_name")
         .agg(
             F.count("*").alias("debit_count"),

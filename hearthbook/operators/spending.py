@@ -113,7 +113,7 @@ def recent_spending_trend(ledger: Ledger, as_of: date, months: int = 6) -> DataF
 def top_expenses(ledger: Ledger, as_of: date, limit: int = 10) -> DataFrame:
     """Each household's largest categorized debits in the month of ``as_of``."""
     debits = ledger.transactions_in_month(as_of).where(is_debit())
-    named = with_category(debits, ledger.categories, "category_name")
+    named = with_category(debits, ledger.categories, "category_name", spread_by="transaction_id")
     largest = top_per_group(named, ["household_id"], [F.desc("amount"), "transaction_id"], limit)
     return largest.select(
         "transaction_id",

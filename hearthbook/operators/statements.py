@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
+from hearthbook.plans.lineage import checkpoint
 from hearthbook.schema import STATEMENT_LINES
 
 # What may differ when an upload is sent again.
@@ -22,7 +23,7 @@ def resent_batches(lines: DataFrame) -> DataFrame:
     content = [name for name in STATEMENT_LINES.columns if name not in _DELIVERY_COLUMNS]
     text = F.to_json(F.struct(content))
     hashes = {f"hash_{n}": F.xxhash64(F.lit(n), text).cast("decimal(20,0)") for n in range(2)}
-    uploads = (
+    uploads = checkpoint(
         lines.withColumns(hashes)
         .groupBy("line_id", "batch_id", "household_id", *hashes)
         .count()
@@ -36,7 +37,7 @@ def resent_batches(lines: DataFrame) -> DataFrame:
     fingerprint = ["household_id", "line_count", *hashes]
     firsts = uploads.groupBy(fingerprint).agg(F.min("batch_id").alias("first_batch_id"))
     return (
-        splittable_join(uploads, firsts, fingerprint)
+        lookup_join(uploads, firsts, fingerprint, spread_by="batch_id")
         .withColumn("original_batch_id", F.nullif("first_batch_id", "batch_id"))
         .where((F.col("times_sent") > 1) | F.isnotnull("original_batch_id"))
         .select("batch_id", "household_id", "line_count", "times_sent", "original_batch_id")

@@ -15,6 +15,7 @@ from hearthbook.functions.transactions import (
     signed_amount,
     transaction_month,
 )
+from hearthbook.plans.joins import lookup_join
 
 
 def monthly_totals(transactions: DataFrame) -> DataFrame:
@@ -24,9 +25,15 @@ def monthly_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
-def with_category(rows: DataFrame, categories: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of each row's category; rows without a category drop out."""
-    return rows.join(categories.select("category_id", *columns), "category_id")
+def with_category(
+    rows: DataFrame, categories: DataFrame, *columns: str, spread_by: str | None = None
+) -> DataFrame:
+    """Add columns of each row's category; rows without a category drop out.
+
+    Unless the rows are totals per category, name their id in ``spread_by``.
+    """
+    wanted = categories.select("category_id", *columns)
+    return lookup_join(rows, wanted, ["category_id"], spread_by=spread_by)
 
 
 def monthly_category_spend(transactions: DataFrame, categories: DataFrame) -> DataFrame:

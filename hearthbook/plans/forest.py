@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.plans.joins import splittable_join
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
 
 
@@ -69,7 +69,7 @@ def subtree_sums(
     sums = [F.sum(name).cast(rows.schema[name].dataType).alias(name) for name in measures]
     settled, moving = rows.limit(0), rows
     for hop in ascent.hops:
-        routed = checkpoint(splittable_join(moving, hop, ["node"], "left"))
+        routed = checkpoint(lookup_join(moving, hop, ["node"], "left", spread_by=None))
         settled = settled.unionByName(routed.where(F.col("ancestor").isNull()).drop("ancestor"))
         moving = (
             routed.where(F.col("ancestor").isNotNull())
@@ -109,9 +109,10 @@ def find_cycles(links: DataFrame) -> DataFrame:
     ends = state.select(F.col("ancestor").alias("node")).distinct()
     members = state.join(ends, "node").select("node", F.col("lowest").alias("cycle_id"))
     lengths = members.groupBy("cycle_id").agg(F.count("*").cast("int").alias("cycle_length"))
-    reached = state.join(members.withColumnRenamed("node", "ancestor"), "ancestor")
+    cycles = lookup_join(members, lengths, ["cycle_id"], spread_by="node")
+    by_member = cycles.withColumnRenamed("node", "ancestor")
     return (
-        splittable_join(reached, lengths, ["cycle_id"])
+        lookup_join(state, by_member, ["ancestor"], spread_by="node")
         .join(ends.withColumn("on_cycle", F.lit(True)), "node", "left")
         .select("node", "cycle_id", "cycle_length", F.col("on_cycle").isNotNull().alias("on_cycle"))
     )
@@ -121,4 +122,4 @@ def _with_ancestor_state(nodes: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``above``, the state of each node's ancestor; nodes without one drop out."""
     progress = F.struct(*(name for name in states.columns if name != "node"))
     ancestors = states.select(F.col("node").alias("ancestor"), progress.alias("above"))
-    return nodes.join(ancestors, "ancestor")
+    return lookup_join(nodes, ancestors, ["ancestor"], spread_by="node")

@@ -1,29 +1,51 @@
-"""Joins whose hot keys Spark can split."""
+"""Joins that broadcast only what is known to be small, and spread hot keys over many tasks."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from hearthbook.plans.sizes import is_small
+from hearthbook.plans.skew import hot_keys, key_hash, max_group_rows
 
+# More pieces than partitions keep the partitions even when pieces land on the same one.
+_PIECES_PER_PARTITION = 4
 
-def splittable_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+_SALT = "_salt"
+
+
+def lookup_join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str | None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
-    """An equi-join that adaptive execution can spread over many tasks when a key is hot.
+    """Join ``rows``, in which any key may be hot, to ``other``, which has few rows per key.
+
+    ``other`` is broadcast if its sources are small, so it must not have more rows than they do.
+    Two large sides are shuffled. A hot key's rows are then salted by their ``spread_by`` column,
+    and its rows in ``other`` are repeated for every salt. Hot keys are looked for in ``rows``, or
+    in ``census`` if that is cheaper to read. Give no ``spread_by`` if ``rows`` are already
+    aggregated so far that no key can be hot.
 
-    Spark splits a skewed join partition only if both sides come straight from a shuffle and no
-    later step reuses the join's partitioning. Joining rows back to their own aggregate meets
-    neither condition, and would send a hot key to one task. A hash of the key as one more join
-    column matches the same rows but gives the join a shuffle of its own.
+    Left to itself, Spark takes any join or aggregate for huge and may broadcast ``rows`` instead,
+    and it cannot split a hot key when one side is an aggregate by that key.
     """
-    key_hash = F.hash(*on)
-    return (
-        rows.withColumn(_KEY_HASH, key_hash)
-        .join(other.withColumn(_KEY_HASH, key_hash), [*on, _KEY_HASH], how)
-        .drop(_KEY_HASH)
-    )
+    if is_small(other):
+        return rows.join(F.broadcast(other), list(on), how)
+    if is_small(rows):
+        return rows.join(other, list(on), how)
+    hot = hot_keys((rows if census is None else census).select(*on)) if spread_by else {}
+    if not hot:
+        return rows.join(other.hint("merge"), list(on), how)
+    salts = _salts_per_key(rows, on, hot)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
+    repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
 def null_safe_filter_join(
@@ -32,3 +54,13 @@ def null_safe_filter_join(
     """A ``left_semi`` or ``left_anti`` join in which null is a key value like any other."""
     other = keys.select([F.col(name).alias(f"_other_{name}") for name in on])
     return rows.join(other, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in on], how)
+
+
+def _salts_per_key(rows: DataFrame, on: Sequence[str], hot: dict[int, int]) -> Column:
+    """How many pieces a row's key is cut into: 1, or for a hot key in proportion to its size."""
+    spark = rows.sparkSession
+    most_pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    piece_rows = max(max_group_rows(spark), max(hot.values()) / most_pieces)
+    pieces = [math.ceil(count / piece_rows) for count in hot.values()]
+    pieces_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(pieces))
+    return F.when(key_hash(*on).isin(list(hot)), pieces_by_key[key_hash(*on)]).otherwise(1)

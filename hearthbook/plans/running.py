@@ -13,12 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthbook.plans.lineage import checkpoint
-
-MAX_GROUP_ROWS_SETTING = "spark.hearthbook.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
-
-# With more crowded groups than this, all rows are sliced rather than the groups listed.
-MAX_LISTED_GROUPS = 1_000
+from hearthbook.plans.skew import MAX_HOT_KEYS, hot_keys, key_hash
 
 _SLICE = "_slice"
 
@@ -70,28 +65,21 @@ def with_running(
 ) -> DataFrame:
     """Add one column per measure, computed in ``order`` within each non-null ``group``.
 
-    Groups are sized first, in a job of its own, by counting the rows of ``census`` per value.
-    That is ``rows`` itself unless the caller has a cheaper stand-in with some of the group
-    columns. The census decides only how the work is spread, never the result.
+    Crowded groups are looked for in ``rows``, or in ``census`` if the caller has a cheaper table
+    that consists of some of the group columns and has at least as many rows per group.
     """
     census = rows.select(*group) if census is None else census
-    crowded = _crowded_groups(census)
+    crowded = hot_keys(census)
     if not crowded:
         return _windowed(rows, group, order, measures)
-    if len(crowded) > MAX_LISTED_GROUPS:
+    if len(crowded) >= MAX_HOT_KEYS:
+        # There may be more crowded groups than were listed.
         return _sliced(rows, group, order, measures)
-    is_crowded = F.xxhash64(*census.columns).isin(crowded)
+    is_crowded = key_hash(*census.columns).isin(list(crowded))
     ordinary = _windowed(rows.where(~is_crowded), group, order, measures)
     return ordinary.unionByName(_sliced(rows.where(is_crowded), group, order, measures))
 
 
-def _crowded_groups(census: DataFrame) -> list[int]:
-    """Hashes of the groups that are too large for one task, at most one more than are listed."""
-    limit = int(census.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    sizes = census.groupBy(F.xxhash64(*census.columns).alias("hash")).count()
-    return [row["hash"] for row in sizes.where(F.col("count") > limit).take(MAX_LISTED_GROUPS + 1)]
-
-
 def _frame(group: Sequence[str], order: Sequence[Column | str], span: Span) -> WindowSpec:
     window = Window.partitionBy(*group).orderBy(*order)
     if span is Span.THROUGH:

@@ -44,7 +44,9 @@ class SpendingHabit:
 
 def learn_habits(ledger: Ledger, categories: int = 12, merchants: int = 5) -> list[SpendingHabit]:
     """The commonest category names of a real ledger, with typical amounts and top merchants."""
-    debits = with_category(merchant_debits(ledger), ledger.categories, "category_name")
+    debits = with_category(
+        merchant_debits(ledger), ledger.categories, "category_name", spread_by="transaction_id"
+    )
     amounts = debits.groupBy("category_name").agg(
         F.count("*").alias("weight"), F.percentile_approx("amount", [0.1, 0.9]).alias("range")
     )

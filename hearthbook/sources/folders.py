@@ -30,6 +30,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
+    def size(self) -> int:
+        """The bytes in all files beneath the folder."""
+        return self._files.getContentSummary(self._at("")).getLength()
+
     def create(self, name: str = "") -> None:
         """Make a subfolder with its parents, or raise ``OSError``."""
         with _as_os_error():

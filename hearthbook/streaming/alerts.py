@@ -91,10 +91,13 @@ class LiveAnomalyFlags(LiveTable):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         inserted = batch.where((F.col("change_type") == "insert") & is_debit())
-        unusual = outliers(inserted, self._baselines.read(), self._threshold)
-        distinct = unusual.select(self._flags.schema.names).distinct()
+        judged = inserted.select(
+            "change_id", "transaction_id", "household_id", "category_id", "amount"
+        ).distinct()
+        baselines = self._baselines.read_matching(inserted.select("category_id"))
+        unusual = outliers(judged, baselines, self._threshold, row_id="change_id")
         flagged = self._flags.read_matching(inserted.select("change_id"))
-        self._flags.append(distinct.join(flagged, "change_id", "left_anti"), label)
+        self._flags.append(unusual.join(flagged, "change_id", "left_anti"), label)
 
     def read(self) -> DataFrame:
         return self._flags.read()

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from hearthbook.plans.running import MAX_GROUP_ROWS_SETTING
+from hearthbook.plans.sizes import MAX_BROADCAST_BYTES_SETTING
+from hearthbook.plans.skew import MAX_GROUP_ROWS_SETTING
 from hearthbook.session import SHARED_FOLDER_SETTING, build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_folder
@@ -48,6 +49,7 @@ def crowded(configure: Callable[[dict[str, str]], None]) -> None:
     configure(
         {
             MAX_GROUP_ROWS_SETTING: "3",
+            MAX_BROADCAST_BYTES_SETTING: "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }

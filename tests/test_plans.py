@@ -63,7 +63,7 @@ def test_find_cycles_handles_long_loops_and_tails(spark, tangle):
 @pytest.mark.usefixtures("crowded")
 @pytest.mark.parametrize("listed_groups", [1, 1000])
 def test_running_measures_are_exact_across_slices(spark, monkeypatch, listed_groups):
-    monkeypatch.setattr(running, "MAX_LISTED_GROUPS", listed_groups)
+    monkeypatch.setattr(running, "MAX_HOT_KEYS", listed_groups)
     rng = random.Random(5)
     rows = [(rng.choice([0, 0, 1, n]), n, rng.choice([None, *range(9)])) for n in range(300)]
     measures = {
