@@ -31,13 +31,12 @@ def has_processor_prefix(merchant: Column | str) -> Column:
 
 def bare_name(merchant: Column | str) -> Column:
     """The name alone, as lower-case words without accents or punctuation."""
-    name = F.regexp_replace(F.lower(merchant), f"{_PROCESSOR_PREFIX}|{_ALIAS}|{_STORE_NUMBER}", "")
-    unaccented = F.translate(
-        F.regexp_replace(name, _ACCENT, ""),
-        "".join(_PLAIN_LETTERS),
-        "".join(_PLAIN_LETTERS.values()),
-    )
-    return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}]+", " "))
+    text = F.lower(merchant)
+    plain = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    is_ascii = F.octet_length(merchant) == F.length(merchant)
+    unaccented = F.when(is_ascii, text).otherwise(F.regexp_replace(plain, _ACCENT, ""))
+    name = F.regexp_replace(unaccented, f"{_PROCESSOR_PREFIX}|{_ALIAS}|{_STORE_NUMBER}", "")
+    return F.trim(F.regexp_replace(name, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def trade_word(name: Column | str) -> Column:

@@ -34,7 +34,7 @@ from hearthbook.operators.records import (
 )
 from hearthbook.plans.forest import climb
 from hearthbook.plans.joins import lookup_join
-from hearthbook.plans.lineage import checkpoint, spill
+from hearthbook.plans.lineage import checkpoint, spilled
 from hearthbook.plans.ranking import first_per_group
 from hearthbook.schema import (
     CATEGORIES,
@@ -74,34 +74,40 @@ def load_ledgers(records: DataFrame, output: str) -> LoadResult:
     Nothing depends on the clock or on the order of the input, so a rerun gives the same tables.
     """
     spark = records.sparkSession
-    screened = spill(_screen(records.distinct()), "destination")
-    key_faults = checkpoint(_key_faults(screened.where(F.col("destination") != _REJECTED)))
-    loaded = screened.join(key_faults, "record_id", "left_anti")
-    verdicts = screened.join(key_faults, "record_id", "left").withColumns(
-        {
-            "status": F.coalesce("status", "key_status", F.lit("loaded")),
-            "reason": F.coalesce("reason", "key_reason"),
-        }
-    )
-    with Folder(spark, output).publishing() as staging:
+    with (
+        spilled(_screen(records.distinct()), "destination") as screened,
+        Folder(spark, output).publishing() as staging,
+    ):
+        key_faults = checkpoint(_key_faults(screened.where(F.col("destination") != _REJECTED)))
+        loaded = lookup_join(screened, key_faults, ["record_id"], "left_anti", spread_by=None)
         tables = {table.name: _typed(loaded, table) for table in LEDGER_TABLES}
         write_ledger(Ledger.of(spark, **tables), staging)
-        reports = {
-            "outcome": verdicts.select(*RECORD, "status"),
-            "quarantine": verdicts.where(F.col("status") != "loaded").select(
-                *RECORD, "payload", "received_at", "status", "reason"
-            ),
-            "summary": _summary(Ledger.read(spark, staging)),
-        }
+        reports = _reports(screened, key_faults, Ledger.read(spark, staging))
         run_side_by_side(
             spark, lambda name: write_rows(reports[name], f"{staging}/load_{name}"), list(reports)
         )
     stored = {
-        name: read_rows(spark, f"{output}/load_{name}", rows.schema) for name, rows in reports.items()
+        name: read_rows(spark, f"{output}/load_{name}", rows.schema)
+        for name, rows in reports.items()
     }
     return LoadResult(Ledger.read(spark, output), **stored)
 
 
+def _reports(screened: DataFrame, key_faults: DataFrame, written: Ledger) -> dict[str, DataFrame]:
+    verdicts = lookup_join(screened, key_faults, ["record_id"], "left", spread_by=None).withColumns(
+        {
+            "status": F.coalesce("status", "key_status", F.lit("loaded")),
+            "reason": F.coalesce("reason", "key_reason"),
+        }
+    )
+    rejected = verdicts.where(F.col("status") != "loaded")
+    return {
+        "outcome": verdicts.select(*RECORD, "status"),
+        "quarantine": rejected.select(*RECORD, "payload", "received_at", "status", "reason"),
+        "summary": _summary(written),
+    }
+
+
 def _by_table(choice: Callable[[Table], Column]) -> Column:
     """For each record, the expression that belongs to its table."""
     return F.coalesce(
@@ -149,7 +155,9 @@ def _screen(records: DataFrame) -> DataFrame:
 def _key_faults(valid: DataFrame) -> DataFrame:
     """The valid records that are duplicates or dangling, with ``key_status`` and ``key_reason``."""
     keyed = valid.select(*RECORD, "key", "references")
-    owners = checkpoint(first_per_group(keyed, ["household_id", "table_name", "key"], ["record_id"]))
+    owners = checkpoint(
+        first_per_group(keyed, ["household_id", "table_name", "key"], ["record_id"])
+    )
     duplicates = keyed.join(owners, "record_id", "left_anti").select(
         "record_id",
         F.lit("duplicate").alias("key_status"),

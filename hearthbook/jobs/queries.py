@@ -16,7 +16,7 @@ from hearthbook.ledger import DEFAULT_AS_OF, Ledger
 from hearthbook.operators import budgets, enrichment
 from hearthbook.schema import BUDGET_TEMPLATES, BUDGETS, CHANGES, LOAD_RECORDS, STATEMENT_LINES
 from hearthbook.session import scratch_path
-from hearthbook.sources.jdbc import Database, session_database
+from hearthbook.sources.jdbc import Database, configured_database
 from hearthbook.sources.tables import read_table
 
 
@@ -103,10 +103,10 @@ def database_extract(
     spark: SparkSession, folder: str, database: Database | None = None, output: str | None = None
 ) -> DataFrame:
     """Append the transactions to a database and extract them again; returns control figures."""
-    with session_database(spark, database) as target:
-        database_jobs.append_transactions(Ledger.read(spark, folder).transactions, target)
-        output = output or scratch_path(spark, "extract")
-        extracted = database_jobs.extract_transactions(spark, target, output)
+    database = database or configured_database(spark)
+    database_jobs.append_transactions(Ledger.read(spark, folder).transactions, database)
+    output = output or scratch_path(spark, "extract")
+    extracted = database_jobs.extract_transactions(spark, database, output)
     return database_jobs.monthly_control_figures(extracted)
 
 

@@ -32,7 +32,8 @@ def overspend_prediction(ledger: Ledger, as_of: date, cutoff: date) -> DataFrame
     features = _features()
     label = F.when(F.col("month") < month_start(cutoff), F.col("exceeded"))
     case = ["budget_id", "household_id", "month", "exceeded"]
-    cases = _cases(ledger, as_of).withColumns(features).select(*case, label.alias("label"), *features)
+    described = _cases(ledger, as_of).withColumns(features)
+    cases = described.select(*case, label.alias("label"), *features)
     return fit_and_score(cases, list(features), "probability").select(*case, "probability")
 
 

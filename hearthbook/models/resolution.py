@@ -100,7 +100,8 @@ def _corrections(usage: DataFrame) -> DataFrame:
     damaged = accepted.select(F.col("name").alias("full_name")).distinct()
     to_whole_names = lookup_join(accepted, damaged, ["full_name"], "left_anti", spread_by="name")
     best_first = [shared.desc(), F.desc("full_uses"), "full_name", "match"]
-    return first_per_group(to_whole_names, ["name"], best_first).select("name", "full_name", "match")
+    best = first_per_group(to_whole_names, ["name"], best_first)
+    return best.select("name", "full_name", "match")
 
 
 def _as_full_name() -> list[Column]:

@@ -58,7 +58,8 @@ def _assign(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     leaders = weights.orderBy(F.desc("weight"), "category_name").take(OWN_AXES)
     if not leaders:
         return profiles.select("household_id", F.lit(0).alias("segment"))
-    own_axis = F.array_position(F.lit([row.category_name for row in leaders]), F.col("category_name"))
+    own_names = F.lit([row["category_name"] for row in leaders])
+    own_axis = F.array_position(own_names, F.col("category_name"))
     shared_axis = OWN_AXES + 1 + F.pmod(F.hash("category_name"), F.lit(SHARED_AXES))
     axis = F.when(own_axis > 0, own_axis).otherwise(shared_axis).cast("int")
     coordinates = F.transform(

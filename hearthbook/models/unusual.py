@@ -123,7 +123,9 @@ def _choice_surprises(rows: DataFrame, choice: str) -> DataFrame:
     A household that never goes to the same shop twice is thus not surprising at a new one.
     """
     counts = checkpoint(rows.groupBy("habit", choice).count())
-    typical = counts.groupBy("habit").agg((F.sum(F.pow("count", 2)) / F.sum("count")).alias("usual"))
+    typical = counts.groupBy("habit").agg(
+        (F.sum(F.pow("count", 2)) / F.sum("count")).alias("usual")
+    )
     return lookup_join(counts, typical, ["habit"], spread_by=choice).select(
         "habit", choice, _surprise(F.col("count"), F.col("usual")).alias(f"{choice}_surprise")
     )

@@ -34,8 +34,9 @@ def ledger_audit(ledger: Ledger) -> DataFrame:
     for table in LEDGER_TABLES:
         rules.append((table.name, table.key, "duplicate_key"))
         for field in table.fields:
-            names = [name for name, _ in _value_rules(field)] + ["dangling"] * bool(field.references)
-            rules += [(table.name, field.name, name) for name in names]
+            rules += [(table.name, field.name, name) for name, _ in _value_rules(field)]
+            if field.references:
+                rules.append((table.name, field.name, "dangling"))
     declared = literal_frame(ledger.spark, rules, ", ".join(f"{name} string" for name in _RULE))
     found = (
         constraint_violations(ledger)

@@ -75,7 +75,9 @@ def with_alerts(usage: DataFrame) -> DataFrame:
     """
     exceeded, nearly = F.col("pct_used") > EXCEEDED_PCT, F.col("pct_used") >= WARNING_PCT
     overage = -F.col("variance")
-    over = F.format_string("%s is $%s over, with $%s spent", "category_name", overage, "actual_spend")
+    over = F.format_string(
+        "%s is $%s over, with $%s spent", "category_name", overage, "actual_spend"
+    )
     close = F.format_string("%s has used %s%% of its budget", "category_name", "pct_used")
     return usage.withColumns(
         {

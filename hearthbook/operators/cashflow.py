@@ -21,7 +21,7 @@ from hearthbook.functions.transactions import (
     transaction_month,
 )
 from hearthbook.ledger import Ledger
-from hearthbook.operators.totals import monthly_totals, savings, with_category
+from hearthbook.operators.totals import monthly_amounts, savings, with_category
 from hearthbook.schema import CATEGORY_TYPES
 
 
@@ -58,7 +58,7 @@ def month_kpis(ledger: Ledger, as_of: date) -> DataFrame:
 def monthly_type_totals(ledger: Ledger) -> DataFrame:
     """Sum, count and mean per month and category type. Amounts count as stored, unsigned."""
     return (
-        with_category(monthly_totals(ledger.transactions), ledger.categories, "category_type")
+        monthly_amounts(ledger.transactions, ledger.categories, "category_type")
         .groupBy("household_id", "month", "category_type")
         .agg(
             total("amount").alias("total_amount"),
@@ -76,7 +76,7 @@ def monthly_summary_pivot(ledger: Ledger) -> DataFrame:
     kind = F.col("category_type")
     typed = ledger.categories.where(kind.isNotNull())
     return (
-        with_category(monthly_totals(ledger.transactions), typed, "category_type")
+        monthly_amounts(ledger.transactions, typed, "category_type")
         .groupBy("household_id", "month")
         .agg(*[total("amount", where=kind == name).alias(name) for name in sorted(CATEGORY_TYPES)])
         .withColumn("savings", difference("income", "expense"))

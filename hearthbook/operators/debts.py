@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.dates import MONTHS_PER_YEAR, day_in_month, month_start
 from hearthbook.functions.money import from_cents, to_cents, whole_quotient
 from hearthbook.ledger import Ledger
+from hearthbook.plans.skew import spread
 from hearthbook.schema import RATE
 
 DEFAULT_MAX_MONTHS = 600
@@ -60,7 +61,8 @@ def minimum_payment_months(debts: DataFrame, max_months: int) -> DataFrame:
     monthly = _while_owed(F.col("year_opening"), after_month, MONTHS_PER_YEAR - 1)
     month_no = F.col("year") * MONTHS_PER_YEAR + F.col("month_in_year") + 1
     return (
-        debts.select("*", F.posexplode(yearly).alias("year", "year_opening"))
+        spread(debts, "debt_id")
+        .select("*", F.posexplode(yearly).alias("year", "year_opening"))
         .select("*", F.posexplode(monthly).alias("month_in_year", "opening"))
         .select(*debts.columns, month_no.alias("month_no"), opening)
         .where((opening > 0) & (F.col("month_no") <= max_months))

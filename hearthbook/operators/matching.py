@@ -12,7 +12,7 @@ from hearthbook.ledger import Ledger
 from hearthbook.operators.totals import with_category
 from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
-from hearthbook.plans.nearest import with_nearest_amounts
+from hearthbook.plans.nearest import nearest_offers
 from hearthbook.plans.ranking import first_per_group, top_per_group
 
 
@@ -53,36 +53,27 @@ def refund_matching(ledger: Ledger, max_days: int = 90) -> DataFrame:
     account at the same merchant, at most ``max_days`` earlier: the smallest that covers the
     refund, then the latest, then the one with the highest id.
     """
-    payee = ["account_id", "merchant"]
+    payee, day = ["account_id", "merchant"], F.col("transaction_date").alias("day")
     credits = ledger.transactions.where(is_credit() & (F.col("amount") > 0))
     expense_categories = ledger.categories.where(in_expense_category())
     refunds = checkpoint(
         with_category(credits, expense_categories, spread_by="transaction_id").select(
-            "transaction_id", "household_id", "amount", "transaction_date", *payee
+            "transaction_id", "household_id", "amount", day, *payee
         )
     )
     debits = ledger.transactions.where(is_debit())
-    purchases = checkpoint(
+    purchases = (
         lookup_join(debits, refunds.select(payee).distinct(), payee, spread_by="transaction_id")
-        .groupBy(*payee, F.col("transaction_date").alias("day"), "amount")
+        .groupBy(*payee, day, "amount")
         .agg(F.max("transaction_id").alias("offer_id"))
     )
-
-    # A refund looks once into each day of its window on which the account paid the merchant.
-    paid_days = purchases.groupBy(payee).agg(F.collect_set("day").alias("days"))
-    in_window = F.filter("days", lambda day: F.datediff("transaction_date", day).between(0, max_days))
-    probes = lookup_join(refunds, paid_days, payee, spread_by="transaction_id").select(
-        "transaction_id", "transaction_date", "amount", *payee, F.explode(in_window).alias("day")
-    )
-    options = (
-        with_nearest_amounts(probes, purchases, [*payee, "day"], look_below=False)
-        .where(F.col("above").isNotNull())
-        .select(
-            "transaction_id",
-            F.col("above.offer_id").alias("purchase_id"),
-            F.col("above.amount").alias("purchase_amount"),
-            F.datediff("transaction_date", "day").alias("days_to_refund"),
-        )
+    options = nearest_offers(
+        refunds, purchases, payee, "transaction_id", days=(-max_days, 0), look_below=False
+    ).select(
+        "transaction_id",
+        F.col("offer.offer_id").alias("purchase_id"),
+        F.col("offer.amount").alias("purchase_amount"),
+        F.datediff("day", "offer.day").alias("days_to_refund"),
     )
     best = first_per_group(options, ["transaction_id"], ["purchase_amount", "days_to_refund"])
-    return refunds.drop("transaction_date", *payee).join(best, "transaction_id", "left")
+    return refunds.drop("day", *payee).join(best, "transaction_id", "left")

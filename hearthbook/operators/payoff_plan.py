@@ -25,6 +25,7 @@ from hearthbook.operators.debts import (
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.ranking import first_per_group
 from hearthbook.plans.running import Span, running_count, with_running
+from hearthbook.plans.skew import spread
 
 DEFAULT_SEGMENT_SIZE = 2_000
 
@@ -107,7 +108,7 @@ def _play(segments: DataFrame, max_months: int) -> DataFrame:
 
     start = _state(F.col("debts"), _no_money(), F.lit(None).cast("int"), _no_money())
     outcome = F.aggregate(F.sequence(F.lit(1), F.lit(max_months)), start, play_month)
-    return segments.select(*_SEGMENT, outcome.alias("outcome"))
+    return spread(segments, *_SEGMENT).select(*_SEGMENT, outcome.alias("outcome"))
 
 
 def _state(debts: Column, from_others: Column, cleared_month: Column, left: Column) -> Column:

@@ -12,8 +12,9 @@ from hearthbook.functions.transactions import in_expense_category, in_income_cat
 from hearthbook.ledger import Ledger
 from hearthbook.operators.totals import with_category
 from hearthbook.plans.joins import lookup_join
-from hearthbook.plans.nearest import with_nearest_amounts
+from hearthbook.plans.nearest import nearest_offers
 from hearthbook.plans.ranking import first_per_group
+from hearthbook.plans.skew import spread
 from hearthbook.schema import TOTAL
 
 # The distance between two due dates, for each frequency.
@@ -81,12 +82,8 @@ def recurring_reconciliation(ledger: Ledger, as_of: date, tolerance_days: int =
     that is closest in amount, then closest in date, then lowest in id.
     """
     templates = ledger.recurring.where(F.col("is_active") & F.col("category_id").isNotNull())
-    due = ["recurring_id", "household_id", "due_date"]
-    nearby = F.sequence(F.lit(-tolerance_days), F.lit(tolerance_days), F.lit(1))
-    probes = (
-        _due_dates(templates, "start_date", as_of)
-        .withColumn("offset", F.explode(nearby))
-        .select(*due, "category_id", "amount", F.date_add("due_date", "offset").alias("day"))
+    due = _due_dates(templates, "start_date", as_of).select(
+        "recurring_id", "household_id", "category_id", "amount", F.col("due_date").alias("day")
     )
     categories = templates.select("category_id").distinct()
     payments = (
@@ -94,20 +91,20 @@ def recurring_reconciliation(ledger: Ledger, as_of: date, tolerance_days: int =
         .groupBy("category_id", F.col("transaction_date").alias("day"), "amount")
         .agg(F.min("transaction_id").alias("offer_id"))
     )
-    options = (
-        with_nearest_amounts(probes, payments, ["category_id", "day"])
-        .withColumn("payment", F.explode_outer(F.array_compact(F.array("above", "below"))))
-        .withColumn("difference", (F.col("payment.amount") - F.col("amount")).cast(TOTAL))
-        .withColumn("days_off", F.abs(F.datediff("day", "due_date")))
-        .where(F.col("payment").isNotNull() | (F.col("days_off") == 0))
+    nearby = (-tolerance_days, tolerance_days)
+    options = nearest_offers(
+        due, payments, ["category_id"], "recurring_id", nearby, look_below=True
     )
-    closeness = [F.abs("difference").asc_nulls_last(), "days_off", "payment.offer_id"]
-    gap = F.col("difference")
-    return first_per_group(options, due, closeness).select(
-        *due,
+    occurrence, gap = ["recurring_id", "day"], F.col("offer.amount") - F.col("amount")
+    closeness = [F.abs(gap), F.abs(F.datediff("offer.day", "day")), "offer.offer_id"]
+    best = first_per_group(options, occurrence, closeness).select(*occurrence, "offer")
+    return due.join(best, occurrence, "left").select(
+        "recurring_id",
+        "household_id",
+        F.col("day").alias("due_date"),
         F.when(gap.isNull(), "missed").when(gap == 0, "paid").otherwise("changed").alias("status"),
-        F.col("payment.offer_id").alias("transaction_id"),
-        gap,
+        F.col("offer.offer_id").alias("transaction_id"),
+        gap.cast(TOTAL).alias("difference"),
     )
 
 
@@ -125,7 +122,7 @@ def _due_dates(templates: DataFrame, first: str, until: date) -> DataFrame:
         F.add_months(first, "elapsed")
     )
     return (
-        templates.where(F.col("is_active") & (F.col(first) <= last))
+        spread(templates.where(F.col("is_active") & (F.col(first) <= last)), "recurring_id")
         .select("*", F.posexplode(offsets).alias("steps", "elapsed"))
         .withColumns({"occurrence_no": F.col("steps") + 1, "due_date": due_date})
         .where(F.col("due_date") <= last)

@@ -62,7 +62,7 @@ def recommendations(ledger: Ledger, as_of: date) -> DataFrame:
 
 
 def monthly_report(ledger: Ledger, as_of: date) -> DataFrame:
-    """The report of every household with an account, as lines ordered by ``section_no`` and ``line_no``.
+    """The report of every household with an account, by ``section_no`` and ``line_no``.
 
     ``label`` and ``value`` hold a line's subject and figure, and ``line`` its displayed text.
     Sections are numbered as in ``SECTIONS``, from 1; one with nothing to show has no lines.
@@ -208,7 +208,8 @@ def _title_lines(kpis: DataFrame, as_of: date) -> DataFrame:
 
 def _summary_lines(kpis: DataFrame) -> DataFrame:
     metric, status = F.col("metric"), F.col("status")
-    figure = F.when(metric == "Savings Rate", percent_text("amount")).otherwise(dollar_text("amount"))
+    is_rate = metric == "Savings Rate"
+    figure = F.when(is_rate, percent_text("amount")).otherwise(dollar_text("amount"))
     rating = F.when(~status.isin("income", "expense"), F.format_string("(%s)", status))
     text = F.concat_ws(" ", F.format_string("%s:", metric), figure, rating)
     return _lines(_summary(kpis), metric, "amount", text)

@@ -10,7 +10,7 @@ from hearthbook.functions.money import difference, mean, percent, total
 from hearthbook.functions.transactions import in_expense_category, is_debit, transaction_month
 from hearthbook.ledger import Ledger
 from hearthbook.operators.categories import subcategories, with_parent_name
-from hearthbook.operators.totals import monthly_category_spend, monthly_totals, with_category
+from hearthbook.operators.totals import monthly_amounts, monthly_category_spend, with_category
 from hearthbook.plans.ranking import top_per_group
 from hearthbook.plans.running import Span, running_count, running_sum, with_running
 from hearthbook.schema import TOTAL
@@ -72,9 +72,9 @@ def category_rank(ledger: Ledger) -> DataFrame:
 def category_spending(ledger: Ledger) -> DataFrame:
     """Monthly spending by subcategory and direct parent. Spending on a root is left out."""
     names = ["category_name", "parent_category"]
-    debits = monthly_totals(ledger.transactions.where(is_debit()))
+    debits = ledger.transactions.where(is_debit())
     return (
-        with_category(debits, subcategories(with_parent_name(ledger.categories)), *names)
+        monthly_amounts(debits, subcategories(with_parent_name(ledger.categories)), *names)
         .groupBy("household_id", "month", *names)
         .agg(
             total("amount").alias("total_spend"),
@@ -86,11 +86,11 @@ def category_spending(ledger: Ledger) -> DataFrame:
 
 def essential_spending(ledger: Ledger) -> DataFrame:
     """Monthly expenses split by their category's own essential flag; unflagged is discretionary."""
-    debits = monthly_totals(ledger.transactions.where(is_debit()))
+    debits = ledger.transactions.where(is_debit())
     flagged = F.col("is_essential").eqNullSafe(True)
     essential, discretionary = F.col("essential_spend"), F.col("discretionary_spend")
     return (
-        with_category(debits, ledger.categories.where(in_expense_category()), "is_essential")
+        monthly_amounts(debits, ledger.categories.where(in_expense_category()), "is_essential")
         .groupBy("household_id", "month")
         .agg(
             total("amount", where=flagged).alias("essential_spend"),
@@ -104,7 +104,7 @@ def recent_spending_trend(ledger: Ledger, as_of: date, months: int = 6) -> DataF
     """Monthly expenses from ``months`` months before the month of ``as_of`` on, without an end."""
     debits = ledger.transactions_between(month_start(as_of, -months), None).where(is_debit())
     return (
-        with_category(monthly_totals(debits), ledger.categories.where(in_expense_category()))
+        monthly_amounts(debits, ledger.categories.where(in_expense_category()))
         .groupBy("household_id", "month")
         .agg(total("amount").alias("total_spent"))
     )

@@ -1,9 +1,11 @@
 """Totals that several reports share.
 
-Transactions are summed per category id before categories are looked up, so a category with
-billions of rows reaches the join as a handful of totals.
+Unless the categories are small enough to broadcast, transactions are summed per category id before
+categories are looked up, so a category with billions of rows reaches the join as a few totals.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,7 @@ from hearthbook.functions.transactions import (
     transaction_month,
 )
 from hearthbook.plans.joins import lookup_join
-
-
-def monthly_totals(transactions: DataFrame) -> DataFrame:
-    """The summed ``amount`` and the ``transaction_count`` per household, month and category id."""
-    return transactions.groupBy("household_id", transaction_month(), "category_id").agg(
-        total("amount").alias("amount"), F.count("*").alias("transaction_count")
-    )
+from hearthbook.plans.sizes import is_small
 
 
 def with_category(
@@ -36,10 +32,20 @@ def with_category(
     return lookup_join(rows, wanted, ["category_id"], spread_by=spread_by)
 
 
+def monthly_amounts(transactions: DataFrame, categories: DataFrame, *columns: str) -> DataFrame:
+    """Parts of each household's monthly ``amount`` and ``transaction_count``, ready to be summed.
+
+    Every part has the given columns of its category.
+    """
+    one = F.lit(1).cast("long").alias("transaction_count")
+    parts = transactions.select("household_id", transaction_month(), "category_id", "amount", one)
+    return _parts_with_category(parts, ["amount", "transaction_count"], categories, *columns)
+
+
 def monthly_category_spend(transactions: DataFrame, categories: DataFrame) -> DataFrame:
     """Debits per household, month and category name; categories of the same name merge."""
     return (
-        with_category(monthly_totals(transactions.where(is_debit())), categories, "category_name")
+        monthly_amounts(transactions.where(is_debit()), categories, "category_name")
         .groupBy("household_id", "month", "category_name")
         .agg(
             total("amount").alias("monthly_spend"),
@@ -72,11 +78,10 @@ def savings(transactions: DataFrame, categories: DataFrame, *period: str) -> Dat
     Everything in an income category is income. Only debits in expense categories are expenses,
     so refunds are left out. The rate is null at zero income.
     """
-    per_category = transactions.groupBy("household_id", *period, "category_id").agg(
-        total("amount").alias("amount"), total("amount", where=is_debit()).alias("debits")
-    )
+    debits = F.when(is_debit(), F.col("amount")).alias("debits")
+    parts = transactions.select("household_id", *period, "category_id", "amount", debits)
     return (
-        with_category(per_category, categories, "category_type")
+        _parts_with_category(parts, ["amount", "debits"], categories, "category_type")
         .groupBy("household_id", *period)
         .agg(
             total("amount", where=in_income_category()).alias("total_income"),
@@ -85,3 +90,12 @@ def savings(transactions: DataFrame, categories: DataFrame, *period: str) -> Dat
         .withColumn("net_savings", difference("total_income", "total_expenses"))
         .withColumn("savings_rate_pct", percent(F.col("net_savings"), F.col("total_income")))
     )
+
+
+def _parts_with_category(
+    parts: DataFrame, measures: Sequence[str], categories: DataFrame, *columns: str
+) -> DataFrame:
+    if not is_small(categories):
+        key = [name for name in parts.columns if name not in measures]
+        parts = parts.groupBy(key).agg(*[F.sum(name).alias(name) for name in measures])
+    return with_category(parts, categories, *columns)

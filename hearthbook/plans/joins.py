@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.plans.sizes import is_small
-from hearthbook.plans.skew import hot_keys, key_hash, max_group_rows
+from hearthbook.plans.skew import hot_keys, key_hash, max_group_rows, shuffle_partitions
 
 # More pieces than partitions keep the partitions even when pieces land on the same one.
 _PIECES_PER_PARTITION = 4
@@ -59,7 +59,7 @@ def null_safe_filter_join(
 def _salts_per_key(rows: DataFrame, on: Sequence[str], hot: dict[int, int]) -> Column:
     """How many pieces a row's key is cut into: 1, or for a hot key in proportion to its size."""
     spark = rows.sparkSession
-    most_pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
     piece_rows = max(max_group_rows(spark), max(hot.values()) / most_pieces)
     pieces = [math.ceil(count / piece_rows) for count in hot.values()]
     pieces_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(pieces))

@@ -1,8 +1,12 @@
 """Keeping an intermediate result in the shared folder, where it survives lost executors."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
-from hearthbook.session import scratch_path, shared_folder
+from hearthbook.session import shared_folder
+from hearthbook.sources.folders import Folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -11,9 +15,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spill(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: for wide rows of which later steps read only parts."""
+@contextmanager
+def spilled(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Hold ``rows`` as Parquet for a block: for wide rows of which later steps read only parts."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "spill")
-    rows.write.partitionBy(list(partition_by)).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    shared = Folder(spark, shared_folder(spark))
+    with shared.temporary("spills") as name:
+        path = f"{shared.path}/{name}/rows"
+        rows.write.partitionBy(list(partition_by)).parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)

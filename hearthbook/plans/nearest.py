@@ -1,36 +1,75 @@
-"""Finding the nearest amount within a group by sorting, instead of pairing every row."""
+"""Finding the nearest amounts within a range of days by sorting, instead of pairing rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.running import Span, running_max, running_min, with_running
 
 
-def with_nearest_amounts(
-    probes: DataFrame, offers: DataFrame, group: Sequence[str], look_below: bool = True
+def nearest_offers(
+    probes: DataFrame,
+    offers: DataFrame,
+    key: Sequence[str],
+    probe_id: str,
+    days: tuple[int, int],
+    look_below: bool,
 ) -> DataFrame:
-    """Give each probe the offers of its group that enclose its ``amount``.
+    """For each probe and each day around it, the offers of its ``key`` nearest in ``amount``.
 
-    ``offers`` holds the group columns, ``amount`` and ``offer_id``, with one row per group and
-    amount. Each probe gains ``above``, the smallest offer of at least its amount, and with
-    ``look_below`` also ``below``, the largest of at most its amount. Both are structs of
-    ``amount`` and ``offer_id``, or null.
+    Both tables have the key columns, ``day`` and ``amount``. ``offers`` has one row for each
+    combination of them, with an ``offer_id``. ``days`` are the first and last day to search,
+    counted from the probe's. A day yields its smallest offer of at least the probe's amount and,
+    with ``look_below``, its largest of at most that amount. The result has the probe's columns and
+    ``offer``, a struct of ``amount``, ``day`` and ``offer_id``.
 
-    Probes and offers are sorted together and the last offer seen is carried along, so the work
-    is their sum, not their product.
+    A day's probes and offers are sorted together and the last offer seen is carried along, so the
+    work grows with their sum, not their product.
     """
-    offer = F.col("_offer")
-    offered = offers.select(*group, "amount", F.struct("amount", "offer_id").alias("_offer"))
-    merged = checkpoint(probes.unionByName(offered, allowMissingColumns=True))
-    census = merged.select(*group)
-    # An offer sorts ahead of the probes of its amount, which their other columns tell apart.
-    tiebreak = [offer.isNull(), *(c for c in probes.columns if c not in (*group, "amount"))]
-    above = {"above": running_min(offer, Span.THROUGH)}
-    found = with_running(merged, group, [F.desc("amount"), *tiebreak], above, census)
+    offer, group = F.col("offer"), [*key, "searched_day"]
+    offers = checkpoint(offers)
+    offered = offers.select(
+        *key,
+        F.col("day").alias("searched_day"),
+        "amount",
+        F.struct("amount", "day", "offer_id").alias("offer"),
+    )
+    searches = _days_with_offers(probes, offers, key, probe_id, days)
+    merged = checkpoint(searches.unionByName(offered, allowMissingColumns=True))
+
+    # An offer sorts ahead of the probes of its amount, whichever way the amounts run.
+    sweeps = {"above": (F.desc("amount"), running_min)}
     if look_below:
-        below = {"below": running_max(offer, Span.THROUGH)}
-        found = with_running(found, group, ["amount", *tiebreak], below, census)
-    return found.where(offer.isNull()).drop("_offer")
+        sweeps["below"] = (F.asc("amount"), running_max)
+    found = merged
+    for name, (direction, nearest) in sweeps.items():
+        order, measure = [direction, offer.isNull(), probe_id], nearest(offer, Span.THROUGH)
+        found = with_running(found, group, order, {name: measure}, census=merged.select(group))
+    nearest_ones = F.array_distinct(F.array_compact(F.array(*sweeps)))
+    return found.where(offer.isNull()).select(
+        *probes.columns, F.explode(nearest_ones).alias("offer")
+    )
+
+
+def _days_with_offers(
+    probes: DataFrame, offers: DataFrame, key: Sequence[str], probe_id: str, days: tuple[int, int]
+) -> DataFrame:
+    """One row per probe and ``searched_day``: each day in its range on which its key has offers."""
+    first, last = (F.date_add("day", offset) for offset in days)
+
+    # Blocks are as long as the range, so a probe has to look into two of them at most.
+    def block(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / (days[1] - days[0] + 1))
+
+    calendar = offers.groupBy(*key, block(F.col("day")).alias("block")).agg(
+        F.collect_set("day").alias("offer_days")
+    )
+    visits = probes.withColumn("block", F.explode(F.sequence(block(first), block(last))))
+    return (
+        lookup_join(visits, calendar, [*key, "block"], spread_by=probe_id)
+        .select(*probes.columns, F.explode("offer_days").alias("searched_day"))
+        .where(F.col("searched_day").between(first, last))
+    )

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and evening out expensive rows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,20 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal the rows out to all shuffle partitions, ahead of a step that multiplies their cost.
+
+    Spark sizes tasks by their input, so it would give one task millions of small rows that each
+    grow into hundreds.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
 def key_hash(*key: str) -> Column:
     """The number by which ``hot_keys`` names a key."""
     return F.xxhash64(*key)

@@ -1,4 +1,4 @@
-"""Stand-in transactions for the households in a data folder, for demos that must not show theirs."""
+"""Stand-in transactions for a data folder's households, for demos that must not show real ones."""
 
 from datetime import date
 

@@ -19,6 +19,7 @@ from hearthbook.operators.merchants import merchant_debits
 from hearthbook.operators.totals import with_category
 from hearthbook.plans.ranking import first_per_group, top_per_group
 from hearthbook.plans.running import Span, running_count, with_running
+from hearthbook.plans.skew import spread
 from hearthbook.schema import MONEY
 
 # The shape of the sample: days in a month, the salary's range and the debits on one day.
@@ -69,7 +70,8 @@ def generate_income(ledger: Ledger, as_of: date, months: int = 12, seed: int = 0
     It is booked on the income category named ``SALARY_CATEGORY``, or else on the first one.
     """
     preference = [F.col("category_name") != SALARY_CATEGORY, "category_id"]
-    salary = first_per_group(ledger.categories.where(in_income_category()), ["household_id"], preference)
+    income_categories = ledger.categories.where(in_income_category())
+    salary = first_per_group(income_categories, ["household_id"], preference)
     accounts = _numbered_accounts(ledger, "checking")
     paydays = _days(accounts, as_of, months).where(F.dayofmonth("transaction_date") == 1)
     return (
@@ -160,7 +162,8 @@ def _days(accounts: DataFrame, as_of: date, months: int) -> DataFrame:
     """Every day of the sample, both ends included, for each household that has such accounts."""
     first_day = as_of - timedelta(days=months * DAYS_PER_MONTH)
     days = F.explode(F.sequence(F.lit(first_day), F.lit(as_of))).alias("transaction_date")
-    return accounts.where(F.col("number") == 1).select("household_id", "choices", days)
+    households = spread(accounts.where(F.col("number") == 1), "household_id")
+    return households.select("household_id", "choices", days)
 
 
 def _on_random_account(rows: DataFrame, accounts: DataFrame, seed: int) -> DataFrame:

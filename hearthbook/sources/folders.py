@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -44,26 +45,31 @@ class Folder:
         """Make an empty file, which must not exist yet."""
         self._files.create(self._at(name), False).close()
 
+    @contextmanager
+    def temporary(self, parent: str) -> Iterator[str]:
+        """Make a new folder under ``parent``, yield its name, and remove it afterwards."""
+        name = f"{parent}/{uuid.uuid4().hex}"
+        self.create(name)
+        try:
+            yield name
+        finally:
+            self._files.delete(self._at(name), True)
+
     @contextmanager
     def publishing(self) -> Iterator[str]:
         """Yield a staging path whose entries replace their namesakes here when the block ends.
 
-        If the block fails, nothing is published. Replaced output is kept under ``_replaced``,
-        where it can be restored or left to a retention rule. Only the staging folder, made by
-        this call, is ever removed.
+        If the block fails, nothing is published. Replaced output is not deleted but kept under
+        ``_replaced``, by the time of its replacement, so that it can be restored.
         """
-        run = uuid.uuid4().hex
-        staging, replaced = f"{STAGING}/{run}", f"{REPLACED}/{run}"
-        self.create(staging)
-        try:
+        with self.temporary(STAGING) as staging:
             yield f"{self.path}/{staging}"
+            replaced = f"{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
             for name in self.names(staging):
                 if self.exists(name):
                     self.create(replaced)
                     self._move(name, f"{replaced}/{name}")
                 self._move(f"{staging}/{name}", name)
-        finally:
-            self._files.delete(self._at(staging), True)
 
     def _move(self, source: str, target: str) -> None:
         if not self._files.rename(self._at(source), self._at(target)):

@@ -2,7 +2,8 @@
 
 Plain Parquet cannot update rows, and rewriting a table for every batch does not scale. Each batch
 is therefore written to a folder of its own and becomes visible through one empty marker file.
-Readers let later upserts override earlier rows. A table has one writer at a time.
+Readers let later upserts override earlier rows, and after many upserts the table is written anew
+so that reads stay cheap. A table has one writer at a time.
 """
 
 import re
@@ -12,15 +13,18 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from hearthbook.plans.joins import null_safe_filter_join
 from hearthbook.plans.ranking import first_per_group
 from hearthbook.sources.folders import Folder
 from hearthbook.sources.tables import literal_frame
 
+UPSERTS_PER_COMPACTION = 100
+
 _SNAPSHOT, _APPEND, _UPSERT = "snapshot", "append", "upsert"
 _MARKERS = "_commits"
+_VERSION_FIELDS = (StructField("_sequence", IntegerType()), StructField("_removed", BooleanType()))
 _LABEL = re.compile(r"[\w-]+")
 
 
@@ -48,14 +52,10 @@ class StoredTable:
         """The labels of all completed writes, oldest first."""
         return [commit.label for commit in self._commits()]
 
-    def has(self, label: str) -> bool:
-        """Whether the write with this label is complete."""
-        return label in self.labels()
-
     def labels_missing_from(self, follower: "StoredTable") -> list[str]:
-        """This table's writes that a table derived from it has not followed yet, oldest first."""
+        """The appends and upserts that a table derived from this one has yet to follow."""
         followed = set(follower.labels())
-        return [label for label in self.labels() if label not in followed]
+        return [c.label for c in self._commits() if c.kind != _SNAPSHOT and c.label not in followed]
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what the returned DataFrame holds."""
@@ -84,6 +84,8 @@ class StoredTable:
         """Add or replace one row per key, or delete the key where ``remove`` holds."""
         removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
         self._commit(_UPSERT, rows.withColumn("_removed", removed), label)
+        if sum(c.kind == _UPSERT for c in self._live_commits()) >= UPSERTS_PER_COMPACTION:
+            self.replace(self.read(), f"compaction-after-{label}")
 
     def _commit(self, kind: str, rows: DataFrame, label: str) -> None:
         if not _LABEL.fullmatch(label):
@@ -101,21 +103,23 @@ class StoredTable:
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split(".")) for name in self._folder.names(_MARKERS)]
 
+    def _live_commits(self) -> list[_Commit]:
+        """The last snapshot and everything after it."""
+        commits = self._commits()
+        return commits[max((i for i, c in enumerate(commits) if c.kind == _SNAPSHOT), default=0) :]
+
     def _current(self, keys: DataFrame | None) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
             if keys is None:
                 return rows
             return null_safe_filter_join(rows, keys, keys.columns, "left_semi")
 
-        commits = self._commits()
-        last_snapshot = max((i for i, c in enumerate(commits) if c.kind == _SNAPSHOT), default=0)
-        live = commits[last_snapshot:]
+        live = self._live_commits()
         base = wanted(self._scan([c for c in live if c.kind != _UPSERT], self.schema))
         upserts = [c for c in live if c.kind == _UPSERT]
         if not upserts:
             return base
-        versioned = StructType([*self.schema, *StructType.fromDDL("_sequence int, _removed boolean")])
-        versions = wanted(self._scan(upserts, versioned))
+        versions = wanted(self._scan(upserts, StructType([*self.schema, *_VERSION_FIELDS])))
         latest = first_per_group(versions, self.key, [F.desc("_sequence")])
         untouched = null_safe_filter_join(base, versions, self.key, "left_anti")
         return untouched.unionByName(latest.where(~F.col("_removed")).select(self.schema.names))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.transactions import is_debit, transaction_month
 from hearthbook.ledger import Ledger
-from hearthbook.operators.totals import monthly_category_spend, monthly_totals
+from hearthbook.operators.totals import monthly_category_spend
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.schema import TIMESTAMP
 from hearthbook.sources.stored import StoredTable
@@ -56,8 +56,7 @@ class MonthlyCategoryTotals(LiveTable):
         )
 
     def prepare(self) -> None:
-        totals = monthly_totals(self._transactions.where(is_debit()))
-        self._totals.replace(totals.withColumnRenamed("amount", "monthly_spend"), INITIAL)
+        self._totals.replace(_by_month(self._transactions.withColumn("weight", F.lit(1))), INITIAL)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._journal.record(batch, self._transactions, label)
@@ -95,11 +94,13 @@ class MonthlyCategoryTotals(LiveTable):
 
     def _follow_journal(self) -> None:
         for label in self._journal.table.labels_missing_from(self._totals):
-            deltas = self._journal.movements(label).where(is_debit()).select(
-                "household_id",
-                transaction_month(),
-                "category_id",
-                F.col("amount").alias("monthly_spend"),
-                F.col("weight").alias("transaction_count"),
-            )
+            deltas = _by_month(self._journal.movements(label))
             add_to_totals(self._totals, deltas, label, "transaction_count")
+
+
+def _by_month(movements: DataFrame) -> DataFrame:
+    return (
+        movements.where(is_debit())
+        .groupBy("household_id", transaction_month(), "category_id")
+        .agg(F.sum("amount").alias("monthly_spend"), F.sum("weight").alias("transaction_count"))
+    )

@@ -172,7 +172,8 @@ class _Maker:
         }
 
     def changes(self, transactions: list[dict]) -> list[dict]:
-        targets = [row["transaction_id"] for row in transactions[:150]] + [10**9 + n for n in range(60)]
+        targets = [row["transaction_id"] for row in transactions[:150]]
+        targets += [10**9 + n for n in range(60)]
         return [
             self.transaction()
             | {
@@ -185,6 +186,7 @@ class _Maker:
         ]
 
     def statement_lines(self) -> list[dict]:
+        checked = ("transaction_date", "amount", "merchant", "transaction_type", "is_recurring")
         lines = []
         for n in range(400):
             account = self.pick(self.accounts)
@@ -197,10 +199,12 @@ class _Maker:
                 "statement_date": self.pick((None, " ", " 2025-10-26", "0001-01-01")),
                 "description": self.pick(TEXTS),
             }
-            for name in ("transaction_date", "amount", "merchant", "transaction_type", "is_recurring"):
+            for name in checked:
                 line[name] = self._text(schema.TRANSACTIONS.field(name))
             lines.append(line)
-        sent_anew = [line | {"line_id": line["line_id"] + 2, "batch_id": 500} for line in lines[4:8]]
+        sent_anew = [
+            line | {"line_id": line["line_id"] + 2, "batch_id": 500} for line in lines[4:8]
+        ]
         return lines + sent_anew
 
     def record(self, record_id: int) -> dict:
@@ -235,7 +239,8 @@ class _Maker:
 
     def _categories(self) -> list[dict]:
         parents = {
-            node: self.pick([None, *self.category_ids[:n]]) for n, node in enumerate(self.category_ids)
+            node: self.pick([None, *self.category_ids[:n]])
+            for n, node in enumerate(self.category_ids)
         }
         parents |= {100: None} | {node: node - 1 for node in range(101, 140)}
         parents |= {200: 200, 201: 202, 202: 203, 203: 201, 199: 203, 198: 199, 205: 999, 206: 205}

@@ -18,6 +18,7 @@ def stop_before_commit(table_folder: str) -> Iterator[None]:
             raise InterruptedError("stopped by the test")
         touch(folder, name)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "touch", touch_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

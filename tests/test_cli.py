@@ -18,9 +18,10 @@ def test_list_describes_every_query(capsys):
 def test_a_sample_can_be_queried_and_exported(tmp_path, capsys):
     data, out, day = f"{tmp_path}/data", f"{tmp_path}/out", ["--as-of", "2024-03-15"]
     assert main(["sample", "--households", "2", "--months", "2", "--output", data, *day]) == 0
-    assert main(["run", "month_kpis", "--data", data, "--output", out, "--format", "csv", *day]) == 0
+    common = ["--data", data, "--output", out, *day]
+    assert main(["run", "month_kpis", *common, "--format", "csv"]) == 0
     assert list(tmp_path.glob("out/month_kpis/*.csv"))
-    assert main(["export", "--data", data, "--output", out, "--format", "json", *day]) == 0
+    assert main(["export", *common, "--format", "json"]) == 0
     assert list(tmp_path.glob("out/goal_progress/*.json"))
     assert main(["sql", "--data", data, "SELECT max(full_path) FROM category_hierarchy"]) == 0
     assert "Transportation > Public Transit" in capsys.readouterr().out

@@ -67,7 +67,8 @@ def test_an_unusable_target_falls_back_to_csv(spark, awkward_folder, tmp_path):
     ]
     assert_same_rows(rows_of(manifest, "dataset", "row_count", "total"), expected)
     original = enriched_transactions(ledger)
-    assert rows_of(read_csv(spark, f"{fallback}/transactions", original.schema)) == rows_of(original)
+    restored = read_csv(spark, f"{fallback}/transactions", original.schema)
+    assert rows_of(restored) == rows_of(original)
 
 
 def test_rebuild_replaces_a_half_written_copy_and_stores_by_month(spark, awkward_folder, tmp_path):

@@ -43,13 +43,17 @@ totals = st.decimals(min_value=-(10**14), max_value=10**14, places=2)
 @given(st.lists(st.tuples(totals, totals), min_size=50, max_size=100))
 def test_percent_is_the_exact_quotient_rounded_once(spark, pairs):
     share = percent(F.col("a"), F.col("b"), scale=1)
-    expected = [half_away_from_zero(100 * Fraction(a) / Fraction(b), 1) if b else None for a, b in pairs]
+    expected = [
+        half_away_from_zero(100 * Fraction(a) / Fraction(b), 1) if b else None for a, b in pairs
+    ]
     assert evaluate(spark, share, "a decimal(22,2), b decimal(22,2)", pairs) == expected
 
 
 def test_ratio_does_not_round_up_from_just_below_a_half(spark):
     pairs = [money("1", "200"), money("-1", "200"), money("1e15", "200000000000000000.01")]
-    quotients = evaluate(spark, ratio(F.col("a"), F.col("b")), "a decimal(22,2), b decimal(22,2)", pairs)
+    quotients = evaluate(
+        spark, ratio(F.col("a"), F.col("b")), "a decimal(22,2), b decimal(22,2)", pairs
+    )
     assert tuple(quotients) == money("0.01", "-0.01", "0")
 
 
@@ -118,7 +122,8 @@ def test_json_values_keep_their_text_and_the_last_name_counts(spark):
         '{"a": null, "A": "", "a": "last"}': {"a": "last", "A": ""},
         '{"a": "first", "a": null}': {"a": None},
         '{"a": 12345678.90, "b": 1e3, "c": true}': {"a": "12345678.90", "b": "1e3", "c": "true"},
-        '{"a": [1,{"b":2}], "c": "x\\": 1", "d": -0}': {"a": '[1,{"b":2}]', "c": 'x": 1', "d": "-0"},
+        '{"a": [1,{"b":2}], "c": -0}': {"a": '[1,{"b":2}]', "c": "-0"},
+        '{"a": "x\\": 1", "b": 2.50}': {"a": 'x": 1', "b": "2.50"},
     }
     assert on_texts(spark, parse_json_object(F.col("text")), cases) == list(cases.values())
 
@@ -126,7 +131,8 @@ def test_json_values_keep_their_text_and_the_last_name_counts(spark):
 def test_json_parser_agrees_with_a_strict_one_on_corrupted_payloads(spark):
     # The payloads are made up, and damaged on purpose.
     rng, whole = random.Random(1), '{"id":"1","name":"a \\"b\\" \\u00e9","sum":-12.50,"tag":null}'
-    texts = ["{'a':'1'}", '{"a":NaN}', '{"a":"1",}', "{}{}", "{},{}", "[{}]", "{}] x", "null", "{1:2}"]
+    texts = ["{'a':'1'}", '{"a":NaN}', '{"a":"1",}', "{}{}", "{},{}"]
+    texts += ["[{}]", "{}] x", "null", "{1:2}"]
     for _ in range(1500):
         start = rng.randrange(len(whole) + 1)
         patch = rng.choice(["", *'{}[]",:\\ 0.e-\n'])

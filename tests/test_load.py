@@ -59,7 +59,9 @@ def load_by_loop(records):
             status[record_id] = "unreadable"
             continue
         try:
-            row = {f.name: convert(f, payload.get(f.name, f.default)) for f in payload_fields(table)}
+            row = {
+                f.name: convert(f, payload.get(f.name, f.default)) for f in payload_fields(table)
+            }
         except ValueError:
             status[record_id] = "invalid"
             continue
@@ -70,7 +72,9 @@ def load_by_loop(records):
 
     def dangles(identity, row):
         targets = [(f.references, row[f.name]) for f in TABLES[identity[1]].fields if f.references]
-        return any(key is not None and (identity[0], name, key) not in kept for name, key in targets)
+        return any(
+            key is not None and (identity[0], name, key) not in kept for name, key in targets
+        )
 
     while fallen := [identity for identity, row in kept.items() if dangles(identity, row)]:
         status |= {kept.pop(identity)["record_id"]: "dangling" for identity in fallen}
@@ -112,7 +116,8 @@ def test_renumbered_ledger_has_fresh_ids_and_the_same_links(spark, loaded):
         joined = ledger.transactions.join(ledger.categories, list(category_key))
         return rows_of(joined, "transaction_date", "amount", "category_name")
 
-    assert bookings(renumbered, "category_id") == bookings(result.ledger, "household_id", "category_id")
+    within_households = bookings(result.ledger, "household_id", "category_id")
+    assert bookings(renumbered, "category_id") == within_households
 
 
 def test_rejections_cascade_down_a_deep_chain_and_a_rerun_replaces_the_tables(spark, tmp_path):
@@ -121,7 +126,9 @@ def test_rejections_cascade_down_a_deep_chain_and_a_rerun_replaces_the_tables(sp
         return {"table_name": table.name, "payload": json.dumps(payload)}
 
     def category(key, parent):
-        return record(schema.CATEGORIES, category_id=key, parent_category_id=parent, category_name="c")
+        return record(
+            schema.CATEGORIES, category_id=key, parent_category_id=parent, category_name="c"
+        )
 
     def budget(key, category_id):
         fields = {"budget_amount": 1, "start_date": "2025-01-01"}
@@ -129,7 +136,8 @@ def test_rejections_cascade_down_a_deep_chain_and_a_rerun_replaces_the_tables(sp
 
     loop = [category(101, 102), category(102, 101), budget(1, 102)]
     chain = [budget(2, 1), *(category(key, key + 1) for key in range(1, 20))]
-    frame(spark, schema.BUDGETS, [{"budget_amount": 9}] * 3).write.parquet(f"{tmp_path}/budgets.parquet")
+    earlier_budgets = frame(spark, schema.BUDGETS, [{"budget_amount": 9}] * 3)
+    earlier_budgets.write.parquet(f"{tmp_path}/budgets.parquet")
     result = load_ledgers(frame(spark, schema.LOAD_RECORDS, loop + chain), str(tmp_path))
     statuses = [status for _, status in rows_of(result.outcome, "record_id", "status")]
     assert statuses == ["loaded"] * len(loop) + ["dangling"] * len(chain)

@@ -46,7 +46,7 @@ WHERE transaction_type = 'debit' AND (transaction_date >= '2025-08-01' OR is_rec
 
 BUDGET_MONTHS = """
 WITH cases AS (
-    SELECT *, unnest(generate_series(DATE '2025-07-01', DATE '2025-10-01', INTERVAL 1 MONTH)) AS month
+    SELECT *, unnest(range(DATE '2025-07-01', DATE '2025-11-01', INTERVAL 1 MONTH)) AS month
     FROM budgets
     WHERE is_active AND budget_period = 'monthly' AND budget_amount > 0 AND category_id IS NOT NULL
 ),
@@ -139,7 +139,8 @@ def test_overspend_covers_all_cases_and_never_looks_past_mid_month(awkward, awkw
         return rows_of(frame.where("month <= '2025-08-01'").drop("exceeded"))
 
     splurge = altered_from(awkward, date(2025, 8, 16), "amount", 5000)
-    assert_same_rows(through_august(overspend_prediction(splurge, AS_OF, JULY)), through_august(predicted))
+    repeated = overspend_prediction(splurge, AS_OF, JULY)
+    assert_same_rows(through_august(repeated), through_august(predicted))
 
 
 @pytest.mark.parametrize("data", ["medium_folder", "awkward_folder"])
@@ -189,10 +190,13 @@ def test_merchant_texts_are_merged_only_on_evidence(spark):
 
 def test_resolution_reveals_a_subscription_behind_changing_texts(spark):
     texts = ["Quiet Radio", "PAY*QUIET RAD", "QUIET RADIO #7", "Quiet Radio", None]
-    rows = [{"merchant": text, "transaction_date": date(2025, n, 5)} for n, text in enumerate(texts, 1)]
+    rows = [
+        {"merchant": text, "transaction_date": date(2025, n, 5)} for n, text in enumerate(texts, 1)
+    ]
     resolved = with_resolved_merchants(make_ledger(spark, transactions=rows))
     assert resolved.transactions.count() == len(rows)
-    assert rows_of(detect_subscriptions(resolved), "merchant", "charge_count") == [("Quiet Radio", 4)]
+    found = detect_subscriptions(resolved)
+    assert rows_of(found, "merchant", "charge_count") == [("Quiet Radio", 4)]
 
 
 def test_departures_from_a_habit_add_up(spark):

@@ -49,11 +49,15 @@ def test_only_credits_add_to_an_account(spark):
     ]
 
 
-@pytest.mark.parametrize(("window", "means"), [(3, [100, 150, 300, 300]), (2, [100, 150, 400, 350])])
+@pytest.mark.parametrize(
+    ("window", "means"), [(3, [100, 150, 300, 300]), (2, [100, 150, 400, 350])]
+)
 def test_trend_reaches_across_empty_months(spark, window, means):
     rows = dated(("2025-01-31", 100), ("2025-02-01", 200), ("2025-05-09", 600), ("2025-06-09", 100))
     trend = spending.monthly_spending_trend(make_ledger(spark, transactions=rows), window)
-    _, averages, changes = zip(*rows_of(trend, "month", "three_month_avg", "mom_change"), strict=True)
+    _, averages, changes = zip(
+        *rows_of(trend, "month", "three_month_avg", "mom_change"), strict=True
+    )
     assert list(averages) == means
     assert changes == (None, 100, 400, -500)
 
@@ -183,9 +187,13 @@ def test_a_transfer_passes_over_credits_on_its_own_account(spark):
 
 
 def test_a_refund_takes_the_smallest_purchase_that_covers_it(spark):
-    purchases = dated(("2025-07-11", 20), ("2025-07-12", 25), ("2025-10-01", 30), ("2025-10-02", 19))
+    purchases = dated(
+        ("2025-07-11", 20), ("2025-07-12", 25), ("2025-10-01", 30), ("2025-10-02", 19)
+    )
     refund = {"transaction_type": "credit", "amount": 20}
-    ledger = make_ledger(spark, transactions=[r | {"merchant": "Shop"} for r in [*purchases, refund]])
+    ledger = make_ledger(
+        spark, transactions=[r | {"merchant": "Shop"} for r in [*purchases, refund]]
+    )
     assert rows_of(matching.refund_matching(ledger), "purchase_id", "days_to_refund") == [(2, 90)]
 
 
@@ -207,7 +215,9 @@ def test_goal_progress(spark):
 
 def test_monthly_due_dates_return_to_the_31st(spark):
     template = {"description": "Rent", "frequency": "monthly", "next_occurrence": "2026-01-31"}
-    schedule = recurring.recurring_schedule(make_ledger(spark, recurring=[template]), date(2026, 4, 29))
+    schedule = recurring.recurring_schedule(
+        make_ledger(spark, recurring=[template]), date(2026, 4, 29)
+    )
     assert [str(day) for (day,) in rows_of(schedule, "due_date")] == [
         "2026-01-31",
         "2026-02-28",

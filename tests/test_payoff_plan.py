@@ -20,7 +20,8 @@ def plan_by_loop(debts, max_months=600):
     queues = defaultdict(list)
     for debt in sorted(debts, key=lambda debt: (-debt["interest_rate"], debt["debt_id"])):
         owed = debt["current_balance"]
-        if debt["is_active"] and owed > 0 and debt["minimum_payment"] > max(interest_on(owed, debt), 0):
+        shrinks = debt["minimum_payment"] > max(interest_on(owed, debt), 0)
+        if debt["is_active"] and owed > 0 and shrinks:
             queues[debt["household_id"]].append(debt | {"owed": owed, "cost": 0, "done": None})
     for queue in queues.values():
         for month in range(1, max_months + 1):

@@ -8,22 +8,32 @@ from tests.compare import assert_matches_sql, rows_of
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 
-# The queries that take another path when a group is too large for one task.
-SLICING = [
+# One query for each plan that changes when tables are too large to broadcast and keys are hot.
+SKEW_AWARE = [
     "amount_percentiles",
+    "budget_history",
+    "category_cycles",
     "category_rank",
+    "category_spending",
+    "check_keys",
+    "dashboard_transactions",
+    "duplicate_charges",
     "goal_funding",
     "peer_spending_rank",
     "recurring_reconciliation",
     "refund_matching",
     "report_budget_status",
     "stream_transaction_history",
+    "transaction_import",
+    "transfer_matching",
+    "zscore_anomalies",
 ]
 
 # The queries without SQL that report on a fixed list of things, even when there is no data.
 FIXED_ROW_COUNTS = {"analytics_reports_run": 5, "dashboard_export": 6, "ledger_audit": 60}
 
 
+@pytest.mark.usefixtures("database")
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("data", ["medium_folder", "awkward_folder", "empty_folder"])
 def test_query_matches_its_sql(spark, request, data, name):
@@ -32,8 +42,8 @@ def test_query_matches_its_sql(spark, request, data, name):
 
 
 @pytest.mark.usefixtures("crowded")
-@pytest.mark.parametrize("name", SLICING)
-def test_slicing_crowded_groups_changes_nothing(spark, awkward_folder, name):
+@pytest.mark.parametrize("name", SKEW_AWARE)
+def test_salting_and_slicing_change_nothing(spark, awkward_folder, name):
     query = QUERIES[name]
     assert_matches_sql(query(spark, awkward_folder), awkward_folder, plain_sql(query))
 

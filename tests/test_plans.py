@@ -77,8 +77,12 @@ def test_running_measures_are_exact_across_slices(spark, monkeypatch, listed_gro
         members = [row for row in rows if row[0] == group]
         before = [v for _, p, v in members if p > position and v is not None]
         lowest = min((v for v in [*before, value] if v is not None), default=None)
-        expected.append((group, position, value, sum(before) if before else None, lowest, len(members)))
-    assert_same_rows(rows_of(with_running(table, ["group"], [F.desc("position")], measures)), expected)
+        expected.append(
+            (group, position, value, sum(before) if before else None, lowest, len(members))
+        )
+    assert_same_rows(
+        rows_of(with_running(table, ["group"], [F.desc("position")], measures)), expected
+    )
 
 
 @pytest.mark.usefixtures("crowded")

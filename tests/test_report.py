@@ -19,7 +19,9 @@ def households(spark, *spent_and_budget):
         food = {"household_id": number, "category_id": 2 * number}
         wages = {"household_id": number, "category_id": 2 * number + 1}
         parts["accounts"].append({"household_id": number})
-        parts["categories"] += [food | {"parent_category_id": 0}, wages | {"category_type": "income"}]
+        parts["categories"] += [
+            food | {"parent_category_id": 0}, wages | {"category_type": "income"}
+        ]
         parts["transactions"] += [
             food | {"amount": spent},
             wages | {"amount": 10000, "transaction_type": "credit"},
@@ -91,7 +93,9 @@ def test_a_rerun_replaces_only_its_month_and_a_failure_replaces_nothing(spark, t
     assert published() == [("2025-09", 0), ("2025-10", 2)]
 
     unreadable = F.raise_error("unreadable merchant").cast("string")
-    broken = ledger.with_transactions(ledger.transactions.repartition(2).withColumn("merchant", unreadable))
+    broken = ledger.with_transactions(
+        ledger.transactions.repartition(2).withColumn("merchant", unreadable)
+    )
     with pytest.raises(PySparkException, match="unreadable merchant"):
         publish_monthly_report(broken, AS_OF, output)
     assert published() == [("2025-09", 0), ("2025-10", 2)]

@@ -14,8 +14,9 @@ from hearthbook.jobs.database import (
     extract_transactions,
 )
 from hearthbook.jobs.datasets import publish
+from hearthbook.sources import stored
 from hearthbook.sources.folders import REPLACED, STAGING
-from hearthbook.sources.jdbc import SETTINGS_PREFIX, session_database
+from hearthbook.sources.jdbc import SETTINGS_PREFIX, configured_database
 from hearthbook.sources.stored import StoredTable
 from hearthbook.sources.tables import (
     FILE_FORMATS,
@@ -24,7 +25,7 @@ from hearthbook.sources.tables import (
     with_defaults,
     write_rows,
 )
-from tests.builders import frame
+from tests.builders import frame, money
 from tests.compare import rows_of
 
 
@@ -83,7 +84,9 @@ def test_stored_table_applies_each_write_once_and_whole(spark, tmp_path):
     table.upsert(rows((None, 5), (1, None), (4, 4)), "third", remove=F.isnull("value"))
     table.upsert(rows((4, 40)), "fourth")
     with pytest.raises(PySparkException):
-        table.upsert(rows((2, 9)).repartition(2).withColumn("value", F.raise_error("lost")), "fifth")
+        table.upsert(
+            rows((2, 9)).repartition(2).withColumn("value", F.raise_error("lost")), "fifth"
+        )
 
     assert table.labels() == ["first", "second", "third", "fourth"]
     assert rows_of(table.read()) == [(None, 5), (2, 2), (3, 3), (4, 40)]
@@ -91,35 +94,44 @@ def test_stored_table_applies_each_write_once_and_whole(spark, tmp_path):
     assert rows_of(earlier_view) == [(None, 0), (1, 1), (2, 2)]
 
 
-def test_database_round_trip_is_exact_and_resumes(spark, awkward_folder, tmp_path):
+def test_compaction_keeps_rows_and_labels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "UPSERTS_PER_COMPACTION", 2)
+    table = StoredTable(spark, f"{tmp_path}/table", "id bigint", ["id"])
+    table.upsert(spark.range(3), "a")
+    table.upsert(spark.range(2, 4), "b", remove=F.col("id") == 2)
+    table.upsert(spark.range(3), "a")
+    assert rows_of(table.read()) == [(0,), (1,), (3,)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    follower = StoredTable(spark, f"{tmp_path}/follower", table.schema, table.key)
+    assert table.labels_missing_from(follower) == ["a", "b"]
+
+
+def test_database_round_trip_is_exact_and_resumes(spark, awkward_folder, database, tmp_path):
     transactions = Ledger.read(spark, awkward_folder).transactions
-    with session_database(spark) as database:
-        append_transactions(transactions.where("amount > 10"), database)
-        append_transactions(transactions, database)
-        assert database_ledger(spark, database).transactions.count() == transactions.count()
-        extracted = extract_transactions(spark, database, str(tmp_path))
+    append_transactions(transactions.where("amount > 10"), database)
+    append_transactions(transactions, database)
+    assert database_ledger(spark, database).transactions.count() == transactions.count()
+    extracted = extract_transactions(spark, database, str(tmp_path))
     assert rows_of(extracted) == rows_of(transactions, *DATABASE_SCHEMA.names)
 
 
-def test_a_single_household_database_reads_as_a_ledger(spark):
+def test_a_single_household_database_reads_as_a_ledger(spark, database):
     rows = frame(spark, schema.TRANSACTIONS, [{"amount": "12.34"}]).drop("household_id", "tags")
     narrow_ids = rows.withColumn("transaction_id", F.col("transaction_id").cast("int"))
-    with session_database(spark) as database:
-        database.append(narrow_ids, "transactions", "transaction_id")
-        ledger = database_ledger(spark, database, 7, {schema.TRANSACTIONS.name: "transactions"})
-        assert ledger.transactions.schema.simpleString() == schema.TRANSACTIONS.schema.simpleString()
-        assert [str(v) for v in rows_of(ledger.transactions, "household_id", "amount")[0]] == [
-            "7",
-            "12.34",
-        ]
+    database.append(narrow_ids, "transactions", "transaction_id")
+    ledger = database_ledger(spark, database, 7, {schema.TRANSACTIONS.name: "transactions"})
+    assert ledger.transactions.schema.simpleString() == schema.TRANSACTIONS.schema.simpleString()
+    assert rows_of(ledger.transactions, "household_id", "amount") == [money(7, "12.34")]
 
 
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark, configure):
+    with pytest.raises(RuntimeError, match="jdbc.url"):
+        configured_database(spark)
     # The address and the password are made up for the test.
     configure({f"{SETTINGS_PREFIX}url": "jdbc:none:", f"{SETTINGS_PREFIX}password": "made-up"})
-    with session_database(spark) as database:
-        assert (database.url, database.properties) == ("jdbc:none:", {"password": "made-up"})
-        assert "made-up" not in repr(database)
+    database = configured_database(spark)
+    assert (database.url, database.properties) == ("jdbc:none:", {"password": "made-up"})
+    assert "made-up" not in repr(database)
 
 
 def test_scratch_paths_lie_in_the_configured_folder(spark):

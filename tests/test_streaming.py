@@ -65,7 +65,9 @@ def test_a_batch_writes_only_the_totals_it_affects(spark, tmp_path):
 
 
 def test_an_alert_is_raised_updated_and_withdrawn(spark, tmp_path):
-    ledger = make_ledger(spark, categories=[{"parent_category_id": 9}], budgets=[{"budget_amount": 10}])
+    ledger = make_ledger(
+        spark, categories=[{"parent_category_id": 9}], budgets=[{"budget_amount": 10}]
+    )
     alerts = LiveBudgetAlerts(ledger, AS_OF, str(tmp_path))
     alerts.prepare()
     steps = [("insert", 9, [("medium",)]), ("update", 11, [("high",)]), ("delete", 11, [])]
@@ -85,5 +87,7 @@ def test_deleting_the_last_transaction_uncovers_the_one_before(spark, tmp_path):
     )
     balances = LiveAccountBalances(ledger, str(tmp_path))
     balances.prepare()
-    balances.apply(frame(spark, schema.CHANGES, [{"transaction_id": 2, "change_type": "delete"}]), "a")
+    balances.apply(
+        frame(spark, schema.CHANGES, [{"transaction_id": 2, "change_type": "delete"}]), "a"
+    )
     assert rows_of(balances.read()) == [(1, 1, -10, 1, AS_OF, 110)]
