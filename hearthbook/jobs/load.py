@@ -14,6 +14,7 @@ Parquet enforces no constraints, so the load does. Every record ends in exactly
     None of these.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -50,6 +51,8 @@ from hearthbook.session import run_side_by_side
 from hearthbook.sources.folders import Folder
 from hearthbook.sources.tables import read_rows, write_rows
 
+log = logging.getLogger(__name__)
+
 _REJECTED = "rejected"
 
 
@@ -90,6 +93,8 @@ def load_ledgers(records: DataFrame, output: str) -> LoadResult:
         name: read_rows(spark, f"{output}/load_{name}", rows.schema)
         for name, rows in reports.items()
     }
+    for name, count, first, last in stored["summary"].take(len(LEDGER_TABLES)):
+        log.info("Loaded %d rows into %s%s", count, name, f", {first} to {last}" if first else "")
     return LoadResult(Ledger.read(spark, output), **stored)
 
 

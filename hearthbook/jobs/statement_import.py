@@ -5,6 +5,7 @@ only then delivers the lines from there. After a stop, the next run finishes tha
 line is appended twice and no id changes.
 """
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.parsing import parse_as
 from hearthbook.jobs.transaction_store import TransactionStore
 from hearthbook.ledger import Ledger
+from hearthbook.operators.overview import transaction_extent
 from hearthbook.operators.records import broken_rule
 from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
@@ -22,6 +24,8 @@ from hearthbook.schema import ID, STATEMENT_LINES, TEXT, TIMESTAMP, TRANSACTIONS
 from hearthbook.sources.stored import StoredTable
 from hearthbook.sources.tables import with_defaults
 
+log = logging.getLogger(__name__)
+
 # The reason given when a column breaks its rules, in the order in which columns are checked.
 _REASONS = {
     "transaction_date": "date",
@@ -82,11 +86,8 @@ def import_statement_lines(
         F.when(_is_accepted(), _parsed("transaction_date")).alias("transaction_date"),
         F.when(_is_accepted(), _parsed("amount")).alias("amount"),
     )
-    summary = store.read().agg(
-        F.count("*").alias("transaction_count"),
-        F.min("transaction_date").alias("first_date"),
-        F.max("transaction_date").alias("last_date"),
-    )
+    summary = checkpoint(store.read().agg(*transaction_extent()))
+    log.info("%s holds %d transactions from %s to %s", store.folder, *summary.first())
     return ImportResult(outcome, quarantine.read(), summary)
 
 

@@ -39,11 +39,8 @@ def merchant_resolution(ledger: Ledger) -> DataFrame:
         .withColumn("name", name)
     )
     texts = usage.groupBy("merchant", "name").agg(F.sum("uses").alias("transaction_count"))
-    clustered = checkpoint(
-        lookup_join(texts, _corrections(usage), ["name"], "left", spread_by="merchant").withColumn(
-            "cluster", F.coalesce("full_name", "name")
-        )
-    )
+    corrected = lookup_join(texts, _corrections(usage), ["name"], "left", spread_by="merchant")
+    clustered = checkpoint(corrected.withColumn("cluster", F.coalesce("full_name", "name")))
     preference = F.struct(
         F.isnotnull("full_name"),
         has_processor_prefix("merchant"),
@@ -91,11 +88,9 @@ def _corrections(usage: DataFrame) -> DataFrame:
     is_cut_off, shared = F.col("match") == "cut_off", F.zeroifnull("shared_households")
     is_rarer = F.col("uses") * F.when(is_cut_off, 1).otherwise(TYPO_RARITY) <= F.col("full_uses")
     has_same_customers = 2 * shared >= F.col("households")
-    accepted = checkpoint(
-        candidates.join(_shared_households(candidates, usage), ["name", "full_name"], "left").where(
-            (is_rarer & has_same_customers) | (is_cut_off & F.col("processor_only"))
-        )
-    )
+    is_credible = (is_rarer & has_same_customers) | (is_cut_off & F.col("processor_only"))
+    weighed = candidates.join(_shared_households(candidates, usage), ["name", "full_name"], "left")
+    accepted = checkpoint(weighed.where(is_credible))
 
     damaged = accepted.select(F.col("name").alias("full_name")).distinct()
     to_whole_names = lookup_join(accepted, damaged, ["full_name"], "left_anti", spread_by="name")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import or_zero, percent, total
@@ -11,13 +11,18 @@ from hearthbook.operators.budgets import budget_variance
 from hearthbook.operators.totals import savings
 
 
-def ledger_summary(ledger: Ledger) -> DataFrame:
-    """The number and date range of each household's transactions, and of all under a null id."""
-    households = ledger.transactions.groupBy("household_id").agg(
+def transaction_extent() -> list[Column]:
+    """Aggregates: the number of transactions and their first and last date."""
+    return [
         F.count("*").alias("transaction_count"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
-    )
+    ]
+
+
+def ledger_summary(ledger: Ledger) -> DataFrame:
+    """The number and date range of each household's transactions, and of all under a null id."""
+    households = ledger.transactions.groupBy("household_id").agg(*transaction_extent())
     # A rollup would leave the overall row out when there are no transactions.
     overall = households.agg(
         F.zeroifnull(F.sum("transaction_count")).alias("transaction_count"),

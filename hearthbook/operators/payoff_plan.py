@@ -40,6 +40,8 @@ def debt_payoff_plan(
     Debts whose minimum payment does not outpace their interest take no part. ``segment_size``
     bounds the debts held in one row and has no effect on the result.
     """
+    if min(max_months, segment_size) < 1:
+        raise ValueError("max_months and segment_size must be at least 1")
     first_interest = monthly_interest(F.col("balance"), F.col("rate"))
     debts = open_debts(ledger).where(F.col("minimum") > F.greatest(first_interest, F.lit(0)))
     queued = with_running(
@@ -196,7 +198,7 @@ def _freed_by_others(queued: DataFrame, outlook: DataFrame, max_months: int) ->
         queued.groupBy(_SEGMENT)
         .agg(F.sum("minimum").alias("fund"))
         .withColumn("fund_ahead", F.sum("fund").over(ahead.rowsBetween(*all_before)))
-        .join(outlook, "household_id", "left_semi")
+        .join(outlook.select("household_id").distinct(), "household_id")
         .withColumn("month_no", F.explode(F.sequence(F.lit(1), F.lit(max_months))))
     )
     month_before = Window.partitionBy(_SEGMENT).orderBy("month_no")

@@ -12,9 +12,11 @@ from hearthbook.ledger import Ledger
 from hearthbook.operators.budgets import budget_usage, by_usage, with_alerts
 from hearthbook.operators.cashflow import month_kpis
 from hearthbook.operators.spending import recent_spending_trend, top_expenses
+from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.ranking import top_per_group
 from hearthbook.schema import TOTAL
+from hearthbook.session import run_side_by_side
 
 SECTIONS = (
     "Monthly financial report",
@@ -68,12 +70,13 @@ def monthly_report(ledger: Ledger, as_of: date) -> DataFrame:
     Sections are numbered as in ``SECTIONS``, from 1; one with nothing to show has no lines.
     """
     # The key figures and the leading budgets each feed three sections.
-    kpis = checkpoint(month_kpis(ledger, as_of))
+    shared = [month_kpis(ledger, as_of), _leading_budgets(ledger, as_of, BUDGET_LINES)]
+    kpis, all_budgets = run_side_by_side(ledger.spark, checkpoint, shared)
 
     def of_recipients(rows: DataFrame) -> DataFrame:
-        return rows.join(kpis, "household_id", "left_semi")
+        return lookup_join(rows, kpis, ["household_id"], "left_semi", spread_by=None)
 
-    budgets = checkpoint(of_recipients(_leading_budgets(ledger, as_of, BUDGET_LINES)))
+    budgets = of_recipients(all_budgets)
     sections = [
         _title_lines(kpis, as_of),
         _summary_lines(kpis),

@@ -48,12 +48,20 @@ def lookup_join(
     return salted.join(repeated.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
-def null_safe_filter_join(
-    rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str
-) -> DataFrame:
-    """A ``left_semi`` or ``left_anti`` join in which null is a key value like any other."""
-    other = keys.select([F.col(name).alias(f"_other_{name}") for name in on])
-    return rows.join(other, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in on], how)
+def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in its columns. Null equals null here."""
+    return _filter_join(rows, keys, "left_semi")
+
+
+def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``keep_keys`` would not keep."""
+    return _filter_join(rows, keys, "left_anti")
+
+
+def _filter_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    wanted = keys.toDF(*[f"_wanted_{name}" for name in keys.columns])
+    matches = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
+    return rows.join(F.broadcast(wanted) if is_small(keys) else wanted.distinct(), matches, how)
 
 
 def _salts_per_key(rows: DataFrame, on: Sequence[str], hot: dict[int, int]) -> Column:

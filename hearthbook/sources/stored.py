@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from hearthbook.plans.joins import null_safe_filter_join
+from hearthbook.plans.joins import drop_keys, keep_keys
 from hearthbook.plans.ranking import first_per_group
 from hearthbook.sources.folders import Folder
 from hearthbook.sources.tables import literal_frame
@@ -110,9 +110,7 @@ class StoredTable:
 
     def _current(self, keys: DataFrame | None) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
-            if keys is None:
-                return rows
-            return null_safe_filter_join(rows, keys, keys.columns, "left_semi")
+            return rows if keys is None else keep_keys(rows, keys)
 
         live = self._live_commits()
         base = wanted(self._scan([c for c in live if c.kind != _UPSERT], self.schema))
@@ -121,7 +119,7 @@ class StoredTable:
             return base
         versions = wanted(self._scan(upserts, StructType([*self.schema, *_VERSION_FIELDS])))
         latest = first_per_group(versions, self.key, [F.desc("_sequence")])
-        untouched = null_safe_filter_join(base, versions, self.key, "left_anti")
+        untouched = drop_keys(base, versions.select(self.key))
         return untouched.unionByName(latest.where(~F.col("_removed")).select(self.schema.names))
 
     def _scan(self, commits: list[_Commit], schema: StructType) -> DataFrame:

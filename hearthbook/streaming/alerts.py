@@ -11,6 +11,7 @@ from hearthbook.ledger import Ledger
 from hearthbook.operators.anomalies import DEFAULT_THRESHOLD, category_baselines, outliers
 from hearthbook.operators.budgets import tracked_budgets, with_alerts, with_usage
 from hearthbook.operators.totals import category_spend
+from hearthbook.plans.joins import drop_keys, lookup_join
 from hearthbook.sources.stored import StoredTable
 from hearthbook.streaming.journal import ChangeJournal
 from hearthbook.streaming.live import INITIAL, LiveTable, add_to_totals
@@ -22,6 +23,7 @@ class LiveBudgetAlerts(LiveTable):
     def __init__(self, ledger: Ledger, as_of: date, folder: str):
         super().__init__(folder)
         self._ledger, self._as_of = ledger, as_of
+        self._budgets = tracked_budgets(ledger)
         self._journal = ChangeJournal(ledger.spark, f"{folder}/journal")
         self._spend = StoredTable(
             ledger.spark,
@@ -42,7 +44,7 @@ class LiveBudgetAlerts(LiveTable):
         if self._spend.labels()[:1] not in ([], [label]):
             raise ValueError(f"{self.folder} holds the alerts of another month")
         self._spend.replace(category_spend(self._ledger.transactions_in_month(self._as_of)), label)
-        rated = with_alerts(with_usage(tracked_budgets(self._ledger), self._spend.read()))
+        rated = with_alerts(with_usage(self._budgets, self._spend.read()))
         self._alerts.replace(rated.where(F.isnotnull("alert_type")), label)
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -56,7 +58,7 @@ class LiveBudgetAlerts(LiveTable):
         add_to_totals(self._spend, deltas, label, "num_transactions")
 
         affected = deltas.select("category_id").distinct()
-        budgets = tracked_budgets(self._ledger).join(affected, "category_id", "left_semi")
+        budgets = lookup_join(self._budgets, affected, ["category_id"], spread_by="budget_id")
         rated = with_alerts(with_usage(budgets, self._spend.read_matching(affected)))
         self._alerts.upsert(rated, label, remove=F.isnull("alert_type"))
 
@@ -97,7 +99,7 @@ class LiveAnomalyFlags(LiveTable):
         baselines = self._baselines.read_matching(inserted.select("category_id"))
         unusual = outliers(judged, baselines, self._threshold, row_id="change_id")
         flagged = self._flags.read_matching(inserted.select("change_id"))
-        self._flags.append(unusual.join(flagged, "change_id", "left_anti"), label)
+        self._flags.append(drop_keys(unusual, flagged.select("change_id")), label)
 
     def read(self) -> DataFrame:
         return self._flags.read()

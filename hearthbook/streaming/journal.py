@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthbook.jobs.transaction_store import deciding_changes
+from hearthbook.plans.joins import keep_keys
 from hearthbook.schema import ID, TRANSACTIONS
 from hearthbook.sources.stored import StoredTable
 
@@ -42,7 +43,7 @@ class ChangeJournal:
         recorded = self.table.read_matching(touched).select(
             "transaction_id", F.struct("change_id", "after").alias("recorded")
         )
-        unchanged = transactions.join(touched, "transaction_id", "left_semi").select(
+        unchanged = keep_keys(transactions, touched).select(
             "transaction_id", image.alias("unchanged")
         )
         is_first = F.isnull("recorded")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.transactions import is_debit, transaction_month
 from hearthbook.ledger import Ledger
 from hearthbook.operators.totals import monthly_category_spend
+from hearthbook.plans.joins import keep_keys
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.schema import TIMESTAMP
 from hearthbook.sources.stored import StoredTable
@@ -77,14 +78,13 @@ class MonthlyCategoryTotals(LiveTable):
         days = sorted(changes.groupBy(changed_at.cast("date")).count().collect())
         applied = set(self._journal.table.labels())
         pending = {f"{day}-{size}": day for day, size in days if f"{day}-{size}" not in applied}
-        if pending:
-            # The ledger is searched once for all pending days together.
-            wanted = changes.where(changed_at.cast("date").isin(list(pending.values())))
-            touched = checkpoint(
-                self._transactions.select("transaction_id", *TRACKED_COLUMNS).join(
-                    wanted, "transaction_id", "left_semi"
-                )
-            )
+        if not pending:
+            return self.read()
+
+        # The ledger is searched once, for all pending days together.
+        waiting = changes.where(changed_at.cast("date").isin(list(pending.values())))
+        tracked = self._transactions.select("transaction_id", *TRACKED_COLUMNS)
+        touched = checkpoint(keep_keys(tracked, waiting.select("transaction_id")))
         for label, day in pending.items():
             start, end = (F.lit(day + timedelta(days=n)).cast(TIMESTAMP) for n in (0, 1))
             batch = changes.where((changed_at >= start) & (changed_at < end))

@@ -1,5 +1,6 @@
 """Building small tables from the few fields that a test cares about."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from hearthbook import Ledger, schema
 from hearthbook.schema import Table
+from hearthbook.sources.jdbc import Database
 
 AS_OF = date(2025, 10, 24)
 
@@ -113,5 +115,10 @@ def read_records(folder: str, table: Table) -> list[dict]:
     return pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()
 
 
+def empty_database() -> Database:
+    """A new in-memory database inside the Spark process."""
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
 def money(*amounts: object) -> tuple[Decimal | None, ...]:
     return tuple(None if amount is None else Decimal(str(amount)) for amount in amounts)

@@ -1,7 +1,6 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -10,17 +9,18 @@ from pyspark.sql import SparkSession
 from hearthbook.plans.sizes import MAX_BROADCAST_BYTES_SETTING
 from hearthbook.plans.skew import MAX_GROUP_ROWS_SETTING
 from hearthbook.session import SHARED_FOLDER_SETTING, build_session
-from hearthbook.sources.jdbc import SETTINGS_PREFIX, Database, configured_database
+from hearthbook.sources.jdbc import Database
 from tests.awkward import awkward_tables
-from tests.builders import write_folder
+from tests.builders import empty_database, write_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    java_options = ["-XX:+UseParallelGC", f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}"]
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
         "spark.log.level": "ERROR",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
@@ -60,10 +60,8 @@ def crowded(configure: Callable[[dict[str, str]], None]) -> None:
 
 
 @pytest.fixture
-def database(spark: SparkSession, configure: Callable[[dict[str, str]], None]) -> Database:
-    """An empty in-memory database inside the Spark process, set as the session's own."""
-    configure({f"{SETTINGS_PREFIX}url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
-    return configured_database(spark)
+def database() -> Database:
+    return empty_database()
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,11 @@
 """Every query against the plain SQL that defines it: on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hearthbook.catalog import all_queries, plain_sql
+from tests.builders import empty_database
 from tests.compare import assert_matches_sql, rows_of
 
 QUERIES = all_queries()
@@ -33,19 +36,35 @@ SKEW_AWARE = [
 FIXED_ROW_COUNTS = {"analytics_reports_run": 5, "dashboard_export": 6, "ledger_audit": 60}
 
 
-@pytest.mark.usefixtures("database")
+def compare(spark, folder, name):
+    query = QUERIES[name]
+    arguments = {"database": empty_database()} if name == "database_extract" else {}
+    assert_matches_sql(query(spark, folder, **arguments), folder, plain_sql(query))
+
+
+@pytest.fixture(scope="module", params=["medium_folder", "awkward_folder", "empty_folder"])
+def comparisons(spark, request):
+    """The finished comparison of each selected query. Small queries overlap well, so four run."""
+    folder = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+        and item.callspec.params["comparisons"] == request.param
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, spark, folder, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("data", ["medium_folder", "awkward_folder", "empty_folder"])
-def test_query_matches_its_sql(spark, request, data, name):
-    folder, query = request.getfixturevalue(data), QUERIES[name]
-    assert_matches_sql(query(spark, folder), folder, plain_sql(query))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.usefixtures("crowded")
 @pytest.mark.parametrize("name", SKEW_AWARE)
 def test_salting_and_slicing_change_nothing(spark, awkward_folder, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, awkward_folder), awkward_folder, plain_sql(query))
+    compare(spark, awkward_folder, name)
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(WITH_SQL)))
