@@ -17,6 +17,9 @@ from hearthbook.sources.tables import table_path
 
 VIEWS = {"category_hierarchy": category_hierarchy, "account_balances": account_balances}
 
+# The id comes last so that even one category's month can be cut into several files.
+_LAYOUT = (MONTH_PARTITION, "household_id", "category_id", "transaction_id")
+
 # The money column whose sum is an object's control total.
 _CONTROL_COLUMNS = {
     schema.TRANSACTIONS.name: "amount",
@@ -33,7 +36,7 @@ def write_ledger(ledger: Ledger, folder: str) -> None:
     """Write the seven tables into a folder that does not hold them yet.
 
     Transactions get one subfolder per month, with files of even size however large the month.
-    Within a file they are sorted by household and category, so row groups can be skipped too.
+    They are sorted by household and category, so a read of one household skips most files too.
     """
 
     def write(table: schema.Table) -> None:
@@ -43,8 +46,8 @@ def write_ledger(ledger: Ledger, folder: str) -> None:
             return
         (
             rows.withColumn(MONTH_PARTITION, month_of("transaction_date"))
-            .hint("rebalance", MONTH_PARTITION)
-            .sortWithinPartitions(MONTH_PARTITION, "household_id", "category_id")
+            .repartitionByRange(*_LAYOUT)
+            .sortWithinPartitions(*_LAYOUT)
             .write.partitionBy(MONTH_PARTITION)
             .parquet(path)
         )

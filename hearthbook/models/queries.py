@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthbook.functions.dates import month_start
 from hearthbook.ledger import DEFAULT_AS_OF, Ledger
 from hearthbook.models import categorizer, overspend, recurrence, resolution, segments, unusual
-from hearthbook.operators import merchants
+from hearthbook.operators import subscriptions
 
 
 def category_prediction(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -51,4 +51,4 @@ def merchant_resolution(spark: SparkSession, folder: str) -> DataFrame:
 def resolved_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly subscriptions, including those that a changing merchant text would hide."""
     ledger = resolution.with_resolved_merchants(Ledger.read(spark, folder))
-    return merchants.detect_subscriptions(ledger)
+    return subscriptions.detect_subscriptions(ledger)

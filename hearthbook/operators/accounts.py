@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthbook.functions.money import or_zero
-from hearthbook.functions.transactions import signed_amount
+from hearthbook.functions.dates import month_start, months_apart
+from hearthbook.functions.money import or_zero, total
+from hearthbook.functions.transactions import signed_amount, transaction_month
 from hearthbook.ledger import Ledger
 from hearthbook.operators.totals import daily_account_flows
+from hearthbook.plans.joins import lookup_join
 from hearthbook.schema import TOTAL
 
 
@@ -55,3 +57,37 @@ def daily_account_balances(ledger: Ledger, as_of: date) -> DataFrame:
         "net_flow",
         (F.col("current_balance") - F.col("later_flow")).cast(TOTAL).alias("closing_balance"),
     )
+
+
+def monthly_household_balances(ledger: Ledger, as_of: date) -> DataFrame:
+    """What each household's active accounts held together at the end of every month.
+
+    The series runs without gaps from the month of the first transaction to that of ``as_of``,
+    where it equals the stored balances. Accounts without a stored balance are left out.
+    """
+    accounts = ledger.accounts.where(F.col("is_active") & F.isnotnull("current_balance"))
+    flows = (
+        ledger.transactions_between(None, as_of)
+        .groupBy("account_id", transaction_month())
+        .agg(F.sum(signed_amount()).alias("flow"))
+    )
+    owners = accounts.select("account_id", "household_id")
+    this_month = F.lit(month_start(as_of))
+    stored = accounts.select("household_id", this_month.alias("month"), "current_balance")
+    latest_first = Window.partitionBy("household_id").orderBy(F.desc("month"))
+    opening_balance = F.sum(F.col("stored") - F.col("flow")).over(latest_first)
+    quiet_months = F.zeroifnull(months_apart("month", F.lag("month").over(latest_first)) - 1)
+    return (
+        lookup_join(flows, owners, ["account_id"], spread_by=None)
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy("household_id", "month")
+        .agg(total("flow").alias("flow"), total("current_balance").alias("stored"))
+        .withColumns({"closing_balance": opening_balance + F.col("flow"), "quiet": quiet_months})
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), "quiet")))
+        .select(
+            "household_id",
+            F.add_months("month", "ahead").alias("month"),
+            or_zero(F.when(F.col("ahead") == 0, F.col("flow"))).alias("net_flow"),
+            F.col("closing_balance").cast(TOTAL),
+        )
+    )

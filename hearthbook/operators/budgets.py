@@ -18,7 +18,7 @@ from hearthbook.functions.money import (
     ratio,
     total,
 )
-from hearthbook.functions.transactions import is_debit
+from hearthbook.functions.transactions import in_expense_category, is_debit, transaction_month
 from hearthbook.ledger import Ledger
 from hearthbook.operators.categories import subcategories
 from hearthbook.operators.totals import category_spend, with_category
@@ -211,6 +211,45 @@ def budgets_from_template(
     )
 
 
+def suggested_budgets(ledger: Ledger, as_of: date, months: int = 12) -> DataFrame:
+    """A realistic monthly budget for each expense subcategory, from its own recent spending.
+
+    It would have been enough in three quarters of the last ``months`` complete months, and is
+    rounded up to a whole dollar. Categories with spending in under half of them get none.
+    ``current_budget`` is the category's highest active monthly budget, if it has one.
+    """
+    # Quiet months are absent from the list, which does not matter when counting from the top.
+    enough = F.sort_array("spent", asc=False)[months // 4]
+    suggestions = (
+        ledger.transactions_in_complete_months(as_of, months)
+        .where(is_debit())
+        .groupBy("category_id", transaction_month())
+        .agg(F.sum("amount").alias("spent"))
+        .where(F.col("spent") > 0)
+        .groupBy("category_id")
+        .agg(F.count("*").alias("months_with_spend"), F.collect_list("spent").alias("spent"))
+        .where(2 * F.col("months_with_spend") >= months)
+    )
+    current = (
+        ledger.budgets.where(F.col("is_active") & is_monthly())
+        .groupBy("category_id")
+        .agg(F.max("budget_amount").alias("current_budget"))
+    )
+    categories = subcategories(ledger.categories).where(in_expense_category())
+    return (
+        with_category(suggestions, categories, "household_id", "category_name")
+        .join(current, "category_id", "left")
+        .select(
+            "category_id",
+            "household_id",
+            "category_name",
+            "months_with_spend",
+            F.ceil(enough).cast(TOTAL).alias("suggested_budget"),
+            "current_budget",
+        )
+    )
+
+
 def is_monthly() -> Column:
     """Whether a budget's amount is per month."""
     return F.col("budget_period") == "monthly"

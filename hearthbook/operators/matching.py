@@ -12,7 +12,7 @@ from hearthbook.ledger import Ledger
 from hearthbook.operators.totals import with_category
 from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
-from hearthbook.plans.nearest import nearest_offers
+from hearthbook.plans.nearest import nearest_offers_by_day
 from hearthbook.plans.ranking import first_per_group, top_per_group
 
 
@@ -67,7 +67,7 @@ def refund_matching(ledger: Ledger, max_days: int = 90) -> DataFrame:
         .groupBy(*payee, day, "amount")
         .agg(F.max("transaction_id").alias("offer_id"))
     )
-    options = nearest_offers(
+    options = nearest_offers_by_day(
         refunds, purchases, payee, "transaction_id", days=(-max_days, 0), look_below=False
     ).select(
         "transaction_id",

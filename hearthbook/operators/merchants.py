@@ -3,18 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.moments import deviation_of, deviation_within, moments
+from hearthbook.functions.moments import deviation_of, moments
 from hearthbook.functions.money import mean, ratio, total
 from hearthbook.functions.transactions import is_debit
 from hearthbook.ledger import Ledger
 from hearthbook.plans.ranking import top_per_group
 from hearthbook.schema import MONEY
 
-# What makes a subscription: enough charges, about a month apart, for nearly the same amount.
-SUBSCRIPTION_MIN_CHARGES = 3
-SUBSCRIPTION_GAP_DAYS = (27, 33)
-SUBSCRIPTION_MAX_DEVIATION_PCT = 5
-
 
 def merchant_debits(ledger: Ledger) -> DataFrame:
     """The debits that name a merchant, even an empty one."""
@@ -61,39 +56,6 @@ def merchant_analysis(ledger: Ledger, min_count: int = 2) -> DataFrame:
     )
 
 
-def detect_subscriptions(ledger: Ledger) -> DataFrame:
-    """The merchants that charge an account about monthly and for about the same amount.
-
-    A group gathers its distinct dates only, which the calendar bounds however many debits it has.
-    """
-    dates, count = F.col("dates"), F.col("charge_count")
-    gaps = F.transform(F.slice(dates, 2, F.size(dates)), lambda day, i: F.datediff(day, dates[i]))
-    return (
-        merchant_debits(ledger)
-        .where(F.col("account_id").isNotNull())
-        .groupBy("household_id", "account_id", "merchant")
-        .agg(
-            F.count("*").alias("charge_count"),
-            F.sum("amount").alias("charged"),
-            moments("amount").alias("stats"),
-            F.sort_array(F.collect_set("transaction_date")).alias("dates"),
-        )
-        .where((count >= SUBSCRIPTION_MIN_CHARGES) & (count == F.size(dates)))
-        .where(F.forall(gaps, lambda gap: gap.between(*SUBSCRIPTION_GAP_DAYS)))
-        .where(F.col("charged") > 0)
-        .where(deviation_within(F.col("stats"), SUBSCRIPTION_MAX_DEVIATION_PCT))
-        .select(
-            "household_id",
-            "account_id",
-            "merchant",
-            count,
-            F.array_min(dates).alias("first_charge"),
-            F.array_max(dates).alias("last_charge"),
-            ratio(F.col("charged"), count).cast(MONEY).alias("monthly_cost"),
-        )
-    )
-
-
 def merchant_key(merchant: Column | str) -> Column:
     """The merchant in lower case, singly spaced and without a final store number like `` #12``."""
     spaced = F.trim(F.regexp_replace(F.lower(merchant), r"\s+", " "))

@@ -20,6 +20,7 @@ from hearthbook.operators import (
     debts,
     distributions,
     enrichment,
+    forecasts,
     goals,
     matching,
     merchants,
@@ -31,6 +32,7 @@ from hearthbook.operators import (
     sketches,
     spending,
     statements,
+    subscriptions,
 )
 from hearthbook.plans import ranking
 from hearthbook.schema import LOAD_RECORDS, STATEMENT_LINES
@@ -64,6 +66,13 @@ def daily_account_balances(
     return accounts.daily_account_balances(Ledger.read(spark, folder), as_of)
 
 
+def monthly_household_balances(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """What each household's accounts held together at the end of every month."""
+    return accounts.monthly_household_balances(Ledger.read(spark, folder), as_of)
+
+
 def ledger_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many transactions each ledger holds, and over which dates."""
     return overview.ledger_summary(Ledger.read(spark, folder))
@@ -123,7 +132,12 @@ def tag_spending(spark: SparkSession, folder: str) -> DataFrame:
 
 def spending_forecast(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Three months of spending per category, from its linear trend."""
-    return spending.spending_forecast(Ledger.read(spark, folder), as_of)
+    return forecasts.spending_forecast(Ledger.read(spark, folder), as_of)
+
+
+def forecast_backtest(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How well the spending forecast did for each household's last three complete months."""
+    return forecasts.forecast_backtest(Ledger.read(spark, folder), as_of)
 
 
 def amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,6 +227,11 @@ def budget_history(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
     return budgets.budget_history(Ledger.read(spark, folder), as_of)
 
 
+def suggested_budgets(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """A realistic monthly budget for each regularly used subcategory, from its last year."""
+    return budgets.suggested_budgets(Ledger.read(spark, folder), as_of)
+
+
 def top_merchants(spark: SparkSession, folder: str) -> DataFrame:
     """Each household's twenty biggest merchants."""
     return merchants.top_merchants(Ledger.read(spark, folder))
@@ -230,7 +249,19 @@ def merchant_name_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
     """The regular monthly charges and their cost."""
-    return merchants.detect_subscriptions(Ledger.read(spark, folder))
+    return subscriptions.detect_subscriptions(Ledger.read(spark, folder))
+
+
+def untracked_subscriptions(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The running subscriptions that no recurring template accounts for."""
+    return subscriptions.untracked_subscriptions(Ledger.read(spark, folder), as_of)
+
+
+def subscription_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a monthly charge moved to a new steady price."""
+    return subscriptions.subscription_price_changes(Ledger.read(spark, folder))
 
 
 def zscore_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hearthbook.functions.transactions import in_expense_category, in_income_cat
 from hearthbook.ledger import Ledger
 from hearthbook.operators.totals import with_category
 from hearthbook.plans.joins import lookup_join
-from hearthbook.plans.nearest import nearest_offers
+from hearthbook.plans.nearest import nearest_offers_by_day
 from hearthbook.plans.ranking import first_per_group
 from hearthbook.plans.skew import spread
 from hearthbook.schema import TOTAL
@@ -92,9 +92,7 @@ def recurring_reconciliation(ledger: Ledger, as_of: date, tolerance_days: int =
         .agg(F.min("transaction_id").alias("offer_id"))
     )
     nearby = (-tolerance_days, tolerance_days)
-    options = nearest_offers(
-        due, payments, ["category_id"], "recurring_id", nearby, look_below=True
-    )
+    options = nearest_offers_by_day(due, payments, ["category_id"], "recurring_id", nearby)
     occurrence, gap = ["recurring_id", "day"], F.col("offer.amount") - F.col("amount")
     closeness = [F.abs(gap), F.abs(F.datediff("offer.day", "day")), "offer.offer_id"]
     best = first_per_group(options, occurrence, closeness).select(*occurrence, "offer")

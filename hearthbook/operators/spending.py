@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hearthbook.functions.dates import day_of_week, month_end, month_start, months_apart
+from hearthbook.functions.dates import day_of_week, month_start
 from hearthbook.functions.money import difference, mean, percent, total
 from hearthbook.functions.transactions import in_expense_category, is_debit, transaction_month
 from hearthbook.ledger import Ledger
@@ -151,47 +151,6 @@ def tag_spending(ledger: Ledger) -> DataFrame:
     )
 
 
-def spending_forecast(ledger: Ledger, as_of: date, horizon: int = 3) -> DataFrame:
-    """Spending for ``horizon`` months from the month of ``as_of``, by each category's own trend.
-
-    The trend is the least-squares line through the complete months since the category's first
-    debit, of which there must be two. Empty months count as 0 and so add nothing to the two sums
-    that fix the line: one aggregate is enough, and no calendar has to be filled in.
-    """
-    if horizon < 1:
-        raise ValueError(f"horizon must be at least 1, not {horizon}")
-    first_month = F.lit(month_start(as_of))
-    age = months_apart("transaction_date", first_month)
-    n, spent = F.col("months_used").cast("long"), F.col("spent")
-    slope = (spent * (n + 1) - 2 * F.col("aged")).cast("double") * 6 / (n * (n * n - 1))
-    lines = (
-        ledger.transactions_between(None, month_end(as_of, -1))
-        .where(is_debit())
-        .groupBy("category_id")
-        .agg(
-            F.max(age).alias("months_used"),
-            F.sum("amount").alias("spent"),
-            F.sum(F.col("amount") * age).alias("aged"),
-        )
-        .where(n >= 2)
-        .withColumn("slope", slope)
-    )
-    months_from_middle = (n + 1) / 2 + F.col("ahead")
-    return (
-        with_category(lines, ledger.categories, "household_id", "category_name")
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-        .select(
-            "category_id",
-            "household_id",
-            "category_name",
-            F.add_months(first_month, "ahead").alias("forecast_month"),
-            "months_used",
-            "slope",
-            (mean(spent, n) + F.col("slope") * months_from_middle).alias("forecast"),
-        )
-    )
-
-
 def _category_series() -> WindowSpec:
     """A household's months under one category name: at most one row per calendar month."""
     return Window.partitionBy("household_id", "category_name").orderBy("month")

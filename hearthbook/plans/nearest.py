@@ -1,4 +1,4 @@
-"""Finding the nearest amounts within a range of days by sorting, instead of pairing rows."""
+"""Finding the rows nearest in amount by sorting, instead of pairing every row with every other."""
 
 from collections.abc import Sequence
 
@@ -11,47 +11,51 @@ from hearthbook.plans.running import Span, running_max, running_min, with_runnin
 
 
 def nearest_offers(
-    probes: DataFrame,
-    offers: DataFrame,
-    key: Sequence[str],
-    probe_id: str,
-    days: tuple[int, int],
-    look_below: bool,
+    probes: DataFrame, offers: DataFrame, key: Sequence[str], probe_id: str, look_below: bool = True
 ) -> DataFrame:
-    """For each probe and each day around it, the offers of its ``key`` nearest in ``amount``.
+    """Each probe beside the offers of its ``key`` that enclose its ``amount``: two rows at most.
 
-    Both tables have the key columns, ``day`` and ``amount``. ``offers`` has one row for each
-    combination of them, with an ``offer_id``. ``days`` are the first and last day to search,
-    counted from the probe's. A day yields its smallest offer of at least the probe's amount and,
-    with ``look_below``, its largest of at most that amount. The result has the probe's columns and
-    ``offer``, a struct of ``amount``, ``day`` and ``offer_id``.
+    These are the smallest offer of at least that amount and, with ``look_below``, the largest of at
+    most that amount. ``offers`` has one row per key and amount. The result has the probe's columns
+    and ``offer``, a struct of the offer's ``amount`` and its other columns.
 
-    A day's probes and offers are sorted together and the last offer seen is carried along, so the
+    A key's probes and offers are sorted together and the last offer seen is carried along, so the
     work grows with their sum, not their product.
     """
-    offer, group = F.col("offer"), [*key, "searched_day"]
-    offers = checkpoint(offers)
-    offered = offers.select(
-        *key,
-        F.col("day").alias("searched_day"),
-        "amount",
-        F.struct("amount", "day", "offer_id").alias("offer"),
-    )
-    searches = _days_with_offers(probes, offers, key, probe_id, days)
-    merged = checkpoint(searches.unionByName(offered, allowMissingColumns=True))
+    offer = F.col("offer")
+    details = [name for name in offers.columns if name not in (*key, "amount")]
+    offered = offers.select(*key, "amount", F.struct("amount", *details).alias("offer"))
+    merged = checkpoint(probes.dropna(subset=key).unionByName(offered, allowMissingColumns=True))
 
-    # An offer sorts ahead of the probes of its amount, whichever way the amounts run.
     sweeps = {"above": (F.desc("amount"), running_min)}
     if look_below:
         sweeps["below"] = (F.asc("amount"), running_max)
     found = merged
     for name, (direction, nearest) in sweeps.items():
+        # An offer sorts ahead of the probes of its amount, whichever way the amounts run.
         order, measure = [direction, offer.isNull(), probe_id], nearest(offer, Span.THROUGH)
-        found = with_running(found, group, order, {name: measure}, census=merged.select(group))
-    nearest_ones = F.array_distinct(F.array_compact(F.array(*sweeps)))
-    return found.where(offer.isNull()).select(
-        *probes.columns, F.explode(nearest_ones).alias("offer")
-    )
+        found = with_running(found, key, order, {name: measure}, census=merged.select(*key))
+    enclosing = F.array_distinct(F.array_compact(F.array(*sweeps)))
+    return found.where(offer.isNull()).select(*probes.columns, F.explode(enclosing).alias("offer"))
+
+
+def nearest_offers_by_day(
+    probes: DataFrame,
+    offers: DataFrame,
+    key: Sequence[str],
+    probe_id: str,
+    days: tuple[int, int],
+    look_below: bool = True,
+) -> DataFrame:
+    """``nearest_offers`` from each ``day`` in a range around the probe's own ``day``.
+
+    ``days`` are the first and last day to search, counted from the probe's. ``offers`` has one row
+    per key, day and amount.
+    """
+    offers = checkpoint(offers.withColumn("searched_day", F.col("day")))
+    searches = _days_with_offers(probes, offers, key, probe_id, days)
+    found = nearest_offers(searches, offers, [*key, "searched_day"], probe_id, look_below)
+    return found.drop("searched_day")
 
 
 def _days_with_offers(

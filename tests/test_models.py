@@ -15,7 +15,7 @@ from hearthbook.models.recurrence import recurring_prediction
 from hearthbook.models.resolution import merchant_resolution, with_resolved_merchants
 from hearthbook.models.segments import household_segments
 from hearthbook.models.unusual import unusual_behaviour_scores
-from hearthbook.operators.merchants import detect_subscriptions
+from hearthbook.operators.subscriptions import detect_subscriptions
 from tests.builders import AS_OF, make_ledger
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 

@@ -14,11 +14,13 @@ from hearthbook.operators import (
     cashflow,
     categories,
     enrichment,
+    forecasts,
     goals,
     matching,
     merchants,
     recurring,
     spending,
+    subscriptions,
 )
 from hearthbook.sources.tables import literal_frame
 from tests.builders import AS_OF, make_ledger, money
@@ -32,6 +34,15 @@ def dated(*days_and_amounts):
     return [{"transaction_date": day, "amount": amount} for day, amount in days_and_amounts]
 
 
+def monthly(merchant, *amounts):
+    """One charge on the 5th of each month, the last in September 2025."""
+    months = enumerate(amounts, 10 - len(amounts))
+    return [
+        {"merchant": merchant, "transaction_date": date(2025, month, 5), "amount": amount}
+        for month, amount in months
+    ]
+
+
 def test_hierarchy_leaves_out_loops(spark):
     tree = [("a", None), ("b", 1), ("c", 2), ("x", 5), ("y", 4)]
     rows = [{"category_name": name, "parent_category_id": parent} for name, parent in tree]
@@ -64,7 +75,7 @@ def test_trend_reaches_across_empty_months(spark, window, means):
 
 def test_forecast_counts_empty_months_as_zero(spark):
     rows = dated(("2025-07-05", 60), ("2025-09-05", 120), ("2025-10-05", 999))
-    forecast = spending.spending_forecast(make_ledger(spark, transactions=rows), AS_OF, horizon=2)
+    forecast = forecasts.spending_forecast(make_ledger(spark, transactions=rows), AS_OF, horizon=2)
     assert rows_of(forecast, "forecast_month", "months_used", "slope", "forecast") == [
         (date(2025, 10, 1), 3, 30, 120),
         (date(2025, 11, 1), 3, 30, 150),
@@ -156,10 +167,45 @@ def test_a_subscription_may_vary_by_exactly_five_percent(spark):
         return [row | {"merchant": merchant} for row in dated(*zip(days, amounts, strict=True))]
 
     rows = charges("On the limit", 95, 100, 105) + charges("Beyond it", "94.99", 100, "105.01")
-    found = merchants.detect_subscriptions(make_ledger(spark, transactions=rows))
+    found = subscriptions.detect_subscriptions(make_ledger(spark, transactions=rows))
     assert rows_of(found, "merchant", "monthly_cost") == [("On the limit", 100)]
 
 
+def test_a_price_change_needs_a_steady_price_on_both_sides(spark):
+    rows = monthly("Radio", 8, 8, 10, 10, 12) + monthly("Gym", 30, 30, 45, 30, 30)
+    changes = subscriptions.subscription_price_changes(make_ledger(spark, transactions=rows))
+    assert rows_of(changes) == [(1, 1, "Radio", date(2025, 7, 5), 8, 10, 25)]
+
+
+def test_untracked_subscriptions_are_running_and_have_no_active_template(spark):
+    template = {"description": "Plan", "frequency": "monthly", "next_occurrence": "2025-10-05"}
+    ledger = make_ledger(
+        spark,
+        transactions=monthly("Radio", 8, 8, 8) + monthly("Gym", 30, 30, 30),
+        recurring=[template | {"amount": "9.20"}, template | {"amount": 30, "is_active": False}],
+    )
+    untracked = subscriptions.untracked_subscriptions(ledger, date(2025, 10, 8))
+    assert rows_of(untracked, "merchant") == [("Gym",)]
+    assert subscriptions.untracked_subscriptions(ledger, date(2025, 10, 9)).isEmpty()
+
+
+def test_a_suggested_budget_covers_three_months_in_four(spark):
+    rows = monthly("Grocer", 900, 50, 60, "70.01", 80, 90)
+    ledger = make_ledger(spark, categories=FOOD_UNDER_HOME, transactions=rows)
+    assert rows_of(budgets.suggested_budgets(ledger, AS_OF), "suggested_budget") == [(71,)]
+    assert budgets.suggested_budgets(ledger, AS_OF, months=13).isEmpty()
+
+
+def test_household_balances_carry_through_quiet_months(spark):
+    ledger = make_ledger(
+        spark,
+        accounts=[{"current_balance": 100}, {"current_balance": 5}],
+        transactions=dated(("2025-07-09", 10), ("2025-09-09", 20), ("2025-10-25", 999)),
+    )
+    balances = accounts.monthly_household_balances(ledger, AS_OF)
+    assert [row[2:] for row in rows_of(balances)] == [(-10, 125), (0, 125), (-20, 105), (0, 105)]
+
+
 def test_anomalies_lie_strictly_beyond_the_threshold(spark):
     amounts = {
         1: [10] * 9 + [110],
