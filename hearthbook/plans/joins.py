@@ -71,4 +71,6 @@ def _salts_per_key(rows: DataFrame, on: Sequence[str], hot: dict[int, int]) -> C
     piece_rows = max(max_group_rows(spark), max(hot.values()) / most_pieces)
     pieces = [math.ceil(count / piece_rows) for count in hot.values()]
     pieces_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(pieces))
-    return F.when(key_hash(*on).isin(list(hot)), pieces_by_key[key_hash(*on)]).otherwise(1)
+    # Equal keys must hash alike on both sides, even if their types differ.
+    key = key_hash(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+    return F.when(key.isin(list(hot)), pieces_by_key[key]).otherwise(1)

@@ -32,7 +32,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
-def key_hash(*key: str) -> Column:
+def key_hash(*key: Column | str) -> Column:
     """The number by which ``hot_keys`` names a key."""
     return F.xxhash64(*key)
 

@@ -244,6 +244,7 @@ def test_a_refund_takes_the_smallest_purchase_that_covers_it(spark):
 
 
 def test_goal_progress(spark):
+    # Target, saved and deadline, then what remains, the percentage, the days and the monthly need.
     cases = [
         ("15000", "8500", "2025-12-31", "6500", "56.67", 91, "2142.86"),
         ("50000", "12300", "2027-06-30", "37700", "24.60", 637, "1775.51"),

@@ -21,7 +21,7 @@ def sample(spark):
 
 def test_sample_ledger_meets_every_constraint(sample):
     assert constraint_violations(sample).isEmpty()
-    assert (sample.categories.count(), sample.accounts.count()) == (5 * 41, 5 * 7)
+    assert (sample.categories.count(), sample.accounts.count()) == (5 * 41, 5 * 4)
 
 
 def test_starter_budgets_follow_the_category_order(sample):

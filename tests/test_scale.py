@@ -53,6 +53,11 @@ def test_a_join_to_an_aggregate_spreads_hot_keys_and_keeps_every_row(skewed, how
     assert largest_task_share(joined, joined.columns[-1]) < 0.3
 
 
+def test_salts_agree_when_the_key_is_narrower_on_one_side(skewed):
+    narrow_keys = skewed.select(F.col("key").cast("int")).distinct()
+    assert lookup_join(skewed, narrow_keys, ["key"], spread_by="id").count() == ROWS * 5 / 6
+
+
 def test_a_running_count_spreads_a_crowded_group(skewed):
     measures = {"number": running_count(Span.THROUGH)}
     numbered = with_running(skewed.dropna(), ["key"], ["id"], measures)
