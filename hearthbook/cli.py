@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hearthbook").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in args.conf)
-    return args.handler(build_session(f"hearthbook {args.command}", settings=settings), args) or 0
+    spark = build_session(f"hearthbook {args.command}", settings=dict(args.conf))
+    try:
+        return args.handler(spark, args) or 0
+    except AnalysisException as error:
+        print(f"hearthbook: {error.getMessage()}", file=sys.stderr)
+        return 1
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,6 +120,13 @@ def _show(rows: DataFrame, args: argparse.Namespace) -> None:
     rows.show(args.rows, truncate=60)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthbook", description="Household ledgers on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -125,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         command.add_argument("--rows", type=int, default=20, help="rows to print")
         command.add_argument(
-            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+            "--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE"
         )
         command.set_defaults(handler=handler, as_of=date.today())
         return command

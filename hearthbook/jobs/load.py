@@ -27,9 +27,9 @@ from hearthbook.jobs.rebuild import write_ledger
 from hearthbook.ledger import Ledger
 from hearthbook.operators.records import (
     RECORD,
-    broken_rule,
-    given_text,
+    given_id,
     payload_fields,
+    rule_broken_by_payload,
     text_or_default,
     with_fields,
 )
@@ -37,16 +37,7 @@ from hearthbook.plans.forest import climb
 from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint, spilled
 from hearthbook.plans.ranking import first_per_group
-from hearthbook.schema import (
-    CATEGORIES,
-    DATE,
-    ID,
-    LEDGER_TABLES,
-    TIMESTAMP,
-    TRANSACTIONS,
-    Field,
-    Table,
-)
+from hearthbook.schema import CATEGORIES, DATE, LEDGER_TABLES, TIMESTAMP, TRANSACTIONS, Field, Table
 from hearthbook.session import run_side_by_side
 from hearthbook.sources.folders import Folder
 from hearthbook.sources.tables import read_rows, write_rows
@@ -122,7 +113,7 @@ def _by_table(choice: Callable[[Table], Column]) -> Column:
 
 def _first_fault(table: Table) -> Column:
     faults = [
-        F.concat(F.lit(f"{field.name}: "), broken_rule(field, given_text(field)))
+        F.concat(F.lit(f"{field.name}: "), rule_broken_by_payload(field))
         for field in payload_fields(table)
     ]
     return F.coalesce(*faults)
@@ -130,7 +121,7 @@ def _first_fault(table: Table) -> Column:
 
 def _references(table: Table) -> Column:
     references = [
-        F.struct(F.lit(field.name), F.lit(field.references), parse_as(given_text(field), ID))
+        F.struct(F.lit(field.name), F.lit(field.references), given_id(field))
         for field in table.fields
         if field.references
     ]
@@ -150,7 +141,7 @@ def _screen(records: DataFrame) -> DataFrame:
             {
                 "status": status,
                 "destination": F.when(status.isNull(), F.col("table_name")).otherwise(_REJECTED),
-                "key": _by_table(lambda table: parse_as(given_text(table.fields[0]), ID)),
+                "key": _by_table(lambda table: given_id(table.field(table.key))),
                 "references": _by_table(_references),
             }
         )

@@ -43,9 +43,7 @@ def recurring_prediction(ledger: Ledger, cutoff: date) -> DataFrame:
             F.array_except(_words("description"), _words("merchant")).alias("words"),
         )
     )
-    payees = debits.groupBy("payee").agg(_flag_counts().alias("payee_flags"))
-    in_series = lookup_join(debits, _series(debits), ["series"], spread_by="transaction_id")
-    described = lookup_join(in_series, payees, ["payee"], spread_by="transaction_id", census=debits)
+    described = lookup_join(debits, _series(debits), ["series"], spread_by="transaction_id")
     features = _features()
     cases = described.withColumns(features).select(
         "transaction_id", "household_id", "is_recurring", "label", "words", *features
@@ -61,35 +59,38 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
 
 
-def _flag_counts() -> Column:
-    label = F.col("label")
-    return F.struct(F.count_if(label).alias("yes"), F.count_if(~label).alias("no"))
-
-
 def _month_angle() -> Column:
     """The day of the month as a point on a circle, so that the 31st lies next to the 1st."""
     return F.dayofmonth("transaction_date") * (2 * math.pi / _DAYS_PER_MONTH)
 
 
 def _series(debits: DataFrame) -> DataFrame:
-    week_angle = F.dayofweek("transaction_date") * (2 * math.pi / 7)
-    return debits.groupBy("series").agg(
-        F.count("*").alias("debits"),
-        F.datediff(F.max("transaction_date"), F.min("transaction_date")).alias("days"),
-        F.avg("size").alias("usual_size"),
-        F.stddev_pop("size").alias("size_spread"),
-        F.avg(F.cos(_month_angle())).alias("month_x"),
-        F.avg(F.sin(_month_angle())).alias("month_y"),
-        F.hypot(F.avg(F.cos(week_angle)), F.avg(F.sin(week_angle))).alias("week_focus"),
-        _flag_counts().alias("series_flags"),
+    """The figures of each series, with the flags counted in it and at its merchant."""
+    week_angle, label = F.dayofweek("transaction_date") * (2 * math.pi / 7), F.col("label")
+    series = checkpoint(
+        debits.groupBy("series", "payee").agg(
+            F.count("*").alias("debits"),
+            F.datediff(F.max("transaction_date"), F.min("transaction_date")).alias("days"),
+            F.avg("size").alias("usual_size"),
+            F.stddev_pop("size").alias("size_spread"),
+            F.avg(F.cos(_month_angle())).alias("month_x"),
+            F.avg(F.sin(_month_angle())).alias("month_y"),
+            F.hypot(F.avg(F.cos(week_angle)), F.avg(F.sin(week_angle))).alias("week_focus"),
+            F.count_if(label).alias("series_yes"),
+            F.count_if(~label).alias("series_no"),
+        )
+    )
+    payees = series.groupBy("payee").agg(
+        F.sum("series_yes").alias("payee_yes"), F.sum("series_no").alias("payee_no")
     )
+    return lookup_join(series, payees, ["payee"], spread_by="series").drop("payee")
 
 
-def _log_odds_of_others(flags: str) -> Column:
+def _log_odds_of_others(yes_count: str, no_count: str) -> Column:
     """The smoothed odds of a flag in the group, leaving the debit's own flag out."""
     label = F.col("label")
-    yes = F.col(flags)["yes"] - F.zeroifnull(label.cast("int"))
-    no = F.col(flags)["no"] - F.zeroifnull((~label).cast("int"))
+    yes = F.col(yes_count) - F.zeroifnull(label.cast("int"))
+    no = F.col(no_count) - F.zeroifnull((~label).cast("int"))
     return F.log((yes + 0.5) / (no + 0.5))
 
 
@@ -99,8 +100,8 @@ def _features() -> dict[str, Column]:
     mean_gap = (F.col("days") + 1) / F.greatest(F.col("debits") - 1, F.lit(1))
     on_day = F.cos(_month_angle()) * F.col("month_x") + F.sin(_month_angle()) * F.col("month_y")
     return {
-        "series_odds": _log_odds_of_others("series_flags"),
-        "payee_odds": _log_odds_of_others("payee_flags"),
+        "series_odds": _log_odds_of_others("series_yes", "series_no"),
+        "payee_odds": _log_odds_of_others("payee_yes", "payee_no"),
         "length": F.log("debits"),
         "steady_amount": weight * F.exp(-10 * F.col("size_spread")),
         "usual_amount": weight * F.exp(-10 * F.abs(F.col("size") - F.col("usual_size"))),

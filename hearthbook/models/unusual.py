@@ -51,17 +51,11 @@ def unusual_behaviour_scores(ledger: Ledger, threshold: float = DEFAULT_THRESHOL
             (F.signum("amount") * F.log1p(F.abs("amount"))).alias("size"),
         )
     )
-    lookups = [
-        (_habits(rows), ["habit"]),
-        (_choice_surprises(rows, "payee"), ["habit", "payee"]),
-        (_choice_surprises(rows, "source"), ["habit", "source"]),
-        (ledger.categories.select("category_id", "category_name"), ["category_id"]),
-        (ledger.accounts.select("account_id", "account_name", "is_active"), ["account_id"]),
-    ]
+    payees = _with_choice_surprise(rows.groupBy("habit", "payee").count(), "payee")
     described = rows
-    for other, on in lookups:
+    for other, choice in ((payees, "payee"), (_habits_by_account(rows, ledger), "source")):
         described = lookup_join(
-            described, other, on, "left", spread_by="transaction_id", census=rows
+            described, other, ["habit", choice], spread_by="transaction_id", census=rows
         )
 
     inactivity = F.when(~F.col("is_active"), INACTIVE_ACCOUNT_SURPRISE).otherwise(0.0)
@@ -117,20 +111,37 @@ def _surprise(count: Column, typical_count: Column) -> Column:
     return F.greatest(F.log(typical_count / count), F.lit(0.0))
 
 
-def _choice_surprises(rows: DataFrame, choice: str) -> DataFrame:
-    """How rare each value of ``choice`` is in its habit, next to that of a typical row.
+def _with_choice_surprise(counts: DataFrame, choice: str) -> DataFrame:
+    """Turn the ``count`` of each value of ``choice`` in a habit into how rare that value is.
 
-    A household that never goes to the same shop twice is thus not surprising at a new one.
+    It is compared with the value of a typical row, so a household that never goes to the same shop
+    twice is not surprising at a new one.
     """
-    counts = checkpoint(rows.groupBy("habit", choice).count())
-    typical = counts.groupBy("habit").agg(
-        (F.sum(F.pow("count", 2)) / F.sum("count")).alias("usual")
-    )
-    return lookup_join(counts, typical, ["habit"], spread_by=choice).select(
-        "habit", choice, _surprise(F.col("count"), F.col("usual")).alias(f"{choice}_surprise")
+    counts = checkpoint(counts)
+    usual = F.sum(F.pow("count", 2)) / F.sum("count")
+    typical = counts.groupBy("habit").agg(usual.alias("usual"))
+    return (
+        lookup_join(counts, typical, ["habit"], spread_by=choice)
+        .withColumn(f"{choice}_surprise", _surprise(F.col("count"), F.col("usual")))
+        .drop("count", "usual")
     )
 
 
+def _habits_by_account(rows: DataFrame, ledger: Ledger) -> DataFrame:
+    """All that a habit's transactions on one account share, so that they need only one lookup."""
+    uses = rows.groupBy("habit", "source", "category_id", "account_id").count()
+    described = sources = _with_choice_surprise(uses, "source")
+    categories = ledger.categories.select("category_id", "category_name")
+    accounts = ledger.accounts.select("account_id", "account_name", "is_active")
+    for other, on, spread_by in (
+        (_habits(rows), "habit", "source"),
+        (categories, "category_id", "habit"),
+        (accounts, "account_id", "habit"),
+    ):
+        described = lookup_join(described, other, [on], "left", spread_by=spread_by, census=sources)
+    return described.drop("category_id", "account_id")
+
+
 def _slot_surprise(counts: str, slot: Column) -> Column:
     squares = F.aggregate(counts, F.lit(0.0), lambda so_far, count: so_far + F.pow(count, 2))
     return _surprise(F.get(counts, slot), squares / F.col("rows"))

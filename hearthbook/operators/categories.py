@@ -44,14 +44,11 @@ def category_rollup(ledger: Ledger) -> DataFrame:
         ledger.transactions.where(is_debit() & F.col("category_id").isNotNull())
         .groupBy(F.col("category_id").alias("node"), transaction_month())
         .agg(total("amount").alias("total_spend"), F.count("*").alias("total_count"))
+        .withColumn("own_spend", F.col("total_spend"))
     )
-    rolled_up = subtree_sums(own, ascent, ["month"], ["total_spend", "total_count"]).join(
-        own.select("node", "month", F.col("total_spend").alias("own_spend")),
-        ["node", "month"],
-        "left",
-    )
+    rolled_up = subtree_sums(own, ascent, ["month"], ["total_spend", "total_count"])
     placed = ledger.categories.join(_by_category(ascent.rooted), "category_id")
-    return placed.join(_by_category(rolled_up), "category_id").select(
+    return lookup_join(_by_category(rolled_up), placed, ["category_id"], spread_by=None).select(
         "category_id",
         "household_id",
         "category_name",

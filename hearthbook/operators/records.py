@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearthbook.functions.binding import let
 from hearthbook.functions.parsing import has_form, parse_as, parse_json_object
 from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
@@ -74,6 +75,17 @@ def broken_rule(field: Field, text: Column) -> Column:
     return verdict
 
 
+def rule_broken_by_payload(field: Field) -> Column:
+    """``broken_rule`` for the payload's text."""
+    # Written out inline, the rules of all fields make one Java method too long for the JIT.
+    return let(given_text(field), lambda text: broken_rule(field, text))
+
+
+def given_id(field: Field) -> Column:
+    """The payload's key or reference; null if it is absent or no integer."""
+    return let(given_text(field), lambda text: parse_as(text, ID))
+
+
 def check_required(records: DataFrame) -> DataFrame:
     """The required fields, keys aside, that records omit or set to null."""
     given = _per_field(records, lambda table, field: field.required and field.name != table.key)
@@ -111,7 +123,7 @@ def check_keys(records: DataFrame) -> DataFrame:
             "is_key": F.lit(field.name == table.key),
             "is_given": given_text(field).isNotNull(),
             "id_table": F.lit(field.references or table.name),
-            "id": parse_as(given_text(field), ID),
+            "id": given_id(field),
         }
 
     ids = checkpoint(_per_field(records, lambda _, field: field.type == ID, identify))
@@ -176,7 +188,7 @@ def _breaches(records: DataFrame, is_chosen: Callable[[Field], bool]) -> DataFra
     """The ``rule`` and ``value`` of each chosen field whose given value is not acceptable."""
 
     def verdict(_: Table, field: Field) -> dict[str, Column]:
-        return {"rule": broken_rule(field, given_text(field)), "value": given_text(field)}
+        return {"rule": rule_broken_by_payload(field), "value": given_text(field)}
 
     return _per_field(records, lambda _, field: is_chosen(field), verdict).dropna(
         subset=["rule", "value"]

@@ -63,18 +63,24 @@ def subtree_sums(
 ) -> DataFrame:
     """Sum ``measures`` over each rooted ``node`` and everything below it, separately per ``by``.
 
+    Any other columns of ``rows`` are summed over the node alone.
+
     Handing each node's sum so far to its ancestors 1, 2, 4, ... links up reaches every ancestor
     exactly once, without ever listing all pairs of ancestor and descendant.
     """
-    sums = [F.sum(name).cast(rows.schema[name].dataType).alias(name) for name in measures]
+    summed = [field for field in rows.schema if field.name not in ("node", *by)]
+    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in summed]
+    stays = F.col("receiver") == F.col("node")
+    own = {f.name: F.when(stays, F.col(f.name)) for f in summed if f.name not in measures}
     settled, moving = rows.limit(0), rows
     for hop in ascent.hops:
         routed = checkpoint(lookup_join(moving, hop, ["node"], "left", spread_by=None))
         settled = settled.unionByName(routed.where(F.col("ancestor").isNull()).drop("ancestor"))
         moving = (
             routed.where(F.col("ancestor").isNotNull())
-            .withColumn("node", F.explode(F.array("node", "ancestor")))
-            .groupBy("node", *by)
+            .withColumn("receiver", F.explode(F.array("node", "ancestor")))
+            .withColumns(own)
+            .groupBy(F.col("receiver").alias("node"), *by)
             .agg(*sums)
         )
     return settled.unionByName(moving).groupBy("node", *by).agg(*sums)

@@ -26,10 +26,11 @@ class Folder:
         return self._files.exists(self._at(name))
 
     def names(self, name: str = "") -> list[str]:
-        """The sorted entries of a subfolder; none if it does not exist."""
+        """The sorted entries of a subfolder, without hidden ones; none if it does not exist."""
         if not self.exists(name):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
+        entries = [entry.getPath().getName() for entry in self._files.listStatus(self._at(name))]
+        return sorted(entry for entry in entries if not entry.startswith("."))
 
     def size(self) -> int:
         """The bytes in all files beneath the folder."""

@@ -37,5 +37,10 @@ def test_imported_lines_reach_a_snapshot(spark, small_folder, tmp_path, capsys):
     assert str(count) in reported
 
 
+def test_a_missing_folder_is_reported_in_one_line(tmp_path, capsys):
+    assert main(["run", "top_merchants", "--data", f"{tmp_path}/missing"]) == 1
+    assert "Path does not exist" in capsys.readouterr().err
+
+
 def test_export_reports_failure_in_its_exit_status(tmp_path):
     assert main(["export", "--data", f"{tmp_path}/missing", "--output", str(tmp_path)]) == 1
