@@ -68,7 +68,8 @@ def _series(debits: DataFrame) -> DataFrame:
     """The figures of each series, with the flags counted in it and at its merchant."""
     week_angle, label = F.dayofweek("transaction_date") * (2 * math.pi / 7), F.col("label")
     series = checkpoint(
-        debits.groupBy("series", "payee").agg(
+        debits.groupBy("series").agg(
+            F.max("payee").alias("payee"),
             F.count("*").alias("debits"),
             F.datediff(F.max("transaction_date"), F.min("transaction_date")).alias("days"),
             F.avg("size").alias("usual_size"),

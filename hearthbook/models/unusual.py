@@ -129,7 +129,11 @@ def _with_choice_surprise(counts: DataFrame, choice: str) -> DataFrame:
 
 def _habits_by_account(rows: DataFrame, ledger: Ledger) -> DataFrame:
     """All that a habit's transactions on one account share, so that they need only one lookup."""
-    uses = rows.groupBy("habit", "source", "category_id", "account_id").count()
+    uses = rows.groupBy("habit", "source").agg(
+        F.count("*").alias("count"),
+        F.max("category_id").alias("category_id"),
+        F.max("account_id").alias("account_id"),
+    )
     described = sources = _with_choice_surprise(uses, "source")
     categories = ledger.categories.select("category_id", "category_name")
     accounts = ledger.accounts.select("account_id", "account_name", "is_active")

@@ -197,7 +197,9 @@ def budgets_from_template(
     categories: DataFrame, templates: DataFrame, as_of: date, first_id: int = 1
 ) -> DataFrame:
     """A monthly budget, from the month of ``as_of``, for each subcategory a template names."""
-    matched = subcategories(categories).join(templates, "category_name")
+    matched = lookup_join(
+        subcategories(categories), templates, ["category_name"], spread_by="category_id"
+    )
     wanted = matched.select("household_id", "category_id", "budget_amount")
     return assign_ids(wanted, ["category_id"], "budget_id", first_id).select(
         "budget_id",

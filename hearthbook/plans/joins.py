@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from hearthbook.plans.sizes import is_small
 from hearthbook.plans.skew import hot_keys, key_hash, max_group_rows, shuffle_partitions
 
+# The longest list of keys that is collected to become a scan filter.
+MAX_PUSHED_KEYS = 1_000
+
 # More pieces than partitions keep the partitions even when pieces land on the same one.
 _PIECES_PER_PARTITION = 4
 
@@ -26,7 +29,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to ``other``, which has few rows per key.
 
-    ``other`` is broadcast if its sources are small, so it must not have more rows than they do.
+    ``other`` is broadcast if its sources are small, so it must not multiply their rows by much.
     Two large sides are shuffled. A hot key's rows are then salted by their ``spread_by`` column,
     and its rows in ``other`` are repeated for every salt. Hot keys are looked for in ``rows``, or
     in ``census`` if that is cheaper to read. Give no ``spread_by`` if ``rows`` are already
@@ -49,7 +52,16 @@ def lookup_join(
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``keys`` in its columns. Null equals null here."""
+    """The rows that equal some row of ``keys`` in its columns. Null equals null here.
+
+    If the first key column has few values, they are also passed to the scan of a large table, which
+    can then skip most of its files and pages.
+    """
+    if is_small(keys) and not is_small(rows):
+        leading = F.col(keys.columns[0])
+        values = [row[0] for row in keys.select(leading).distinct().take(MAX_PUSHED_KEYS + 1)]
+        if len(values) <= MAX_PUSHED_KEYS:
+            rows = rows.where(leading.isNull() | leading.isin([v for v in values if v is not None]))
     return _filter_join(rows, keys, "left_semi")
 
 

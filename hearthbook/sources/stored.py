@@ -62,9 +62,10 @@ class StoredTable:
         return self._current(None)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``keys``, whose columns a key never changes.
+        """The current rows that match a row of ``keys``.
 
-        Unlike a join with ``read()``, this discards the other rows before versions are resolved.
+        Unlike a join with ``read()``, this discards the other rows before versions are resolved,
+        so ``keys`` may only have columns that stay the same in all versions of a row.
         """
         return self._current(keys)
 
@@ -97,7 +98,9 @@ class StoredTable:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         if kind == _UPSERT:
             columns += [F.lit(len(labels)).alias("_sequence"), F.col("_removed")]
-        rows.select(columns).write.parquet(f"{self._folder.path}/{commit.folder}")
+        # Sorted files let a read of a few keys skip most pages.
+        in_key_order = rows.select(columns).sortWithinPartitions(*self.key)
+        in_key_order.write.parquet(f"{self._folder.path}/{commit.folder}")
         self._folder.touch(f"{_MARKERS}/{'.'.join(commit)}")
 
     def _commits(self) -> list[_Commit]:

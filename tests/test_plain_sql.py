@@ -9,7 +9,7 @@ from tests.builders import empty_database
 from tests.compare import assert_matches_sql, rows_of
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
+WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query) is not None]
 
 # One query for each plan that changes when tables are too large to broadcast and keys are hot.
 SKEW_AWARE = [

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from hearthbook import Ledger
 from hearthbook.operators import queries
-from hearthbook.plans.joins import lookup_join
+from hearthbook.plans.joins import keep_keys, lookup_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.running import Span, running_count, with_running
 from hearthbook.plans.sizes import MAX_BROADCAST_BYTES_SETTING, is_small
 from hearthbook.plans.skew import MAX_GROUP_ROWS_SETTING, hot_keys
+from hearthbook.sources.tables import literal_frame
 from tests.compare import rows_of
 
 ROWS = 30_000
@@ -97,6 +98,16 @@ def test_large_tables_are_not_broadcast_crossed_or_sent_to_one_task(spark, small
     assert not re.search(forbidden, plan_of(query(spark, small_folder)))
 
 
+def test_a_few_wanted_keys_reach_the_scan_of_a_large_table(spark, small_folder, configure):
+    configure({MAX_BROADCAST_BYTES_SETTING: "50000"})
+    transactions = Ledger.read(spark, small_folder).transactions
+    kept = keep_keys(
+        transactions, literal_frame(spark, [(4,), (5,), (None,)], "category_id bigint")
+    )
+    assert "Or(IsNull(category_id),In(category_id" in plan_of(kept)
+    assert rows_of(kept) == rows_of(transactions.where("coalesce(category_id, 4) IN (4, 5)"))
+
+
 def test_month_filter_and_column_choice_reach_the_scan(spark, small_folder):
     plan = plan_of(queries.budget_variance(spark, small_folder))
     assert "GreaterThanOrEqual(transaction_date,2025-10-01)" in plan
