@@ -5,17 +5,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.plans.ranking import first_per_group
+from hearthbook.operators.changes import deciding_changes
 from hearthbook.schema import FLAG, ID, TRANSACTIONS
 from hearthbook.sources.stored import StoredTable
 
 
-def deciding_changes(changes: DataFrame) -> DataFrame:
-    """The latest change to each transaction, with ``is_deleted``. Arrival order plays no part."""
-    latest = first_per_group(changes, ["transaction_id"], [F.desc("change_id")])
-    return latest.withColumn("is_deleted", F.col("change_type") == "delete")
-
-
 class TransactionStore:
     """The transactions kept in ``folder``. A write costs what it brings, not what is stored.
 

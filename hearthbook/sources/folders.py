@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -65,12 +65,22 @@ class Folder:
         """
         with self.temporary(STAGING) as staging:
             yield f"{self.path}/{staging}"
-            replaced = f"{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
-            for name in self.names(staging):
-                if self.exists(name):
-                    self.create(replaced)
-                    self._move(name, f"{replaced}/{name}")
-                self._move(f"{staging}/{name}", name)
+            self._swap_in(staging)
+
+    def _swap_in(self, staging: str) -> None:
+        """Move the staged entries into place. If one move fails, the earlier ones are undone."""
+        replaced = f"{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+        moves = []
+        for name in self.names(staging):
+            if self.exists(name):
+                self.create(replaced)
+                moves.append((name, f"{replaced}/{name}"))
+            moves.append((f"{staging}/{name}", name))
+        with ExitStack() as undo:
+            for source, target in moves:
+                self._move(source, target)
+                undo.callback(self._move, target, source)
+            undo.pop_all()
 
     def _move(self, source: str, target: str) -> None:
         if not self._files.rename(self._at(source), self._at(target)):

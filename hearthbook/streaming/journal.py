@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthbook.jobs.transaction_store import deciding_changes
+from hearthbook.operators.changes import deciding_changes
 from hearthbook.plans.joins import keep_keys
 from hearthbook.schema import ID, TRANSACTIONS
 from hearthbook.sources.stored import StoredTable

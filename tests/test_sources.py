@@ -1,6 +1,7 @@
 """File formats, published folders, stored tables and the database."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,7 +16,7 @@ from hearthbook.jobs.database import (
 )
 from hearthbook.jobs.datasets import publish
 from hearthbook.sources import stored
-from hearthbook.sources.folders import REPLACED, STAGING
+from hearthbook.sources.folders import REPLACED, STAGING, Folder
 from hearthbook.sources.jdbc import SETTINGS_PREFIX, configured_database
 from hearthbook.sources.stored import StoredTable
 from hearthbook.sources.tables import (
@@ -70,6 +71,25 @@ def test_publishing_keeps_what_it_replaces_and_touches_nothing_else(spark, tmp_p
     assert not list((tmp_path / STAGING).iterdir())
 
 
+def test_a_failed_move_puts_all_earlier_output_back(spark, tmp_path, monkeypatch):
+    def publish_both(text):
+        with Folder(spark, str(tmp_path)).publishing() as staging:
+            for name in "ab":
+                Path(staging, name).write_text(text)
+
+    def move_all_but_the_last(folder, source, target):
+        if source.startswith(STAGING) and target == "b":
+            raise OSError("no space left")
+        move(folder, source, target)
+
+    publish_both("old")
+    move = Folder._move
+    monkeypatch.setattr(Folder, "_move", move_all_but_the_last)
+    with pytest.raises(OSError, match="no space left"):
+        publish_both("new")
+    assert [(tmp_path / name).read_text() for name in "ab"] == ["old", "old"]
+
+
 def test_stored_table_applies_each_write_once_and_whole(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "key int, value int", ["key"])
 
@@ -137,3 +157,9 @@ def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark, c
 def test_scratch_paths_lie_in_the_configured_folder(spark):
     configured = spark.conf.get(session.SHARED_FOLDER_SETTING)
     assert Path(session.scratch_path(spark, "test")).parent == Path(configured)
+
+
+def test_a_cluster_gets_no_machine_local_folder():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=session.SHARED_FOLDER_SETTING):
+        session.shared_folder(cluster)
