@@ -31,6 +31,7 @@ def plain_sql(query: Query) -> str | None:
     """The DuckDB statement that defines the query's result under its standard parameters, if any.
 
     These statements ignore scale on purpose; they are what the Spark plans are tested against.
+    They divide in doubles, so on quotients in the millions they can misround an exact half.
     """
     package = query.__module__.rpartition(".")[0]
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
