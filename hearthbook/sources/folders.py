@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -46,6 +46,11 @@ class Folder:
         """Make an empty file, which must not exist yet."""
         self._files.create(self._at(name), False).close()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Make a small file, which must not exist yet."""
+        with closing(self._files.create(self._at(name), False)) as stream:
+            stream.write(content)
+
     @contextmanager
     def temporary(self, parent: str) -> Iterator[str]:
         """Make a new folder under ``parent``, yield its name, and remove it afterwards."""
