@@ -33,6 +33,5 @@ def plain_sql(query: Query) -> str | None:
     These statements ignore scale on purpose; they are what the Spark plans are tested against.
     They divide in doubles, so on quotients in the millions they can misround an exact half.
     """
-    package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    statement = resources.files(query.__module__) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
