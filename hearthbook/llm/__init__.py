@@ -4,8 +4,8 @@ Nothing else in the library depends on this package. Its operators share these r
 
 * Every row is a document, also if its ``doc_id`` is null or the whole row is repeated.
 * A null text counts as the empty text.
-* Operators that return one row per document keep all input columns. Their own columns replace
-  input columns of the same name. An empty table gives an empty result.
+* Operators that add columns to a table keep all its other columns. Their own replace those of the
+  same name. An empty table gives an empty result.
 * Texts are always processed whole. A task works on a few megabytes at a time, or on one text if
   that is longer, so its memory follows the longest text and not the size of a partition or group.
 """

@@ -88,6 +88,12 @@ def rows_at(bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return np.searchsorted(bounds, positions, side="right") - 1
 
 
+def heads(lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Whether each value of rows with these lengths is among its row's first ``counts``."""
+    stretches = np.column_stack([counts, lengths - counts]).ravel()
+    return np.repeat(np.tile([True, False], len(lengths)), stretches)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``lengths[n]`` consecutive numbers from each ``starts[n]``, laid end to end."""
     bounds = bounds_of(lengths)

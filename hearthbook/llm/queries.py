@@ -7,10 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.llm import language, packing, token_store
-from hearthbook.llm.tables import read_documents
+from hearthbook.llm.decontamination import find_contamination
+from hearthbook.llm.jaccard import similarity_classes
+from hearthbook.llm.licenses import scan_licenses
+from hearthbook.llm.parity import Similarity
+from hearthbook.llm.substring_dedup import remove_repeated_words
+from hearthbook.llm.suffix_dedup import remove_repeated_bytes
+from hearthbook.llm.tables import read_benchmark, read_documents, read_pages
 from hearthbook.llm.tokens import Vocabulary, vocabulary_path
+from hearthbook.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from hearthbook.session import scratch_path
 
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
 
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, by profiles learned without the quarter that is held out."""
@@ -21,6 +36,50 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def jaccard_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class, where 85% overlap in shingles of four words links two documents."""
+    return similarity_classes(read_documents(spark, sf_dir), Similarity(4, percent=85))
+
+
+def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document loses when all repeated strings of 400 bytes are removed."""
+    return remove_repeated_bytes(read_documents(spark, sf_dir), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document loses when all repeated sequences of 35 words are removed."""
+    cut = remove_repeated_words(read_documents(spark, sf_dir), min_words=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark passage, of how many items, and its closest match."""
+    found = find_contamination(read_documents(spark, sf_dir), read_benchmark(spark, sf_dir))
+    fields = ["edits", "item_id", "start", "end"]
+    closest = F.array_min(F.transform("matches", lambda m: F.struct([m[n].alias(n) for n in fields])))
+    return found.select(
+        "doc_id", "contaminated", F.size("matches").alias("n_items"), closest.alias("closest")
+    ).select("doc_id", "contaminated", "n_items", "closest.*")
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence notices in every document, with the best of them and the strictest category."""
+    scanned = scan_licenses(read_documents(spark, sf_dir))
+    return scanned.select("doc_id", "license", "coverage", "category", "notices")
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by the standard rules and its host's standing."""
+    judged = judge_urls(read_pages(spark, sf_dir), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
 def token_blocks(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the corpus as a compressed token store and list what reading it back gives."""
     path = output or scratch_path(spark, "token_blocks")

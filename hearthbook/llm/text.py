@@ -87,7 +87,7 @@ def word_hashes(texts: Ragged) -> Ragged:
 def gram_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` values from each position that has as many left.
 
-    It is built by doubling and is meant for filters, where a rare collision only costs time.
+    It is built by doubling. Over values that are hashes themselves it collides only by chance.
     """
     hashes = values.astype(np.uint64)
     covered = 1
