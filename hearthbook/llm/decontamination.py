@@ -231,7 +231,8 @@ class GramIndex:
             in_previous_band = (diagonal & (2**self._band_bits - 1)) < self._overlap
             hits = np.append(hits, hits.compress(in_previous_band) - 2**32)
             hits.sort()
-            yield hits
+            # A q-gram of an item counts once in a band, however often a periodic text has it.
+            yield hits.compress(changes(hits))
 
     def _align(
         self, text: np.ndarray, band: np.ndarray, start: np.ndarray, length: np.ndarray
