@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from hearthbook.jobs import queries as job_queries
 from hearthbook.models import queries as model_queries
 from hearthbook.operators import queries as operator_queries
-from hearthbook.samples import queries as sample_queries
 from hearthbook.streaming import queries as streaming_queries
 
 Query = Callable[..., DataFrame]
 
-_MODULES = (operator_queries, job_queries, streaming_queries, model_queries, sample_queries)
+_MODULES = (operator_queries, job_queries, streaming_queries, model_queries)
 
 
 def all_queries() -> dict[str, Query]:

@@ -22,7 +22,6 @@ from hearthbook.jobs.statement_import import import_statement_lines
 from hearthbook.jobs.transaction_store import TransactionStore
 from hearthbook.ledger import Ledger
 from hearthbook.operators.overview import ledger_summary
-from hearthbook.samples.starter import generate_ledger
 from hearthbook.session import build_session
 from hearthbook.sources.jdbc import configured_database
 from hearthbook.sources.tables import FILE_FORMATS, read_table
@@ -105,12 +104,6 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     _save(database_ledger(spark, configured_database(spark), args.household_id, names), args)
 
 
-def _sample(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Generate a sample ledger into a data folder."""
-    households = spark.range(1, args.households + 1).toDF("household_id")
-    _save(generate_ledger(households, args.as_of, args.months, args.seed), args)
-
-
 def _save(ledger: Ledger, args: argparse.Namespace) -> None:
     summary = ledger_summary(save_ledger(ledger, args.output))
     _show(summary.where(F.isnull("household_id")).drop("household_id"), args)
@@ -156,8 +149,4 @@ def _parser() -> argparse.ArgumentParser:
     extract = add("extract", _extract, "--output")
     extract.add_argument("--household-id", type=int, help="for tables without that column")
     extract.add_argument("--transactions-table", default=schema.TRANSACTIONS.name)
-    sample = add("sample", _sample, "--output", "--as-of")
-    sample.add_argument("--households", type=int, default=1)
-    sample.add_argument("--months", type=int, default=12)
-    sample.add_argument("--seed", type=int, default=0)
     return parser

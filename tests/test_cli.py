@@ -2,9 +2,10 @@
 
 import pytest
 
-from hearthbook import Ledger
+from hearthbook import Ledger, schema
 from hearthbook.catalog import all_queries
 from hearthbook.cli import main
+from tests.builders import write_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -15,16 +16,18 @@ def test_list_describes_every_query(capsys):
     assert [name for name, _ in listed] == sorted(all_queries())
 
 
-def test_a_sample_can_be_queried_and_exported(tmp_path, capsys):
-    data, out, day = f"{tmp_path}/data", f"{tmp_path}/out", ["--as-of", "2024-03-15"]
-    assert main(["sample", "--households", "2", "--months", "2", "--output", data, *day]) == 0
+def test_a_folder_can_be_queried_and_exported(tmp_path, capsys):
+    tree = [{}, {"category_name": "Bread", "parent_category_id": 1}]
+    tables = {schema.CATEGORIES: tree, schema.ACCOUNTS: [{}], schema.TRANSACTIONS: [{}]}
+    data = write_folder(tmp_path / "data", tables | {schema.GOALS: [{"target_amount": 5}]})
+    out, day = f"{tmp_path}/out", ["--as-of", "2025-10-15"]
     common = ["--data", data, "--output", out, *day]
     assert main(["run", "month_kpis", *common, "--format", "csv"]) == 0
     assert list(tmp_path.glob("out/month_kpis/*.csv"))
     assert main(["export", *common, "--format", "json"]) == 0
     assert list(tmp_path.glob("out/goal_progress/*.json"))
     assert main(["sql", "--data", data, "SELECT max(full_path) FROM category_hierarchy"]) == 0
-    assert "Transportation > Public Transit" in capsys.readouterr().out
+    assert "Food > Bread" in capsys.readouterr().out
 
 
 def test_imported_lines_reach_a_snapshot(spark, small_folder, tmp_path, capsys):
