@@ -12,9 +12,9 @@ from hearthbook.functions.dates import day_name, day_of_week, month_label, month
 from hearthbook.functions.parsing import parse_as
 from hearthbook.ledger import Ledger
 from hearthbook.operators.categories import with_parent_name
-from hearthbook.operators.totals import with_category
 from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
+from hearthbook.plans.sizes import is_small
 from hearthbook.schema import DATE, TEXT
 from hearthbook.sources.tables import literal_frame
 
@@ -41,13 +41,9 @@ def enriched_transactions(
     category = ["category_name", "category_type", "is_essential", "parent_category"]
     account = ["account_name", "account_type"]
     rows = ledger.transactions_between(start_date, end_date)
-    categorized = with_category(
-        rows, with_parent_name(ledger.categories), *category, spread_by="transaction_id"
-    )
+    categories = with_parent_name(ledger.categories).select("category_id", *category)
     accounts = ledger.accounts.select("account_id", *account)
-    return lookup_join(
-        categorized, accounts, ["account_id"], spread_by="transaction_id", census=rows
-    ).select(
+    return _with_category_and_account(rows, categories, accounts).select(
         "transaction_id",
         "household_id",
         "transaction_date",
@@ -111,6 +107,23 @@ def coerce_date_columns(rows: DataFrame) -> DateCoercion:
     return DateCoercion(table, report)
 
 
+def _with_category_and_account(
+    rows: DataFrame, categories: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """Join both to the wide ``rows``, which are shuffled at most once.
+
+    Two large tables are first joined to the distinct pairs of ids that the rows have.
+    """
+    if is_small(categories) or is_small(accounts):
+        known = lookup_join(rows, categories, ["category_id"], spread_by="transaction_id")
+        return lookup_join(known, accounts, ["account_id"], spread_by="transaction_id", census=rows)
+    ids = ["category_id", "account_id"]
+    pairs = checkpoint(rows.select(ids).dropna().distinct())
+    known = lookup_join(pairs, categories, ["category_id"], spread_by="account_id")
+    both = lookup_join(known, accounts, ["account_id"], spread_by="category_id", census=pairs)
+    return lookup_join(rows, both, ids, spread_by="transaction_id")
+
+
 def _date_findings(name: str) -> Column:
     """Aggregate: one column's row of the date report."""
     day = parse_as(F.col(name), DATE)

@@ -42,6 +42,19 @@ def lookup_join(
         return rows.join(F.broadcast(other), list(on), how)
     if is_small(rows):
         return rows.join(other, list(on), how)
+    return salted_join(rows, other, on, how, spread_by=spread_by, census=census)
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str | None,
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """The plan of ``lookup_join`` for two large sides, whatever their sizes."""
     hot = hot_keys((rows if census is None else census).select(*on)) if spread_by else {}
     if not hot:
         return rows.join(other.hint("merge"), list(on), how)

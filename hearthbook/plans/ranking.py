@@ -14,11 +14,15 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in ``position``.
 
-    For limits up to ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark keeps only each
-    task's own leaders before the shuffle, so a huge group costs no more than a small one.
+    Only each task's own leaders are brought together, so a huge group costs no more than a small
+    one. Spark arranges that by itself only for small limits.
     """
     if limit < 1:
         raise ValueError(f"limit must be at least 1, not {limit}")
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        in_task = F.row_number().over(Window.partitionBy(*group, "_task").orderBy(*order))
+        ranked = rows.withColumn("_task", F.spark_partition_id()).withColumn("_rank", in_task)
+        rows = ranked.where(F.col("_rank") <= limit).drop("_task", "_rank")
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 

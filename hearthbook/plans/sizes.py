@@ -1,4 +1,4 @@
-"""Checking, without running a job, that a table is small enough to broadcast."""
+"""Checking that a table is small enough to broadcast."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,17 +7,32 @@ from hearthbook.sources.folders import Folder
 MAX_BROADCAST_BYTES_SETTING = "spark.hearthbook.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 10 * 2**20
 
+MAX_BROADCAST_ROWS_SETTING = "spark.hearthbook.maxBroadcastRows"
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all the files and checkpoints that ``rows`` is computed from fit the limit together.
 
     These are measured sizes, unlike Spark's estimates for joins and aggregates. A source of
-    unknown size, such as a database table, is never small.
+    unknown size, such as a database table, is never small. Since files are compressed, one with
+    more bytes than the limit on rows also has its rows counted.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_stored_bytes(spark, sources.apply(n)) for n in range(sources.size())) <= limit
+    max_rows = int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [leaves.apply(n) for n in range(leaves.size())]
+    sizes = [_stored_bytes(spark, source) for source in sources]
+    return sum(sizes) <= limit and all(
+        size <= max_rows or _stored_rows(spark, source) <= max_rows
+        for source, size in zip(sources, sizes, strict=True)
+    )
+
+
+def _stored_rows(spark: SparkSession, source) -> int:
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return datasets.ofRows(spark._jsparkSession, source).count()
 
 
 def _stored_bytes(spark: SparkSession, source) -> int:

@@ -1,14 +1,21 @@
 """Finding the keys that hold too many rows for one task, and evening out expensive rows."""
 
+from dataclasses import dataclass, field
+from functools import lru_cache
+from weakref import proxy
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS_SETTING = "spark.hearthbook.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-# The most keys that are ever collected. Any key beyond them holds under a thousandth of the rows.
+# The keys that are collected, unless there are more shuffle partitions than that. A key beyond them
+# therefore holds fewer rows than an average partition.
 MAX_HOT_KEYS = 1_000
 
+_REMEMBERED_CENSUSES = 64
+
 # Counting about this many rows of a key at the limit tells its size to within a tenth.
 _COUNTED_AT_LIMIT = 100
 
@@ -40,11 +47,28 @@ def key_hash(*key: Column | str) -> Column:
 def hot_keys(census: DataFrame) -> dict[int, int]:
     """The rough row counts of the keys above the limit, largest first, by their ``key_hash``.
 
-    ``census`` has the key columns and nothing else. This runs a job. Its answer only ever decides
-    how work is spread over tasks, never which rows a result has.
+    ``census`` has the key columns and nothing else. This runs a job, unless the same rows of the
+    same opened table were counted shortly before. Its answer only ever decides how work is spread
+    over tasks, never which rows a result has.
     """
-    limit = max_group_rows(census.sparkSession)
+    spark = census.sparkSession
+    # The columns print with numbers that are new each time that a table is opened.
+    identity = census.semanticHash(), census._jdf.queryExecution().analyzed().output().toString()
+    most_keys = max(MAX_HOT_KEYS, shuffle_partitions(spark))
+    return _count_hot_keys(_Census(identity, proxy(census)), max_group_rows(spark), most_keys)
+
+
+@dataclass(frozen=True)
+class _Census:
+    """Rows as a cache key. They are held weakly, so that their checkpoints can still be freed."""
+
+    identity: tuple[int, str]
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(_REMEMBERED_CENSUSES)
+def _count_hot_keys(census: _Census, limit: int, most_keys: int) -> dict[int, int]:
     fraction = min(1.0, _COUNTED_AT_LIMIT / limit)
-    sizes = census.sample(fraction, seed=0).groupBy(key_hash(*census.columns)).count()
+    sizes = census.rows.sample(fraction, seed=0).groupBy(key_hash(*census.rows.columns)).count()
     hot = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return {key: round(count / fraction) for key, count in hot.take(MAX_HOT_KEYS)}
+    return {key: round(count / fraction) for key, count in hot.take(most_keys)}

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from hearthbook import Ledger
 from hearthbook.operators import queries
+from hearthbook.plans import skew
 from hearthbook.plans.joins import keep_keys, lookup_join
 from hearthbook.plans.lineage import checkpoint
+from hearthbook.plans.ranking import top_per_group
 from hearthbook.plans.running import Span, running_count, with_running
-from hearthbook.plans.sizes import MAX_BROADCAST_BYTES_SETTING, is_small
+from hearthbook.plans.sizes import MAX_BROADCAST_BYTES_SETTING, MAX_BROADCAST_ROWS_SETTING, is_small
 from hearthbook.plans.skew import MAX_GROUP_ROWS_SETTING, hot_keys
 from hearthbook.sources.tables import literal_frame
 from tests.compare import rows_of
@@ -121,3 +123,34 @@ def test_month_filter_and_column_choice_reach_the_scan(spark, small_folder):
 )
 def test_top_rows_are_cut_before_the_shuffle(spark, small_folder, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, small_folder)))
+
+
+def test_a_table_of_few_bytes_but_many_rows_is_not_small(spark, tmp_path, configure):
+    spark.range(50_000).select(F.lit(1).alias("same")).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    assert is_small(rows)
+    configure({MAX_BROADCAST_ROWS_SETTING: "500"})
+    assert not is_small(rows)
+
+
+def test_hot_keys_are_counted_once_per_table_and_key(spark, skewed):
+    assert hot_keys(skewed.select("key")) is hot_keys(skewed.select("key"))
+    assert hot_keys(skewed.where("key > 0").select("key")) == {}
+
+
+def test_every_key_larger_than_an_average_partition_is_listed(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    assert len(hot_keys(skewed.select("key"))) == 2
+
+
+def test_a_large_limit_is_applied_per_task_first(skewed):
+    top = top_per_group(skewed, ["key"], ["id"], 1_500)
+    assert "_task" in plan_of(top)
+    assert rows_of(top.where("key = 0"), "id", "position") == [(n, n + 1) for n in range(1_500)]
+    assert top.where("key IS NULL").count() == 1_500
+
+
+@pytest.mark.usefixtures("crowded")
+def test_wide_transactions_are_shuffled_once_for_both_lookups(spark, small_folder):
+    plan = plan_of(queries.enriched_transactions(spark, small_folder))
+    assert len(re.findall(r"\) Exchange\nInput .*description", plan)) == 1
