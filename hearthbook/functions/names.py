@@ -6,8 +6,13 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What card processors and tills put around a name: "PAY*", "trading as ..." and store numbers.
-_PROCESSOR_PREFIX = r"(?i)\A\s*[a-z]{2,8} ?\*"
+from hearthbook.functions.text import lower_case
+
+# The codes that widely used payment processors put before a merchant's name, with a star.
+KNOWN_PROCESSORS = ("iz", "pay", "paypal", "pp", "sp", "sq", "sumup", "tst", "zettle")
+
+# What stands around a name: a code with a star, "trading as ..." and store numbers.
+_PREFIX = r"(?i)\A\s*([a-z]{2,8}) ?\*"
 _ALIAS = r"(?s)[\s,]+(?:trading as|t/a|d/?b/?a)\s.*"
 _STORE_NUMBER = r"\s#\s?[0-9]+\W*\z"
 
@@ -24,18 +29,27 @@ def _accented_letters() -> dict[str, str]:
 _PLAIN_LETTERS = _accented_letters()
 
 
-def has_processor_prefix(merchant: Column | str) -> Column:
-    """Whether the text came through a card processor, which cuts names to a fixed width."""
-    return F.regexp_like(merchant, F.lit(_PROCESSOR_PREFIX))
+def star_prefix(merchant: Column | str) -> Column:
+    """The letters before a leading star in lower case, or empty text.
+
+    They are a processor's code in "SQ *CAFE", but the merchant's own name in "CABCO *TRIP".
+    """
+    return lower_case(F.regexp_extract(merchant, _PREFIX, 1))
+
 
+def bare_name(merchant: Column | str, via_processor: Column | None = None) -> Column:
+    """The name alone, as lower-case words without accents or punctuation.
 
-def bare_name(merchant: Column | str) -> Column:
-    """The name alone, as lower-case words without accents or punctuation."""
-    text = F.lower(merchant)
+    The ``star_prefix`` is dropped where ``via_processor`` holds, by default if it is a known one.
+    """
+    if via_processor is None:
+        via_processor = star_prefix(merchant).isin(*KNOWN_PROCESSORS)
+    text = lower_case(merchant)
     plain = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     is_ascii = F.octet_length(merchant) == F.length(merchant)
     unaccented = F.when(is_ascii, text).otherwise(F.regexp_replace(plain, _ACCENT, ""))
-    name = F.regexp_replace(unaccented, f"{_PROCESSOR_PREFIX}|{_ALIAS}|{_STORE_NUMBER}", "")
+    own = F.when(via_processor, F.regexp_replace(unaccented, _PREFIX, "")).otherwise(unaccented)
+    name = F.regexp_replace(own, f"{_ALIAS}|{_STORE_NUMBER}", "")
     return F.trim(F.regexp_replace(name, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.names import bare_name
+from hearthbook.functions.text import lower_case
 from hearthbook.functions.transactions import is_debit
 from hearthbook.ledger import Ledger
 from hearthbook.models.logistic import fit_and_score
@@ -56,7 +57,7 @@ def recurring_prediction(ledger: Ledger, cutoff: date) -> DataFrame:
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
+    return F.regexp_extract_all(lower_case(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
 
 
 def _month_angle() -> Column:

@@ -5,20 +5,29 @@ a cut-off or mistyped form of, but only on evidence, since two shops can have si
 the households that use it mostly use the commoner name too, or it is cut off and is only ever seen
 through a card processor.
 
-Similar names are found by joining on their fragments, never by comparing names in pairs.
+The letters before a star are dropped only if they are a processor's code: a known one, or one that
+precedes several names which also occur on their own.
+
+Similar names are found by joining on their fragments, never by comparing names in pairs. A fragment
+is a name less one letter, and a name is tried as a typo of the commonest name with each fragment.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.names import bare_name, has_processor_prefix
+from hearthbook.functions.names import KNOWN_PROCESSORS, bare_name, star_prefix
 from hearthbook.ledger import Ledger
 from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.ranking import first_per_group
 
-# Shorter names are too easily alike by chance.
-MIN_NAME_LENGTH = 6
+# Shorter names are easily alike by chance. All their households must use the other name as well,
+# and one more of them is asked for with each letter below four.
+SAFE_NAME_LENGTH = 6
+
+# A prefix is a processor's if so many, and such a share, of the names after it occur without it.
+MIN_PROCESSED_NAMES = 3
+MIN_PROCESSED_SHARE = 0.2
 
 # A name counts as a typo only of one that is at least this many times as common.
 TYPO_RARITY = 4
@@ -30,20 +39,15 @@ def merchant_resolution(ledger: Ledger) -> DataFrame:
     That is the commonest text of the merchant's full name. ``match`` says how the text differs:
     ``same``, ``spelling``, ``cut_off`` or ``typo``. The counts are the text's and the merchant's.
     """
-    # A text without any letters or digits stands for itself.
-    name = F.coalesce(F.nullif(bare_name("merchant"), F.lit("")), "merchant")
-    usage = checkpoint(
-        ledger.transactions.where(F.isnotnull("merchant"))
-        .groupBy("merchant", "household_id")
-        .agg(F.count("*").alias("uses"))
-        .withColumn("name", name)
+    usage = _usage(ledger)
+    texts = usage.groupBy("merchant", "name", "via_processor").agg(
+        F.sum("uses").alias("transaction_count")
     )
-    texts = usage.groupBy("merchant", "name").agg(F.sum("uses").alias("transaction_count"))
     corrected = lookup_join(texts, _corrections(usage), ["name"], "left", spread_by="merchant")
     clustered = checkpoint(corrected.withColumn("cluster", F.coalesce("full_name", "name")))
     preference = F.struct(
         F.isnotnull("full_name"),
-        has_processor_prefix("merchant"),
+        "via_processor",
         -F.col("transaction_count"),
         F.length("merchant"),
         "merchant",
@@ -73,22 +77,61 @@ def with_resolved_merchants(ledger: Ledger) -> Ledger:
     return ledger.with_transactions(transactions)
 
 
+def _usage(ledger: Ledger) -> DataFrame:
+    """The ``uses`` of each text by each household, with its bare ``name`` and ``via_processor``."""
+    usage = checkpoint(
+        ledger.transactions.where(F.isnotnull("merchant"))
+        .groupBy("merchant", "household_id")
+        .agg(F.count("*").alias("uses"))
+        .withColumn("prefix", star_prefix("merchant"))
+    )
+    learned = checkpoint(_learned_processors(usage).withColumn("is_learned", F.lit(True)))
+    via_processor = F.isnotnull("is_learned") | F.col("prefix").isin(*KNOWN_PROCESSORS)
+    # A text without any letters or digits stands for itself.
+    name = F.coalesce(F.nullif(bare_name("merchant", F.col("via_processor")), F.lit("")), "merchant")
+    return checkpoint(
+        lookup_join(usage, learned, ["prefix"], "left", spread_by="household_id")
+        .select("merchant", "household_id", "uses", via_processor.alias("via_processor"))
+        .withColumn("name", name)
+    )
+
+
+def _learned_processors(usage: DataFrame) -> DataFrame:
+    texts = usage.select("merchant", "prefix").distinct()
+    names = checkpoint(
+        texts.select("prefix", bare_name("merchant", F.lit(True)).alias("name")).distinct()
+    )
+    alone = names.where(F.col("prefix") == "").select("name", F.lit(True).alias("occurs_alone"))
+    known = F.count("occurs_alone")
+    return (
+        lookup_join(names.where(F.col("prefix") != ""), alone, ["name"], "left", spread_by="prefix")
+        .groupBy("prefix")
+        .agg(known.alias("known"), (known / F.count("*")).alias("share"))
+        .where((F.col("known") >= MIN_PROCESSED_NAMES) & (F.col("share") >= MIN_PROCESSED_SHARE))
+        .select("prefix")
+    )
+
+
 def _corrections(usage: DataFrame) -> DataFrame:
     """The names that are a damaged form of another, with that ``full_name`` and the ``match``."""
     names = checkpoint(
-        usage.where(F.length("name") >= MIN_NAME_LENGTH)
+        usage.where(F.col("name") != "")
         .groupBy("name")
         .agg(
             F.sum("uses").alias("uses"),
             F.countDistinct("household_id").alias("households"),
-            F.bool_and(has_processor_prefix("merchant")).alias("processor_only"),
+            F.bool_and("via_processor").alias("processor_only"),
         )
     )
     candidates = checkpoint(_completions(names).unionByName(_near_spellings(names)))
     is_cut_off, shared = F.col("match") == "cut_off", F.zeroifnull("shared_households")
     is_rarer = F.col("uses") * F.when(is_cut_off, 1).otherwise(TYPO_RARITY) <= F.col("full_uses")
-    has_same_customers = 2 * shared >= F.col("households")
-    is_credible = (is_rarer & has_same_customers) | (is_cut_off & F.col("processor_only"))
+    is_safe = F.length("name") >= SAFE_NAME_LENGTH
+    has_same_customers = F.when(is_safe, 2 * shared >= F.col("households")).otherwise(
+        shared >= F.greatest("households", 5 - F.length("name"))
+    )
+    is_cut_by_processor = is_cut_off & is_safe & F.col("processor_only")
+    is_credible = (is_rarer & has_same_customers) | is_cut_by_processor
     weighed = candidates.join(_shared_households(candidates, usage), ["name", "full_name"], "left")
     accepted = checkpoint(weighed.where(is_credible))
 
@@ -105,9 +148,9 @@ def _as_full_name() -> list[Column]:
 
 def _completions(names: DataFrame) -> DataFrame:
     """Names beside the longer names that begin with them: at most one row per character."""
-    lengths = F.sequence(F.lit(MIN_NAME_LENGTH), F.length("name") - 1)
+    lengths = F.sequence(F.lit(1), F.length("name") - 1)
     beginnings = F.transform(lengths, lambda length: F.left("name", length))
-    longer = names.where(F.length("name") > MIN_NAME_LENGTH).select(
+    longer = names.where(F.length("name") > 1).select(
         *_as_full_name(), F.explode(beginnings).alias("name")
     )
     found = lookup_join(longer, names, ["name"], spread_by="full_name")

@@ -1,8 +1,13 @@
-"""Grouping households by how their spending is spread over category names."""
+"""Grouping households by how their spending is spread over category names.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+The number of names is unbounded, so k-means runs on sparse rows: the segments' centres are a table
+with one row per name, and a step is a join and two aggregations. Several starts share each step.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import total
@@ -11,17 +16,27 @@ from hearthbook.ledger import Ledger
 from hearthbook.operators.totals import with_category
 from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
-from hearthbook.session import run_side_by_side
-
-# The number of names is unbounded, but cluster centres must be of fixed size. The weightiest names
-# get an axis each and all others are hashed onto a few more. Distances still use every name.
-OWN_AXES = 48
-SHARED_AXES = 16
+from hearthbook.sources.tables import literal_frame
 
 # A single start can waste a segment on one odd household, so the best of a few is kept.
-STARTS = 3
+STARTS = 6
 MAX_ITERATIONS = 20
 
+# The steps end once none of the starts tightens by this share of its scatter.
+MIN_GAIN = 0.01
+
+
+class _Centres(NamedTuple):
+    """The segments of all starts, numbered through.
+
+    ``sums`` has per ``category_name`` the list of their summed shares. ``sizes`` and ``lengths``
+    have one row per start, with each segment's members and its mean's squared length.
+    """
+
+    sums: DataFrame
+    sizes: np.ndarray
+    lengths: np.ndarray
+
 
 def household_segments(ledger: Ledger, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each household's ``segment`` by k-means, and its ``distance`` from that segment's mean.
@@ -53,33 +68,79 @@ def _profiles(ledger: Ledger) -> DataFrame:
 
 
 def _assign(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    """The ``segment`` of each household."""
-    weights = profiles.groupBy("category_name").agg(F.sum(F.pow("share", 2)).alias("weight"))
-    leaders = weights.orderBy(F.desc("weight"), "category_name").take(OWN_AXES)
-    if not leaders:
+    """The ``segment`` of each household, from the tightest start that uses the most segments."""
+    squares = profiles.agg(F.sum(F.pow("share", 2))).first()[0]
+    if squares is None:
         return profiles.select("household_id", F.lit(0).alias("segment"))
-    own_names = F.lit([row["category_name"] for row in leaders])
-    own_axis = F.array_position(own_names, F.col("category_name"))
-    shared_axis = OWN_AXES + 1 + F.pmod(F.hash("category_name"), F.lit(SHARED_AXES))
-    axis = F.when(own_axis > 0, own_axis).otherwise(shared_axis).cast("int")
-    coordinates = F.transform(
-        F.sequence(F.lit(1), F.lit(OWN_AXES + SHARED_AXES)),
-        lambda number: F.zeroifnull(F.try_element_at("shares", number)),
+    centres, scatter = _first_centres(profiles, segments, seed), np.full(STARTS, np.inf)
+    for _ in range(MAX_ITERATIONS):
+        members = _nearest(profiles, centres).select("household_id", "nearest.segment")
+        centres, before = _centres_of(profiles, members, segments), scatter
+        scatter = (squares - (centres.sizes * centres.lengths).sum(axis=1)).round(9)
+        if (before - scatter <= MIN_GAIN * scatter).all():
+            break
+    best = min(range(STARTS), key=lambda n: (-np.count_nonzero(centres.sizes[n]), scatter[n]))
+    return members.select("household_id", F.col("segment")[best].alias("segment"))
+
+
+def _first_centres(profiles: DataFrame, segments: int, seed: int) -> _Centres:
+    """Single households, each drawn in proportion to its squared distance from the earlier ones."""
+    drawn, centres = {}, None
+    for segment in range(segments):
+        if centres is None:
+            far = profiles.select("household_id", F.lit([1.0] * STARTS).alias("distance"))
+        else:
+            far = _nearest(profiles, centres).select("household_id", "nearest.distance")
+        draws = []
+        for start in range(STARTS):
+            bits = F.shiftrightunsigned(F.xxhash64("household_id", F.lit([seed, segment, start])), 12)
+            priority = F.col("distance")[start] / -F.log((bits + 0.5) / 2**52)
+            draws.append(F.max(F.struct(priority, "household_id"))["household_id"])
+        for start, household in enumerate(far.agg(*draws).first()):
+            leads = drawn.setdefault(household, [None] * STARTS)
+            leads[start] = segment if leads[start] is None else leads[start]
+        members = literal_frame(
+            profiles.sparkSession, list(drawn.items()), "household_id bigint, segment array<int>"
+        )
+        centres = _centres_of(profiles, members, segments)
+    return centres
+
+
+def _centres_of(profiles: DataFrame, members: DataFrame, segments: int) -> _Centres:
+    """The centres of households whose ``segment`` lists where each start has put them."""
+    numbers = range(STARTS * segments)
+    shares = [F.expr(f"sum(if(segment[{n // segments}] = {n % segments}, share, 0))") for n in numbers]
+    sums = checkpoint(
+        lookup_join(profiles, members, ["household_id"], spread_by="category_name")
+        .groupBy("category_name")
+        .agg(F.array(shares).alias("sums"))
     )
-    points = checkpoint(
-        profiles.groupBy("household_id", axis.alias("axis"))
-        .agg(F.sum("share").alias("share"))
+    # A household's shares add up to 1, so a segment's add up to its size.
+    totals = sums.selectExpr(*[f"sum(pow(sums[{n}], {power}))" for power in (1, 2) for n in numbers])
+    sizes, squares = np.reshape(totals.first(), (2, STARTS, segments))
+    return _Centres(sums, sizes.round(), squares / np.maximum(sizes.round(), 1) ** 2)
+
+
+def _nearest(profiles: DataFrame, centres: _Centres) -> DataFrame:
+    """Per household, the list ``nearest`` with each start's squared ``distance`` and ``segment``."""
+    segments = centres.sizes.shape[1]
+    products = [F.expr(f"sum(share * sums[{n}])") for n in range(centres.sizes.size)]
+    sizes, lengths = (F.lit(values.ravel()) for values in (centres.sizes, centres.lengths))
+
+    def option(product: Column, n: Column) -> Column:
+        distance = F.col("own_length") - 2 * F.try_divide(product, sizes[n]) + lengths[n]
+        never = F.lit(float("inf"))
+        return F.struct(F.coalesce(distance, never).alias("distance"), (n % segments).alias("segment"))
+
+    firsts = F.lit(list(range(1, STARTS * segments + 1, segments)))
+    nearest = F.transform(firsts, lambda first: F.array_min(F.slice("options", first, segments)))
+    return (
+        lookup_join(profiles, centres.sums, ["category_name"], "left", spread_by="household_id")
         .groupBy("household_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
-        .select("household_id", array_to_vector(coordinates).alias("features"))
+        .agg(F.sum(F.pow("share", 2)).alias("own_length"), F.array(products).alias("products"))
+        .withColumn("options", F.transform("products", lambda p, n: option(F.zeroifnull(p), n)))
+        .select("household_id", nearest.alias("nearest"))
     )
-    attempts = [
-        KMeans(k=segments, seed=seed + n, maxIter=MAX_ITERATIONS, predictionCol="segment")
-        for n in range(STARTS)
-    ]
-    models = run_side_by_side(points.sparkSession, lambda attempt: attempt.fit(points), attempts)
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
 
 
 def _with_distances(members: DataFrame) -> DataFrame:

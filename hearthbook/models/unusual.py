@@ -4,6 +4,9 @@ A habit is all of a household's transactions of one type in one category. It is
 they go to, the accounts and days they fall on, and their amounts. Each of these four aspects gives
 a surprise: about the natural logarithm of how much less likely the transaction is than a typical
 one of its habit. Surprises add up, so several mild oddities can outweigh one large amount.
+
+A transaction is always compared with the other rows only. Where its habit has few of those, the
+household's routine takes over: all its transactions of that type, in any category.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +26,14 @@ DEFAULT_THRESHOLD = 8.0
 # Added to the account's surprise when the account is marked inactive.
 INACTIVE_ACCOUNT_SURPRISE = 1.0
 
-# The spread of log amounts assumed of a habit, and the number of rows that this assumption weighs.
-_PRIOR_SPREAD = 0.5
+# With so many other rows, a habit counts as much as the routine.
+_HABIT_ROWS = 4
+
+# How far the routine speaks for a new category, which brings its own merchants and days.
+_ROUTINE_WEIGHTS = {"merchant": 0.5, "account": 1.0, "timing": 0.5, "amount": 1.0}
+
+# The spread of log amounts assumed at each level, and the number of rows that this weighs.
+_PRIOR_SPREADS = {"habit": 0.5, "routine": 1.5}
 _PRIOR_ROWS = 4
 
 _WEEKDAYS = 7
@@ -46,27 +55,29 @@ def unusual_behaviour_scores(ledger: Ledger, threshold: float = DEFAULT_THRESHOL
             "account_id",
             "category_id",
             F.xxhash64("household_id", "category_id", "transaction_type").alias("habit"),
+            F.xxhash64("household_id", "transaction_type").alias("routine"),
             F.xxhash64(bare_name("merchant")).alias("payee"),
             F.xxhash64("account_id").alias("source"),
             (F.signum("amount") * F.log1p(F.abs("amount"))).alias("size"),
         )
     )
-    payees = _with_choice_surprise(rows.groupBy("habit", "payee").count(), "payee")
+    payees = _with_choice_counts(rows.groupBy("routine", "habit", "payee").count(), "payee")
     described = rows
     for other, choice in ((payees, "payee"), (_habits_by_account(rows, ledger), "source")):
         described = lookup_join(
-            described, other, ["habit", choice], spread_by="transaction_id", census=rows
+            described, other, ["routine", "habit", choice], spread_by="transaction_id", census=rows
         )
 
     inactivity = F.when(~F.col("is_active"), INACTIVE_ACCOUNT_SURPRISE).otherwise(0.0)
+    others = F.col("habit_rows") - 1
+    habit_weight = others / (others + _HABIT_ROWS)
+    in_habit, in_routine = _surprises("habit"), _surprises("routine")
     surprises = {
-        "merchant_surprise": F.col("payee_surprise"),
-        "account_surprise": F.col("source_surprise") + inactivity,
-        "timing_surprise": F.greatest(
-            _slot_surprise("weekdays", _weekday()), _slot_surprise("month_parts", _month_part())
-        ),
-        "amount_surprise": _amount_surprise(),
+        f"{aspect}_surprise": habit_weight * in_habit[aspect]
+        + (1 - habit_weight) * _ROUTINE_WEIGHTS[aspect] * in_routine[aspect]
+        for aspect in ASPECTS
     }
+    surprises["account_surprise"] += inactivity
     largest = F.greatest(
         *[F.struct(F.col(f"{a}_surprise").alias("size"), F.lit(a).alias("aspect")) for a in ASPECTS]
     )
@@ -94,51 +105,46 @@ def _month_part() -> Column:
     return ((F.dayofmonth("transaction_date") - 1) * _MONTH_PARTS / 31).cast("int")
 
 
-def _habits(rows: DataFrame) -> DataFrame:
+def _descriptions(rows: DataFrame, level: str) -> DataFrame:
+    """The days and amounts of each habit or each routine."""
+
     def counts(slot: Column, slots: int) -> Column:
         return F.array([F.count_if(slot == number) for number in range(slots)])
 
-    return rows.groupBy("habit").agg(
-        F.count("*").alias("rows"),
-        F.avg("size").alias("mean_size"),
-        F.var_pop("size").alias("size_variance"),
-        counts(_weekday(), _WEEKDAYS).alias("weekdays"),
-        counts(_month_part(), _MONTH_PARTS).alias("month_parts"),
+    return rows.groupBy(level).agg(
+        F.count("*").alias(f"{level}_rows"),
+        F.avg("size").alias(f"{level}_mean_size"),
+        F.var_pop("size").alias(f"{level}_size_variance"),
+        counts(_weekday(), _WEEKDAYS).alias(f"{level}_weekdays"),
+        counts(_month_part(), _MONTH_PARTS).alias(f"{level}_month_parts"),
     )
 
 
-def _surprise(count: Column, typical_count: Column) -> Column:
-    return F.greatest(F.log(typical_count / count), F.lit(0.0))
-
-
-def _with_choice_surprise(counts: DataFrame, choice: str) -> DataFrame:
-    """Turn the ``count`` of each value of ``choice`` in a habit into how rare that value is.
-
-    It is compared with the value of a typical row, so a household that never goes to the same shop
-    twice is not surprising at a new one.
-    """
-    counts = checkpoint(counts)
-    usual = F.sum(F.pow("count", 2)) / F.sum("count")
-    typical = counts.groupBy("habit").agg(usual.alias("usual"))
-    return (
-        lookup_join(counts, typical, ["habit"], spread_by=choice)
-        .withColumn(f"{choice}_surprise", _surprise(F.col("count"), F.col("usual")))
-        .drop("count", "usual")
-    )
+def _with_choice_counts(counts: DataFrame, choice: str) -> DataFrame:
+    """Give each value of ``choice`` its count, and the sum of all squared counts, at both levels."""
+    described = counts = checkpoint(counts)
+    for level in _PRIOR_SPREADS:
+        uses = f"{level}_{choice}_count"
+        totals = counts.groupBy(level, choice).agg(F.sum("count").alias(uses))
+        squares = totals.groupBy(level).agg(F.sum(F.pow(uses, 2)).alias(f"{level}_{choice}_squares"))
+        both = lookup_join(totals, squares, [level], spread_by=choice, census=counts)
+        described = lookup_join(described, both, [level, choice], spread_by="habit", census=counts)
+    return checkpoint(described.drop("count"))
 
 
 def _habits_by_account(rows: DataFrame, ledger: Ledger) -> DataFrame:
     """All that a habit's transactions on one account share, so that they need only one lookup."""
-    uses = rows.groupBy("habit", "source").agg(
+    uses = rows.groupBy("routine", "habit", "source").agg(
         F.count("*").alias("count"),
         F.max("category_id").alias("category_id"),
         F.max("account_id").alias("account_id"),
     )
-    described = sources = _with_choice_surprise(uses, "source")
+    described = sources = _with_choice_counts(uses, "source")
     categories = ledger.categories.select("category_id", "category_name")
     accounts = ledger.accounts.select("account_id", "account_name", "is_active")
     for other, on, spread_by in (
-        (_habits(rows), "habit", "source"),
+        (_descriptions(rows, "habit"), "habit", "source"),
+        (_descriptions(rows, "routine"), "routine", "habit"),
         (categories, "category_id", "habit"),
         (accounts, "account_id", "habit"),
     ):
@@ -146,15 +152,41 @@ def _habits_by_account(rows: DataFrame, ledger: Ledger) -> DataFrame:
     return described.drop("category_id", "account_id")
 
 
-def _slot_surprise(counts: str, slot: Column) -> Column:
-    squares = F.aggregate(counts, F.lit(0.0), lambda so_far, count: so_far + F.pow(count, 2))
-    return _surprise(F.get(counts, slot), squares / F.col("rows"))
+def _surprises(level: str) -> dict[str, Column]:
+    """The surprise in each aspect among the other rows of the habit or of the routine."""
+    rows = F.col(f"{level}_rows")
+
+    def of_choice(choice: str) -> Column:
+        return _rarity(F.col(f"{level}_{choice}_count"), F.col(f"{level}_{choice}_squares"), rows)
+
+    def of_slot(counts: str, slot: Column) -> Column:
+        squares = F.aggregate(counts, F.lit(0.0), lambda so_far, count: so_far + F.pow(count, 2))
+        return _rarity(F.get(counts, slot), squares, rows)
+
+    return {
+        "merchant": of_choice("payee"),
+        "account": of_choice("source"),
+        "timing": F.greatest(
+            of_slot(f"{level}_weekdays", _weekday()), of_slot(f"{level}_month_parts", _month_part())
+        ),
+        "amount": _amount_surprise(level),
+    }
+
+
+def _rarity(count: Column, squares: Column, rows: Column) -> Column:
+    """How much rarer a value with this ``count`` is than the value of a typical other row.
+
+    So a household that never goes to the same shop twice is not surprising at a new one.
+    """
+    typical = F.try_divide(squares - 2 * count + 1, rows - 1)
+    return F.greatest(F.log(typical / count), F.lit(0.0))
 
 
-def _amount_surprise() -> Column:
-    """The surprise under a Student t distribution fitted to the habit's other log amounts."""
-    rows, deviation = F.col("rows"), F.col("size") - F.col("mean_size")
+def _amount_surprise(level: str) -> Column:
+    """The surprise under a Student t distribution fitted to the other log amounts."""
+    rows, deviation = F.col(f"{level}_rows"), F.col("size") - F.col(f"{level}_mean_size")
     from_others = F.zeroifnull(F.try_divide(deviation * rows, rows - 1))
-    scatter = F.greatest(F.col("size_variance") * rows - deviation * from_others, F.lit(0.0))
-    variance = (scatter + _PRIOR_ROWS * _PRIOR_SPREAD**2) / (rows - 1 + _PRIOR_ROWS)
+    scatter = F.col(f"{level}_size_variance") * rows - deviation * from_others
+    assumed = _PRIOR_ROWS * _PRIOR_SPREADS[level] ** 2
+    variance = (F.greatest(scatter, F.lit(0.0)) + assumed) / (rows - 1 + _PRIOR_ROWS)
     return (_PRIOR_ROWS + 1) / 2 * F.log1p(F.pow(from_others, 2) / (variance * _PRIOR_ROWS))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import day_of_week, month_start
 from hearthbook.functions.money import difference, mean, percent, total
+from hearthbook.functions.text import lower_case
 from hearthbook.functions.transactions import in_expense_category, is_debit, transaction_month
 from hearthbook.ledger import Ledger
 from hearthbook.operators.categories import subcategories, with_parent_name
@@ -141,7 +142,7 @@ def tag_spending(ledger: Ledger) -> DataFrame:
 
     A debit counts in full, and once, under each of its tags.
     """
-    tags = F.array_distinct(F.transform("tags", lambda tag: F.lower(F.trim(tag))))
+    tags = F.array_distinct(F.transform("tags", lambda tag: lower_case(F.trim(tag))))
     return (
         ledger.transactions.where(is_debit())
         .select("household_id", "amount", F.explode(tags).alias("tag"))

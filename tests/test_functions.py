@@ -19,6 +19,7 @@ from hearthbook.functions import dates, moments
 from hearthbook.functions.money import dollar_text, percent, percent_text, ratio
 from hearthbook.functions.names import bare_name
 from hearthbook.functions.parsing import parse_as, parse_json_object
+from hearthbook.functions.text import lower_case
 from hearthbook.sources.tables import literal_frame
 from tests.builders import money
 
@@ -162,3 +163,17 @@ def test_bare_name_strips_what_surrounds_a_merchant(spark):
     ]
     assert set(on_texts(spark, bare_name("text"), variants)) == {"old cafe"}
     assert on_texts(spark, bare_name("text"), ["Pier 39 電器", "***"]) == ["pier 39 電器", ""]
+
+
+def test_only_a_processors_prefix_is_dropped_from_a_name(spark):
+    assert on_texts(spark, bare_name("text"), ["CABCO *TRIP", "PAY*TRIP"]) == ["cabco trip", "trip"]
+
+
+def test_lower_case_ignores_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        assert on_texts(spark, lower_case("text"), ["INN", "CAFÉ INN"]) == ["inn", "café inn"]
+    finally:
+        locales.setDefault(usual)

@@ -162,6 +162,20 @@ def test_segments_are_tight_and_distances_exact(spark, request, data):
     assert (offsets**2).sum().sum() < 0.45 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
+def test_segments_see_names_beyond_the_heaviest_ones(spark):
+    # All households spend alike under sixty names, and differ only in one of five lighter ones.
+    names = [{"category_name": f"Name {number}"} for number in range(65)]
+    rows = [
+        {"household_id": household, "category_id": category + 1}
+        for household in range(60)
+        for category in [*range(60), 60 + household % 5]
+    ]
+    found = household_segments(make_ledger(spark, categories=names, transactions=rows)).collect()
+    assert len({(row.household_id % 5, row.segment) for row in found}) == 5
+    assert {row.segment for row in found} == set(range(5))
+    assert max(row.distance for row in found) < 1e-6
+
+
 def test_merchant_texts_are_merged_only_on_evidence(spark):
     # The merchants are made up: text, household, visits, and the merchant it should resolve to.
     cases = [
@@ -178,6 +192,18 @@ def test_merchant_texts_are_merged_only_on_evidence(spark):
         ("Garage 21", 8, 9, "Garage 21"),
         ("Garage 27", 8, 1, "Garage 27"),
         ("", 1, 1, ""),
+        ("CABCO *TRIP", 9, 9, "CABCO *TRIP"),
+        ("RIDEA *TRIP", 10, 1, "RIDEA *TRIP"),
+        ("FLIX*MONTHLY", 9, 9, "FLIX*MONTHLY"),
+        ("TUNES*MONTHLY", 9, 1, "TUNES*MONTHLY"),
+        ("TILLY*GARAGE 21", 11, 1, "Garage 21"),
+        ("TILLY*HARBOUR BOOKS", 11, 1, "Harbour Books"),
+        ("TILLY*LANTERN PLAYHOUSE", 11, 1, "Lantern Playhouse"),
+        ("Nola", 12, 9, "Nola"),
+        ("Nloa", 12, 1, "Nola"),
+        ("Nora", 13, 1, "Nora"),
+        ("QX", 14, 9, "QX"),
+        ("QZ", 14, 1, "QZ"),
     ]
     rows = [
         {"merchant": text, "household_id": household}
@@ -225,6 +251,38 @@ def test_departures_from_a_habit_add_up(spark):
     assert flagged[-1][2] > 2 * max(row[2] for row in flagged[:-1])
 
 
+def test_the_first_debit_of_a_category_is_judged_by_the_households_routine(spark):
+    saturday, tuesday = date(2025, 1, 4), date(2025, 1, 7)
+    routine = [
+        {"merchant": "Grocer", "transaction_date": saturday - timedelta(weeks=n), "amount": 45 + n % 9}
+        for n in range(100)
+    ]
+    outlandish = {"category_id": 2, "merchant": "Gem Hall", "account_id": 2, "amount": 50_000}
+    ordinary = {"category_id": 3, "merchant": "Barber", "amount": 30}
+    firsts = [row | {"transaction_date": tuesday} for row in (outlandish, ordinary)]
+    scores = unusual_behaviour_scores(make_ledger(spark, transactions=firsts + routine))
+    assert rows_of(scores.where("is_unusual"), "transaction_id") == [(1,)]
+
+
+def test_planted_irregular_debits_rank_in_the_top_percent(ledger):
+    # Every 500th debit is made irregular for the test, and half of those get a category of their own.
+    number = F.col("transaction_id")
+    planted = (F.col("transaction_type") == "debit") & (number % 500 == 0)
+    irregular = {
+        "merchant": F.lit("Gem Hall"),
+        "account_id": -number,
+        "amount": F.lit(9_000),
+        "category_id": F.when(number % 1_000 == 0, -number).otherwise(F.col("category_id")),
+    }
+    altered = {name: F.when(planted, new).otherwise(F.col(name)) for name, new in irregular.items()}
+    transactions = ledger.transactions.withColumns(altered)
+    scores = unusual_behaviour_scores(ledger.with_transactions(transactions)).toPandas()
+    ranks = scores["score"].rank(pct=True)[scores["merchant"] == "Gem Hall"]
+    assert len(ranks) > 40
+    assert ranks.median() > 0.99
+    assert ranks.quantile(0.1) > 0.97
+
+
 def test_every_transaction_gets_a_finite_score(awkward):
     scores = unusual_behaviour_scores(awkward).toPandas()
     assert scores["transaction_id"].nunique() == len(scores) == awkward.transactions.count()
