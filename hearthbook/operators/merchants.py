@@ -1,10 +1,14 @@
 """Whom households pay. Merchant texts compare exactly unless a function says otherwise."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.functions.dates import MONTHS_PER_YEAR, months_later
 from hearthbook.functions.moments import deviation_of, moments
-from hearthbook.functions.money import mean, ratio, total
+from hearthbook.functions.money import difference, mean, ratio, total
+from hearthbook.functions.text import lower_case
 from hearthbook.functions.transactions import is_debit
 from hearthbook.ledger import Ledger
 from hearthbook.plans.ranking import top_per_group
@@ -56,9 +60,45 @@ def merchant_analysis(ledger: Ledger, min_count: int = 2) -> DataFrame:
     )
 
 
+def spending_change_drivers(
+    ledger: Ledger, start_date: date, end_date: date, limit: int = 10
+) -> DataFrame:
+    """The merchants at which each household's debits moved most against the range a year earlier.
+
+    ``frequency_effect`` is what the change in the number of debits would have cost at the earlier
+    average, or all of the change at a new merchant. The rest is the ``price_effect``. Both bounds
+    are inclusive, and debits without a merchant form a merchant of their own.
+    """
+    prior_start, prior_end = (months_later(day, -MONTHS_PER_YEAR) for day in (start_date, end_date))
+    is_current = F.col("transaction_date").between(start_date, end_date)
+    is_prior = F.col("transaction_date").between(prior_start, prior_end)
+    changed = (
+        ledger.transactions_between(prior_start, end_date)
+        .where(is_debit() & (is_current | is_prior))
+        .groupBy("household_id", "merchant")
+        .agg(
+            total("amount", where=is_current).alias("spend"),
+            total("amount", where=is_prior).alias("prior_spend"),
+            F.count_if(is_current).alias("debit_count"),
+            F.count_if(is_prior).alias("prior_count"),
+        )
+        .withColumn("spend_change", difference("spend", "prior_spend"))
+        .where(F.col("spend_change") != 0)
+    )
+    largest_first = [F.abs("spend_change").desc(), F.asc_nulls_last("merchant")]
+    more_debits = F.col("debit_count") - F.col("prior_count")
+    at_prior_average = ratio(more_debits * F.col("prior_spend"), F.col("prior_count"))
+    return (
+        top_per_group(changed, ["household_id"], largest_first, limit)
+        .select("household_id", "position", *changed.columns[1:])
+        .withColumn("frequency_effect", F.coalesce(at_prior_average, "spend_change"))
+        .withColumn("price_effect", difference("spend_change", "frequency_effect"))
+    )
+
+
 def merchant_key(merchant: Column | str) -> Column:
     """The merchant in lower case, singly spaced and without a final store number like `` #12``."""
-    spaced = F.trim(F.regexp_replace(F.lower(merchant), r"\s+", " "))
+    spaced = F.trim(F.regexp_replace(lower_case(merchant), r"\s+", " "))
     return F.regexp_replace(spaced, r" #[0-9]+\z", "")
 
 

@@ -115,9 +115,11 @@ def recent_spending_trend(
     return spending.recent_spending_trend(Ledger.read(spark, folder), as_of)
 
 
-def top_expenses(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Each household's ten largest debits of the month."""
-    return spending.top_expenses(Ledger.read(spark, folder), as_of)
+def top_expenses(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, limit: int = 10
+) -> DataFrame:
+    """Each household's largest debits of the month."""
+    return spending.top_expenses(Ledger.read(spark, folder), as_of, limit=limit)
 
 
 def spending_heatmap(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,9 +234,23 @@ def suggested_budgets(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS
     return budgets.suggested_budgets(Ledger.read(spark, folder), as_of)
 
 
-def top_merchants(spark: SparkSession, folder: str) -> DataFrame:
-    """Each household's twenty biggest merchants."""
-    return merchants.top_merchants(Ledger.read(spark, folder))
+def top_merchants(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
+    """Each household's biggest merchants."""
+    return merchants.top_merchants(Ledger.read(spark, folder), limit=limit)
+
+
+def spending_change_drivers(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    start_date: date | None = None,
+    end_date: date | None = None,
+    limit: int = 10,
+) -> DataFrame:
+    """The merchants behind the change in spending against a year earlier; by default, to date."""
+    last = end_date or as_of
+    first = start_date or date(last.year, 1, 1)
+    return merchants.spending_change_drivers(Ledger.read(spark, folder), first, last, limit)
 
 
 def merchant_analysis(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,9 +280,9 @@ def subscription_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return subscriptions.subscription_price_changes(Ledger.read(spark, folder))
 
 
-def zscore_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each household's fifty most unusual debits."""
-    return anomalies.zscore_anomalies(Ledger.read(spark, folder))
+def zscore_anomalies(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
+    """Each household's most unusual debits."""
+    return anomalies.zscore_anomalies(Ledger.read(spark, folder), limit=limit)
 
 
 def zscore_anomalies_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,11 +372,16 @@ def recommendations(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_O
 
 
 def enriched_transactions(
-    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    start_date: date | None = None,
+    end_date: date | None = None,
 ) -> DataFrame:
-    """Last year's and this year's transactions with category, account and calendar fields."""
-    start_date = date(as_of.year - 1, 1, 1)
-    return enrichment.enriched_transactions(Ledger.read(spark, folder), start_date, as_of)
+    """Transactions with category, account and calendar fields; by default, from last year on."""
+    last = end_date or as_of
+    first = start_date or date(last.year - 1, 1, 1)
+    return enrichment.enriched_transactions(Ledger.read(spark, folder), first, last)
 
 
 def dashboard_transactions(spark: SparkSession, folder: str) -> DataFrame:
