@@ -4,6 +4,8 @@ Files have a header, booleans as ``t`` and ``f``, nulls as empty fields and empt
 Lists are written as JSON text. Commas, quotes, line breaks and outer spaces are kept.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +22,8 @@ _DIALECT = {
 }
 
 # The reader turns empty fields into this marker and the marker into null. Left at its default,
-# the empty string, it would turn quoted empty text into null too.
-_NULL_MARKER = "\N{SYMBOL FOR NULL}null\N{SYMBOL FOR NULL}"
+# the empty string, it would turn quoted empty text into null too. No file can hold a random one.
+_NULL_MARKER = uuid.uuid4().hex
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 SETTINGS_PREFIX = "spark.hearthbook.jdbc."
 DEFAULT_BATCH_SIZE = 1_000
+DEFAULT_CONNECTIONS = 8
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,7 @@ class Database:
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
     batch_size: int = DEFAULT_BATCH_SIZE
 
     def read(self, spark: SparkSession, table: str, schema: StructType, key: str) -> DataFrame:
@@ -60,7 +61,10 @@ class Database:
 
 
 def configured_database(spark: SparkSession) -> Database:
-    """The database at ``spark.hearthbook.jdbc.url``, with the other such settings as properties."""
+    """The database at ``spark.hearthbook.jdbc.url``, used by ``...jdbc.connections`` tasks.
+
+    All other settings with that prefix become connection properties.
+    """
     settings = {
         name.removeprefix(SETTINGS_PREFIX): value
         for name, value in spark.conf.getAll.items()
@@ -68,4 +72,5 @@ def configured_database(spark: SparkSession) -> Database:
     }
     if "url" not in settings:
         raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-    return Database(settings.pop("url"), settings)
+    connections = int(settings.pop("connections", DEFAULT_CONNECTIONS))
+    return Database(settings.pop("url"), settings, connections)
