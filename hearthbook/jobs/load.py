@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.parsing import parse_as
 from hearthbook.jobs.rebuild import write_ledger
-from hearthbook.ledger import Ledger
+from hearthbook.ledger import LOCAL_IDS_MARKER, Ledger
 from hearthbook.operators.records import (
     RECORD,
     given_id,
@@ -52,12 +52,14 @@ class LoadResult:
     """What a load stored.
 
     ``ledger`` keeps the payloads' ids, which count within a household. ``outcome`` has every
-    record's ``status``, ``quarantine`` the rejected records with ``payload`` and ``reason``, and
-    ``summary`` the rows per table and the first and last transaction date.
+    record's ``status``, ``keys`` every loaded record's ``local_id``, ``quarantine`` the rejected
+    records with ``payload`` and ``reason``, and ``summary`` the rows per table and the first and
+    last transaction date.
     """
 
     ledger: Ledger
     outcome: DataFrame
+    keys: DataFrame
     quarantine: DataFrame
     summary: DataFrame
 
@@ -77,6 +79,7 @@ def load_ledgers(records: DataFrame, output: str) -> LoadResult:
         tables = {table.name: _typed(loaded, table) for table in LEDGER_TABLES}
         write_ledger(Ledger.of(spark, **tables), staging)
         reports = _reports(screened, key_faults, Ledger.read(spark, staging))
+        Folder(spark, staging).touch(LOCAL_IDS_MARKER)
         run_side_by_side(
             spark, lambda name: write_rows(reports[name], f"{staging}/load_{name}"), list(reports)
         )
@@ -86,7 +89,7 @@ def load_ledgers(records: DataFrame, output: str) -> LoadResult:
     }
     for name, count, first, last in stored["summary"].take(len(LEDGER_TABLES)):
         log.info("Loaded %d rows into %s%s", count, name, f", {first} to {last}" if first else "")
-    return LoadResult(Ledger.read(spark, output), **stored)
+    return LoadResult(Ledger.read(spark, output, local_ids=True), **stored)
 
 
 def _reports(screened: DataFrame, key_faults: DataFrame, written: Ledger) -> dict[str, DataFrame]:
@@ -96,9 +99,11 @@ def _reports(screened: DataFrame, key_faults: DataFrame, written: Ledger) -> dic
             "reason": F.coalesce("reason", "key_reason"),
         }
     )
-    rejected = verdicts.where(F.col("status") != "loaded")
+    is_loaded = F.col("status") == "loaded"
+    rejected = verdicts.where(~is_loaded)
     return {
         "outcome": verdicts.select(*RECORD, "status"),
+        "keys": verdicts.where(is_loaded).select(*RECORD, F.col("key").alias("local_id")),
         "quarantine": rejected.select(*RECORD, "payload", "received_at", "status", "reason"),
         "summary": _summary(written),
     }

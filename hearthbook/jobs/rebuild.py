@@ -1,5 +1,6 @@
 """Storing a ledger for fast date-range reads, and opening it to ad hoc SQL."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from hearthbook import schema
 from hearthbook.functions.dates import month_of
 from hearthbook.functions.money import total
-from hearthbook.ledger import MONTH_PARTITION, Ledger
+from hearthbook.ledger import Ledger
 from hearthbook.operators.accounts import account_balances
 from hearthbook.operators.categories import category_hierarchy
+from hearthbook.schema import MONTH_PARTITION
 from hearthbook.session import run_side_by_side
 from hearthbook.sources.folders import Folder
 from hearthbook.sources.tables import table_path
@@ -62,12 +64,15 @@ def save_ledger(ledger: Ledger, target: str) -> Ledger:
     return Ledger.read(ledger.spark, target)
 
 
-def register_views(ledger: Ledger) -> None:
-    """Offer the seven tables and the two ``VIEWS`` to ``spark.sql`` under their names."""
+def register_views(ledger: Ledger, views: Collection[str] = tuple(VIEWS)) -> None:
+    """Offer the seven tables and some of the ``VIEWS`` to ``spark.sql`` under their names.
+
+    The category hierarchy is computed on the spot, so it is worth leaving out if it is not needed.
+    """
     for table in schema.LEDGER_TABLES:
         ledger.table(table).createOrReplaceTempView(table.name)
-    for name, view in VIEWS.items():
-        view(ledger).createOrReplaceTempView(name)
+    for name in views:
+        VIEWS[name](ledger).createOrReplaceTempView(name)
 
 
 def rebuild_ledger(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from hearthbook import schema
 from hearthbook.functions.dates import month_end, month_start
-from hearthbook.schema import Table
+from hearthbook.schema import MONTH_PARTITION, Table
+from hearthbook.sources.folders import Folder
 from hearthbook.sources.tables import literal_frame, read_table
+from hearthbook.sources.versions import current_folder
 
 # The day that the folder-level queries report on unless they are given another one.
 DEFAULT_AS_OF = date(2025, 10, 24)
 
-# The column that stored transactions are partitioned by: the first day of their month.
-MONTH_PARTITION = "transaction_month"
+# This file marks a folder whose ids count within each household, as a load leaves them.
+LOCAL_IDS_MARKER = "_local_ids"
 
 
 class Ledger:
@@ -34,8 +36,17 @@ class Ledger:
         self._opening = Lock()
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Self:
-        """The ledger whose tables lie in ``folder`` as ``<table>.<file_format>``."""
+    def read(
+        cls, spark: SparkSession, folder: str, file_format: str = "parquet", local_ids: bool = False
+    ) -> Self:
+        """The ledger whose tables lie in ``folder``, or its last version, as ``<table>.<format>``.
+
+        The analyses follow ids alone and would mix up households whose ids are only their own.
+        Such a folder is refused unless the caller expects ``local_ids``.
+        """
+        folder = current_folder(spark, folder)
+        if not local_ids and Folder(spark, folder).exists(LOCAL_IDS_MARKER):
+            raise ValueError(f"the ids in {folder} count within each household; onboard it first")
         return cls(spark, lambda table: read_table(spark, folder, table, file_format))
 
     @classmethod

@@ -51,6 +51,11 @@ class Folder:
         with closing(self._files.create(self._at(name), False)) as stream:
             stream.write(content)
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes())
+
     @contextmanager
     def temporary(self, parent: str) -> Iterator[str]:
         """Make a new folder under ``parent``, yield its name, and remove it afterwards."""

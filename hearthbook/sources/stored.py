@@ -2,13 +2,15 @@
 
 Plain Parquet cannot update rows, and rewriting a table for every batch does not scale. Each batch
 is therefore written to a folder of its own and becomes visible through one empty marker file.
-Readers let later upserts override earlier rows, and after many upserts the table is written anew
-so that reads stay cheap. A table has one writer at a time.
+All but small batches are laid out in ranges of the key, so a lookup opens only the files that can
+hold its keys. Readers let later upserts override earlier rows, and after many upserts the files
+that they touched are written anew. A table has one writer at a time.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +19,16 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from hearthbook.plans.joins import drop_keys, keep_keys
 from hearthbook.plans.ranking import first_per_group
+from hearthbook.plans.sizes import is_small
 from hearthbook.sources.folders import Folder
+from hearthbook.sources.ranges import Part, parts_holding, write_parts
 from hearthbook.sources.tables import literal_frame
 
 UPSERTS_PER_COMPACTION = 100
 
 _SNAPSHOT, _APPEND, _UPSERT = "snapshot", "append", "upsert"
 _MARKERS = "_commits"
+_PARTS = "_parts.json"
 _VERSION_FIELDS = (StructField("_sequence", IntegerType()), StructField("_removed", BooleanType()))
 _LABEL = re.compile(r"[\w-]+")
 
@@ -59,19 +64,24 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what the returned DataFrame holds."""
-        return self._current(None)
+        return self._resolved(*self._live_parts(), keys=None)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that match a row of ``keys``.
 
         Unlike a join with ``read()``, this discards the other rows before versions are resolved,
-        so ``keys`` may only have columns that stay the same in all versions of a row.
+        so ``keys`` may only have columns that stay the same in all versions of a row. Files are
+        skipped if the table's first key column is among them.
         """
-        return self._current(keys)
+        base, upserts = self._live_parts()
+        if self.key[0] in keys.columns:
+            wanted = set(parts_holding(base + upserts, keys, self.key[0]))
+            base, upserts = ([p for p in parts if p in wanted] for parts in (base, upserts))
+        return self._resolved(base, upserts, keys)
 
     def rows_written(self, label: str) -> DataFrame:
         """The rows that one write brought."""
-        return self._scan([c for c in self._commits() if c.label == label], self.schema)
+        return self._scan(self._parts(c for c in self._commits() if c.label == label), self.schema)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table."""
@@ -86,9 +96,16 @@ class StoredTable:
         removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
         self._commit(_UPSERT, rows.withColumn("_removed", removed), label)
         if sum(c.kind == _UPSERT for c in self._live_commits()) >= UPSERTS_PER_COMPACTION:
-            self.replace(self.read(), f"compaction-after-{label}")
+            self._compact(f"compaction-after-{label}")
 
-    def _commit(self, kind: str, rows: DataFrame, label: str) -> None:
+    def _compact(self, label: str) -> None:
+        """Fold the upserts into the files that they touch, and keep the others as they are."""
+        base, upserts = self._live_parts()
+        touched = parts_holding(base, self._scan(upserts, self.schema), self.key[0])
+        untouched = sorted(set(base) - set(touched))
+        self._commit(_SNAPSHOT, self._resolved(touched, upserts, keys=None), label, untouched)
+
+    def _commit(self, kind: str, rows: DataFrame, label: str, kept: Sequence[Part] = ()) -> None:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label has only letters, digits, '_' and '-': {label!r}")
         labels = self.labels()
@@ -98,9 +115,12 @@ class StoredTable:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         if kind == _UPSERT:
             columns += [F.lit(len(labels)).alias("_sequence"), F.col("_removed")]
-        # Sorted files let a read of a few keys skip most pages.
-        in_key_order = rows.select(columns).sortWithinPartitions(*self.key)
-        in_key_order.write.parquet(f"{self._folder.path}/{commit.folder}")
+        if kind != _SNAPSHOT and is_small(rows):
+            in_key_order = rows.select(columns).sortWithinPartitions(*self.key)
+            in_key_order.write.parquet(f"{self._folder.path}/{commit.folder}")
+        else:
+            parts = write_parts(rows.select(columns), self._folder.path, commit.folder, self.key)
+            self._folder.write(f"{commit.folder}/{_PARTS}", json.dumps([*kept, *parts]).encode())
         self._folder.touch(f"{_MARKERS}/{'.'.join(commit)}")
 
     def _commits(self) -> list[_Commit]:
@@ -111,13 +131,27 @@ class StoredTable:
         commits = self._commits()
         return commits[max((i for i, c in enumerate(commits) if c.kind == _SNAPSHOT), default=0) :]
 
-    def _current(self, keys: DataFrame | None) -> DataFrame:
+    def _live_parts(self) -> tuple[list[Part], list[Part]]:
+        """The parts of the last snapshot and the appends after it, and those of the upserts."""
+        live = self._live_commits()
+        upserts = [commit for commit in live if commit.kind == _UPSERT]
+        return self._parts(c for c in live if c.kind != _UPSERT), self._parts(upserts)
+
+    def _parts(self, commits: Iterable[_Commit]) -> list[Part]:
+        parts = []
+        for commit in commits:
+            listing = f"{commit.folder}/{_PARTS}"
+            if self._folder.exists(listing):
+                parts += map(Part._make, json.loads(self._folder.read(listing)))
+            else:
+                parts.append(Part(commit.folder))
+        return parts
+
+    def _resolved(self, parts: list[Part], upserts: list[Part], keys: DataFrame | None) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else keep_keys(rows, keys)
 
-        live = self._live_commits()
-        base = wanted(self._scan([c for c in live if c.kind != _UPSERT], self.schema))
-        upserts = [c for c in live if c.kind == _UPSERT]
+        base = wanted(self._scan(parts, self.schema))
         if not upserts:
             return base
         versions = wanted(self._scan(upserts, StructType([*self.schema, *_VERSION_FIELDS])))
@@ -125,8 +159,8 @@ class StoredTable:
         untouched = drop_keys(base, versions.select(self.key))
         return untouched.unionByName(latest.where(~F.col("_removed")).select(self.schema.names))
 
-    def _scan(self, commits: list[_Commit], schema: StructType) -> DataFrame:
-        if not commits:
+    def _scan(self, parts: list[Part], schema: StructType) -> DataFrame:
+        if not parts:
             return literal_frame(self.spark, [], schema)
-        paths = [f"{self._folder.path}/{commit.folder}" for commit in commits]
+        paths = [f"{self._folder.path}/{part.name}" for part in parts]
         return self.spark.read.schema(schema).parquet(*paths)

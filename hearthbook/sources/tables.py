@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hearthbook.schema import TIMESTAMP, Field, Table
+from hearthbook.schema import DATE, MONTH_PARTITION, TIMESTAMP, Field, Table
 from hearthbook.sources.csv import TIMESTAMP_FORMAT, read_csv, write_csv
+from hearthbook.sources.folders import Folder
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
@@ -22,7 +23,7 @@ def table_path(folder: str, table: Table, file_format: str = "parquet") -> str:
 
 
 def read_rows(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
     """Scan ``path`` under ``schema``."""
     if file_format == "csv":
@@ -49,11 +50,14 @@ def stream_table(
     spark: SparkSession, folder: str, table: Table, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files of a declared table as a stream, in their order of arrival."""
-    reader = spark.readStream.schema(table.schema)
+    reader, path = spark.readStream, table_path(folder, table)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    if any(name.startswith(f"{MONTH_PARTITION}=") for name in Folder(spark, path).names()):
+        by_month = reader.schema(table.schema.add(MONTH_PARTITION, DATE))
+        return by_month.parquet(path).drop(MONTH_PARTITION)
     # A plain path would have to be a folder; as a pattern it may also be a single file.
-    return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
+    return reader.schema(table.schema).parquet(f"{folder}/{{{table.name}.parquet}}")
 
 
 def with_defaults(rows: DataFrame, table: Table, load_time: Column | None = None) -> DataFrame:

@@ -43,12 +43,14 @@ class LiveBudgetAlerts(LiveTable):
         label = f"{INITIAL}-{self._as_of:%Y-%m}"
         if self._spend.labels()[:1] not in ([], [label]):
             raise ValueError(f"{self.folder} holds the alerts of another month")
-        self._spend.replace(category_spend(self._ledger.transactions_in_month(self._as_of)), label)
+        debits = self._ledger.transactions_in_month(self._as_of).where(is_debit())
+        self._spend.replace(category_spend(debits), label)
+        self._journal.seed(debits)
         rated = with_alerts(with_usage(self._budgets, self._spend.read()))
         self._alerts.replace(rated.where(F.isnotnull("alert_type")), label)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self._journal.record(batch, self._ledger.transactions, label)
+        self._journal.record(batch, label)
         in_month = month_of("transaction_date") == month_start(self._as_of)
         deltas = (
             self._journal.movements(label)

@@ -40,12 +40,13 @@ class LiveAccountBalances(LiveTable):
         )
 
     def prepare(self) -> None:
+        self._journal.seed(self._ledger.transactions)
         self._days.replace(daily_account_flows(self._ledger.transactions), INITIAL)
         accounts = self._ledger.accounts.withColumnRenamed("current_balance", "live_balance")
         self._balances.replace(_with_activity(accounts, self._days.read()), INITIAL)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self._journal.record(batch, self._ledger.transactions, label)
+        self._journal.record(batch, label)
         deltas = (
             self._journal.movements(label)
             .where(F.isnotnull("account_id"))

@@ -25,7 +25,8 @@ class LiveTransactionHistory(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._versions = StoredTable(spark, f"{folder}/versions", _SCHEMA, ["change_id"])
+        key = ["transaction_id", "change_id"]
+        self._versions = StoredTable(spark, f"{folder}/versions", _SCHEMA, key)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         stored = self._versions.read_matching(batch.select("transaction_id")).drop(*_DERIVED)

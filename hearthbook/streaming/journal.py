@@ -1,13 +1,13 @@
 """Turning a change log that is late, repeated and out of order into exact movements."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthbook.operators.changes import deciding_changes
-from hearthbook.plans.joins import keep_keys
 from hearthbook.schema import ID, TRANSACTIONS
 from hearthbook.sources.stored import StoredTable
+from hearthbook.streaming.live import INITIAL
 
 # The columns of a transaction that totals depend on.
 TRACKED_COLUMNS = (
@@ -21,10 +21,11 @@ TRACKED_COLUMNS = (
 
 
 class ChangeJournal:
-    """For every changed transaction, its deciding change and the row ``before`` and ``after``.
+    """For every transaction, its deciding change, if any, and the row ``before`` and ``after``.
 
-    A change that repeats or predates the deciding one is not recorded, so totals that follow the
-    journal never count anything twice.
+    The journal lies in ranges of the id, so a batch reads only those that it touches and never the
+    ledger. A change that repeats or predates the deciding one is not recorded, so totals that
+    follow the journal never count anything twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -34,27 +35,23 @@ class ChangeJournal:
             spark, path, schema.add("before", image).add("after", image), ["transaction_id"]
         )
 
-    def record(self, changes: DataFrame, transactions: DataFrame, label: str) -> None:
-        """Record what the ``changes`` do to the unchanged ``transactions`` and earlier changes."""
-        image, touched = F.struct(*TRACKED_COLUMNS), changes.select("transaction_id")
+    def seed(self, transactions: DataFrame) -> None:
+        """Start from the unchanged ``transactions``. Those that no total counts may be left out."""
+        if self.table.labels()[:1] not in ([], [INITIAL]):
+            raise ValueError("the journal was begun without its ledger; start in a new folder")
+        unchanged = {"change_id": F.lit(None), "before": F.lit(None), "after": _image()}
+        self.table.replace(transactions.withColumns(unchanged), INITIAL)
+
+    def record(self, changes: DataFrame, label: str) -> None:
+        """Record what the ``changes`` do to the transactions as the journal has them."""
         incoming = deciding_changes(changes).select(
-            "transaction_id", "change_id", F.when(~F.col("is_deleted"), image).alias("after")
-        )
-        recorded = self.table.read_matching(touched).select(
-            "transaction_id", F.struct("change_id", "after").alias("recorded")
-        )
-        unchanged = keep_keys(transactions, touched).select(
-            "transaction_id", image.alias("unchanged")
+            "transaction_id", "change_id", F.when(~F.col("is_deleted"), _image()).alias("after")
         )
-        is_first = F.isnull("recorded")
-        before = F.when(is_first, F.col("unchanged")).otherwise(F.col("recorded.after"))
-        entries = (
-            incoming.join(recorded, "transaction_id", "left")
-            .where(is_first | (F.col("change_id") > F.col("recorded.change_id")))
-            .join(unchanged, "transaction_id", "left")
-            .withColumn("before", before)
+        recorded = self.table.read_matching(changes.select("transaction_id")).select(
+            "transaction_id", F.col("change_id").alias("recorded"), F.col("after").alias("before")
         )
-        self.table.upsert(entries, label)
+        is_newer = F.isnull("recorded") | (F.col("change_id") > F.col("recorded"))
+        self.table.upsert(incoming.join(recorded, "transaction_id", "left").where(is_newer), label)
 
     def movements(self, label: str) -> DataFrame:
         """The rows that a batch took away and put in, with a ``weight`` of -1 and 1.
@@ -71,3 +68,7 @@ class ChangeJournal:
             .select(F.inline(F.array_compact(F.array(sides))))
             .withColumn("amount", F.col("amount") * F.col("weight"))
         )
+
+
+def _image() -> Column:
+    return F.struct(*TRACKED_COLUMNS)

@@ -11,6 +11,7 @@ from hearthbook.ledger import DEFAULT_AS_OF, Ledger
 from hearthbook.schema import CHANGES, TRANSACTIONS
 from hearthbook.session import scratch_path
 from hearthbook.sources.tables import read_table, stream_table
+from hearthbook.sources.versions import current_version
 from hearthbook.streaming.alerts import LiveAnomalyFlags, LiveBudgetAlerts
 from hearthbook.streaming.balances import LiveAccountBalances
 from hearthbook.streaming.history import LiveTransactionHistory
@@ -31,6 +32,9 @@ def stream_monthly_spending(
 ) -> DataFrame:
     """Monthly spending per category name, from the transaction files as they arrive."""
     output = output or scratch_path(spark, "live-spending")
+    if version := current_version(spark, folder):
+        # A version holds all transactions anew, so it must not add to the totals of an earlier one.
+        folder, output = f"{folder}/{version}", f"{output}/{version}"
     spending = LiveMonthlySpending(Ledger.read(spark, folder), output)
     return spending.catch_up(stream_table(spark, folder, TRANSACTIONS))
 

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from hearthbook.functions.transactions import is_debit, transaction_month
 from hearthbook.ledger import Ledger
 from hearthbook.operators.totals import monthly_category_spend
-from hearthbook.plans.joins import keep_keys
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.schema import TIMESTAMP
 from hearthbook.sources.stored import StoredTable
-from hearthbook.streaming.journal import TRACKED_COLUMNS, ChangeJournal
+from hearthbook.streaming.journal import ChangeJournal
 from hearthbook.streaming.live import INITIAL, LiveTable, add_to_totals
 
 _MEASURES = "monthly_spend decimal(22,2), transaction_count bigint"
@@ -31,7 +30,7 @@ class LiveMonthlySpending(LiveTable):
             ledger.spark,
             f"{folder}/totals",
             f"household_id bigint, month date, category_name string, {_MEASURES}",
-            ["household_id", "month", "category_name"],
+            ["month", "household_id", "category_name"],
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -53,14 +52,15 @@ class MonthlyCategoryTotals(LiveTable):
             ledger.spark,
             f"{folder}/totals",
             f"household_id bigint, month date, category_id bigint, {_MEASURES}",
-            ["household_id", "month", "category_id"],
+            ["month", "household_id", "category_id"],
         )
 
     def prepare(self) -> None:
+        self._journal.seed(self._transactions)
         self._totals.replace(_by_month(self._transactions.withColumn("weight", F.lit(1))), INITIAL)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self._journal.record(batch, self._transactions, label)
+        self._journal.record(batch, label)
         self._follow_journal()
 
     def read(self) -> DataFrame:
@@ -69,27 +69,18 @@ class MonthlyCategoryTotals(LiveTable):
     def refresh_daily(self, changes: DataFrame) -> DataFrame:
         """Apply the log in one batch per day of ``changed_at`` and return the totals.
 
-        A batch is known by its day and size. Applied days are passed over, and a day that has
-        received late rows since is applied again, of which only those rows have an effect.
+        A batch is known by its day and a checksum of its change ids. Applied batches are passed
+        over. Any other delivery for a day is applied, and only its new changes have an effect.
         """
         self.prepare()
         self._follow_journal()
         changed_at = F.col("changed_at")
-        days = sorted(changes.groupBy(changed_at.cast("date")).count().collect())
+        checksum = F.sum(F.xxhash64("change_id").cast("decimal(28,0)"))
         applied = set(self._journal.table.labels())
-        pending = {f"{day}-{size}": day for day, size in days if f"{day}-{size}" not in applied}
-        if not pending:
-            return self.read()
-
-        # The ledger is searched once, for all pending days together.
-        waiting = changes.where(changed_at.cast("date").isin(list(pending.values())))
-        tracked = self._transactions.select("transaction_id", *TRACKED_COLUMNS)
-        touched = checkpoint(keep_keys(tracked, waiting.select("transaction_id")))
-        for label, day in pending.items():
-            start, end = (F.lit(day + timedelta(days=n)).cast(TIMESTAMP) for n in (0, 1))
-            batch = changes.where((changed_at >= start) & (changed_at < end))
-            self._journal.record(batch, touched, label)
-            self._follow_journal()
+        for day, content in sorted(changes.groupBy(F.to_date(changed_at)).agg(checksum).collect()):
+            if (label := f"{day}_{content}") not in applied:
+                start, end = (F.lit(day + timedelta(days=n)).cast(TIMESTAMP) for n in (0, 1))
+                self.apply(changes.where((changed_at >= start) & (changed_at < end)), label)
         return self.read()
 
     def _follow_journal(self) -> None:

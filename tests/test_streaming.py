@@ -1,13 +1,18 @@
 """Live tables end up equal to the batch result, however the feed is cut and wherever they stop."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from hearthbook import Ledger, schema
 from hearthbook.catalog import plain_sql
+from hearthbook.jobs.rebuild import save_ledger
+from hearthbook.plans.sizes import MAX_BROADCAST_BYTES_SETTING
+from hearthbook.sources.ranges import MAX_FILE_ROWS_SETTING
 from hearthbook.sources.tables import stream_table
 from hearthbook.streaming import queries
 from hearthbook.streaming.alerts import LiveBudgetAlerts
 from hearthbook.streaming.balances import LiveAccountBalances
+from hearthbook.streaming.history import LiveTransactionHistory
 from hearthbook.streaming.spending import MonthlyCategoryTotals
 from tests.awkward import awkward_tables
 from tests.builders import AS_OF, add_file, frame, make_ledger, write_folder
@@ -91,3 +96,68 @@ def test_deleting_the_last_transaction_uncovers_the_one_before(spark, tmp_path):
         frame(spark, schema.CHANGES, [{"transaction_id": 2, "change_type": "delete"}]), "a"
     )
     assert rows_of(balances.read()) == [(1, 1, -10, 1, AS_OF, 110)]
+
+
+def test_equally_large_deliveries_for_one_day_both_count_and_a_replay_does_not(spark, tmp_path):
+    totals = MonthlyCategoryTotals(make_ledger(spark, transactions=[{}]), str(tmp_path))
+    for amount in (100, 1_000, 100):
+        insert = {"change_id": amount, "transaction_id": amount, "amount": amount}
+        totals.refresh_daily(frame(spark, schema.CHANGES, [insert | {"change_type": "insert"}]))
+    assert rows_of(totals.read(), "monthly_spend") == [(1_110,)]
+
+
+def test_a_ledger_stored_by_month_can_be_streamed(spark, small_folder, tmp_path):
+    save_ledger(Ledger.read(spark, small_folder), str(tmp_path))
+    streamed = queries.stream_monthly_spending(spark, str(tmp_path))
+    assert_matches_sql(streamed, small_folder, plain_sql(queries.stream_monthly_spending))
+
+
+LIVE_TABLES = {
+    "balances": LiveAccountBalances,
+    "totals": MonthlyCategoryTotals,
+    "alerts": lambda ledger, folder: LiveBudgetAlerts(ledger, AS_OF, folder),
+    "history": lambda ledger, folder: LiveTransactionHistory(ledger.spark, folder),
+}
+
+
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_a_large_batch_reads_neither_the_ledger_nor_untouched_parts(spark, tmp_path, configure, name):
+    def row(number):
+        return {"transaction_id": number, "transaction_date": AS_OF if number > 500 else "2025-03-03"}
+
+    def changes(numbers, first_change, amount):
+        rows = [row(n) | {"change_id": first_change + n, "amount": amount} for n in numbers]
+        return frame(spark, schema.CHANGES, rows)
+
+    configure({MAX_BROADCAST_BYTES_SETTING: "-1", MAX_FILE_ROWS_SETTING: "500"})
+    tables = {
+        schema.TRANSACTIONS: [row(number) for number in range(1, 3_001)],
+        schema.ACCOUNTS: [{}],
+        schema.CATEGORIES: [{"parent_category_id": 9}],
+        schema.BUDGETS: [{"budget_amount": 10}],
+    }
+    ledger = Ledger.read(spark, write_folder(tmp_path / "data", tables))
+    live = LIVE_TABLES[name](ledger, f"{tmp_path}/live")
+    live.prepare()
+    live.apply(changes(range(1, 3_001), 0, 10), "first")
+
+    # Files that the batch has no business with are overwritten, so that reading one fails.
+    unrelated = list(tmp_path.glob("data/ledger_transactions.parquet/*.parquet"))
+    for path in tmp_path.glob("live/*/*/*.parquet"):
+        if max(pq.read_table(path).to_pydict().get("transaction_id") or [3_000]) <= 1_500:
+            unrelated.append(path)
+    assert len(unrelated) >= 4
+    contents = {path: path.read_bytes() for path in unrelated}
+    for path in unrelated:
+        path.write_bytes(b"unreadable")
+    live.apply(changes(range(1_801, 3_001), 5_000, 20), "second")
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+    measure, expected = {
+        "balances": ("-net_flow", 42_000),
+        "totals": ("monthly_spend", 42_000),
+        "alerts": ("actual_spend", 37_000),
+        "history": ("if(is_current, amount, 0)", 42_000),
+    }[name]
+    assert live.read().selectExpr(f"sum({measure})").first()[0] == expected
