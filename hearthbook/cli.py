@@ -17,14 +17,15 @@ from hearthbook.jobs.database import database_ledger
 from hearthbook.jobs.datasets import publish
 from hearthbook.jobs.exports import export_dashboard
 from hearthbook.jobs.load import load_ledgers
-from hearthbook.jobs.rebuild import register_views, save_ledger
+from hearthbook.jobs.lookup import fetch_transactions
+from hearthbook.jobs.rebuild import VIEWS, register_views, save_ledger
 from hearthbook.jobs.statement_import import import_statement_lines
 from hearthbook.jobs.transaction_store import TransactionStore
 from hearthbook.ledger import Ledger
 from hearthbook.operators.overview import ledger_summary
 from hearthbook.session import build_session
 from hearthbook.sources.jdbc import configured_database
-from hearthbook.sources.tables import FILE_FORMATS, read_table
+from hearthbook.sources.tables import FILE_FORMATS, literal_frame, read_table
 
 Handler = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -33,8 +34,13 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder to write to"},
     "--as-of": {"type": date.fromisoformat, "help": "day to report on (default: today)"},
     "--format": {"choices": FILE_FORMATS, "default": "parquet", "help": "format of written files"},
+    "--start-date": {"type": date.fromisoformat, "help": "first day of a query's date range"},
+    "--end-date": {"type": date.fromisoformat, "help": "last day of a query's date range"},
+    "--limit": {"type": int, "help": "rows per household of a top list"},
 }
 
+_QUERY_PARAMETERS = ("start_date", "end_date", "limit")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -48,8 +54,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"hearthbook {args.command}", settings=dict(args.conf))
     try:
         return args.handler(spark, args) or 0
-    except AnalysisException as error:
-        print(f"hearthbook: {error.getMessage()}", file=sys.stderr)
+    except (AnalysisException, ValueError) as error:
+        message = error.getMessage() if isinstance(error, AnalysisException) else error
+        print(f"hearthbook: {message}", file=sys.stderr)
         return 1
 
 
@@ -57,7 +64,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query or job by name. With --output, a query's result is written there as well."""
     query = all_queries()[args.name]
     accepted = inspect.signature(query).parameters
-    options = {"as_of": args.as_of, "output": args.output}
+    given = {name: vars(args)[name] for name in _QUERY_PARAMETERS if vars(args)[name] is not None}
+    if unknown := [name.replace("_", "-") for name in given if name not in accepted]:
+        raise ValueError(f"{args.name} takes no --{unknown[0]}")
+    options = {"as_of": args.as_of, "output": args.output, **given}
     result = query(spark, args.data, **{k: v for k, v in options.items() if k in accepted})
     if args.output is not None and "output" not in accepted:
         result = publish(result, args.output, args.name, args.format)
@@ -66,7 +76,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL statement over the ledger's tables and views."""
-    register_views(Ledger.read(spark, args.data))
+    named = [view for view in VIEWS if view in args.statement.lower()]
+    register_views(Ledger.read(spark, args.data), named)
     _show(spark.sql(args.statement), args)
 
 
@@ -98,6 +109,12 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     _save(Ledger.read(spark, args.data).with_transactions(stored), args)
 
 
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch transactions by id from the store that 'run transaction_lookup' wrote."""
+    ids = literal_frame(spark, [(number,) for number in args.ids], "transaction_id bigint")
+    _show(fetch_transactions(args.store, ids), args)
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the ledger in the database at spark.hearthbook.jdbc.url into a data folder."""
     names = {schema.TRANSACTIONS.name: args.transactions_table}
@@ -136,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler, as_of=date.today())
         return command
 
-    run = add("run", _run, "--data", "--as-of", "--format")
+    run = add("run", _run, "--data", "--as-of", "--format", "--start-date", "--end-date", "--limit")
     run.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     run.add_argument("--output", help="folder to write to")
     add("sql", _sql, "--data").add_argument("statement")
@@ -146,6 +163,9 @@ def _parser() -> argparse.ArgumentParser:
     add("import", _import, "--data", "--output")
     snapshot = add("snapshot", _snapshot, "--data", "--output")
     snapshot.add_argument("--store", required=True, help="folder of the stored transactions")
+    fetch = add("fetch", _fetch)
+    fetch.add_argument("--store", required=True, help="folder of the transactions stored by id")
+    fetch.add_argument("ids", type=int, nargs="+", metavar="ID")
     extract = add("extract", _extract, "--output")
     extract.add_argument("--household-id", type=int, help="for tables without that column")
     extract.add_argument("--transactions-table", default=schema.TRANSACTIONS.name)

@@ -4,6 +4,7 @@ A loaded ledger's ids count within each household, while the analyses follow ids
 is renumbered, one household's category 4 could be taken for another's.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -24,13 +25,18 @@ class Renumbering(NamedTuple):
     id_map: DataFrame
 
 
-def renumber(newcomers: Ledger, existing: Ledger) -> Renumbering:
+def renumber(
+    newcomers: Ledger, existing: Ledger, given_ids: Mapping[str, DataFrame] | None = None
+) -> Renumbering:
     """Number each table on from the highest id in ``existing``, and repoint all references.
 
-    Ids follow household and local id, so the same input always gets the same ids.
+    Ids follow household and local id, so the same input always gets the same ids. ``given_ids``
+    has, for tables that are numbered elsewhere, ``household_id``, ``local_id`` and ``ledger_id``.
     """
 
     def number(table: Table) -> DataFrame:
+        if given_ids and table.name in given_ids:
+            return given_ids[table.name]
         highest = existing.table(table).agg(F.zeroifnull(F.max(table.key))).first()[0]
         keys = newcomers.table(table).select("household_id", F.col(table.key).alias("local_id"))
         return assign_ids(keys, ["household_id", "local_id"], "ledger_id", highest + 1)

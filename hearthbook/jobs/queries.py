@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.jobs import database as database_jobs
-from hearthbook.jobs import exports, load, onboarding, rebuild, reports
+from hearthbook.jobs import exports, intake, load, lookup, onboarding, rebuild, reports
 from hearthbook.jobs.datasets import publish
 from hearthbook.jobs.statement_import import import_statement_lines
 from hearthbook.jobs.transaction_store import TransactionStore
@@ -53,6 +53,23 @@ def transaction_merge(spark: SparkSession, folder: str, output: str | None = Non
     return store.read()
 
 
+def transaction_lookup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the transactions by id; returns those that the change log names, as they are stored."""
+    store = output or scratch_path(spark, "lookup")
+    lookup.store_by_id(Ledger.read(spark, folder).transactions, store)
+    return lookup.fetch_transactions(store, read_table(spark, folder, CHANGES))
+
+
+def weekly_intake(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Apply all three feeds to one stored ledger; returns its transactions with their sources."""
+    feeds = [read_table(spark, folder, table) for table in (CHANGES, STATEMENT_LINES, LOAD_RECORDS)]
+    store = output or scratch_path(spark, "intake")
+    stored = intake.take_in_week(Ledger.read(spark, folder), *feeds, store).transactions()
+    origin = ["transaction_id", "household_id", "source", "source_id"]
+    booking = ["account_id", "category_id", "transaction_date", "amount"]
+    return stored.select(*origin, *booking, "merchant", "transaction_type")
+
+
 def analytics_reports_run(
     spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:

@@ -108,19 +108,21 @@ def check_lines(lines: DataFrame, ledger: Ledger) -> DataFrame:
     return looked_up.select(*lines.columns, F.coalesce(*failures).alias("reason"))
 
 
+def as_transactions(accepted: DataFrame, load_time: Column | None = None) -> DataFrame:
+    """Accepted lines that have their ``transaction_id``, typed and completed with defaults."""
+    typed = {name: _parsed(name) for name in _REASONS}
+    return with_defaults(accepted.withColumns(typed), TRANSACTIONS, load_time)
+
+
 def _deliver(journal: StoredTable, store: TransactionStore, quarantine: StoredTable) -> None:
     """Copy every journal entry that has not arrived yet to the store or to the quarantine."""
     for label in journal.labels_missing_from(store.table):
-        store.append(_as_transactions(journal.rows_written(label).where(_is_accepted())), label)
+        accepted = journal.rows_written(label).where(_is_accepted())
+        store.append(as_transactions(accepted, F.col("loaded_at")), label)
     for label in journal.labels_missing_from(quarantine):
         quarantine.append(journal.rows_written(label).where(~_is_accepted()), label)
 
 
-def _as_transactions(entries: DataFrame) -> DataFrame:
-    typed = {name: _parsed(name) for name in _REASONS}
-    return with_defaults(entries.withColumns(typed), TRANSACTIONS, F.col("loaded_at"))
-
-
 def _parsed(name: str) -> Column:
     return parse_as(F.col(name), TRANSACTIONS.field(name).type)
 

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.operators.changes import deciding_changes
+from hearthbook.plans.lineage import checkpoint
 from hearthbook.schema import FLAG, ID, TRANSACTIONS
 from hearthbook.sources.stored import StoredTable
 
 
+class IdClashError(ValueError):
+    """A change log uses an id that was meanwhile issued to another transaction."""
+
+
 class TransactionStore:
     """The transactions kept in ``folder``. A write costs what it brings, not what is stored.
 
@@ -19,17 +24,18 @@ class TransactionStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        schema = TRANSACTIONS.schema.add("last_change_id", ID).add("is_deleted", FLAG)
+        schema = TRANSACTIONS.schema.add("last_change_id", ID)
+        schema = schema.add("is_deleted", FLAG).add("is_issued", FLAG)
         self.table = StoredTable(spark, f"{folder}/transactions", schema, ["transaction_id"])
 
     def seed(self, transactions: DataFrame) -> None:
         """Fill a new store. A store that has been written to is left as it is."""
         if not self.table.labels():
-            self.table.replace(_as_unchanged(transactions), "seed")
+            self.table.replace(_as_unchanged(transactions, is_issued=False), "seed")
 
     def read(self) -> DataFrame:
         """The transactions, each with the ``last_change_id`` merged into it, if any."""
-        return self.table.read().where(~F.col("is_deleted")).drop("is_deleted")
+        return self.table.read().where(~F.col("is_deleted")).drop("is_deleted", "is_issued")
 
     def highest_id(self) -> int:
         """The highest transaction id ever stored, or 0."""
@@ -37,19 +43,44 @@ class TransactionStore:
 
     def append(self, transactions: DataFrame, label: str) -> None:
         """Add transactions with new ids, unless the write with this label is already done."""
-        self.table.append(_as_unchanged(transactions), label)
+        self.table.append(_as_unchanged(transactions, is_issued=True), label)
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply a change log in one atomic step. Changes that are already outdated do nothing."""
-        applied = self.table.read_matching(changes.select("transaction_id"))
+        """Apply a change log in one atomic step. Changes that are already outdated do nothing.
+
+        If the log claims an id that ``append`` has used, ``IdClashError`` is raised instead.
+        """
+        stored = self.table.read_matching(changes.select("transaction_id"))
+        known = checkpoint(
+            stored.select("transaction_id", "household_id", "last_change_id", "is_issued")
+        )
+        refuse_id_clashes(changes, known.where("is_issued"))
         newer = (
             deciding_changes(changes)
-            .join(applied.select("transaction_id", "last_change_id"), "transaction_id", "left")
+            .join(known.drop("household_id"), "transaction_id", "left")
             .where(F.isnull("last_change_id") | (F.col("change_id") > F.col("last_change_id")))
             .withColumn("last_change_id", F.col("change_id"))
         )
         self.table.upsert(newer, f"merge-{uuid.uuid4().hex}")
 
 
-def _as_unchanged(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumns({"last_change_id": F.lit(None), "is_deleted": F.lit(False)})
+def refuse_id_clashes(changes: DataFrame, issued: DataFrame) -> None:
+    """Raise ``IdClashError`` if a change means another transaction than the one ``issued`` its id.
+
+    That holds for an insert, and for any change from another household, whose insert may be late.
+    """
+    owners = issued.select("transaction_id", F.col("household_id").alias("owner"))
+    is_other = (F.col("change_type") == "insert") | (F.col("household_id") != F.col("owner"))
+    clashes = changes.join(owners, "transaction_id").where(is_other)
+    count, lowest = clashes.agg(F.count("*"), F.min("transaction_id")).first()
+    if count:
+        raise IdClashError(
+            f"{count} changes would overwrite transactions that the store numbered itself, from id "
+            f"{lowest} on. Nothing was applied. Merge a change log before importing, or take both "
+            "in together with weekly_intake."
+        )
+
+
+def _as_unchanged(transactions: DataFrame, is_issued: bool) -> DataFrame:
+    state = {"last_change_id": None, "is_deleted": False, "is_issued": is_issued}
+    return transactions.withColumns({name: F.lit(value) for name, value in state.items()})

@@ -6,6 +6,7 @@ from hearthbook import Ledger, schema
 from hearthbook.catalog import all_queries
 from hearthbook.cli import main
 from tests.builders import write_folder
+from tests.compare import rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -47,3 +48,36 @@ def test_a_missing_folder_is_reported_in_one_line(tmp_path, capsys):
 
 def test_export_reports_failure_in_its_exit_status(tmp_path):
     assert main(["export", "--data", f"{tmp_path}/missing", "--output", str(tmp_path)]) == 1
+
+
+def test_a_chosen_date_range_is_extracted(spark, small_folder, tmp_path):
+    bounds = ["--start-date", "2024-02-10", "--end-date", "2024-03-05"]
+    places = ["--data", small_folder, "--output", str(tmp_path)]
+    assert main(["run", "enriched_transactions", *places, *bounds]) == 0
+    expected = Ledger.read(spark, small_folder).transactions.where(
+        "transaction_date BETWEEN '2024-02-10' AND '2024-03-05' AND account_id + category_id > 0"
+    )
+    extracted = spark.read.parquet(f"{tmp_path}/enriched_transactions")
+    assert rows_of(extracted, "transaction_id") == rows_of(expected, "transaction_id") != []
+
+
+def test_a_limit_is_passed_on_or_refused(spark, small_folder, tmp_path, capsys):
+    options = ["--data", small_folder, "--output", str(tmp_path), "--limit", "2"]
+    assert main(["run", "spending_change_drivers", *options, "--start-date", "2025-03-01"]) == 0
+    drivers = spark.read.parquet(f"{tmp_path}/spending_change_drivers")
+    assert set(rows_of(drivers, "position")) == {(1,), (2,)}
+    assert main(["run", "savings_rate", *options]) == 1
+    assert "takes no --limit" in capsys.readouterr().err
+
+
+def test_stored_transactions_are_fetched_by_id(tmp_path, capsys):
+    data = write_folder(tmp_path / "data", {schema.TRANSACTIONS: [{"merchant": "Corner Shop"}]})
+    assert main(["run", "transaction_lookup", "--data", data, "--output", f"{tmp_path}/ids"]) == 0
+    assert main(["fetch", "--store", f"{tmp_path}/ids", "1", "2"]) == 0
+    assert "Corner Shop" in capsys.readouterr().out
+
+
+def test_an_analysis_refuses_a_load_whose_ids_are_local(small_folder, tmp_path, capsys):
+    assert main(["load", "--data", small_folder, "--output", str(tmp_path)]) == 0
+    assert main(["run", "dashboard_transactions", "--data", str(tmp_path)]) == 1
+    assert "onboard it first" in capsys.readouterr().err

@@ -1,13 +1,17 @@
 """Imports and merges that are stopped, repeated or fed out of order."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthbook import Ledger, schema
 from hearthbook.catalog import plain_sql
 from hearthbook.jobs import queries
+from hearthbook.jobs.lookup import fetch_transactions, store_by_id
 from hearthbook.jobs.statement_import import import_statement_lines
-from hearthbook.jobs.transaction_store import TransactionStore
-from hearthbook.sources.tables import read_table
+from hearthbook.jobs.transaction_store import IdClashError, TransactionStore
+from hearthbook.sources.ranges import MAX_FILE_ROWS_SETTING
+from hearthbook.sources.stored import StoredTable
+from hearthbook.sources.tables import literal_frame, read_table
 from tests.builders import frame, make_ledger, money
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.failures import stop_before_commit
@@ -60,3 +64,56 @@ def test_imported_lines_are_typed_filled_and_taken_once(spark, tmp_path):
         (1, *money("2.68"), True, None),
         (2, 10, None, None),
     ]
+
+
+def test_a_merge_after_an_import_never_overwrites_imported_rows(spark, small_folder, tmp_path):
+    queries.transaction_import(spark, small_folder, str(tmp_path))
+    store = TransactionStore(spark, str(tmp_path))
+    before = rows_of(store.read())
+    with pytest.raises(IdClashError, match="Nothing was applied"):
+        queries.transaction_merge(spark, small_folder, str(tmp_path))
+    assert rows_of(store.read()) == before
+
+
+def test_an_imported_row_can_be_corrected_but_only_by_its_own_household(spark, tmp_path):
+    store = TransactionStore(spark, str(tmp_path))
+    import_statement_lines(frame(spark, schema.STATEMENT_LINES, [{}]), make_ledger(spark), store)
+    store.merge(frame(spark, schema.CHANGES, [{"transaction_id": 1, "amount": 7}]))
+    foreign = {"change_id": 2, "transaction_id": 1, "household_id": 2}
+    with pytest.raises(IdClashError):
+        store.merge(frame(spark, schema.CHANGES, [foreign]))
+    assert rows_of(store.read(), "household_id", "amount") == [(1, 7)]
+
+
+def test_a_lookup_opens_only_the_files_that_can_hold_its_ids(spark, tmp_path, configure):
+    def fetch(numbers):
+        ids = literal_frame(spark, [(number,) for number in numbers], "transaction_id bigint")
+        return fetch_transactions(str(tmp_path), ids)
+
+    configure({MAX_FILE_ROWS_SETTING: "500"})
+    with pytest.raises(ValueError, match="no transactions"):
+        fetch([1])
+    numbers = [-(2**63), *[n**5 for n in range(-2_499, 2_499)], 2**63 - 1]
+    transactions = frame(spark, schema.TRANSACTIONS, [{"transaction_id": n} for n in numbers])
+    store_by_id(frame(spark, schema.TRANSACTIONS, [{"transaction_id": 2}]), str(tmp_path))
+    with stop_before_commit("transactions_by_id"):
+        store_by_id(transactions, str(tmp_path))
+    store_by_id(transactions, str(tmp_path))
+
+    few, many = fetch([-(2**63), 1, 1, 2]), fetch(numbers[-1_500:])
+    assert rows_of(few, "transaction_id", "found") == [(-(2**63), True), (1, True), (2, False)]
+    assert many.where("found").count() == 1_500
+    assert [len(found.inputFiles()) for found in (few, many, fetch([]))] == [2, 3, 0]
+
+
+def test_compaction_leaves_untouched_files_in_place(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr("hearthbook.sources.stored.UPSERTS_PER_COMPACTION", 2)
+    configure({MAX_FILE_ROWS_SETTING: "10"})
+    table = StoredTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    table.replace(spark.range(50).withColumn("value", F.lit(0)), "first")
+    files = set(table.read().inputFiles())
+    for number in (3, 99, 4, 3):
+        row = literal_frame(spark, [(number, 1)], table.schema)
+        table.upsert(row, f"batch-{len(table.labels())}", remove=F.col("id") == 4)
+    assert rows_of(table.read()) == [(n, int(n in (3, 99))) for n in [*range(50), 99] if n != 4]
+    assert len(files & set(table.read().inputFiles())) == 4
