@@ -205,7 +205,8 @@ class GramIndex:
                 edits, end = self._align(texts.values, band[batch], start[batch], length[batch])
                 close = edits <= self._max_edits[item[batch]]
                 owners = zip(rows_at(texts.bounds, end[close] - 1), item[batch][close])
-                for owner, result in zip(owners, (edits[close].astype(np.int64) << 32) + end[close]):
+                results = (edits[close].astype(np.int64) << 32) + end[close]
+                for owner, result in zip(owners, results):
                     best[owner] = min(result, best.get(owner, result))
 
         order = np.lexsort((hope, item, row))

@@ -127,7 +127,8 @@ def _classes(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> Dat
             F.sum("copies").alias("component_size"),
             _key_of_least("least_id").alias("kept_key"),
         )
-        named = lookup_join(sets.select("set_key", "label"), classes, ["label"], spread_by="set_key")
+        labels = sets.select("set_key", "label")
+        named = lookup_join(labels, classes, ["label"], spread_by="set_key")
         return checkpoint(
             join.per_row(named).select(
                 "key",

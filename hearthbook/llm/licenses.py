@@ -193,7 +193,8 @@ def _words(texts: Ragged) -> tuple[np.ndarray, Runs]:
 
 def _without_overlaps(notices: set[Notice]) -> list[Notice]:
     kept, taken = [], bytearray(max((notice.end for notice in notices), default=0))
-    for notice in sorted(notices, key=lambda n: (-n.words, -n.coverage, n.license, n.end, -n.start)):
+    best_first = sorted(notices, key=lambda n: (-n.words, -n.coverage, n.license, n.end, -n.start))
+    for notice in best_first:
         if not any(taken[notice.start : notice.end]):
             kept.append(notice)
             taken[notice.start : notice.end] = b"\1" * (notice.end - notice.start)

@@ -61,11 +61,10 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, of how many items, and its closest match."""
     found = find_contamination(read_documents(spark, sf_dir), read_benchmark(spark, sf_dir))
-    fields = ["edits", "item_id", "start", "end"]
-    closest = F.array_min(F.transform("matches", lambda m: F.struct([m[n].alias(n) for n in fields])))
-    return found.select(
-        "doc_id", "contaminated", F.size("matches").alias("n_items"), closest.alias("closest")
-    ).select("doc_id", "contaminated", "n_items", "closest.*")
+    by_edits = "transform(matches, m -> struct(m.edits, m.item_id, m.start, m.end))"
+    closest = F.array_min(F.expr(by_edits)).alias("closest")
+    summed_up = found.select("doc_id", "contaminated", F.size("matches").alias("n_items"), closest)
+    return summed_up.select("doc_id", "contaminated", "n_items", "closest.*")
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

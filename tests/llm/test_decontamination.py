@@ -87,7 +87,8 @@ def test_planted_passages_are_found_and_other_rows_are_clean(spark, index_bytes)
         (None, prose(20, 30, "east")),
     ]
     items = [*ITEMS, ITEMS[0], (None, prose(20, 30, "east")), (7, None), (8, ""), (9, "ka")]
-    docs, benchmark = frame(spark, planted + odd_documents()), literal_frame(spark, items, BENCHMARK)
+    docs = frame(spark, planted + odd_documents())
+    benchmark = literal_frame(spark, items, BENCHMARK)
     rows = find_contamination(docs, benchmark, index_bytes=index_bytes).collect()
 
     assert len(rows) == docs.count()

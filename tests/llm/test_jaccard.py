@@ -52,7 +52,7 @@ def expected_classes(documents, similarity):
 
 def corpus_of_copies():
     texts = [edited(prose(1, 200), seed, seed % 9) for seed in range(60)]
-    texts += [edited(prose(size, size), seed, seed) for size in range(20, 150, 9) for seed in (0, 1)]
+    texts += [edited(prose(size, size), n, n) for size in range(20, 150, 9) for n in (0, 1)]
     texts += [f"{prose(2, 100)} {prose(300 + n, 2 + n)}" for n in range(30)]
     chain = prose(3, 120)
     for step in range(25):

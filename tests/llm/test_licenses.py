@@ -86,7 +86,8 @@ def test_a_template_without_its_key_words_is_refused(spark):
 
 
 def test_odd_rows_have_no_licence_and_an_empty_table_no_rows(spark):
-    rows = scan_licenses(frame(spark, odd_documents()).withColumnRenamed("size", "license")).collect()
+    docs = frame(spark, odd_documents()).withColumnRenamed("size", "license")
+    rows = scan_licenses(docs).collect()
     results = [(row.license, row.coverage, row.category, row.notices) for row in rows]
     assert results == [(None, 0.0, None, [])] * len(odd_documents())
     assert scan(spark, []) == []

@@ -44,7 +44,8 @@ def test_the_longest_fitting_rule_decides(spark):
 
 def test_equally_long_rules_block_and_unknown_verdicts_are_refused(spark):
     pages = literal_frame(spark, [page("a.test")], PAGES)
-    assert judge_urls(pages, [Rule(ALLOW, "a.test"), Rule(BLOCK, "a.test")]).first().verdict == BLOCK
+    rivals = [Rule(ALLOW, "a.test"), Rule(BLOCK, "a.test")]
+    assert judge_urls(pages, rivals).first().verdict == BLOCK
     with pytest.raises(ValueError, match="allow or block"):
         judge_urls(pages, [Rule("maybe", "a.test")])
 
