@@ -87,8 +87,9 @@ def _usage(ledger: Ledger) -> DataFrame:
     )
     learned = checkpoint(_learned_processors(usage).withColumn("is_learned", F.lit(True)))
     via_processor = F.isnotnull("is_learned") | F.col("prefix").isin(*KNOWN_PROCESSORS)
+    bare = bare_name("merchant", F.col("via_processor"))
     # A text without any letters or digits stands for itself.
-    name = F.coalesce(F.nullif(bare_name("merchant", F.col("via_processor")), F.lit("")), "merchant")
+    name = F.coalesce(F.nullif(bare, F.lit("")), "merchant")
     return checkpoint(
         lookup_join(usage, learned, ["prefix"], "left", spread_by="household_id")
         .select("merchant", "household_id", "uses", via_processor.alias("via_processor"))

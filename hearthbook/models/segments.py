@@ -93,8 +93,9 @@ def _first_centres(profiles: DataFrame, segments: int, seed: int) -> _Centres:
             far = _nearest(profiles, centres).select("household_id", "nearest.distance")
         draws = []
         for start in range(STARTS):
-            bits = F.shiftrightunsigned(F.xxhash64("household_id", F.lit([seed, segment, start])), 12)
-            priority = F.col("distance")[start] / -F.log((bits + 0.5) / 2**52)
+            bits = F.xxhash64("household_id", F.lit([seed, segment, start]))
+            uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / 2**52
+            priority = F.col("distance")[start] / -F.log(uniform)
             draws.append(F.max(F.struct(priority, "household_id"))["household_id"])
         for start, household in enumerate(far.agg(*draws).first()):
             leads = drawn.setdefault(household, [None] * STARTS)
@@ -109,28 +110,28 @@ def _first_centres(profiles: DataFrame, segments: int, seed: int) -> _Centres:
 def _centres_of(profiles: DataFrame, members: DataFrame, segments: int) -> _Centres:
     """The centres of households whose ``segment`` lists where each start has put them."""
     numbers = range(STARTS * segments)
-    shares = [F.expr(f"sum(if(segment[{n // segments}] = {n % segments}, share, 0))") for n in numbers]
+    shares = [f"sum(if(segment[{n // segments}] = {n % segments}, share, 0))" for n in numbers]
     sums = checkpoint(
         lookup_join(profiles, members, ["household_id"], spread_by="category_name")
         .groupBy("category_name")
-        .agg(F.array(shares).alias("sums"))
+        .agg(F.array(*map(F.expr, shares)).alias("sums"))
     )
     # A household's shares add up to 1, so a segment's add up to its size.
-    totals = sums.selectExpr(*[f"sum(pow(sums[{n}], {power}))" for power in (1, 2) for n in numbers])
-    sizes, squares = np.reshape(totals.first(), (2, STARTS, segments))
+    totals = [f"sum(pow(sums[{n}], {power}))" for power in (1, 2) for n in numbers]
+    sizes, squares = np.reshape(sums.selectExpr(*totals).first(), (2, STARTS, segments))
     return _Centres(sums, sizes.round(), squares / np.maximum(sizes.round(), 1) ** 2)
 
 
 def _nearest(profiles: DataFrame, centres: _Centres) -> DataFrame:
-    """Per household, the list ``nearest`` with each start's squared ``distance`` and ``segment``."""
+    """Per household, ``nearest`` lists each start's squared ``distance`` and ``segment``."""
     segments = centres.sizes.shape[1]
     products = [F.expr(f"sum(share * sums[{n}])") for n in range(centres.sizes.size)]
     sizes, lengths = (F.lit(values.ravel()) for values in (centres.sizes, centres.lengths))
 
     def option(product: Column, n: Column) -> Column:
         distance = F.col("own_length") - 2 * F.try_divide(product, sizes[n]) + lengths[n]
-        never = F.lit(float("inf"))
-        return F.struct(F.coalesce(distance, never).alias("distance"), (n % segments).alias("segment"))
+        unless_empty = F.coalesce(distance, F.lit(float("inf")))
+        return F.struct(unless_empty.alias("distance"), (n % segments).alias("segment"))
 
     firsts = F.lit(list(range(1, STARTS * segments + 1, segments)))
     nearest = F.transform(firsts, lambda first: F.array_min(F.slice("options", first, segments)))

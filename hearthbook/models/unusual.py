@@ -121,12 +121,13 @@ def _descriptions(rows: DataFrame, level: str) -> DataFrame:
 
 
 def _with_choice_counts(counts: DataFrame, choice: str) -> DataFrame:
-    """Give each value of ``choice`` its count, and the sum of all squared counts, at both levels."""
+    """Give each value of ``choice`` its count, and the sum of squared counts, at both levels."""
     described = counts = checkpoint(counts)
     for level in _PRIOR_SPREADS:
         uses = f"{level}_{choice}_count"
         totals = counts.groupBy(level, choice).agg(F.sum("count").alias(uses))
-        squares = totals.groupBy(level).agg(F.sum(F.pow(uses, 2)).alias(f"{level}_{choice}_squares"))
+        summed = F.sum(F.pow(uses, 2)).alias(f"{level}_{choice}_squares")
+        squares = totals.groupBy(level).agg(summed)
         both = lookup_join(totals, squares, [level], spread_by=choice, census=counts)
         described = lookup_join(described, both, [level, choice], spread_by="habit", census=counts)
     return checkpoint(described.drop("count"))

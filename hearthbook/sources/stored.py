@@ -147,7 +147,9 @@ class StoredTable:
                 parts.append(Part(commit.folder))
         return parts
 
-    def _resolved(self, parts: list[Part], upserts: list[Part], keys: DataFrame | None) -> DataFrame:
+    def _resolved(
+        self, parts: list[Part], upserts: list[Part], keys: DataFrame | None
+    ) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else keep_keys(rows, keys)
 

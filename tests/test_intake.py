@@ -61,7 +61,8 @@ def test_weeks_share_one_sequence_and_survive_stops_and_replays(spark, tmp_path)
     ]
     for first in (take_in(**week), take_in(**week)):
         assert rows_of(first.transactions(), *ORIGIN) == expected
-    assert rows_of(first.feed_report()) == [("change", 3, 0), ("import", 2, 1), ("onboarding", 3, 1)]
+    report = [("change", 3, 0), ("import", 2, 1), ("onboarding", 3, 1)]
+    assert rows_of(first.feed_report()) == report
     assert rows_of(first.rejected_lines, "line_id", "amount", "reason") == [(8, "x", "amount")]
     assert rows_of(first.rejected_records, "payload", "reason") == [
         (week["records"][2]["payload"], "account_id: dangling")

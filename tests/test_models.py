@@ -254,8 +254,8 @@ def test_departures_from_a_habit_add_up(spark):
 def test_the_first_debit_of_a_category_is_judged_by_the_households_routine(spark):
     saturday, tuesday = date(2025, 1, 4), date(2025, 1, 7)
     routine = [
-        {"merchant": "Grocer", "transaction_date": saturday - timedelta(weeks=n), "amount": 45 + n % 9}
-        for n in range(100)
+        {"merchant": "Grocer", "transaction_date": saturday - timedelta(weeks=n), "amount": amount}
+        for n, amount in enumerate([45, 48, 52, 55] * 25)
     ]
     outlandish = {"category_id": 2, "merchant": "Gem Hall", "account_id": 2, "amount": 50_000}
     ordinary = {"category_id": 3, "merchant": "Barber", "amount": 30}
@@ -265,7 +265,7 @@ def test_the_first_debit_of_a_category_is_judged_by_the_households_routine(spark
 
 
 def test_planted_irregular_debits_rank_in_the_top_percent(ledger):
-    # Every 500th debit is made irregular for the test, and half of those get a category of their own.
+    # Every 500th debit is made irregular for the test; half of those get a new category.
     number = F.col("transaction_id")
     planted = (F.col("transaction_type") == "debit") & (number % 500 == 0)
     irregular = {

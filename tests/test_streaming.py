@@ -121,9 +121,10 @@ LIVE_TABLES = {
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
-def test_a_large_batch_reads_neither_the_ledger_nor_untouched_parts(spark, tmp_path, configure, name):
+def test_a_large_batch_reads_neither_ledger_nor_untouched_parts(spark, tmp_path, configure, name):
     def row(number):
-        return {"transaction_id": number, "transaction_date": AS_OF if number > 500 else "2025-03-03"}
+        day = AS_OF if number > 500 else "2025-03-03"
+        return {"transaction_id": number, "transaction_date": day}
 
     def changes(numbers, first_change, amount):
         rows = [row(n) | {"change_id": first_change + n, "amount": amount} for n in numbers]

@@ -32,7 +32,7 @@ DEBTS = [
 
 @pytest.fixture
 def check(spark, tmp_path):
-    """Run a query on the tables and compare some columns, with dates as text and money as floats."""
+    """Run a query on tables and compare some columns, with dates as text and money as floats."""
 
     def plain(value):
         return {date: str, Decimal: float}.get(type(value), lambda same: same)(value)
@@ -73,14 +73,14 @@ def test_a_payoff_must_come_within_six_hundred_months(check):
 def test_budget_history_counts_only_the_days_that_a_budget_runs(check):
     quarterly = {"budget_period": "quarterly", "budget_amount": 100, "start_date": "2025-05-15"}
     ended = {"budget_amount": 20, "start_date": "2025-05-01", "end_date": "2025-05-14"}
-    spending = [on("2025-05-14", 7), on("2025-05-15", 130), on("2025-10-24", 5), on("2025-10-25", 9)]
+    debits = [on("2025-05-14", 7), on("2025-05-15", 130), on("2025-10-24", 5), on("2025-10-25", 9)]
     expected = [
         (1, "2025-04-01", 130, -30, -30),
         (1, "2025-07-01", 0, 100, 70),
         (1, "2025-10-01", 5, 95, 165),
         (2, "2025-05-01", 7, 13, 13),
     ]
-    tables = {schema.BUDGETS: [quarterly, ended], schema.TRANSACTIONS: spending}
+    tables = {schema.BUDGETS: [quarterly, ended], schema.TRANSACTIONS: debits}
     columns = "budget_id period_start actual_spend variance cumulative_variance"
     check(queries.budget_history, tables, columns, expected)
 
@@ -130,7 +130,8 @@ def test_due_dates_take_the_nearest_amount_within_three_days(check):
 
 def test_percentiles_interpolate_between_neighbours(check):
     tables = {schema.TRANSACTIONS: [{"amount": amount} for amount in (40, -10, 10, 10)]}
-    check(queries.amount_percentiles, tables, "debit_count p25 p50 p75 p95", [(4, 5, 10, 17.5, 35.5)])
+    expected = [(4, 5, 10, 17.5, 35.5)]
+    check(queries.amount_percentiles, tables, "debit_count p25 p50 p75 p95", expected)
 
 
 def test_peers_with_equal_spending_share_a_percentile(check):
@@ -153,9 +154,10 @@ def test_category_ranks_merge_equal_names_and_leave_gaps_after_ties(check):
 
 def test_a_backtest_sets_the_trend_against_the_mean(check):
     # May and June give the line 30, 40, 50 and the mean 15. Then 30, nothing and 80 are spent.
-    rows = [on(f"2025-{month:02}-09", spent) for month, spent in ((5, 10), (6, 20), (7, 30), (9, 80))]
+    rows = [on(f"2025-0{n}-09", spent) for n, spent in ((5, 10), (6, 20), (7, 30), (9, 80))]
     columns = "forecast_count actual_spend trend_error flat_error"
-    check(queries.forecast_backtest, {schema.TRANSACTIONS: rows}, columns, [(3, 110, 70 / 3, 95 / 3)])
+    expected = [(3, 110, 70 / 3, 95 / 3)]
+    check(queries.forecast_backtest, {schema.TRANSACTIONS: rows}, columns, expected)
 
 
 def test_only_uploads_that_return_whole_count_as_resent(check):
