@@ -5,6 +5,8 @@ but the last return the columns of ``documents`` and no others. A null text coun
 with null or repeated ids are documents like any other, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from hearthbook.llm.suffix_dedup import remove_repeated_bytes
 from hearthbook.llm.tables import read_benchmark, read_documents
 from hearthbook.llm.tokens import Vocabulary, vocabulary_path
 from hearthbook.llm.workspace import workspace, write_table
-from hearthbook.session import scratch_path
+from hearthbook.session import build_session, scratch_path
 
 # Below this score, a text has hardly any n-grams in common with the nearest language.
 MIN_LANGUAGE_SCORE = 0.25
@@ -91,5 +93,19 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         return write_table(pack(spark, docs, sf_dir, output), f"{output}/manifest")
 
 
+def main() -> None:
+    """Run the pipeline from the command line and report what was packed."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    manifest = run(build_session("corpus pipeline"), args.data, args.output)
+    manifest.groupBy("context").agg(F.sum("length").alias("tokens")).orderBy("context").show()
+
+
 def _document_columns(docs: DataFrame) -> DataFrame:
     return unambiguous(docs).select("doc_id", "text", "lang", "source", "n_chars")
+
+
+if __name__ == "__main__":
+    main()
