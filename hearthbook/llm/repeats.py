@@ -76,10 +76,7 @@ def with_repeated_spans(docs: DataFrame, method: WindowMethod, shard_bytes: int)
     longer = sorted({max(method.length - isqrt(method.length), 1), method.length})
     choosers = [method.anchors, *[partial(minimizers, method.length, gram) for gram in longer]]
     with workspace(docs.sparkSession) as save:
-        found = _repeated_spans(texts, method, choosers, shard_bytes, save)
-        in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
-        per_text = found.groupBy("key").agg(in_order.alias("spans"))
-        spans = checkpoint(per_text.select("key", _merged(F.col("spans")).alias("spans")))
+        spans = checkpoint(_repeated_spans(texts, method, choosers, shard_bytes, save))
     joined = lookup_join(rows, spans, ["key"], "left", spread_by=None)
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
@@ -113,7 +110,7 @@ def _repeated_spans(
     shard_bytes: int,
     save: Save,
 ) -> DataFrame:
-    """Overlapping spans by ``key``, for texts in ``data`` that each occur ``copies`` times."""
+    """The ``spans`` of each ``key``, for texts in ``data`` that each occur ``copies`` times."""
     choose, *finer = choosers
     excerpts = _shared_excerpts(texts, method, choose, save)
     variants = save(
@@ -136,15 +133,17 @@ def _repeated_spans(
     else:
         having = partial(lookup_join, variants, crowded, ["anchor"], spread_by="key")
         recut = save(having("left_semi").select("key", "copies", "data"))
-        spans = compare(having("left_anti")).union(
-            _repeated_spans(recut, method, finer, shard_bytes, save)
-        )
+        in_crowded = _repeated_spans(recut, method, finer, shard_bytes, save)
+        spans = compare(having("left_anti")).union(in_crowded.select("key", F.inline("spans")))
     within_variants = save(spans.toDF("variant", "from", "to"))
     places = excerpts.select("key", "start", "variant")
-    return lookup_join(places, within_variants, ["variant"], spread_by="key").select(
-        "key",
-        (F.col("start") + F.col("from")).alias("start"),
-        (F.col("start") + F.col("to")).alias("end"),
+    start = F.col("start")
+    span = F.struct((start + F.col("from")).alias("start"), (start + F.col("to")).alias("end"))
+    return (
+        lookup_join(places, within_variants, ["variant"], spread_by="key")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set(span)).alias("spans"))
+        .select("key", _merged(F.col("spans")).alias("spans"))
     )
 
 
