@@ -25,7 +25,7 @@ from hearthbook.llm.rows import boxed, digest, document_key, text_bytes
 from hearthbook.llm.tasks import Columns, map_chunks, map_groups
 from hearthbook.llm.text import gram_hashes
 from hearthbook.llm.workspace import Save, workspace
-from hearthbook.plans.joins import lookup_join
+from hearthbook.plans.joins import lookup_join, salted_join
 from hearthbook.plans.lineage import checkpoint
 
 SHARD_BYTES = 2**19
@@ -77,7 +77,7 @@ def with_repeated_spans(docs: DataFrame, method: WindowMethod, shard_bytes: int)
     choosers = [method.anchors, *[partial(minimizers, method.length, gram) for gram in longer]]
     with workspace(docs.sparkSession) as save:
         spans = checkpoint(_repeated_spans(texts, method, choosers, shard_bytes, save))
-    joined = lookup_join(rows, spans, ["key"], "left", spread_by=None)
+    joined = salted_join(rows, spans, ["key"], "left", spread_by=None)
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -140,7 +140,7 @@ def _repeated_spans(
     start = F.col("start")
     span = F.struct((start + F.col("from")).alias("start"), (start + F.col("to")).alias("end"))
     return (
-        lookup_join(places, within_variants, ["variant"], spread_by="key")
+        salted_join(places, within_variants, ["variant"], spread_by="key")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(span)).alias("spans"))
         .select("key", _merged(F.col("spans")).alias("spans"))
@@ -155,11 +155,11 @@ def _shared_excerpts(
     uses = segments.groupBy("anchor").agg(F.sum("uses").alias("uses"))
     shared = uses.where(F.col("uses") > 1).select("anchor")
     wanted = save(
-        lookup_join(segments.drop("uses"), shared, ["anchor"], "left_semi", spread_by="key")
+        salted_join(segments.drop("uses"), shared, ["anchor"], "left_semi", spread_by="key")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "windows", "anchor"))).alias("segments"))
     )
-    fetched = lookup_join(texts, wanted, ["key"], spread_by=None)
+    fetched = salted_join(texts, wanted, ["key"], spread_by=None)
     excerpts = map_chunks(fetched, partial(_excerpt, method), _EXCERPTS)
     return save(excerpts.withColumn("variant", digest(F.col("data"))))
 
