@@ -5,8 +5,8 @@ least ``n + 1 - q * (k + 1)`` q-grams, and these lie on ``k + 1`` adjacent diago
 are counted in overlapping bands of diagonals. Only the passages that reach the bound in a band are
 aligned, and only within that band. The filter loses no match.
 
-The benchmark is indexed in parts of bounded size and each part is broadcast, so the documents are
-read once per part and never shuffled.
+The benchmark is indexed in parts of about ``INDEX_BYTES``, or of one item if that is longer. Each
+part is broadcast and the documents are read once for it. With one part, nothing is shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -143,9 +143,8 @@ class GramIndex:
     def matches(self, texts: Ragged) -> list[list[tuple[int | None, int, int, int]]]:
         """For each UTF-8 text, the id, start, end and edits of every item that it holds."""
         characters = code_points(texts)
-        # The gap costs more edits than any passage may have, so that none spans two documents.
-        gap = self._overlap + 1
-        normal, origins = _normalized(characters, _BETWEEN_DOCUMENTS, gap)
+        # With this gap no passage spans two documents, and no band has its end in two.
+        normal, origins = _normalized(characters, _BETWEEN_DOCUMENTS, gap=self._band_width)
         best = {}
         for hits in self._hits_by_band(normal.values):
             self._verify(normal, *self._candidates(hits), best)
@@ -195,8 +194,7 @@ class GramIndex:
         item = rows_at(self._items.bounds, start)
         length = self._passage[item]
         first_end = start + (band << self._band_bits) + length
-        row = rows_at(texts.bounds, first_end - 1)
-        may_end_in_next = row != rows_at(texts.bounds, first_end + self._band_width)
+        row = rows_at(texts.bounds, first_end + self._band_width - 1)
         hope = (fewest_edits << 32) + first_end
 
         def align(chosen: np.ndarray) -> None:
@@ -214,7 +212,7 @@ class GramIndex:
         align(order[leads])
         reached = [best.get(owner, 2**62) for owner in zip(row[order[leads]], item[order[leads]])]
         could_win = hope[order] < np.array(reached, np.int64)[np.cumsum(leads) - 1]
-        align(order[~leads & (could_win | may_end_in_next[order])])
+        align(order[~leads & could_win])
 
     def _hits_by_band(self, text: np.ndarray) -> Iterator[np.ndarray]:
         """Sorted ``band << 32 | item position`` of the shared q-grams of overlapping stretches."""

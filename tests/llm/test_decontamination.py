@@ -69,6 +69,10 @@ def test_no_match_is_lost_or_invented_in_texts_of_few_letters(texts, items):
     assert_finds_exactly(texts, items, MatchRule(passage=12, error_percent=25, min_length=4, q=2))
 
 
+def test_tiny_neighbouring_texts_each_get_their_match():
+    assert_finds_exactly(["kato nami"] * 9, ["kato nami"], MatchRule(min_length=7))
+
+
 @pytest.mark.parametrize("max_hits", [2**19, 40])
 def test_edits_count_up_to_the_budget_however_the_hits_are_cut(monkeypatch, max_hits):
     monkeypatch.setattr(decontamination, "_MAX_HITS", max_hits)
