@@ -4,7 +4,8 @@
 2. The other sets keep their rarest blocks, as many as the pigeonhole principle needs. A block that
    boilerplate makes common is thus used only by sets with little else.
 3. All sets with one block meet at a hub, the most typical of them. A set is sent to a hub once,
-   however many blocks lead there, and a crowded hub is cut into tiles of bounded size.
+   however many blocks lead there. A crowded hub turns away the sets that have too many shingles
+   of their own to be similar to anyone there, and is cut into tiles of bounded size.
 4. Within a tile, the sketches' Hamming distance rules pairs out and the sets verify the rest.
 
 For classes, every set first meets only its main hub. That connects a group of near copies in
@@ -95,19 +96,12 @@ def similar_pairs(
         links = save(join.verify(join.screen(join.tiles(everyone)), spanning=False).distinct())
         both_ways = links.union(links.select("other", "one", "similarity"))
         others = join.sets.select("set_no", "least_id", "copies").toDF("other", "other_id", "n")
-        partners = save(
-            lookup_join(both_ways, others, ["other"], spread_by="one").withColumnsRenamed(
-                {"one": "set_no"}
-            )
-        )
+        described = lookup_join(both_ways, others, ["other"], spread_by="one")
+        partners = save(described.withColumnRenamed("one", "set_no"))
         once = partners.where(F.col("set_no") < F.col("other"))
+        ids = F.sort_array(F.array("least_id", "other_id"))
         pairs = lookup_join(once, join.sets, ["set_no"], spread_by="other").select(
-            F.least("least_id", "other_id").alias("doc_id"),
-            F.when(
-                F.col("least_id").isNotNull() & F.col("other_id").isNotNull(),
-                F.greatest("least_id", "other_id"),
-            ).alias("other_id"),
-            "similarity",
+            ids[0].alias("doc_id"), ids[1].alias("other_id"), "similarity"
         )
         linked = partners.groupBy("set_no").agg(F.sum("n").alias("linked"))
         members = join.per_row(join.sets.join(linked, "set_no", "left")).select(
@@ -162,7 +156,7 @@ class _SketchJoin:
         shingle = partial(_shingle, similarity)
         self._shingles = save(map_chunks(once, shingle, "set_no bigint, data binary"))
         self._sketches = save(map_chunks(self._shingles, partial(_sketch, similarity), _SKETCHES))
-        self.guests = save(self._guests_by_hub(save(self._rarest_blocks())))
+        self.guests = self._hopeful(save(self._guests_by_hub(save(self._rarest_blocks()))))
 
     def per_row(self, by_set_key: DataFrame) -> DataFrame:
         """Every input row with what ``by_set_key`` says about its set, if that is not empty."""
@@ -187,8 +181,7 @@ class _SketchJoin:
         """Places in tiles, such that every ``loose`` guest meets every other guest of its hub."""
 
         def parts(condition: Column) -> Column:
-            weight = F.when(condition, F.greatest("size", F.lit(_LEAST_WEIGHT))).otherwise(0)
-            return F.ceil(F.sum(weight) / self._tile_shingles)
+            return F.ceil(F.sum(F.when(condition, _weight()).otherwise(0)) / self._tile_shingles)
 
         loose, n_loose, n_settled = F.col("loose"), F.col("n_loose"), F.col("n_settled")
         hubs = guests.groupBy("hub", "band").agg(
@@ -223,14 +216,8 @@ class _SketchJoin:
 
     def _distinct_sets(self) -> DataFrame:
         tag = F.xxhash64("set_key").alias("tag")
-        unshared = (
-            self._profiles.select(tag, F.explode("blocks").alias("block"))
-            .groupBy("block")
-            .agg(F.min("tag").alias("tag"), F.max("tag").alias("last_tag"))
-            .where(F.col("tag") == F.col("last_tag"))
-            .groupBy("tag")
-            .agg(F.count("*").alias("n_unshared"))
-        )
+        blocks = self._profiles.select(tag, F.explode("blocks").alias("block"))
+        unshared = _count_unshared(blocks, "block", "tag")
         sets = (
             self._profiles.where(F.col("n_shingles") > 0)
             .groupBy("set_key", "n_blocks")
@@ -267,6 +254,28 @@ class _SketchJoin:
             "set_no", "band", "size", "typical", F.explode("rarest.block").alias("block")
         )
 
+    def _hopeful(self, guests: DataFrame) -> DataFrame:
+        """The guests, less those that share too little even for a crowded hub's smallest set.
+
+        Texts that fill in one template differently would otherwise all be compared in pairs.
+        """
+        hub = ["hub", "band"]
+        sizes = guests.groupBy(hub).agg(F.sum(_weight()).alias("n"), F.min("size").alias("least"))
+        crowded = self._save(sizes.where(F.col("n") > 2 * self._tile_shingles).drop("n"))
+        if crowded.isEmpty():
+            return guests
+        placed = lookup_join(guests, crowded, hub, "left", spread_by="set_no")
+        in_crowds = self._shingles.join(placed.where(F.isnotnull("least")), "set_no", "left_semi")
+        shingles = map_chunks(in_crowds, _list_shingles, "set_no bigint, shingle bigint")
+        own = _count_unshared(shingles, "shingle", "set_no")
+        percent, size = self._similarity.percent, F.col("size")
+        most_shared = size - F.zeroifnull("n_unshared")
+        is_hopeful = (100 + percent) * most_shared >= percent * (size + F.col("least"))
+        kept = placed.join(own, "set_no", "left").where(
+            F.isnull("least") | is_hopeful | (F.col("set_no") == F.col("hub"))
+        )
+        return self._save(kept.select(guests.columns))
+
     @staticmethod
     def _guests_by_hub(blocks: DataFrame) -> DataFrame:
         hubs = blocks.groupBy("block").agg(
@@ -281,6 +290,21 @@ def _labelled(rows: DataFrame, roots: DataFrame, node: str, label: str) -> DataF
     return joined.withColumn(label, F.coalesce(label, node))
 
 
+def _count_unshared(rows: DataFrame, item: str, owner: str) -> DataFrame:
+    """For each ``owner`` of any, ``n_unshared``: the number of items that no other owner has."""
+    return (
+        rows.groupBy(item)
+        .agg(F.min(owner).alias(owner), F.max(owner).alias("last_owner"))
+        .where(F.col(owner) == F.col("last_owner"))
+        .groupBy(owner)
+        .agg(F.count("*").alias("n_unshared"))
+    )
+
+
+def _weight() -> Column:
+    return F.greatest("size", F.lit(_LEAST_WEIGHT))
+
+
 def _key_of_least(doc_id: str) -> Column:
     return F.min_by("key", F.struct(F.isnull(doc_id), doc_id, "key"))
 
@@ -298,6 +322,11 @@ def _shingle(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
     return chunk["set_no"], similarity.shingle_sets(Ragged.from_arrow(chunk["data"])).to_binary()
 
 
+def _list_shingles(chunk: pa.RecordBatch) -> Columns:
+    sets = Ragged.from_arrow(chunk["data"]).view(np.int64)
+    return chunk["set_no"].take(sets.owners()), sets.values
+
+
 def _sketch(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
     sets = Ragged.from_arrow(chunk["data"]).view(np.uint64)
     rows, bands = similarity.visits(sets.lengths)

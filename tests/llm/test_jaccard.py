@@ -12,7 +12,12 @@ from hypothesis import strategies as st
 from hearthbook.llm import queries
 from hearthbook.llm.arrays import Ragged, bounds_of
 from hearthbook.llm.components import component_roots
-from hearthbook.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
+from hearthbook.llm.jaccard import (
+    _SketchJoin,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_classes,
+)
 from hearthbook.llm.parity import Similarity, Sketches
 from hearthbook.llm.workspace import workspace
 from hearthbook.sources.tables import literal_frame
@@ -102,6 +107,13 @@ def test_tiling_and_salting_lose_no_link(spark, crowded):
     assert bag(found) == bag(expected_classes(documents, similarity))
 
 
+def test_texts_that_only_share_a_template_are_not_compared_in_pairs(spark):
+    documents = [(n, f"{prose(1, 200)} {prose(10 + n, 30, 'south')}") for n in range(300)]
+    with workspace(spark) as save:
+        guests = _SketchJoin(frame(spark, documents), Similarity(), 2_000, save).guests
+        assert max(count for *_, count in guests.groupBy("hub", "band").count().collect()) < 16
+
+
 def test_pairs_are_all_links_between_different_sets(spark):
     documents, similarity = corpus_of_copies() + [(500, None)], Similarity(3, 70)
     sets, links = all_links(documents, similarity)
