@@ -151,17 +151,19 @@ def _shared_excerpts(
     texts: DataFrame, method: WindowMethod, choose: Callable[[np.ndarray], Anchors], save: Save
 ) -> DataFrame:
     """The segments whose anchor occurs more than once, with their text and its digest."""
-    segments = save(map_chunks(texts, partial(_cut, method, choose), _SEGMENTS))
-    uses = segments.groupBy("anchor").agg(F.sum("uses").alias("uses"))
-    shared = uses.where(F.col("uses") > 1).select("anchor")
-    wanted = save(
-        salted_join(segments.drop("uses"), shared, ["anchor"], "left_semi", spread_by="key")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "windows", "anchor"))).alias("segments"))
-    )
-    fetched = salted_join(texts, wanted, ["key"], spread_by=None)
-    excerpts = map_chunks(fetched, partial(_excerpt, method), _EXCERPTS)
-    return save(excerpts.withColumn("variant", digest(F.col("data"))))
+    with workspace(texts.sparkSession) as save_briefly:
+        segments = save_briefly(map_chunks(texts, partial(_cut, method, choose), _SEGMENTS))
+        uses = segments.groupBy("anchor").agg(F.sum("uses").alias("uses"))
+        shared = uses.where(F.col("uses") > 1).select("anchor")
+        in_order = F.sort_array(F.collect_set(F.struct("start", "windows", "anchor")))
+        wanted = save_briefly(
+            salted_join(segments.drop("uses"), shared, ["anchor"], "left_semi", spread_by="key")
+            .groupBy("key")
+            .agg(in_order.alias("segments"))
+        )
+        fetched = salted_join(texts, wanted, ["key"], spread_by=None)
+        excerpts = map_chunks(fetched, partial(_excerpt, method), _EXCERPTS)
+        return save(excerpts.withColumn("variant", digest(F.col("data"))))
 
 
 def _cut(
