@@ -30,15 +30,14 @@ _ARCHIVE = "hearthbook.zip"
 def chunks(
     batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_ROWS
 ) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with at most ``max_bytes`` in the ``data`` column, or with one row."""
+    """Even slices of the batches, whose column ``data`` has at most ``max_bytes`` and one row."""
     for batch in batches:
         bounds = bounds_of(pc.binary_length(batch["data"]).to_numpy())
-        first = 0
-        while first < len(batch):
-            fitting = np.searchsorted(bounds, bounds[first] + max_bytes, side="right") - 1 - first
-            size = int(np.clip(fitting, 1, max_rows))
-            yield batch.slice(first, size)
-            first += size
+        n_slices = bounds[-1] // max_bytes + 1
+        by_bytes = bounds[:-1] * n_slices // (bounds[-1] + 1)
+        cuts = np.flatnonzero(changes(by_bytes) | changes(np.arange(len(batch)) // max_rows))
+        for first, end in zip(cuts, [*cuts[1:], len(batch)]):
+            yield batch.slice(first, end - first)
 
 
 def map_partitions(

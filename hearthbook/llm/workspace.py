@@ -1,8 +1,8 @@
 """Intermediate tables of one job, kept in the shared folder so that they outlive any executor."""
 
 import itertools
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,14 @@ from hearthbook.sources.folders import Folder
 
 Save = Callable[[DataFrame], DataFrame]
 
-_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a table is written. Results do not depend on them.
+_WRITE_SETTINGS = {
+    # Free the shuffle files when the write ends, and not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's usual batches are meant for narrow rows and would hold tens of megabytes of text.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(7 * 2**20),
+}
 
 # Rows can be megabytes wide, so row groups are kept small and their size is checked often.
 _PARQUET_OPTIONS = {
@@ -24,7 +31,8 @@ _PARQUET_OPTIONS = {
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to ``path``, which must not exist, and continue from the files."""
-    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    with _settings(rows.sparkSession, _WRITE_SETTINGS):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -37,20 +45,13 @@ def workspace(spark: SparkSession) -> Iterator[Save]:
     shared = Folder(spark, shared_folder(spark))
     numbers = itertools.count()
     with shared.temporary("workspaces") as name:
-
-        def save(rows: DataFrame) -> DataFrame:
-            with _releasing_shuffles(spark):
-                return write_table(rows, f"{shared.path}/{name}/{next(numbers)}")
-
-        yield save
+        yield lambda rows: write_table(rows, f"{shared.path}/{name}/{next(numbers)}")
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files at its end, and not at some garbage collection."""
-    previous = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
-    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
-    try:
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES_SETTING, previous)
