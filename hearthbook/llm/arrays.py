@@ -107,12 +107,6 @@ def slices(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragge
     return Ragged(values[ranges(starts, lengths)], bounds_of(lengths))
 
 
-def stacked(parts: Sequence[Ragged]) -> Ragged:
-    """The rows of all parts, one part after the other."""
-    lengths = np.concatenate([part.lengths for part in parts])
-    return Ragged(np.concatenate([part.values for part in parts]), bounds_of(lengths))
-
-
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value is the first or differs from the one before."""
     changed = np.ones(len(values), bool)

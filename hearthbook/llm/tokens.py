@@ -1,6 +1,8 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import secrets
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -14,9 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from hearthbook.llm.arrays import Ragged, bounds_of, stacked
+from hearthbook.llm.arrays import Ragged, bounds_of
 from hearthbook.llm.tasks import chunks
-from hearthbook.llm.text import SPACE
+from hearthbook.llm.text import SPACE, span_hashes
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -27,6 +29,10 @@ _CHUNK_BYTES = 4 * 2**20
 _CHUNK_ROWS = 2**14
 _WORDS_PER_CALL = 256
 _MAX_REMEMBERED_BYTES = 24 * 2**20
+_BUCKETS = 2**23
+
+# A tokenizer encodes the parts between its special tokens one by one. No text can hold this one.
+_SEPARATOR = f"\0{secrets.token_urlsafe(9)}"
 
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -79,11 +85,12 @@ class WordEncoder:
     byte-level BPE does. One that encodes a probe differently in pieces is given whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+    def __init__(self, definition: str, dtype: np.dtype):
+        tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        self._tokenizer = tokenizer
-        self._id_lists = pa.list_(pa.from_numpy_dtype(dtype))
+        tokenizer.add_special_tokens([_SEPARATOR])
+        self._tokenizer, self._dtype = tokenizer, dtype
         self._forget()
         self._by_words = True
         in_pieces = self.encode(Ragged.from_arrow(pa.array([_PROBE.encode()])))
@@ -93,38 +100,62 @@ class WordEncoder:
         """The ids of each UTF-8 text, without special tokens added."""
         cuts = _word_cuts(texts) if self._by_words else np.unique(texts.bounds)
         words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices.to_numpy())
+        found = self._look_up(words.dictionary).take(words.indices)
+        ids = Ragged.from_arrow(found).view(self._dtype)
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, texts.bounds)])
 
-    def _look_up(self, words: pa.Array) -> Ragged:
-        if self._words.nbytes > _MAX_REMEMBERED_BYTES:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A hash points to a remembered word, which is then compared."""
+        if self._words.n_bytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        wanted_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        wanted = np.flatnonzero(wanted_as >= 0)
-        slots = np.full(len(words), -1)
-        slots[wanted_as[wanted]] = wanted
-        unseen = np.flatnonzero(slots < 0)
-        slots[unseen] = len(self._words) + np.arange(len(unseen))
+        spelled = Ragged.from_arrow(words)
+        buckets = span_hashes(spelled.values, spelled.bounds[:-1], spelled.bounds[1:]) % _BUCKETS
+        rows = self._row_by_bucket[buckets]
+        unseen = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
         new_words = words.take(unseen)
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new_words]),
-            stacked([self._ids, self._ask(new_words.to_pylist())]),
-        )
-        return self._ids.take(slots)
+        self._ids.extend(self._ask(new_words.to_pylist()))
+        rows[unseen] = self._words.extend(Ragged.from_arrow(new_words))
+        self._row_by_bucket[buckets[unseen]] = rows[unseen]
+        return self._ids.take(rows)
+
+    def _forget(self) -> None:
+        self._words, self._ids = _GrowingRows(), _GrowingRows()
+        self._row_by_bucket = np.zeros(_BUCKETS, np.int32)
 
     def _ask(self, words: list[bytes]) -> Ragged:
-        texts = [word.decode(errors="replace") for word in words]
-        ids = (
-            encoding.ids
-            for first in range(0, len(texts), _WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[first : first + _WORDS_PER_CALL], add_special_tokens=False
+        """Many words go into one call as one text, in which the separator keeps them apart."""
+        ids = array("I")
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            text = _SEPARATOR.encode().join([*words[first : first + _WORDS_PER_CALL], b""])
+            (encoding,) = self._tokenizer.encode_batch_fast(
+                [text.decode(errors="replace")], add_special_tokens=False
             )
-        )
-        return Ragged.from_arrow(pa.array(map(tuple, ids), self._id_lists))
+            ids.fromlist(encoding.ids)
+        ends = np.flatnonzero(np.asarray(ids) == self._tokenizer.token_to_id(_SEPARATOR))
+        lengths = np.diff(ends, prepend=-1) - 1
+        return Ragged(np.delete(ids, ends).astype(self._dtype), bounds_of(lengths))
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), self._ask([])
+
+class _GrowingRows:
+    """Byte strings that can be added to without copying the earlier ones. Row 0 is empty."""
+
+    def __init__(self):
+        self._values, self._bounds = bytearray(), array("q", [0, 0])
+
+    @property
+    def n_bytes(self) -> int:
+        return len(self._values)
+
+    def extend(self, rows: Ragged) -> np.ndarray:
+        """Add the rows and return their numbers."""
+        numbers = len(self._bounds) - 1 + np.arange(len(rows))
+        self._bounds.frombytes((rows.view(np.uint8).bounds[1:] + self.n_bytes).tobytes())
+        self._values += rows.values.tobytes()
+        return numbers
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._values)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self._bounds) - 1, buffers).take(rows)
 
 
 @lru_cache(maxsize=1)
@@ -132,7 +163,7 @@ def _word_encoder(definition: str, dtype: np.dtype) -> WordEncoder:
     """One encoder per worker process, so that its words serve all tasks of that worker."""
     # A task owns one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordEncoder(Tokenizer.from_str(definition), dtype)
+    return WordEncoder(definition, dtype)
 
 
 def _word_cuts(texts: Ragged) -> np.ndarray:

@@ -26,7 +26,7 @@ def tokenizer(name="byte_bpe_50k.json"):
 
 @cache
 def encoder(name):
-    return WordEncoder(tokenizer(name), np.dtype("uint16"))
+    return WordEncoder(tokenizer(name).to_str(), np.dtype("uint16"))
 
 
 def assert_encodes_like(word_encoder, plain, texts):
@@ -54,7 +54,8 @@ def test_encoding_by_words_equals_encoding_whole_texts(name, texts):
 def test_a_tokenizer_that_depends_on_context_gets_whole_texts():
     prefixing = Tokenizer.from_str(tokenizer().to_str())
     prefixing.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
-    assert_encodes_like(WordEncoder(prefixing, np.dtype("uint16")), prefixing, ["a, b.\nc", ""])
+    whole_texts = WordEncoder(prefixing.to_str(), np.dtype("uint16"))
+    assert_encodes_like(whole_texts, prefixing, ["a, b.\nc", "", "d"])
 
 
 def test_a_full_word_memory_starts_over(monkeypatch):
