@@ -24,6 +24,7 @@ from hearthbook.llm.tokens import Vocabulary
 from hearthbook.llm.workspace import workspace, write_table
 from hearthbook.sources.tables import literal_frame
 
+_TOKENIZED = "doc_id bigint, data binary, token_id bigint, uses bigint"
 _FREQUENCIES = "token_id bigint, frequency bigint"
 _BLOCKS = (
     "part int, start_in_part bigint, n_tokens bigint, "
@@ -40,18 +41,20 @@ def write_token_store(
 
     A null or empty text is the end id alone. Null ids come first. Rows that share an id are all
     stored, in an order that depends only on their tokens. A block holds up to ``block_tokens``
-    tokens, or one longer document. An empty table makes an empty store; other columns are ignored.
+    tokens and one more document. An empty table makes an empty store; other columns are ignored.
     """
     spark = docs.sparkSession
     texts = unambiguous(docs).select(F.col("doc_id").cast("bigint"), text_bytes().alias("data"))
     with workspace(spark) as save:
-        tokenize = partial(_tokenize, vocabulary)
-        encoded = save(map_partitions(texts, tokenize, "doc_id bigint, data binary"))
-        table = FrequencyTable.from_counts(_count_tokens(encoded, vocabulary))
+        tokenized = map_partitions(texts, partial(_tokenize, vocabulary), _TOKENIZED)
+        # The serial number lets even a flood of equal rows be cut into several parts.
+        tokenized = save(tokenized.withColumn("serial", F.monotonically_increasing_id()))
+        table = FrequencyTable.from_counts(_total_uses(tokenized, vocabulary.size))
         slots = pa.table({"token_id": np.arange(vocabulary.size), "frequency": table.frequencies})
         write_table(spark.createDataFrame(slots).coalesce(1), f"{path}/frequencies")
 
-        order = ["doc_id", F.xxhash64("data")]
+        order = ["doc_id", F.xxhash64("data"), "serial"]
+        encoded = tokenized.where(F.isnull("token_id")).select("doc_id", "data", "serial")
         parts = encoded.repartitionByRange(*order).sortWithinPartitions(*order)
         shared_table = spark.sparkContext.broadcast(table)
         compress = partial(_compress, shared_table, vocabulary.dtype, block_tokens)
@@ -83,21 +86,18 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _tokenize(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """One row per document, and at the end one row with the task's ``uses`` per token id."""
+    uses = np.zeros(vocabulary.size, np.int64)
     for doc_ids, ids in vocabulary.encode(batches):
-        yield doc_ids, ids.to_binary()
+        uses += np.bincount(ids.values, minlength=vocabulary.size)
+        yield doc_ids, ids.to_binary(), pa.nulls(len(ids)), pa.nulls(len(ids))
+    used = np.flatnonzero(uses)
+    yield pa.nulls(len(used)), pa.nulls(len(used)), used, uses[used]
 
 
-def _count_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+def _total_uses(tokenized: DataFrame, size: int) -> np.ndarray:
     """How often each id occurs in the corpus. At most one row per id is collected."""
-    size, dtype = vocabulary.size, vocabulary.dtype
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        uses = np.zeros(size, np.int64)
-        for chunk in chunks(batches):
-            uses += np.bincount(Ragged.from_arrow(chunk["data"]).view(dtype).values, minlength=size)
-        yield np.flatnonzero(uses), uses[uses > 0]
-
-    per_task = map_partitions(encoded.select("data"), count, "token_id bigint, uses bigint")
+    per_task = tokenized.where(F.isnotnull("token_id"))
     totals = per_task.groupBy("token_id").agg(F.sum("uses").alias("uses")).toArrow()
     counts = np.zeros(size, np.int64)
     counts[totals["token_id"].to_numpy()] = totals["uses"].to_numpy()
