@@ -31,6 +31,7 @@ _NAMES = [
     ("LGPL-2.1", COPYLEFT, "the GNU Lesser General Public License, version 2.1", "Lesser 2"),
     ("LGPL-3.0", COPYLEFT, "the GNU Lesser General Public License, version 3", "Lesser 3"),
     ("AGPL-3.0", COPYLEFT, "the GNU Affero General Public License, version 3", "Affero 3"),
+    ("LicenseRef-GPL", COPYLEFT, "the GNU General Public License", "General Public"),
 ]
 
 # The conditions of the Creative Commons licences, abbreviated and spelled out.
@@ -82,7 +83,8 @@ _GNU_VARIANTS = [
 STANDARD_TEMPLATES = (
     *[Template(spdx, kind, f"under {name}", keys) for spdx, kind, name, keys in _NAMES],
     *[
-        Template(f"CC-{short}-4.0", kind, f"{name} 4.0", name)
+        Template(f"CC-{short}-{version}", kind, f"{name} {version}", f"{name} {version}")
+        for version in ("2.0", "3.0", "4.0")
         for short, kind, long in _CREATIVE_COMMONS
         for name in (f"CC {short}", f"Creative Commons {long}")
     ],
@@ -94,5 +96,6 @@ STANDARD_TEMPLATES = (
     Template("ISC", PERMISSIVE, _ISC_GRANT),
     Template("BSD-2-Clause", PERMISSIVE, _BSD_GRANT),
     Template("BSD-3-Clause", PERMISSIVE, _BSD_GRANT + _BSD_THIRD_CLAUSE, "endorse"),
+    Template("LicenseRef-Public-Domain", PERMISSIVE, "released into the public domain", "domain"),
     Template("LicenseRef-All-Rights-Reserved", RESTRICTED, "All rights reserved"),
 )

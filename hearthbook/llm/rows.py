@@ -48,7 +48,8 @@ def digest(content: Column) -> Column:
 def document_key() -> Column:
     """A join key that is never null, and that rows share only if both id and text are equal.
 
-    Copies of a text under different ids get different keys, so they do not crowd one task.
+    Copies of a text under different ids get different keys, so they do not crowd one task. Joins
+    on it have no aggregate on either side, so Spark itself splits a flood of wholly equal rows.
     """
     prefix = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"))
     return digest(F.concat(prefix.cast("binary"), text_bytes()))

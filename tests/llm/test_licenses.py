@@ -72,7 +72,8 @@ def test_edited_repeated_partial_and_scattered_notices(spark):
     assert [notice.coverage for notice in twice.notices] == [1.0] * 4
     assert {notice.license for notice in mixed.notices} == {"MIT", "CC-BY-NC-4.0"}
     assert mixed.category == "restricted"
-    assert half.notices == reversed_.notices == scattered.notices == other_version.notices == []
+    assert half.notices == reversed_.notices == scattered.notices == []
+    assert [notice.license for notice in other_version.notices] == ["LicenseRef-GPL"]
 
 
 def test_equal_notices_are_decided_by_name(spark):
