@@ -16,6 +16,7 @@ from hearthbook.schema import MONTH_PARTITION
 from hearthbook.session import run_side_by_side
 from hearthbook.sources.folders import Folder
 from hearthbook.sources.tables import table_path
+from hearthbook.sources.versions import current_version
 
 VIEWS = {"category_hierarchy": category_hierarchy, "account_balances": account_balances}
 
@@ -59,6 +60,8 @@ def write_ledger(ledger: Ledger, folder: str) -> None:
 
 def save_ledger(ledger: Ledger, target: str) -> Ledger:
     """Store the ledger in ``target`` in place of any earlier copy, and return the stored one."""
+    if current_version(ledger.spark, target):
+        raise ValueError(f"{target} is kept in versions by the weekly intake")
     with Folder(ledger.spark, target).publishing() as staging:
         write_ledger(ledger, staging)
     return Ledger.read(ledger.spark, target)

@@ -1,5 +1,7 @@
 """Checking that a table is small enough to broadcast."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.sources.folders import Folder
@@ -30,6 +32,7 @@ def is_small(rows: DataFrame) -> bool:
     )
 
 
+@lru_cache(maxsize=64)
 def _stored_rows(spark: SparkSession, source) -> int:
     datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
     return datasets.ofRows(spark._jsparkSession, source).count()

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hearthbook.schema import DATE, MONTH_PARTITION, TIMESTAMP, Field, Table
+from hearthbook.schema import DATE, LEDGER_TABLES, MONTH_PARTITION, TIMESTAMP, Field, Table
 from hearthbook.sources.csv import TIMESTAMP_FORMAT, read_csv, write_csv
 from hearthbook.sources.folders import Folder
+from hearthbook.sources.versions import current_version
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
@@ -50,6 +51,8 @@ def stream_table(
     spark: SparkSession, folder: str, table: Table, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files of a declared table as a stream, in their order of arrival."""
+    if table in LEDGER_TABLES and (version := current_version(spark, folder)):
+        raise ValueError(f"a stream can follow only one version of a ledger: {folder}/{version}")
     reader, path = spark.readStream, table_path(folder, table)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

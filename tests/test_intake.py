@@ -11,6 +11,7 @@ from hearthbook.jobs.intake import take_in_week
 from hearthbook.jobs.transaction_store import IdClashError
 from hearthbook.operators.audit import ledger_audit
 from hearthbook.operators.totals import monthly_category_spend
+from hearthbook.sources.tables import stream_table
 from hearthbook.streaming.queries import stream_monthly_spending
 from tests.builders import frame, make_ledger
 from tests.compare import rows_of, run_sql
@@ -92,3 +93,7 @@ def test_the_given_feeds_make_a_sound_ledger_that_streams_can_read(spark, small_
     assert set(rows_of(ledger_audit(ledger), "violations")) == {(0,)}
     totals = monthly_category_spend(ledger.transactions, ledger.categories)
     assert rows_of(stream_monthly_spending(spark, str(tmp_path))) == rows_of(totals)
+    with pytest.raises(ValueError, match="only one version"):
+        stream_table(spark, str(tmp_path), schema.TRANSACTIONS)
+    with pytest.raises(ValueError, match="kept in versions"):
+        queries.ledger_rebuild(spark, small_folder, str(tmp_path))

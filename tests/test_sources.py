@@ -1,5 +1,6 @@
 """File formats, published folders, stored tables and the database."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -135,6 +136,22 @@ def test_database_round_trip_is_exact_and_resumes(spark, awkward_folder, databas
     assert rows_of(extracted) == rows_of(transactions, *DATABASE_SCHEMA.names)
 
 
+def test_rows_that_were_inserted_twice_are_extracted_once(spark, database, tmp_path):
+    twice = frame(spark, schema.TRANSACTIONS, [{}, {"transaction_id": 1}, {}])
+    append_transactions(twice, database)
+    extracted = extract_transactions(spark, database, str(tmp_path))
+    assert rows_of(extracted, "transaction_id") == [(1,), (3,)]
+
+
+def test_an_extract_without_repeated_ids_is_written_without_a_shuffle(spark, database, monkeypatch):
+    def planned(rows, *_):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+    append_transactions(frame(spark, schema.TRANSACTIONS, [{}, {}]), database)
+    monkeypatch.setattr("hearthbook.jobs.database.publish", planned)
+    assert "Exchange" not in extract_transactions(spark, database, "unused")
+
+
 def test_a_single_household_database_reads_as_a_ledger(spark, database):
     rows = frame(spark, schema.TRANSACTIONS, [{"amount": "12.34"}]).drop("household_id", "tags")
     narrow_ids = rows.withColumn("transaction_id", F.col("transaction_id").cast("int"))
@@ -152,6 +169,8 @@ def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark, c
     database = configured_database(spark)
     assert (database.url, database.properties) == ("jdbc:none:", {"password": "made-up"})
     assert "made-up" not in repr(database)
+    configure({f"{SETTINGS_PREFIX}connections": "64"})
+    assert configured_database(spark) == replace(database, connections=64)
 
 
 def test_scratch_paths_lie_in_the_configured_folder(spark):
