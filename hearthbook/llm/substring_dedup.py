@@ -6,9 +6,9 @@ its side is a hash of its name. All tasks therefore build the same grammar witho
 dictionary, and Spark can run all rounds in one stage.
 
 Equal substrings get equal symbols except near their ends. Each symbol carries the range of words
-that it was decided by, and is interior to every window that contains this range. A window's
-longest interior symbol is thus the same wherever the window occurs. Spark counts these symbols
-over the corpus, and the windows around shared ones are verified word by word.
+that it was decided by, and is interior to every window that contains this range. A window has thus
+the same interior symbols wherever it occurs, and takes a long one as its anchor. Spark counts these
+symbols over the corpus, and the windows around shared ones are verified word by word.
 """
 
 from collections.abc import Iterator, Sequence
@@ -68,7 +68,7 @@ class Symbols(NamedTuple):
 
 @dataclass(frozen=True)
 class WordWindows:
-    """Windows of words, sharded by their longest interior symbol."""
+    """Windows of words, sharded by one of their long interior symbols."""
 
     length: int
 
@@ -82,12 +82,21 @@ class WordWindows:
         first_window = np.maximum(symbols.end_read - self.length, 0)
         is_interior = first_window <= symbols.first_read
         new = len(units) + np.flatnonzero(is_interior[len(units) :])
-        # Of equally long symbols, the number prefers the later round and then the later position.
-        merit = ((symbols.end - symbols.start)[new].astype(np.int64) << 32) | new
+        merit = (self._suitability(symbols.joined(new, new)) << 32) | new
         first_words = np.arange(len(units))
         best = _paint(first_words, first_window[new], symbols.first_read[new] + 1, merit)
         return Anchors(best[: len(units) - self.length + 1].astype(np.uint32), symbols.name)
 
+    def _suitability(self, symbols: Symbols) -> np.ndarray:
+        """How good an anchor each symbol is, by nothing but its content.
+
+        A quarter of a window is rarely shared by chance. Of the symbols that long, the one that is
+        interior to the most windows makes the fewest segments.
+        """
+        length = np.minimum(symbols.end - symbols.start, min(self.length // 4, 64))
+        windows = np.minimum(self.length - (symbols.end_read - symbols.first_read), 2**16 - 1)
+        return (length << 24) | (windows << 8) | (symbols.name >> 56).view(np.int64)
+
     def excerpts(self, text: bytes, starts: Sequence[int], ends: Sequence[int]) -> list[bytes]:
         words = text.split()
         return [b" ".join(words[start:end]) for start, end in zip(starts, ends)]
