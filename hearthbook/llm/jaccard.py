@@ -28,7 +28,7 @@ from hearthbook.llm.parity import Similarity, Sketches, Tile
 from hearthbook.llm.rows import boxed, document_key, text_bytes, unambiguous, unboxed
 from hearthbook.llm.tasks import Columns, map_chunks, map_groups
 from hearthbook.llm.workspace import Save, workspace
-from hearthbook.plans.joins import lookup_join
+from hearthbook.plans.joins import lookup_join, salted_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.ranking import first_per_group
 
@@ -151,7 +151,7 @@ class _SketchJoin:
         self.sets = save(self._distinct_sets())
 
         undecided = self.sets.where("shares_a_block").select("key", "set_no")
-        fetched = lookup_join(texts, undecided, ["key"], spread_by=None).select("set_no", "data")
+        fetched = salted_join(texts, undecided, ["key"], spread_by=None).select("set_no", "data")
         once = fetched.dropDuplicates(["set_no"])
         shingle = partial(_shingle, similarity)
         self._shingles = save(map_chunks(once, shingle, "set_no bigint, data binary"))
@@ -245,7 +245,7 @@ class _SketchJoin:
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "block")))
         rarest = F.slice(by_rarity, 1, F.greatest(F.size(by_rarity) - F.col("spare"), F.lit(0)))
         kept = (
-            lookup_join(blocks, shared, ["block"], spread_by="set_no")
+            salted_join(blocks, shared, ["block"], spread_by="set_no")
             .groupBy(*sketch)
             .agg(rarest.alias("rarest"))
         )
