@@ -1,12 +1,15 @@
 """Many short sequences in one flat array, so that a task can treat them all in one NumPy call."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
+# Work that needs many bytes for each value takes a very long row so many values at a time.
+STRETCH = 2**19
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -107,6 +110,12 @@ def slices(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragge
     return Ragged(values[ranges(starts, lengths)], bounds_of(lengths))
 
 
+def stretches(size: int, window: int = 1) -> Iterator[slice]:
+    """Bounded slices of ``size`` values. Any ``window`` consecutive ones lie whole in just one."""
+    for first in range(0, max(size - window + 1, 1), STRETCH):
+        yield slice(first, first + STRETCH + window - 1)
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value is the first or differs from the one before."""
     changed = np.ones(len(values), bool)

@@ -8,14 +8,14 @@ least out of place.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.llm.arrays import Ragged, bounds_of, counted
+from hearthbook.llm.arrays import Ragged, bounds_of, changes, counted, stretches
 from hearthbook.llm.rows import boxed, text_bytes, unambiguous, with_result
 from hearthbook.llm.tasks import Columns, map_chunks, text_function
 from hearthbook.llm.text import CHARACTER_BITS, SPACE, code_points, folded
@@ -85,17 +85,35 @@ def _count_by_language(chunk: pa.RecordBatch) -> Columns:
 def _count_ngrams(data: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Group, packed n-gram and count, in ascending order, for texts that belong to ``groups``."""
     texts = code_points(Ragged.from_arrow(data))
-    characters = np.insert(folded(texts.values, "LM"), texts.bounds, SPACE).astype(np.int64)
-    in_word = characters != SPACE
-    ones = np.repeat(groups.astype(np.int64) << _GRAM_BITS, texts.lengths + 1)
-    ones |= characters[:-1] << _SHIFTS[0]
-    twos = ones | (characters[1:] << _SHIFTS[1])
-    threes = twos[:-1] | characters[2:]
-    found = [ones[in_word[:-1]], twos[in_word[:-1] | in_word[1:]], threes[in_word[1:-1]]]
-    keys, uses = counted(np.concatenate(found))
+    spaces = np.append(texts.bounds, texts.bounds[-1])
+    characters = np.insert(folded(texts.values, "LM"), spaces, SPACE)
+    owners = np.repeat(groups.astype(np.int16), texts.lengths + 1)
+    counts = (
+        counted(_packed_ngrams(characters[part], owners[part]))
+        for part in stretches(len(characters), window=len(_SHIFTS))
+    )
+    keys, uses = reduce(_added_counts, counts)
     return keys >> _GRAM_BITS, keys & (2**_GRAM_BITS - 1), uses
 
 
+def _packed_ngrams(characters: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The n-grams that begin before the last two characters, each under its owner's number."""
+    in_word, wide = characters != SPACE, characters.astype(np.int64)
+    ones = owners[: len(wide) - 2].astype(np.int64) << _GRAM_BITS
+    ones |= wide[:-2] << _SHIFTS[0]
+    twos = ones | (wide[1:-1] << _SHIFTS[1])
+    threes = twos | wide[2:]
+    first, second = in_word[:-2], in_word[1:-1]
+    return np.concatenate([ones[first], twos[first | second], threes[second]])
+
+
+def _added_counts(*counts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys, uses = map(np.concatenate, zip(*counts))
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(changes(keys[order]))
+    return keys[order[firsts]], np.add.reduceat(uses[order], firsts)
+
+
 def _classify(
     languages: list[str], size: int, known: np.ndarray, ranks: np.ndarray, chunk: pa.RecordBatch
 ) -> Columns:

@@ -6,7 +6,7 @@ from functools import cache
 import numpy as np
 import xxhash
 
-from hearthbook.llm.arrays import Ragged, Runs, bounds_of, runs
+from hearthbook.llm.arrays import Ragged, Runs, bounds_of, runs, stretches
 
 SPACE = ord(" ")
 
@@ -47,7 +47,10 @@ def folded(characters: np.ndarray, kinds: str) -> np.ndarray:
 
     Kinds are Unicode's major categories: L for letters, M for marks and N for numbers.
     """
-    return _folding_table(kinds).take(characters, mode="clip")
+    result = np.empty(len(characters), np.uint32)
+    for part in stretches(len(characters)):
+        _folding_table(kinds).take(characters[part], mode="clip", out=result[part])
+    return result
 
 
 def mix(values: np.ndarray) -> np.ndarray:

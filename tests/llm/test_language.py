@@ -7,6 +7,7 @@ import regex
 from pyspark.sql import functions as F
 
 from hearthbook.llm import queries
+from hearthbook.llm.arrays import STRETCH
 from hearthbook.llm.language import identify_language, learn_profiles
 from hearthbook.sources.tables import literal_frame
 from tests.llm.corpus import SYLLABLES, frame, odd_documents, prose
@@ -59,6 +60,13 @@ def test_every_row_gets_the_language_at_the_least_distance(spark, profiles):
         assert row.data == row["a.b"] == "given"
 
 
+def test_ngrams_across_the_parts_of_a_very_long_text_count_once(spark):
+    texts = [" " * (STRETCH - shift) + "abcd efgh" + "." * STRETCH + "ef" for shift in range(7)]
+    labelled = literal_frame(spark, [(text, str(n)) for n, text in enumerate(texts)], LABELLED)
+    learned = learn_profiles(labelled, SIZE).ngrams
+    assert list(learned.values()) == [profile(["abcd efgh ef"])] * len(texts)
+
+
 def test_equally_near_languages_are_decided_alphabetically(spark):
     twins = learn_profiles(literal_frame(spark, [("kato", "b"), ("kato", "a")], LABELLED))
     row = identify_language(frame(spark, [(1, "Kato!")]), twins).first()
