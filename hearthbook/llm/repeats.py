@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.llm.arrays import Ragged, changes, heads, rows_at, runs
+from hearthbook.llm.arrays import Ragged, changes, heads, rows_at, runs, stretches
 from hearthbook.llm.rows import boxed, digest, document_key, text_bytes
 from hearthbook.llm.tasks import Columns, map_chunks, map_groups
 from hearthbook.llm.text import gram_hashes
@@ -173,10 +173,18 @@ def _cut(
     n_windows = np.maximum(units.lengths - method.length + 1, 0)
     if not n_windows.any():
         return [], [], [], [], []
-    choices, names = choose(units.values)
-    is_window = heads(units.lengths, n_windows)[: len(choices)]
-    moves = np.flatnonzero(is_window & (changes(choices) | changes(is_window)))
-    row, anchor = rows_at(units.bounds, moves), names[choices[moves]].view(np.int64)
+    opens_window = heads(units.lengths, n_windows)
+
+    def moves_in(part: slice) -> tuple[np.ndarray, np.ndarray]:
+        # An anchor that spans two parts counts twice, which only gets its segment verified.
+        choices, names = choose(units.values[part])
+        is_window = opens_window[part][: len(choices)]
+        at = np.flatnonzero(is_window & (changes(choices) | changes(is_window)))
+        return part.start + at, names[choices[at]].view(np.int64)
+
+    parts = stretches(len(units.values), method.length)
+    moves, anchor = map(np.concatenate, zip(*map(moves_in, parts)))
+    row = rows_at(units.bounds, moves)
     start = moves - units.bounds[row]
 
     firsts = np.flatnonzero(changes(row) | changes(anchor) | changes(start // _PERIODIC_WINDOWS))

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from hearthbook.catalog import plain_sql
 from hearthbook.llm import queries
+from hearthbook.llm.arrays import STRETCH
 from hearthbook.llm.substring_dedup import WordWindows, recompress, remove_repeated_words
 from hearthbook.llm.suffix_dedup import (
     ByteWindows,
@@ -151,3 +152,12 @@ def test_the_word_query_equals_its_plain_sql(spark, small_folder):
     database.read_parquet(f"{small_folder}/documents.parquet").create_view("documents")
     expected = database.sql(plain_sql(queries.substring_dedup)).fetchall()
     assert bag(queries.substring_dedup(spark, small_folder).collect()) == bag(expected)
+
+
+@pytest.mark.parametrize("remove, gap", [(remove_repeated_bytes, ""), (remove_repeated_words, " ")])
+def test_a_repeat_across_the_parts_of_a_very_long_text_is_found(spark, remove, gap):
+    units = list(np.random.default_rng(1).bytes(STRETCH + 100).hex())
+    start, end = STRETCH - 1, STRETCH + 35
+    documents = [(1, gap.join(units)), (2, gap.join(units[start:end]))]
+    found = remove(frame(spark, documents), 36).select("doc_id", "removed_spans").collect()
+    assert sorted(found) == [(1, [(start, end)]), (2, [(0, 36)])]
