@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint
+from hearthbook.plans.sizes import is_small
+from hearthbook.plans.skew import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -49,12 +51,13 @@ def climb(links: DataFrame, label: str | None = None) -> Ascent:
                 F.concat("above.path", "path").alias("path"),
             )
         )
-        arrived, under_way = advanced.agg(F.count_if(at_root), F.count_if(~at_root)).first()
-        if arrived:
+        longest_arrived = F.max(F.when(at_root, F.col("length")))
+        longest, under_way = advanced.agg(longest_arrived, F.count_if(~at_root)).first()
+        if longest:
             hops.append(pending.select("node", "ancestor"))
             rooted, pending = rooted.unionByName(advanced.where(at_root)), advanced.where(~at_root)
-        # A deeper rooted node would have had an ancestor that arrived in this step.
-        if not arrived or not under_way:
+        # A deeper rooted node would have an ancestor that needed this step's whole reach.
+        if longest != 2 ** len(hops) or not under_way:
             return Ascent(rooted.select("node", (F.col("length") - 1).alias("level"), "path"), hops)
 
 
@@ -128,4 +131,8 @@ def _with_ancestor_state(nodes: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``above``, the state of each node's ancestor; nodes without one drop out."""
     progress = F.struct(*(name for name in states.columns if name != "node"))
     ancestors = states.select(F.col("node").alias("ancestor"), progress.alias("above"))
+    if is_small(nodes):
+        # Few nodes are still under way after the first steps; the finished ones then stay in place.
+        joined = F.broadcast(nodes).join(ancestors, "ancestor")
+        return joined.coalesce(shuffle_partitions(nodes.sparkSession))
     return lookup_join(nodes, ancestors, ["ancestor"], spread_by="node")
