@@ -3,7 +3,8 @@
 Trust flows from allowed hosts along links as personalised PageRank (Gyöngyi, Garcia-Molina and
 Pedersen, 2004). Distrust flows from blocked hosts against the links, since a host answers for what
 it links to and not for who links to it. Everything is DataFrame operations. Pages are reduced to
-hosts and host pairs before any shuffle, and joins salt the hosts that are too large for one task.
+hosts and host pairs before any shuffle. The graph is stored once as lists of host numbers, so a
+step joins about one row per host and not one per link. The lists of a hub are cut up and salted.
 """
 
 from collections.abc import Sequence
@@ -25,6 +26,9 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# One row of the stored graph lists about so many neighbours at most.
+_LIST_LENGTH = 2**10
+
 
 class Rule(NamedTuple):
     """A verdict on the URLs of a host and its subdomains whose path starts with ``path``."""
@@ -103,28 +107,66 @@ def propagate(
     Both kinds travel in one table, so a step is one join and one aggregation.
     """
     with workspace(links.sparkSession) as save:
-        directions = F.stack(F.lit(2), F.lit(1), "source", "target", F.lit(-1), "target", "source")
-        edges = save(links.select(directions).toDF("direction", "host", "next"))
-        node = ["direction", "host"]
-        edges = save(lookup_join(edges, edges.groupBy(*node).count(), node, spread_by="next"))
+        links = save(links)
+        hosts = save(_numbered_hosts(links, seeds))
+        neighbours = save(_neighbour_lists(links, hosts))
 
-        weights = seeds.select("host", F.stack(F.lit(2), F.lit(1), "trust", F.lit(-1), "distrust"))
         gain = F.col("gain")
-        arrivals = [save(weights.toDF("host", "direction", "gain").where(gain > 0))]
+        weights = hosts.select(F.stack(F.lit(2), "forward", "trust", "backward", "distrust"))
+        arrivals = [save(weights.toDF("node", "gain").where(gain > 0))]
         for _ in range(propagation.max_steps):
             if arrivals[-1].where(gain >= propagation.tolerance).isEmpty():
                 break
-            passed = lookup_join(edges, arrivals[-1], node, spread_by="next")
-            gained = propagation.damping * F.sum(gain / F.col("count"))
-            by_receiver = passed.groupBy(F.col("next").alias("host"), "direction")
-            arrivals.append(save(by_receiver.agg(gained.alias("gain"))))
+            arrivals.append(save(_passed_on(arrivals[-1], neighbours, propagation.damping)))
 
-        def score(direction: int) -> Column:
+        def score(parity: int) -> Column:
             # Rounding keeps the order of additions from deciding a tie.
-            return F.round(F.sum(F.when(F.col("direction") == direction, gain).otherwise(0)), 9)
+            return F.round(F.sum(F.when(F.col("node") % 2 == parity, gain).otherwise(0)), 9)
+
+        by_host = reduce(DataFrame.union, arrivals).groupBy(F.col("node") - F.col("node") % 2)
+        scores = by_host.agg(score(0), score(1)).toDF("forward", "trust", "distrust")
+        named = lookup_join(scores, hosts.select("forward", "host"), ["forward"], spread_by=None)
+        return checkpoint(named.select("host", "trust", "distrust"))
+
+
+def _numbered_hosts(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each host's seed weights, link counts and two nodes: ``forward`` even, ``backward`` odd."""
+    ends = links.select(F.posexplode(F.array("source", "target")).alias("end", "host"))
+    return (
+        ends.unionByName(seeds, allowMissingColumns=True)
+        .groupBy("host")
+        .agg(
+            F.sum("trust").alias("trust"),
+            F.sum("distrust").alias("distrust"),
+            F.count_if(F.col("end") == 0).alias("links_out"),
+            F.count_if(F.col("end") == 1).alias("links_in"),
+        )
+        .withColumn("forward", 2 * F.monotonically_increasing_id())
+        .withColumn("backward", F.col("forward") + 1)
+    )
+
 
-        hosts = reduce(DataFrame.union, arrivals).groupBy("host")
-        return checkpoint(hosts.agg(score(1).alias("trust"), score(-1).alias("distrust")))
+def _neighbour_lists(links: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``degree`` and ``receivers``, which a hub has in several pieces."""
+    described = links
+    for end, other, degree in ("source", "target", "links_out"), ("target", "source", "links_in"):
+        nodes = F.struct("forward", "backward", F.col(degree).alias("degree"))
+        known = hosts.select(F.col("host").alias(end), nodes.alias(f"at_{end}"))
+        described = lookup_join(described, known, [end], spread_by=other, census=links)
+    along = "at_source.forward", "at_source.degree", "at_target.forward"
+    against = "at_target.backward", "at_target.degree", "at_source.backward"
+    edges = described.select(F.stack(F.lit(2), *along, *against)).toDF("node", "degree", "receiver")
+    piece = F.pmod(F.xxhash64("receiver"), F.ceil(F.col("degree") / _LIST_LENGTH)).alias("piece")
+    return edges.groupBy("node", "degree", piece).agg(F.collect_list("receiver").alias("receivers"))
+
+
+def _passed_on(gains: DataFrame, neighbours: DataFrame, damping: float) -> DataFrame:
+    """What each ``node`` receives as its ``gain`` when the given gains travel one link further."""
+    one_row_per_link = neighbours.select("node", F.explode("receivers"))
+    senders = lookup_join(neighbours, gains, ["node"], spread_by="piece", census=one_row_per_link)
+    share = damping * F.col("gain") / F.col("degree")
+    shares = senders.select(F.explode("receivers").alias("node"), share.alias("gain"))
+    return shares.groupBy("node").agg(F.sum("gain").alias("gain"))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

@@ -100,6 +100,15 @@ def test_scores_solve_the_pagerank_equations_also_with_salted_hubs(spark, crowde
         assert found[:, column] == pytest.approx(exact, abs=2e-4)
 
 
+def test_a_hub_whose_links_fill_several_lists_shares_its_weight_evenly(spark, crowded):
+    size = 5_000
+    links = spark.range(1, size + 1).select(F.col("id").alias("source"), F.lit(0).alias("target"))
+    seeds = literal_frame(spark, [(0, 0.0, 1.0)], "host long, trust double, distrust double")
+    scores = propagate(links, seeds, Propagation(damping=0.5))
+    expected = [(0, 0.0, 1.0), *[(host, 0.0, 0.5 / size) for host in range(1, size + 1)]]
+    assert bag(scores.collect()) == bag(expected)
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(literal_frame(spark, [], PAGES), []).collect() == []
 
