@@ -11,7 +11,7 @@ part is broadcast and the documents are read once for it. With one part, nothing
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.llm.arrays import Ragged, bounds_of, changes, heads, ranges, rows_at
+from hearthbook.llm.arrays import Ragged, bounds_of, changes, heads, ranges, rows_at, stretches
 from hearthbook.llm.rows import boxed, document_key, text_bytes, unambiguous, unboxed
 from hearthbook.llm.tasks import Columns, text_function
 from hearthbook.llm.text import SPACE, code_points, folded, gram_hashes
@@ -146,13 +146,15 @@ class GramIndex:
         # With this gap no passage spans two documents, and no band has its end in two.
         normal, origins = _normalized(characters, _BETWEEN_DOCUMENTS, gap=self._band_width)
         best = {}
-        for hits in self._hits_by_band(normal.values):
-            self._verify(normal, *self._candidates(hits), best)
+        for part in stretches(len(normal.values), self._rule.passage + self._overlap):
+            for hits in self._hits_by_band(normal.values[part], part.start):
+                self._verify(normal, *self._candidates(hits), best)
 
         matches = [[] for _ in range(len(texts))]
+        kept_places = cache(lambda row: np.flatnonzero(origins[row]))
         for (row, item), result in best.items():
             edits, end = divmod(int(result), 2**32)
-            places, last = np.flatnonzero(origins[row]), end - 1 - normal.bounds[row]
+            places, last = kept_places(row), end - 1 - normal.bounds[row]
             first, last = places.take([last + 1 - self._passage[item], last], mode="clip").tolist()
             matches[row].append((self._item_ids[item], first, last + 1, edits))
         return matches
@@ -214,7 +216,7 @@ class GramIndex:
         could_win = hope[order] < np.array(reached, np.int64)[np.cumsum(leads) - 1]
         align(order[~leads & could_win])
 
-    def _hits_by_band(self, text: np.ndarray) -> Iterator[np.ndarray]:
+    def _hits_by_band(self, text: np.ndarray, origin: int) -> Iterator[np.ndarray]:
         """Sorted ``band << 32 | item position`` of the shared q-grams of overlapping stretches."""
         buckets = self._buckets(text)
         firsts = self._bucket_bounds[buckets]
@@ -225,7 +227,7 @@ class GramIndex:
         for first, end in zip(cuts, [*cuts[1:], len(shared)]):
             stretch = slice(first, end + self._rule.passage + self._overlap)
             in_item = self._positions[ranges(firsts[stretch], counts[stretch])]
-            diagonal = np.repeat(shared[stretch], counts[stretch]) - in_item
+            diagonal = np.repeat(origin + shared[stretch], counts[stretch]) - in_item
             hits = (diagonal >> self._band_bits << 32) | in_item
             in_previous_band = (diagonal & (2**self._band_bits - 1)) < self._overlap
             hits = np.append(hits, hits.compress(in_previous_band) - 2**32)
@@ -259,18 +261,23 @@ class GramIndex:
 def _normalized(texts: Ragged, separator: int, gap: int) -> tuple[Ragged, Ragged]:
     """The texts as they are compared, each followed by a gap, and which characters they kept."""
     characters = folded(texts.values, "LMN")
-    in_word = characters != SPACE
+    kept, bounds = _single_spaced(characters != SPACE, texts.bounds)
+    characters = np.concatenate([characters[p].compress(kept[p]) for p in stretches(len(kept))])
+    spaced = np.insert(characters, np.repeat(bounds[1:], gap), separator)
+    return Ragged(spaced, bounds_of(np.diff(bounds) + gap)), Ragged(kept, texts.bounds)
+
+
+def _single_spaced(in_word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which characters are words or the first between two words, and the rows' bounds in those."""
     after_word = np.append(False, in_word)
-    after_word[texts.bounds] = False
+    after_word[bounds] = False
     kept = in_word | after_word[:-1]
     places = np.flatnonzero(kept)
-    bounds = np.searchsorted(places, texts.bounds)
-    lasts = places[bounds[1:][np.diff(bounds) > 0] - 1]
+    kept_bounds = np.searchsorted(places, bounds)
+    lasts = places[kept_bounds[1:][np.diff(kept_bounds) > 0] - 1]
     trailing = lasts[~in_word[lasts]]
     kept[trailing] = False
-    bounds -= np.searchsorted(trailing, texts.bounds)
-    spaced = np.insert(characters.compress(kept), np.repeat(bounds[1:], gap), separator)
-    return Ragged(spaced, bounds_of(np.diff(bounds) + gap)), Ragged(kept, texts.bounds)
+    return kept, kept_bounds - np.searchsorted(trailing, bounds)
 
 
 def _union_of_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearthbook.llm import decontamination, queries
+from hearthbook.llm import arrays, decontamination, queries
 from hearthbook.llm.arrays import Ragged
 from hearthbook.llm.decontamination import (
     GramIndex,
@@ -73,9 +73,10 @@ def test_tiny_neighbouring_texts_each_get_their_match():
     assert_finds_exactly(["kato nami"] * 9, ["kato nami"], MatchRule(min_length=7))
 
 
-@pytest.mark.parametrize("max_hits", [2**19, 40])
-def test_edits_count_up_to_the_budget_however_the_hits_are_cut(monkeypatch, max_hits):
+@pytest.mark.parametrize("max_hits, stretch", [(2**19, 2**19), (40, 2**19), (2**19, 7)])
+def test_edits_count_up_to_the_budget_however_the_hits_are_cut(monkeypatch, max_hits, stretch):
     monkeypatch.setattr(decontamination, "_MAX_HITS", max_hits)
+    monkeypatch.setattr(arrays, "STRETCH", stretch)
     items = [prose(1, 30)[:90], prose(2, 30)[:45]]
     texts = [f"{prose(9, n)} {mistyped(items[n % 2], n, n // 4)} {prose(8, 3)}" for n in range(60)]
     assert_finds_exactly([*texts, items[0][:45], items[0][45:]], items, MatchRule())
