@@ -11,6 +11,8 @@ threshold are aligned. Documents are read once and never shuffled.
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
+from functools import lru_cache
+from itertools import takewhile
 from math import ceil
 from typing import NamedTuple
 
@@ -78,6 +80,10 @@ def patience_alignment(
     return sorted(pairs)
 
 
+# The same notice stands word for word in very many documents.
+_remembered_alignment = lru_cache(maxsize=2**9)(patience_alignment)
+
+
 def _unique_words(words: Sequence[Hashable], within: range) -> dict[Hashable, int]:
     uses = Counter(words[within.start : within.stop])
     return {words[at]: at for at in within if uses[words[at]] == 1}
@@ -99,16 +105,19 @@ def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _equal_ends(
     text: Sequence[Hashable], here: range, template: Sequence[Hashable], there: range
 ) -> list[tuple[int, int]]:
-    """Where no word is unique: the first or else the last words of a gap, if they are equal."""
-    ends = [(here[0], there[0]), (here[-1], there[-1])]
-    return [(at, wanted) for at, wanted in ends if text[at] == template[wanted]][:1]
+    """Where no word is unique: the equal words with which a gap begins, or else ends."""
+
+    def while_equal(pairs: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
+        return sorted(takewhile(lambda pair: text[pair[0]] == template[pair[1]], pairs))
+
+    return while_equal(zip(here, there)) or while_equal(zip(reversed(here), reversed(there)))
 
 
 class _Pattern:
     """A template as numbers of the scanner's vocabulary."""
 
     def __init__(self, template: Template, words: np.ndarray, keys: np.ndarray, coverage: float):
-        self.template, self.words, self.keys = template, words.tolist(), set(keys.tolist())
+        self.template, self.words, self.keys = template, tuple(words.tolist()), set(keys.tolist())
         if template.category not in CATEGORIES or not self.words or self.keys - set(self.words):
             raise ValueError(f"{template.license} needs a known category and its key words")
         self.uses = np.bincount(words, minlength=words.max() + 2)
@@ -136,7 +145,9 @@ class _Pattern:
             openings = np.flatnonzero(words[region.start : region.stop] == self.words[0])
             windows += [region[at : at + len(self.words)] for at in openings]
         for window in (window for window in windows if len(window) >= self.needed):
-            pairs = patience_alignment(words[window.start : window.stop].tolist(), self.words)
+            is_short = len(window) <= 2 * len(self.words)
+            align = _remembered_alignment if is_short else patience_alignment
+            pairs = align(tuple(words[window.start : window.stop].tolist()), self.words)
             if len(pairs) >= self.needed and self.keys <= {self.words[at] for _, at in pairs}:
                 yield [window[at] for at, _ in pairs]
 

@@ -35,6 +35,11 @@ def test_an_alignment_pairs_equal_words_in_order_and_a_copy_wholly(text, templat
     assert len(patience_alignment(text, text)) == len(text)
 
 
+def test_a_text_without_unique_words_is_aligned_by_its_beginning_or_its_end():
+    assert patience_alignment("abc" * 1_000, "abc") == [(0, 0), (1, 1), (2, 2)]
+    assert patience_alignment("xabcabc", "abc") == [(4, 0), (5, 1), (6, 2)]
+
+
 @given(*[st.lists(st.integers(0, 30), unique=True)] * 2)
 def test_on_unique_words_it_is_a_longest_common_subsequence(text, template):
     assert len(patience_alignment(text, template)) == longest_common_subsequence(text, template)
