@@ -13,12 +13,12 @@ import uuid
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from hearthbook.plans.joins import drop_keys, keep_keys
-from hearthbook.plans.ranking import first_per_group
+from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.sizes import is_small
 from hearthbook.sources.folders import Folder
 from hearthbook.sources.ranges import Part, parts_holding, write_parts
@@ -64,7 +64,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what the returned DataFrame holds."""
-        return self._resolved(*self._live_parts(), keys=None)
+        return self._resolved(*self._live_parts())
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that match a row of ``keys``.
@@ -77,7 +77,9 @@ class StoredTable:
         if self.key[0] in keys.columns:
             wanted = set(parts_holding(base + upserts, keys, self.key[0]))
             base, upserts = ([p for p in parts if p in wanted] for parts in (base, upserts))
-        return self._resolved(base, upserts, keys)
+        if not upserts:
+            return keep_keys(self._scan(base, self.schema), keys)
+        return self._latest(keep_keys(self._versions(base + upserts), keys))
 
     def rows_written(self, label: str) -> DataFrame:
         """The rows that one write brought."""
@@ -103,7 +105,7 @@ class StoredTable:
         base, upserts = self._live_parts()
         touched = parts_holding(base, self._scan(upserts, self.schema), self.key[0])
         untouched = sorted(set(base) - set(touched))
-        self._commit(_SNAPSHOT, self._resolved(touched, upserts, keys=None), label, untouched)
+        self._commit(_SNAPSHOT, self._resolved(touched, upserts), label, untouched)
 
     def _commit(self, kind: str, rows: DataFrame, label: str, kept: Sequence[Part] = ()) -> None:
         if not _LABEL.fullmatch(label):
@@ -115,11 +117,15 @@ class StoredTable:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         if kind == _UPSERT:
             columns += [F.lit(len(labels)).alias("_sequence"), F.col("_removed")]
+        rows = rows.select(columns)
+        if kind == _UPSERT and not is_small(rows):
+            # An upsert is mostly far smaller than the tables it was looked up in.
+            rows = checkpoint(rows)
         if kind != _SNAPSHOT and is_small(rows):
-            in_key_order = rows.select(columns).sortWithinPartitions(*self.key)
+            in_key_order = rows.sortWithinPartitions(*self.key)
             in_key_order.write.parquet(f"{self._folder.path}/{commit.folder}")
         else:
-            parts = write_parts(rows.select(columns), self._folder.path, commit.folder, self.key)
+            parts = write_parts(rows, self._folder.path, commit.folder, self.key)
             self._folder.write(f"{commit.folder}/{_PARTS}", json.dumps([*kept, *parts]).encode())
         self._folder.touch(f"{_MARKERS}/{'.'.join(commit)}")
 
@@ -147,19 +153,22 @@ class StoredTable:
                 parts.append(Part(commit.folder))
         return parts
 
-    def _resolved(
-        self, parts: list[Part], upserts: list[Part], keys: DataFrame | None
-    ) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else keep_keys(rows, keys)
-
-        base = wanted(self._scan(parts, self.schema))
+    def _resolved(self, parts: list[Part], upserts: list[Part]) -> DataFrame:
+        """The rows of ``parts`` with the upserts applied. Only the upserts' rows are ranked."""
+        base = self._scan(parts, self.schema)
         if not upserts:
             return base
-        versions = wanted(self._scan(upserts, StructType([*self.schema, *_VERSION_FIELDS])))
-        latest = first_per_group(versions, self.key, [F.desc("_sequence")])
-        untouched = drop_keys(base, versions.select(self.key))
-        return untouched.unionByName(latest.where(~F.col("_removed")).select(self.schema.names))
+        versions = self._versions(upserts)
+        return drop_keys(base, versions.select(self.key)).unionByName(self._latest(versions))
+
+    def _versions(self, parts: list[Part]) -> DataFrame:
+        """The rows with their version fields, which are null in snapshots and appends."""
+        return self._scan(parts, StructType([*self.schema, *_VERSION_FIELDS]))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(self.key).orderBy(F.desc_nulls_last("_sequence"))
+        latest = versions.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1")
+        return latest.where(~F.col("_removed").eqNullSafe(True)).select(self.schema.names)
 
     def _scan(self, parts: list[Part], schema: StructType) -> DataFrame:
         if not parts:
