@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.plans.lineage import checkpoint
+from hearthbook.plans.lineage import columnar_checkpoint
 
 MAX_ITERATIONS = 20
 REGULARIZATION = 0.01
@@ -20,7 +20,7 @@ def fit_and_score(cases: DataFrame, features: Sequence[str], score: str) -> Data
     The score is the probability of a true label. Without examples of both labels, every case gets
     the smoothed share of true ones.
     """
-    cases, label = checkpoint(cases), F.col("label")
+    cases, label = columnar_checkpoint(cases), F.col("label")
     examples, positives = cases.agg(F.count(label), F.count_if(label)).first()
     unlabelled = cases.where(label.isNull())
     if positives in (0, examples):

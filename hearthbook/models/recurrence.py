@@ -18,7 +18,7 @@ from hearthbook.functions.transactions import is_debit
 from hearthbook.ledger import Ledger
 from hearthbook.models.logistic import fit_and_score
 from hearthbook.plans.joins import lookup_join
-from hearthbook.plans.lineage import checkpoint
+from hearthbook.plans.lineage import checkpoint, columnar_checkpoint
 
 WORDING_FEATURES = 256
 
@@ -31,7 +31,7 @@ def recurring_prediction(ledger: Ledger, cutoff: date) -> DataFrame:
     Only flags from before ``cutoff`` are learned from; ``is_recurring`` is just passed through.
     """
     name = F.coalesce(bare_name("merchant"), F.lit(""))
-    debits = checkpoint(
+    debits = columnar_checkpoint(
         ledger.transactions.where(is_debit()).select(
             "transaction_id",
             "household_id",

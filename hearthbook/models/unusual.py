@@ -16,7 +16,7 @@ from hearthbook.functions.dates import day_of_week
 from hearthbook.functions.names import bare_name
 from hearthbook.ledger import Ledger
 from hearthbook.plans.joins import lookup_join
-from hearthbook.plans.lineage import checkpoint
+from hearthbook.plans.lineage import checkpoint, columnar_checkpoint
 
 ASPECTS = ("merchant", "account", "timing", "amount")
 
@@ -45,7 +45,7 @@ def unusual_behaviour_scores(ledger: Ledger, threshold: float = DEFAULT_THRESHOL
 
     ``is_unusual`` holds from ``threshold`` on, and ``main_reason`` then names the largest surprise.
     """
-    rows = checkpoint(
+    rows = columnar_checkpoint(
         ledger.transactions.select(
             "transaction_id",
             "household_id",

@@ -15,12 +15,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def columnar_checkpoint(rows: DataFrame) -> DataFrame:
+    """A ``checkpoint`` in Parquet, for large rows of which each later pass reads a few columns."""
+    spark = rows.sparkSession
+    shared = Folder(spark, shared_folder(spark))
+    return _through_parquet(rows, f"{shared.path}/{shared.until_exit('checkpoints')}/rows")
+
+
 @contextmanager
 def spilled(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Hold ``rows`` as Parquet for a block: for wide rows of which later steps read only parts."""
     spark = rows.sparkSession
     shared = Folder(spark, shared_folder(spark))
     with shared.temporary("spills") as name:
-        path = f"{shared.path}/{name}/rows"
-        rows.write.partitionBy(list(partition_by)).parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+        yield _through_parquet(rows, f"{shared.path}/{name}/rows", *partition_by)
+
+
+def _through_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(list(partition_by)).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

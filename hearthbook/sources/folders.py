@@ -66,6 +66,13 @@ class Folder:
         finally:
             self._files.delete(self._at(name), True)
 
+    def until_exit(self, parent: str) -> str:
+        """Make a new folder under ``parent`` that goes when the application ends; give its name."""
+        name = f"{parent}/{uuid.uuid4().hex}"
+        self.create(name)
+        self._files.deleteOnExit(self._at(name))
+        return name
+
     @contextmanager
     def publishing(self) -> Iterator[str]:
         """Yield a staging path whose entries replace their namesakes here when the block ends.

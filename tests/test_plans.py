@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.plans import running
 from hearthbook.plans.forest import climb, find_cycles, subtree_sums
+from hearthbook.plans.lineage import columnar_checkpoint
 from hearthbook.plans.ranking import assign_ids, top_per_group
 from hearthbook.plans.running import Span, running_count, running_min, running_sum, with_running
 from hearthbook.sources.tables import literal_frame
@@ -50,6 +51,19 @@ def test_climb_and_subtree_sums_handle_any_depth(spark, tangle):
     assert_same_rows(rows_of(subtree_sums(ones, ascent, [], ["size"])), sizes.items())
 
 
+@pytest.mark.parametrize("length", [1, 2, 3, 4, 5])
+def test_climb_stops_beside_a_loop_only_when_the_deepest_node_has_arrived(spark, length):
+    parents = {0: None, 100: 100} | {node: node - 1 for node in range(1, length)}
+    rooted = climb(links_of(spark, parents)).rooted
+    assert rows_of(rooted, "node", "level") == [(node, node) for node in range(length)]
+
+
+def test_a_columnar_checkpoint_is_read_by_column(spark):
+    saved = columnar_checkpoint(spark.range(3).withColumn("wide", F.lit("text"))).select("id")
+    assert "ReadSchema: struct<id:bigint>" in saved._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(saved) == [(0,), (1,), (2,)]
+
+
 def test_find_cycles_handles_long_loops_and_tails(spark, tangle):
     expected = []
     for node in tangle:
