@@ -39,7 +39,7 @@ _SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
 _PUNCTUATION = b".,"
 
 # A text with the spots at which cutting into words could change a tokenizer's ids.
-_PROBE = "One, two. It's  3.5 km,x.y\n\nÉté \t of the (a.b), New York...  end\nline \n"
+_PROBE = "One, two. It's  3.5 km,x.y\n\nÉté \t of the (a.b), mp3 New York...  end\nline \n"
 
 
 @dataclass(frozen=True)
@@ -167,7 +167,7 @@ def _word_encoder(definition: str, dtype: np.dtype) -> WordEncoder:
 
 
 def _word_cuts(texts: Ragged) -> np.ndarray:
-    """The text bounds, the last blank before each word, and punctuation that follows a to z."""
+    """The text bounds, the last blank before each word, and punctuation or digits after a to z."""
     earlier, later = texts.values[:-1], texts.values[1:]
     opens_word = ((earlier == SPACE) | (earlier == ord("\n"))) & (later > SPACE)
     for lead in _SPACE_LEAD_BYTES:
@@ -175,7 +175,9 @@ def _word_cuts(texts: Ragged) -> np.ndarray:
     after_letter = (earlier >= ord("a")) & (earlier <= ord("z"))
     cuts = np.zeros(len(texts.values) + 1, bool)
     cuts[: len(earlier)] = opens_word
+    ends_letters = (later >= ord("0")) & (later <= ord("9"))
     for mark in _PUNCTUATION:
-        cuts[1:-1] |= after_letter & (later == mark)
+        ends_letters |= later == mark
+    cuts[1:-1] |= after_letter & ends_letters
     cuts[texts.bounds] = True
     return np.flatnonzero(cuts)
