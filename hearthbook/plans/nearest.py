@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.plans.joins import lookup_join
+from hearthbook.plans.joins import lookup_join, salted_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.running import Span, running_max, running_min, with_running
+from hearthbook.plans.sizes import is_small
 
 
 def nearest_offers(
@@ -72,8 +73,10 @@ def _days_with_offers(
         F.collect_set("day").alias("offer_days")
     )
     visits = probes.withColumn("block", F.explode(F.sequence(block(first), block(last))))
+    # Few stored rows can stand for millions of probes, so only the calendar may be broadcast.
+    join = lookup_join if is_small(calendar) else salted_join
     return (
-        lookup_join(visits, calendar, [*key, "block"], spread_by=probe_id)
+        join(visits, calendar, [*key, "block"], spread_by=probe_id)
         .select(*probes.columns, F.explode("offer_days").alias("searched_day"))
         .where(F.col("searched_day").between(first, last))
     )

@@ -3,6 +3,7 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthbook import Ledger
 from hearthbook.operators import queries
+from hearthbook.operators.recurring import recurring_reconciliation
 from hearthbook.plans import skew
 from hearthbook.plans.joins import keep_keys, lookup_join
 from hearthbook.plans.lineage import checkpoint
@@ -18,6 +20,7 @@ from hearthbook.plans.running import Span, running_count, with_running
 from hearthbook.plans.sizes import MAX_BROADCAST_BYTES_SETTING, MAX_BROADCAST_ROWS_SETTING, is_small
 from hearthbook.plans.skew import MAX_GROUP_ROWS_SETTING, hot_keys
 from hearthbook.sources.tables import literal_frame
+from tests.builders import AS_OF, make_ledger
 from tests.compare import rows_of
 
 ROWS = 30_000
@@ -154,3 +157,15 @@ def test_a_large_limit_is_applied_per_task_first(skewed):
 def test_wide_transactions_are_shuffled_once_for_both_lookups(spark, small_folder):
     plan = plan_of(queries.enriched_transactions(spark, small_folder))
     assert len(re.findall(r"\) Exchange\nInput .*description", plan)) == 1
+
+
+def test_the_many_due_dates_of_few_templates_are_not_broadcast(spark, configure):
+    configure({MAX_BROADCAST_BYTES_SETTING: "1000"})
+    daily = {"description": "Paper", "frequency": "daily", "next_occurrence": AS_OF}
+    payments = [{"amount": amount} for amount in range(500)]
+    ledger = make_ledger(spark, recurring=[daily], transactions=payments)
+    assert is_small(ledger.recurring)
+    with patch("hearthbook.plans.nearest.checkpoint", wraps=checkpoint) as saved:
+        result = recurring_reconciliation(ledger, AS_OF)
+    assert "Broadcast" not in plan_of(saved.call_args.args[0])
+    assert rows_of(result.groupBy("status").count()) == [("missed", 290), ("paid", 7)]
