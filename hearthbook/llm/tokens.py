@@ -175,6 +175,8 @@ def _word_cuts(texts: Ragged) -> np.ndarray:
     after_letter = (earlier >= ord("a")) & (earlier <= ord("z"))
     cuts = np.zeros(len(texts.values) + 1, bool)
     cuts[: len(earlier)] = opens_word
+    # A blank that ends a text does not open the next text's first word.
+    cuts[texts.bounds[texts.bounds > 0] - 1] = False
     ends_letters = (later >= ord("0")) & (later <= ord("9"))
     for mark in _PUNCTUATION:
         ends_letters |= later == mark

@@ -51,6 +51,12 @@ def test_encoding_by_words_equals_encoding_whole_texts(name, texts):
     assert_encodes_like(encoder(name), tokenizer(name), texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_blanks_that_end_a_text_are_encoded_whatever_text_follows(name):
+    texts = ["", "\n\n", "0", "end\n\n", "", "next  ", "x", " ", "y \n"]
+    assert_encodes_like(encoder(name), tokenizer(name), texts)
+
+
 def test_a_tokenizer_that_depends_on_context_gets_whole_texts():
     prefixing = Tokenizer.from_str(tokenizer().to_str())
     prefixing.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
