@@ -9,7 +9,7 @@ A transaction is always compared with the other rows only. Where its habit has f
 household's routine takes over: all its transactions of that type, in any category.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import day_of_week
@@ -17,6 +17,7 @@ from hearthbook.functions.names import bare_name
 from hearthbook.ledger import Ledger
 from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.lineage import checkpoint, columnar_checkpoint
+from hearthbook.plans.skew import hot_keys, key_hash, spread
 
 ASPECTS = ("merchant", "account", "timing", "amount")
 
@@ -36,6 +37,12 @@ _ROUTINE_WEIGHTS = {"merchant": 0.5, "account": 1.0, "timing": 0.5, "amount": 1.
 _PRIOR_SPREADS = {"habit": 0.5, "routine": 1.5}
 _PRIOR_ROWS = 4
 
+_LEVEL_KEYS = {
+    "habit": ("household_id", "category_id", "transaction_type"),
+    "routine": ("household_id", "transaction_type"),
+}
+_CHOICES = ("payee", "source")
+
 _WEEKDAYS = 7
 _MONTH_PARTS = 6
 
@@ -45,8 +52,58 @@ def unusual_behaviour_scores(ledger: Ledger, threshold: float = DEFAULT_THRESHOL
 
     ``is_unusual`` holds from ``threshold`` on, and ``main_reason`` then names the largest surprise.
     """
+    rows = ledger.transactions
+    crowded = hot_keys(rows.select(*_LEVEL_KEYS["routine"]))
+    if not crowded:
+        return _scored(_described_by_windows(rows, ledger), threshold)
+    is_crowded = key_hash(*_LEVEL_KEYS["routine"]).isin(list(crowded))
+    ordinary = _described_by_windows(rows.where(~is_crowded), ledger)
+    large = _described_by_lookups(rows.where(is_crowded), ledger)
+    return _scored(ordinary, threshold).unionByName(_scored(large, threshold))
+
+
+def _described_by_windows(transactions: DataFrame, ledger: Ledger) -> DataFrame:
+    """The rows with their names, habit and routine, for routines that fit one task.
+
+    All is counted where a routine's rows have met, so that no count is ever shuffled.
+    """
+    rows = lookup_join(
+        transactions,
+        _category_names(ledger),
+        ["category_id"],
+        "left",
+        spread_by="transaction_id",
+        cluster_by=["category_id", "account_id", "merchant"],
+    )
+    accounts = _account_names(ledger)
+    rows = lookup_join(
+        rows, accounts, ["account_id"], "left", spread_by="transaction_id", census=transactions
+    )
+    rows = spread(rows, *_LEVEL_KEYS["routine"]).withColumns(_traits())
+
+    # With the category last and the habit first, one sort serves both levels.
+    def groups(*choice: str) -> dict[str, WindowSpec]:
+        key = [*_LEVEL_KEYS["routine"], *choice]
+        return {
+            "habit": Window.partitionBy(*key, "category_id"),
+            "routine": Window.partitionBy(*key),
+        }
+
+    for choice in _CHOICES:
+        for level, group in groups(choice).items():
+            rows = rows.withColumn(f"{level}_{choice}_count", F.count("*").over(group))
+    for level, group in groups().items():
+        # A count that is summed once for each of its rows gives its square.
+        squares = {f"{level}_{c}_squares": F.sum(f"{level}_{c}_count") for c in _CHOICES}
+        figures = _days_and_amounts(level, group)
+        rows = rows.withColumns(figures | {name: s.over(group) for name, s in squares.items()})
+    return rows
+
+
+def _described_by_lookups(transactions: DataFrame, ledger: Ledger) -> DataFrame:
+    """The same for routines of any size, at the price of shuffling all counts to the rows."""
     rows = columnar_checkpoint(
-        ledger.transactions.select(
+        transactions.select(
             "transaction_id",
             "household_id",
             "transaction_date",
@@ -54,12 +111,8 @@ def unusual_behaviour_scores(ledger: Ledger, threshold: float = DEFAULT_THRESHOL
             "amount",
             "account_id",
             "category_id",
-            F.xxhash64("household_id", "category_id", "transaction_type").alias("habit"),
-            F.xxhash64("household_id", "transaction_type").alias("routine"),
-            F.xxhash64(bare_name("merchant")).alias("payee"),
-            F.xxhash64("account_id").alias("source"),
-            (F.signum("amount") * F.log1p(F.abs("amount"))).alias("size"),
-        )
+            *[F.xxhash64(*key).alias(level) for level, key in _LEVEL_KEYS.items()],
+        ).withColumns(_traits())
     )
     payees = _with_choice_counts(rows.groupBy("routine", "habit", "payee").count(), "payee")
     described = rows
@@ -67,7 +120,10 @@ def unusual_behaviour_scores(ledger: Ledger, threshold: float = DEFAULT_THRESHOL
         described = lookup_join(
             described, other, ["routine", "habit", choice], spread_by="transaction_id", census=rows
         )
+    return described
+
 
+def _scored(described: DataFrame, threshold: float) -> DataFrame:
     inactivity = F.when(~F.col("is_active"), INACTIVE_ACCOUNT_SURPRISE).otherwise(0.0)
     others = F.col("habit_rows") - 1
     habit_weight = others / (others + _HABIT_ROWS)
@@ -97,6 +153,22 @@ def unusual_behaviour_scores(ledger: Ledger, threshold: float = DEFAULT_THRESHOL
     )
 
 
+def _category_names(ledger: Ledger) -> DataFrame:
+    return ledger.categories.select("category_id", "category_name")
+
+
+def _account_names(ledger: Ledger) -> DataFrame:
+    return ledger.accounts.select("account_id", "account_name", "is_active")
+
+
+def _traits() -> dict[str, Column]:
+    return {
+        "payee": F.xxhash64(bare_name("merchant")),
+        "source": F.xxhash64("account_id"),
+        "size": F.signum("amount") * F.log1p(F.abs("amount")),
+    }
+
+
 def _weekday() -> Column:
     return day_of_week("transaction_date")
 
@@ -105,19 +177,28 @@ def _month_part() -> Column:
     return ((F.dayofmonth("transaction_date") - 1) * _MONTH_PARTS / 31).cast("int")
 
 
-def _descriptions(rows: DataFrame, level: str) -> DataFrame:
-    """The days and amounts of each habit or each routine."""
+def _days_and_amounts(level: str, group: WindowSpec | None = None) -> dict[str, Column]:
+    """What describes a habit or a routine: as aggregates, or over the window ``group``."""
+
+    def of_group(aggregate: Column) -> Column:
+        return aggregate if group is None else aggregate.over(group)
 
     def counts(slot: Column, slots: int) -> Column:
-        return F.array([F.count_if(slot == number) for number in range(slots)])
-
-    return rows.groupBy(level).agg(
-        F.count("*").alias(f"{level}_rows"),
-        F.avg("size").alias(f"{level}_mean_size"),
-        F.var_pop("size").alias(f"{level}_size_variance"),
-        counts(_weekday(), _WEEKDAYS).alias(f"{level}_weekdays"),
-        counts(_month_part(), _MONTH_PARTS).alias(f"{level}_month_parts"),
-    )
+        return F.array([of_group(F.count_if(slot == number)) for number in range(slots)])
+
+    return {
+        f"{level}_rows": of_group(F.count("*")),
+        f"{level}_mean_size": of_group(F.avg("size")),
+        f"{level}_size_variance": of_group(F.var_pop("size")),
+        f"{level}_weekdays": counts(_weekday(), _WEEKDAYS),
+        f"{level}_month_parts": counts(_month_part(), _MONTH_PARTS),
+    }
+
+
+def _descriptions(rows: DataFrame, level: str) -> DataFrame:
+    """The days and amounts of each habit or each routine."""
+    figures = _days_and_amounts(level)
+    return rows.groupBy(level).agg(*[figure.alias(name) for name, figure in figures.items()])
 
 
 def _with_choice_counts(counts: DataFrame, choice: str) -> DataFrame:
@@ -141,13 +222,11 @@ def _habits_by_account(rows: DataFrame, ledger: Ledger) -> DataFrame:
         F.max("account_id").alias("account_id"),
     )
     described = sources = _with_choice_counts(uses, "source")
-    categories = ledger.categories.select("category_id", "category_name")
-    accounts = ledger.accounts.select("account_id", "account_name", "is_active")
     for other, on, spread_by in (
         (_descriptions(rows, "habit"), "habit", "source"),
         (_descriptions(rows, "routine"), "routine", "habit"),
-        (categories, "category_id", "habit"),
-        (accounts, "account_id", "habit"),
+        (_category_names(ledger), "category_id", "habit"),
+        (_account_names(ledger), "account_id", "habit"),
     ):
         described = lookup_join(described, other, [on], "left", spread_by=spread_by, census=sources)
     return described.drop("category_id", "account_id")

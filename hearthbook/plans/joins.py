@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.plans.sizes import is_small
-from hearthbook.plans.skew import hot_keys, key_hash, max_group_rows, shuffle_partitions
+from hearthbook.plans.skew import clustered, hot_keys, key_hash, max_group_rows, shuffle_partitions
 
 # The longest list of keys that is collected to become a scan filter.
 MAX_PUSHED_KEYS = 1_000
@@ -26,6 +26,7 @@ def lookup_join(
     *,
     spread_by: str | None,
     census: DataFrame | None = None,
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to ``other``, which has few rows per key.
 
@@ -35,6 +36,8 @@ def lookup_join(
     in ``census`` if that is cheaper to read. Give no ``spread_by`` if ``rows`` are already
     aggregated so far that no key can be hot.
 
+    If ``rows`` are shuffled, they travel ``clustered`` in the order of ``cluster_by``.
+
     Left to itself, Spark takes any join or aggregate for huge and may broadcast ``rows`` instead,
     and it cannot split a hot key when one side is an aggregate by that key.
     """
@@ -42,7 +45,9 @@ def lookup_join(
         return rows.join(F.broadcast(other), list(on), how)
     if is_small(rows):
         return rows.join(other, list(on), how)
-    return salted_join(rows, other, on, how, spread_by=spread_by, census=census)
+    return salted_join(
+        rows, other, on, how, spread_by=spread_by, census=census, cluster_by=cluster_by
+    )
 
 
 def salted_join(
@@ -53,15 +58,17 @@ def salted_join(
     *,
     spread_by: str | None,
     census: DataFrame | None = None,
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
     """The plan of ``lookup_join`` for two large sides, whatever their sizes."""
     hot = hot_keys((rows if census is None else census).select(*on)) if spread_by else {}
     if not hot:
-        return rows.join(other.hint("merge"), list(on), how)
+        return clustered(rows, on, cluster_by).join(other.hint("merge"), list(on), how)
     salts = _salts_per_key(rows, on, hot)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
     repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated.hint("merge"), [*on, _SALT], how).drop(_SALT)
+    key = [*on, _SALT]
+    return clustered(salted, key, cluster_by).join(repeated.hint("merge"), key, how).drop(_SALT)
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

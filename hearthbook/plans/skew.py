@@ -1,5 +1,6 @@
 """Finding the keys that hold too many rows for one task, and evening out expensive rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from weakref import proxy
@@ -39,6 +40,18 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
+def clustered(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows ``spread`` by ``key`` in sorted runs, or as they are without an ``order``.
+
+    Rows that are alike then lie side by side in the shuffle files and compress far better.
+    """
+    if not order:
+        return rows
+    # Spark drops a sort whose order no result needs, unless a generator follows it.
+    once = F.explode(F.array(F.lit(0)))
+    return spread(rows.sortWithinPartitions(*order).withColumn("_once", once).drop("_once"), *key)
+
+
 def key_hash(*key: Column | str) -> Column:
     """The number by which ``hot_keys`` names a key."""
     return F.xxhash64(*key)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook import Ledger
+from hearthbook.models.unusual import unusual_behaviour_scores
 from hearthbook.operators import queries
 from hearthbook.operators.recurring import recurring_reconciliation
 from hearthbook.plans import skew
@@ -21,7 +22,7 @@ from hearthbook.plans.sizes import MAX_BROADCAST_BYTES_SETTING, MAX_BROADCAST_RO
 from hearthbook.plans.skew import MAX_GROUP_ROWS_SETTING, hot_keys
 from hearthbook.sources.tables import literal_frame
 from tests.builders import AS_OF, make_ledger
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 
 ROWS = 30_000
 
@@ -32,6 +33,30 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffles_of(frame: DataFrame, column: str = "") -> int:
+    """The shuffles that carry a column whose name holds ``column``."""
+    return len(re.findall(rf"\) Exchange\nInput .*{column}", plan_of(frame)))
+
+
+def mixed_ledger(spark) -> Ledger:
+    """A household of 150 transactions and one of 30, some with nulls and unknown ids."""
+    transactions = [
+        {
+            "household_id": 1 if n < 150 else 2,
+            "category_id": (1, 1, 2, 9, None)[n % 5],
+            "account_id": (1, 1, 2, None)[n % 4],
+            "merchant": ("Cafe", "CAFE", "Cafe", "Deli", "Inn", "", None)[n % 7],
+            "transaction_type": "debit" if n % 11 else None,
+            "transaction_date": f"2025-0{1 + n % 3}-{10 + n % 19}",
+            "amount": n * n % 97 - 9,
+        }
+        for n in range(180)
+    ]
+    categories = [{}, {"category_name": "Pay", "category_type": "income", "parent_category_id": 1}]
+    accounts = [{}, {"is_active": False}]
+    return make_ledger(spark, transactions=transactions, categories=categories, accounts=accounts)
+
+
 def largest_task_share(frame: DataFrame, column: str) -> float:
     """The share of the rows that the busiest task of the last stage computes ``column`` for."""
     tasks = frame.select(F.spark_partition_id().alias("task"), column).toPandas()["task"]
@@ -169,3 +194,12 @@ def test_the_many_due_dates_of_few_templates_are_not_broadcast(spark, configure)
         result = recurring_reconciliation(ledger, AS_OF)
     assert "Broadcast" not in plan_of(saved.call_args.args[0])
     assert rows_of(result.groupBy("status").count()) == [("missed", 290), ("paid", 7)]
+
+
+def test_habits_take_one_shuffle_and_crowded_ones_get_the_same_scores(spark, configure):
+    ledger = mixed_ledger(spark)
+    scores = unusual_behaviour_scores(ledger)
+    assert shuffles_of(scores) == 1
+    expected = rows_of(scores)
+    configure({MAX_GROUP_ROWS_SETTING: "50", MAX_BROADCAST_BYTES_SETTING: "-1"})
+    assert_same_rows(rows_of(unusual_behaviour_scores(ledger)), expected)
