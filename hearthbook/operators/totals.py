@@ -1,12 +1,12 @@
 """Totals that several reports share.
 
-Unless the categories are small enough to broadcast, transactions are summed per category id before
-categories are looked up, so a category with billions of rows reaches the join as a few totals.
+Unless the categories are small enough to broadcast, the amounts are shuffled once, by household. A
+crowded household is summed per category id first, so billions of rows reach a join as a few totals.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import difference, percent, total
@@ -19,6 +19,7 @@ from hearthbook.functions.transactions import (
 )
 from hearthbook.plans.joins import lookup_join
 from hearthbook.plans.sizes import is_small
+from hearthbook.plans.skew import clustered, hot_keys, key_hash
 
 
 def with_category(
@@ -95,7 +96,36 @@ def savings(transactions: DataFrame, categories: DataFrame, *period: str) -> Dat
 def _parts_with_category(
     parts: DataFrame, measures: Sequence[str], categories: DataFrame, *columns: str
 ) -> DataFrame:
-    if not is_small(categories):
-        key = [name for name in parts.columns if name not in measures]
-        parts = parts.groupBy(key).agg(*[F.sum(name).alias(name) for name in measures])
-    return with_category(parts, categories, *columns)
+    if is_small(categories):
+        return with_category(parts, categories, *columns)
+    key = [name for name in parts.columns if name not in measures]
+    crowded = hot_keys(parts.select("household_id"))
+    if not crowded:
+        return _labelled_by_household(parts, key, categories, columns)
+    is_crowded = key_hash("household_id").isin(list(crowded))
+    ordinary = _labelled_by_household(parts.where(~is_crowded), key, categories, columns)
+    sums = [F.sum(name).alias(name) for name in measures]
+    summed = parts.where(is_crowded).groupBy(key).agg(*sums)
+    return ordinary.unionByName(with_category(summed, categories, *columns))
+
+
+def _labelled_by_household(
+    parts: DataFrame, order: Sequence[str], categories: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """``with_category`` that leaves each household in one task, where it can then be summed.
+
+    A join would scatter it by category. Instead, its categories travel along with its rows.
+    """
+    pair, label = ["household_id", "category_id"], F.col("_label")
+    parts = parts.where(F.col("category_id").isNotNull())
+    labels = with_category(parts.select(pair).distinct(), categories, *columns).select(
+        *pair, F.struct(F.lit(True), *columns).alias("_label")
+    )
+    both = parts.unionByName(labels, allowMissingColumns=True)
+    return (
+        clustered(both, ["household_id"], [*pair, *order])
+        .withColumn("_labels", F.collect_list(label).over(Window.partitionBy(pair)))
+        .where(label.isNull())
+        .withColumn("_label", F.explode("_labels"))
+        .select(*parts.columns, *[label[name].alias(name) for name in columns])
+    )

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from hearthbook import Ledger
 from hearthbook.models.unusual import unusual_behaviour_scores
 from hearthbook.operators import queries
+from hearthbook.operators.cashflow import monthly_summary_pivot
 from hearthbook.operators.recurring import recurring_reconciliation
+from hearthbook.operators.spending import category_spending
 from hearthbook.plans import skew
 from hearthbook.plans.joins import keep_keys, lookup_join
 from hearthbook.plans.lineage import checkpoint
@@ -203,3 +205,14 @@ def test_habits_take_one_shuffle_and_crowded_ones_get_the_same_scores(spark, con
     expected = rows_of(scores)
     configure({MAX_GROUP_ROWS_SETTING: "50", MAX_BROADCAST_BYTES_SETTING: "-1"})
     assert_same_rows(rows_of(unusual_behaviour_scores(ledger)), expected)
+
+
+@pytest.mark.parametrize("operator", [monthly_summary_pivot, category_spending])
+def test_amounts_are_shuffled_once_for_their_monthly_totals(spark, configure, operator):
+    ledger = mixed_ledger(spark)
+    expected = rows_of(operator(ledger))
+    configure({MAX_BROADCAST_BYTES_SETTING: "-1"})
+    assert shuffles_of(operator(ledger), "(?:amount|sum)") == 1
+    assert rows_of(operator(ledger)) == expected
+    configure({MAX_GROUP_ROWS_SETTING: "50"})
+    assert rows_of(operator(ledger)) == expected
