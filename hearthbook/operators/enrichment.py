@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,11 @@ def enriched_transactions(
     """
     category = ["category_name", "category_type", "is_essential", "parent_category"]
     account = ["account_name", "account_type"]
-    rows = ledger.transactions_between(start_date, end_date)
+    # What neighbouring rows have in common compresses best as one unbroken run of columns.
+    shared = ["household_id", "account_id", "category_id", "transaction_type"]
+    rows = ledger.transactions_between(start_date, end_date).select(
+        "transaction_id", "transaction_date", "amount", *shared, "description", "merchant"
+    )
     categories = with_parent_name(ledger.categories).select("category_id", *category)
     accounts = ledger.accounts.select("account_id", *account)
     return _with_category_and_account(rows, categories, accounts).select(
@@ -114,14 +119,15 @@ def _with_category_and_account(
 
     Two large tables are first joined to the distinct pairs of ids that the rows have.
     """
-    if is_small(categories) or is_small(accounts):
-        known = lookup_join(rows, categories, ["category_id"], spread_by="transaction_id")
-        return lookup_join(known, accounts, ["account_id"], spread_by="transaction_id", census=rows)
     ids = ["category_id", "account_id"]
+    alike = ["merchant", "description", *ids]
+    wide_join = partial(lookup_join, spread_by="transaction_id", census=rows, cluster_by=alike)
+    if is_small(categories) or is_small(accounts):
+        return wide_join(wide_join(rows, categories, ["category_id"]), accounts, ["account_id"])
     pairs = checkpoint(rows.select(ids).dropna().distinct())
     known = lookup_join(pairs, categories, ["category_id"], spread_by="account_id")
     both = lookup_join(known, accounts, ["account_id"], spread_by="category_id", census=pairs)
-    return lookup_join(rows, both, ids, spread_by="transaction_id")
+    return wide_join(rows, both, ids)
 
 
 def _date_findings(name: str) -> Column:

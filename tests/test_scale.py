@@ -13,6 +13,7 @@ from hearthbook import Ledger
 from hearthbook.models.unusual import unusual_behaviour_scores
 from hearthbook.operators import queries
 from hearthbook.operators.cashflow import monthly_summary_pivot
+from hearthbook.operators.enrichment import enriched_transactions
 from hearthbook.operators.recurring import recurring_reconciliation
 from hearthbook.operators.spending import category_spending
 from hearthbook.plans import skew
@@ -216,3 +217,12 @@ def test_amounts_are_shuffled_once_for_their_monthly_totals(spark, configure, op
     assert rows_of(operator(ledger)) == expected
     configure({MAX_GROUP_ROWS_SETTING: "50"})
     assert rows_of(operator(ledger)) == expected
+
+
+def test_wide_transactions_are_sorted_by_their_texts_for_the_shuffle(spark, configure):
+    ledger = mixed_ledger(spark)
+    expected = rows_of(enriched_transactions(ledger))
+    configure({MAX_BROADCAST_BYTES_SETTING: "-1", MAX_GROUP_ROWS_SETTING: "20"})
+    enriched = enriched_transactions(ledger)
+    assert re.search(r"\) Sort\nInput .*\nArguments: \[merchant.*description", plan_of(enriched))
+    assert rows_of(enriched) == expected
