@@ -27,6 +27,7 @@ from hearthbook.operators.overview import transaction_extent
 from hearthbook.plans.joins import drop_keys, lookup_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.ranking import assign_ids
+from hearthbook.plans.sieve import sift
 from hearthbook.schema import LEDGER_TABLES, LOAD_RECORDS, STATEMENT_LINES, TEXT, TRANSACTIONS
 from hearthbook.session import run_side_by_side, shared_folder
 from hearthbook.sources.folders import Folder
@@ -63,9 +64,15 @@ class Intake:
 
     def transactions(self) -> DataFrame:
         """The stored transactions with their ``source`` and ``source_id``."""
-        origins = self.origins.select(_ID, "source", "source_id")
-        traced = lookup_join(self.ledger.transactions, origins, [_ID], "left", spread_by=None)
-        return traced.withColumn("source", F.coalesce("source", F.lit("ledger")))
+        rows, origins = self.ledger.transactions, self.origins.select(_ID, "source", "source_id")
+        # Every id from the first issued one on has an origin, and would only clog the sieve.
+        first_issued = self.origins.where("is_issued").agg(F.min(_ID)).first()[0]
+        is_older = F.lit(True) if first_issued is None else F.col(_ID) < first_issued
+        candidates, untouched = sift(rows.where(is_older), origins.where(is_older).select(_ID))
+        sought = candidates.union(rows.where(~is_older))
+        traced = lookup_join(sought, origins, [_ID], "left", spread_by=None)
+        everything = traced.unionByName(untouched, allowMissingColumns=True)
+        return everything.withColumn("source", F.coalesce("source", F.lit("ledger")))
 
     def feed_report(self) -> DataFrame:
         """The ``applied`` and ``rejected`` rows of each feed; a superseded change is neither."""
@@ -147,7 +154,8 @@ def _applied(
     new_ids = numbered.select("household_id", "local_id", F.col(_ID).alias("ledger_id"))
     newcomers = renumber(loaded.ledger, ledger, {TRANSACTIONS.name: new_ids}).ledger
 
-    untouched = drop_keys(ledger.transactions, changes.select(_ID))
+    candidates, others = sift(ledger.transactions, changes.select(_ID))
+    untouched = others.union(drop_keys(candidates, changes.select(_ID)))
     merged = ledger.with_transactions(
         _stacked(TRANSACTIONS.columns, untouched, changes.where(~F.col("is_deleted")), imported)
     )

@@ -13,6 +13,14 @@ MAX_BROADCAST_ROWS_SETTING = "spark.hearthbook.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
+def broadcast_limits(spark: SparkSession) -> tuple[int, int]:
+    """The stored bytes and the rows up to which a table may be broadcast."""
+    return (
+        int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))),
+        int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS))),
+    )
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all the files and checkpoints that ``rows`` is computed from fit the limit together.
 
@@ -21,8 +29,7 @@ def is_small(rows: DataFrame) -> bool:
     more bytes than the limit on rows also has its rows counted.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    max_rows = int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+    limit, max_rows = broadcast_limits(spark)
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sources = [leaves.apply(n) for n in range(leaves.size())]
     sizes = [_stored_bytes(spark, source) for source in sources]

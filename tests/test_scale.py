@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook import Ledger
+from hearthbook.jobs.intake import Intake
 from hearthbook.models.unusual import unusual_behaviour_scores
 from hearthbook.operators import queries
 from hearthbook.operators.cashflow import monthly_summary_pivot
@@ -21,6 +22,7 @@ from hearthbook.plans.joins import keep_keys, lookup_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.ranking import top_per_group
 from hearthbook.plans.running import Span, running_count, with_running
+from hearthbook.plans.sieve import sift
 from hearthbook.plans.sizes import MAX_BROADCAST_BYTES_SETTING, MAX_BROADCAST_ROWS_SETTING, is_small
 from hearthbook.plans.skew import MAX_GROUP_ROWS_SETTING, hot_keys
 from hearthbook.sources.tables import literal_frame
@@ -226,3 +228,28 @@ def test_wide_transactions_are_sorted_by_their_texts_for_the_shuffle(spark, conf
     enriched = enriched_transactions(ledger)
     assert re.search(r"\) Sort\nInput .*\nArguments: \[merchant.*description", plan_of(enriched))
     assert rows_of(enriched) == expected
+
+
+@pytest.mark.parametrize("max_bytes", ["-1", "8", "800", "800000"])
+def test_a_sieve_of_any_size_keeps_every_row_and_misses_no_key(spark, configure, max_bytes):
+    configure({MAX_BROADCAST_BYTES_SETTING: max_bytes})
+    rows = spark.range(-500, 500).withColumn("key", F.nullif(F.col("id") % 400, F.lit(7)))
+    is_wanted = "coalesce(key, 0) % 10 = 0"
+    candidates, others = sift(rows, rows.where(is_wanted).select(F.col("key").cast("int")))
+    assert rows_of(candidates.union(others)) == rows_of(rows)
+    assert others.where(is_wanted).isEmpty()
+
+
+def test_untouched_transactions_are_not_joined_to_their_origins(spark, configure):
+    configure({MAX_BROADCAST_BYTES_SETTING: "800"})
+    transactions = spark.range(3_000).toDF("transaction_id")
+    origins = transactions.where("transaction_id % 20 = 0 OR transaction_id >= 2900").selectExpr(
+        "*", "'feed' source", "-transaction_id source_id", "transaction_id > 2900 is_issued"
+    )
+    intake = Intake(Ledger.of(spark).with_transactions(transactions), origins, None, None, None)
+    with patch("hearthbook.jobs.intake.lookup_join", wraps=lookup_join) as joined:
+        traced = intake.transactions()
+    assert joined.call_args.args[0].count() < 400
+    assert rows_of(traced) == [
+        (n, "feed", -n) if n % 20 == 0 or n >= 2900 else (n, "ledger", None) for n in range(3_000)
+    ]
