@@ -42,13 +42,18 @@ def jaccard_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What every document loses when all repeated strings of 400 bytes are removed."""
-    return remove_repeated_bytes(read_documents(spark, sf_dir), min_bytes=400).select(
+    """What every document loses when all repeated strings of 400 bytes are removed.
+
+    ``n_repeated`` counts the bytes in repeats of 250 or more, about fifty short words, cut or not.
+    """
+    docs = read_documents(spark, sf_dir)
+    return remove_repeated_bytes(docs, min_bytes=400, report_bytes=250).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_repeated",
     )
 
 

@@ -17,7 +17,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import Ragged, changes, heads, rows_at, runs, stretches
@@ -63,22 +63,26 @@ class WindowMethod(Protocol):
         """One number per unit, the same for two windows exactly if they are equal."""
 
 
-def with_repeated_spans(docs: DataFrame, method: WindowMethod, shard_bytes: int) -> DataFrame:
+def with_repeated_spans(
+    docs: DataFrame, method: WindowMethod, shard_bytes: int, shorter: WindowMethod | None = None
+) -> DataFrame:
     """The ``boxed`` documents with their bytes as ``data`` and their repeated ``spans``.
 
     These are the longest ranges of units, from ``start`` up to ``end``, that are covered by
-    windows which also begin somewhere else.
+    windows which also begin somewhere else. Given ``shorter`` windows of the same units,
+    ``wider_spans`` are such ranges for those.
     """
     if method.length < 1:
         raise ValueError(f"a window must have at least 1 unit, not {method.length}")
+    if shorter and not 1 <= shorter.length <= method.length:
+        raise ValueError(f"a shorter window has 1 to {method.length} units, not {shorter.length}")
     rows = boxed(docs, key=document_key(), data=text_bytes())
     texts = rows.select("key", F.lit(1).alias("copies"), "data")
-    longer = sorted({max(method.length - isqrt(method.length), 1), method.length})
-    choosers = [method.anchors, *[partial(minimizers, method.length, gram) for gram in longer]]
-    with workspace(docs.sparkSession) as save:
-        spans = checkpoint(_repeated_spans(texts, method, choosers, shard_bytes, save))
+    spans = _search(texts, method, shard_bytes)
+    if shorter:
+        spans = checkpoint(_widened(spans, _search(texts, shorter, shard_bytes, known=spans)))
     joined = salted_join(rows, spans, ["key"], "left", spread_by=None)
-    return joined.withColumn("spans", F.coalesce("spans", F.array()))
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in spans.columns[1:]})
 
 
 def kept_ranges(spans: pa.Array) -> list[list[slice]]:
@@ -103,16 +107,39 @@ def minimizers(length: int, gram: int, units: np.ndarray) -> Anchors:
     return Anchors(least.astype(np.uint32), names)
 
 
+def _search(
+    texts: DataFrame, method: WindowMethod, shard_bytes: int, known: DataFrame | None = None
+) -> DataFrame:
+    """The saved ``spans`` of each ``key``. What lies within its ``known`` spans may be missing."""
+    longer = sorted({max(method.length - isqrt(method.length), 1), method.length})
+    choosers = [method.anchors, *[partial(minimizers, method.length, gram) for gram in longer]]
+    with workspace(texts.sparkSession) as save:
+        return checkpoint(_repeated_spans(texts, method, choosers, shard_bytes, save, known))
+
+
+def _widened(spans: DataFrame, more: DataFrame) -> DataFrame:
+    """The ``spans`` of each ``key``, and as ``wider_spans`` their union with those in ``more``."""
+    both = F.concat(F.coalesce("spans", F.array()), F.coalesce("more", F.array()))
+    # Starts and ends that are sorted apart cover the same units, and no longer nest.
+    in_order = F.arrays_zip(*[F.sort_array(both[side]).alias(side) for side in ("start", "end")])
+    return (
+        salted_join(spans, more.toDF("key", "more"), ["key"], "full", spread_by=None)
+        .withColumn("in_order", in_order)
+        .select("key", "spans", _merged(F.col("in_order")).alias("wider_spans"))
+    )
+
+
 def _repeated_spans(
     texts: DataFrame,
     method: WindowMethod,
     choosers: Sequence[Callable[[np.ndarray], Anchors]],
     shard_bytes: int,
     save: Save,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """The ``spans`` of each ``key``, for texts in ``data`` that each occur ``copies`` times."""
     choose, *finer = choosers
-    excerpts = _shared_excerpts(texts, method, choose, save)
+    excerpts = _shared_excerpts(texts, method, choose, save, known)
     variants = save(
         excerpts.groupBy("anchor", "data")
         .agg(F.sum("copies").alias("copies"))
@@ -148,24 +175,40 @@ def _repeated_spans(
 
 
 def _shared_excerpts(
-    texts: DataFrame, method: WindowMethod, choose: Callable[[np.ndarray], Anchors], save: Save
+    texts: DataFrame,
+    method: WindowMethod,
+    choose: Callable[[np.ndarray], Anchors],
+    save: Save,
+    known: DataFrame | None,
 ) -> DataFrame:
     """The segments whose anchor occurs more than once, with their text and its digest."""
     with workspace(texts.sparkSession) as save_briefly:
         segments = save_briefly(map_chunks(texts, partial(_cut, method, choose), _SEGMENTS))
         uses = segments.groupBy("anchor").agg(F.sum("uses").alias("uses"))
         shared = uses.where(F.col("uses") > 1).select("anchor")
+        segments = _having_anchors(segments.drop("uses"), shared)
+        if known is not None:
+            segments = save_briefly(segments.distinct())
+            segments = _having_anchors(segments, _anchors_beyond(known, segments, method.length))
         in_order = F.sort_array(F.collect_set(F.struct("start", "windows", "anchor")))
-        wanted = save_briefly(
-            salted_join(segments.drop("uses"), shared, ["anchor"], "left_semi", spread_by="key")
-            .groupBy("key")
-            .agg(in_order.alias("segments"))
-        )
+        wanted = save_briefly(segments.groupBy("key").agg(in_order.alias("segments")))
         fetched = salted_join(texts, wanted, ["key"], spread_by=None)
         excerpts = map_chunks(fetched, partial(_excerpt, method), _EXCERPTS)
         return save(excerpts.withColumn("variant", digest(F.col("data"))))
 
 
+def _having_anchors(segments: DataFrame, anchors: DataFrame) -> DataFrame:
+    return salted_join(segments, anchors, ["anchor"], "left_semi", spread_by="key")
+
+
+def _anchors_beyond(known: DataFrame, segments: DataFrame, length: int) -> DataFrame:
+    """The anchors of segments that are not wholly within a ``known`` span. No other adds a unit."""
+    both = segments.unionByName(known.select("key", F.inline("spans")), allowMissingColumns=True)
+    known_until = F.max("end").over(Window.partitionBy("key").orderBy("start"))
+    beyond = F.col("start") + F.col("windows") + (length - 1) > F.coalesce(known_until, F.lit(0))
+    return both.withColumn("beyond", beyond).where("beyond").select("anchor").distinct()
+
+
 def _cut(
     method: WindowMethod, choose: Callable[[np.ndarray], Anchors], chunk: pa.RecordBatch
 ) -> Columns:
@@ -209,6 +252,21 @@ def _excerpt(method: WindowMethod, chunk: pa.RecordBatch) -> Columns:
 
 
 def _compare(method: WindowMethod, shard: pa.RecordBatch) -> Columns:
+    # A variant with copies repeats as a whole, so only anchors with a lone variant need an index.
+    anchor = shard["anchor"].to_numpy()
+    is_open = np.isin(anchor, anchor[shard["copies"].to_numpy() == 1])
+    parts = [(_repeated_windows, is_open), (_whole_variants, ~is_open)]
+    found = [spans_of(method, shard.filter(rows)) for spans_of, rows in parts if rows.any()]
+    keys, starts, ends = zip(*found)
+    return pa.concat_arrays(keys), np.concatenate(starts), np.concatenate(ends)
+
+
+def _whole_variants(method: WindowMethod, shard: pa.RecordBatch) -> Columns:
+    lengths = method.units(Ragged.from_arrow(shard["data"])).lengths
+    return shard["key"], np.zeros_like(lengths), lengths
+
+
+def _repeated_windows(method: WindowMethod, shard: pa.RecordBatch) -> Columns:
     classes = method.classes(Ragged.from_arrow(shard["data"]))
     is_window = heads(classes.lengths, classes.lengths - method.length + 1)
     copies = np.repeat(shard["copies"].to_numpy(), classes.lengths) * is_window

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import Ragged, bounds_of, changes
@@ -28,7 +28,10 @@ from hearthbook.llm.tasks import Columns, text_function
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    min_bytes: int = 400,
+    shard_bytes: int = SHARD_BYTES,
+    report_bytes: int | None = None,
 ) -> DataFrame:
     """Cut from ``text`` every UTF-8 string of ``min_bytes`` that also begins anywhere else.
 
@@ -37,22 +40,27 @@ def remove_repeated_bytes(
     ranges), ``n_bytes``, ``n_removed`` and ``kept_bytes``. The new ``text`` is ``kept_bytes``
     without the remains of characters that were cut in two.
 
+    With ``report_bytes``, a second search finds repeats down to that length without cutting them.
+    It adds ``repeated_spans`` and their bytes as ``n_repeated``; both include what is removed.
+
     Null, empty and shorter texts stay as they are. Rows with null or repeated ids are documents
     like any other, so a repeated row loses its text in every copy. Other columns pass through.
     ``shard_bytes`` sets the size of one index and does not change the result.
     """
     spark = docs.sparkSession
-    rows = with_repeated_spans(docs, ByteWindows(min_bytes), shard_bytes)
+    shorter = None if report_bytes is None else ByteWindows(report_bytes)
+    rows = with_repeated_spans(docs, ByteWindows(min_bytes), shard_bytes, shorter)
     kept_bytes = text_function(spark, _kept_bytes, "kept binary")("data", "spans")["kept"]
     kept_text = text_function(spark, _kept_text, "kept string")("data", "spans")["kept"]
-    none = F.lit(0).cast("bigint")
+    report = {"repeated_spans": F.col("wider_spans"), "n_repeated": _covered("wider_spans")}
     return unboxed(
         rows,
         text=F.when(F.size("spans") > 0, kept_text).otherwise(F.col("row.text")),
         kept_bytes=kept_bytes,
         removed_spans=F.col("spans"),
         n_bytes=F.octet_length("data").cast("bigint"),
-        n_removed=F.aggregate("spans", none, lambda total, s: total + s["end"] - s["start"]),
+        n_removed=_covered("spans"),
+        **(report if shorter else {}),
     )
 
 
@@ -167,6 +175,11 @@ def _sorted_together(
     return packed >> value_bits, packed & (2**value_bits - 1)
 
 
+def _covered(spans: str) -> Column:
+    none = F.lit(0).cast("bigint")
+    return F.aggregate(spans, none, lambda total, s: total + s["end"] - s["start"])
+
+
 def _kept_bytes(chunk: pa.RecordBatch) -> Columns:
     rows = zip(chunk["data"].to_pylist(), kept_ranges(chunk["spans"]))
     return [[b"".join(data[kept] for kept in ranges) for data, ranges in rows]]

@@ -105,6 +105,28 @@ def test_repeated_bytes_are_removed_everywhere(spark, shard_bytes):
     assert [row.text for row in rows if row.doc_id == 9001] == [None]
 
 
+def test_shorter_repeats_are_reported_and_stay_in_the_text(spark):
+    # The last text repeats only a piece of what is cut from the two before it.
+    cut = prose(8, 60)
+    documents = [*repetitive_corpus(), (101, cut), (102, cut), (103, cut[100:130])]
+    texts = [(text or "").encode() for _, text in documents]
+    masks = zip(kept_masks(texts, 36), kept_masks(texts, 24))
+    expected = [
+        (doc_id, bytes(compress(text, kept)), removed_spans(unique), int((~unique).sum()))
+        for (doc_id, _), text, (kept, unique) in zip(documents, texts, masks)
+    ]
+    rows = remove_repeated_bytes(frame(spark, documents), 36, 300, report_bytes=24).collect()
+    assert bag(expected) == bag(
+        (r.doc_id, r.kept_bytes, tuple(r.repeated_spans), r.n_repeated) for r in rows
+    )
+
+
+@pytest.mark.parametrize("report_bytes", [0, 37])
+def test_the_reported_length_lies_between_one_and_the_removed_length(spark, report_bytes):
+    with pytest.raises(ValueError, match="1 to 36 units"):
+        remove_repeated_bytes(frame(spark, []), 36, report_bytes=report_bytes)
+
+
 @pytest.mark.parametrize("shard_bytes", [2**19, 300])
 def test_repeated_words_are_removed_everywhere(spark, shard_bytes):
     documents = repetitive_corpus()
@@ -141,12 +163,25 @@ def test_the_byte_query_equals_a_count_of_all_windows(spark, small_folder):
             int((~kept).sum()),
             len(removed_spans(kept)),
             hashlib.sha256(bytes(compress(text, kept))).hexdigest(),
+            int((~unique).sum()),
+        )
+        for row, text, kept, unique in zip(
+            documents, texts, kept_masks(texts, 400), kept_masks(texts, 250)
         )
-        for row, text, kept in zip(documents, texts, kept_masks(texts, 400))
     ]
     assert bag(queries.suffix_dedup(spark, small_folder).collect()) == bag(expected)
 
 
+def test_the_byte_query_reports_a_shared_passage_that_is_too_short_to_cut(spark, tmp_path):
+    passage = prose(1, 51)
+    assert len(passage) < 400
+    documents = [(1, f"({passage}) {prose(2, 90)}"), (2, f"[{passage}]"), (3, prose(3, 200))]
+    docs = spark.createDataFrame(documents, "doc_id bigint, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.suffix_dedup(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated")
+    assert sorted(found.collect()) == [(1, 0, len(passage)), (2, 0, len(passage)), (3, 0, 0)]
+
+
 def test_the_word_query_equals_its_plain_sql(spark, small_folder):
     database = duckdb.connect()
     database.read_parquet(f"{small_folder}/documents.parquet").create_view("documents")
