@@ -10,12 +10,14 @@ week, and whatever is delivered again is passed over.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.functions.transactions import transaction_month
 from hearthbook.jobs.load import load_ledgers
 from hearthbook.jobs.onboarding import renumber
 from hearthbook.jobs.rebuild import write_ledger
@@ -28,7 +30,15 @@ from hearthbook.plans.joins import drop_keys, lookup_join
 from hearthbook.plans.lineage import checkpoint
 from hearthbook.plans.ranking import assign_ids
 from hearthbook.plans.sieve import sift
-from hearthbook.schema import LEDGER_TABLES, LOAD_RECORDS, STATEMENT_LINES, TEXT, TRANSACTIONS
+from hearthbook.plans.skew import shuffle_partitions
+from hearthbook.schema import (
+    LEDGER_TABLES,
+    LOAD_RECORDS,
+    MONTH_PARTITION,
+    STATEMENT_LINES,
+    TEXT,
+    TRANSACTIONS,
+)
 from hearthbook.session import run_side_by_side, shared_folder
 from hearthbook.sources.folders import Folder
 from hearthbook.sources.tables import literal_frame, read_rows, write_rows
@@ -47,13 +57,21 @@ _BOOKKEEPING = {
 }
 
 
+class _Outline(NamedTuple):
+    """A ledger's highest transaction id, if any, and the band of households that a row is in."""
+
+    highest_id: int | None
+    band: Column
+
+
 @dataclass(frozen=True)
 class Intake:
     """The state of a store, over all weeks.
 
     ``origins`` names the change, line or record behind every transaction that is not as it was in
     the first ledger, and ``deliveries`` lists all that were ever decided on. The rejected lines and
-    records are kept as they came, with their ``reason``.
+    records are kept as they came, with their ``reason``. ``extent`` is the ``summary``, if it was
+    counted while the transactions were written.
     """
 
     ledger: Ledger
@@ -61,6 +79,7 @@ class Intake:
     deliveries: DataFrame
     rejected_lines: DataFrame
     rejected_records: DataFrame
+    extent: DataFrame | None = None
 
     def transactions(self) -> DataFrame:
         """The stored transactions with their ``source`` and ``source_id``."""
@@ -68,8 +87,8 @@ class Intake:
         # Every id from the first issued one on has an origin, and would only clog the sieve.
         first_issued = self.origins.where("is_issued").agg(F.min(_ID)).first()[0]
         is_older = F.lit(True) if first_issued is None else F.col(_ID) < first_issued
-        candidates, untouched = sift(rows.where(is_older), origins.where(is_older).select(_ID))
-        sought = candidates.union(rows.where(~is_older))
+        older_ids = origins.where(is_older).select(_ID)
+        sought, untouched = sift(rows.where(is_older.isNotNull()), older_ids, also=~is_older)
         traced = lookup_join(sought, origins, [_ID], "left", spread_by=None)
         everything = traced.unionByName(untouched, allowMissingColumns=True)
         return everything.withColumn("source", F.coalesce("source", F.lit("ledger")))
@@ -83,6 +102,8 @@ class Intake:
 
     def summary(self) -> DataFrame:
         """The number and date range of the stored transactions."""
+        if self.extent is not None:
+            return self.extent
         return self.ledger.transactions.agg(*transaction_extent())
 
 
@@ -104,12 +125,15 @@ def take_in_week(
         checkpoint(_unseen(lines, "line_id", "import", before.deliveries)),
         checkpoint(_unseen(records, "record_id", "onboarding", before.deliveries)),
     ]
+    extent = None
     if stored is None or not all(feed.isEmpty() for feed in news):
+        outline = _outline(before.ledger.transactions)
         shared = Folder(spark, shared_folder(spark))
         with shared.temporary("loads") as name, new_version(spark, store) as version:
-            _write(_applied(before, *news, f"{shared.path}/{name}"), version)
+            week = _applied(before, *news, outline.highest_id, f"{shared.path}/{name}")
+            extent = _write(week, version, outline.band)
 
-    after = read_intake(spark, store)
+    after = replace(read_intake(spark, store), extent=extent)
     for source, applied, rejected in after.feed_report().collect():
         log.info("Feed %s: %d rows applied, %d rejected", source, applied, rejected)
     log.info("%s holds %d transactions from %s to %s", store, *after.summary().first())
@@ -137,12 +161,38 @@ def _unseen(feed: DataFrame, key: str, source: str, deliveries: DataFrame) -> Da
     return drop_keys(feed, seen).dropDuplicates([key])
 
 
+def _outline(transactions: DataFrame) -> _Outline:
+    """All that numbering and storing need to know of the transactions, from one narrow scan.
+
+    The fullest month gets a band of household ids for each shuffle partition that it would fill.
+    """
+    months = transactions.groupBy(transaction_month()).agg(
+        F.max(_ID).alias(_ID),
+        F.min("household_id").alias("low"),
+        F.max("household_id").alias("high"),
+        F.count("*").alias("size"),
+    )
+    filled = F.ceil(F.max("size") / F.sum("size") * shuffle_partitions(transactions.sparkSession))
+    highest_id, low, high, bands = months.agg(
+        F.max(_ID), F.min("low"), F.max("high"), filled
+    ).first()
+    band = F.width_bucket("household_id", F.lit(low), F.lit(high), F.lit(bands))
+    return _Outline(highest_id, band)
+
+
 def _applied(
-    before: Intake, changes: DataFrame, lines: DataFrame, records: DataFrame, scratch: str
+    before: Intake,
+    changes: DataFrame,
+    lines: DataFrame,
+    records: DataFrame,
+    highest_id: int | None,
+    scratch: str,
 ) -> Intake:
     ledger = before.ledger
-    used = _stacked([_ID], ledger.transactions, before.origins, changes)
-    next_id = used.agg(F.zeroifnull(F.max(_ID))).first()[0] + 1
+    # A checkpoint is read and measured whole, so the ids get one without the wide columns.
+    changed_ids = checkpoint(changes.select(_ID))
+    used = _stacked([_ID], before.origins, changed_ids)
+    next_id = used.agg(F.zeroifnull(F.greatest(F.max(_ID), F.lit(highest_id)))).first()[0] + 1
 
     checked = checkpoint(check_lines(lines, ledger).withColumn("is_applied", F.isnull("reason")))
     accepted = assign_ids(checked.where("is_applied"), ["line_id"], _ID, next_id)
@@ -154,8 +204,8 @@ def _applied(
     new_ids = numbered.select("household_id", "local_id", F.col(_ID).alias("ledger_id"))
     newcomers = renumber(loaded.ledger, ledger, {TRANSACTIONS.name: new_ids}).ledger
 
-    candidates, others = sift(ledger.transactions, changes.select(_ID))
-    untouched = others.union(drop_keys(candidates, changes.select(_ID)))
+    candidates, others = sift(ledger.transactions, changed_ids)
+    untouched = others.union(drop_keys(candidates, changed_ids))
     merged = ledger.with_transactions(
         _stacked(TRANSACTIONS.columns, untouched, changes.where(~F.col("is_deleted")), imported)
     )
@@ -164,7 +214,7 @@ def _applied(
     judged_records = loaded.outcome.withColumn("is_applied", F.col("status") == "loaded")
     additions = {
         "origins": [
-            drop_keys(before.origins, changes.select(_ID)),
+            drop_keys(before.origins, changed_ids),
             changed,
             _from(accepted, "import", "line_id").withColumn("is_issued", F.lit(True)),
             _from(numbered, "onboarding", "record_id").withColumn("is_issued", F.lit(True)),
@@ -182,12 +232,22 @@ def _applied(
     return Intake(Ledger.of(ledger.spark, **tables), **kept)
 
 
-def _write(intake: Intake, folder: str) -> None:
+def _write(intake: Intake, folder: str, band: Column) -> DataFrame:
+    """Write a version and return the number and date range of its transactions."""
+    spark, extent = intake.ledger.spark, Observation()
+
+    def distribute(rows: DataFrame) -> DataFrame:
+        # Ranges would run the whole merge twice. Spark splits a crowded band and joins small ones.
+        dealt = rows.withColumn("_band", band).hint("rebalance", MONTH_PARTITION, "_band")
+        # Behind the shuffle, a task that is run again is still counted once.
+        return dealt.drop("_band").observe(extent, *transaction_extent())
+
     def write(name: str) -> None:
         write_rows(getattr(intake, name), f"{folder}/{name}")
 
-    write_ledger(intake.ledger, folder)
-    run_side_by_side(intake.ledger.spark, write, list(_BOOKKEEPING))
+    write_ledger(intake.ledger, folder, distribute)
+    run_side_by_side(spark, write, list(_BOOKKEEPING))
+    return literal_frame(spark, [tuple(extent.get.values())], intake.summary().schema)
 
 
 def _from(rows: DataFrame, source: str, source_id: str) -> DataFrame:

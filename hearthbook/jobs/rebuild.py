@@ -1,6 +1,6 @@
 """Storing a ledger for fast date-range reads, and opening it to ad hoc SQL."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +35,20 @@ _CONTROL_COLUMNS = {
 }
 
 
-def write_ledger(ledger: Ledger, folder: str) -> None:
+def _in_ranges(transactions: DataFrame) -> DataFrame:
+    return transactions.repartitionByRange(*_LAYOUT)
+
+
+def write_ledger(
+    ledger: Ledger, folder: str, distribute: Callable[[DataFrame], DataFrame] = _in_ranges
+) -> None:
     """Write the seven tables into a folder that does not hold them yet.
 
     Transactions get one subfolder per month, with files of even size however large the month.
     They are sorted by household and category, so a read of one household skips most files too.
+
+    ``distribute`` deals the transactions, which then have their month, out to the writing tasks.
+    The default computes them twice, first to find the bounds of its ranges.
     """
 
     def write(table: schema.Table) -> None:
@@ -49,7 +58,7 @@ def write_ledger(ledger: Ledger, folder: str) -> None:
             return
         (
             rows.withColumn(MONTH_PARTITION, month_of("transaction_date"))
-            .repartitionByRange(*_LAYOUT)
+            .transform(distribute)
             .sortWithinPartitions(*_LAYOUT)
             .write.partitionBy(MONTH_PARTITION)
             .parquet(path)

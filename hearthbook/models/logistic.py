@@ -31,5 +31,8 @@ def fit_and_score(cases: DataFrame, features: Sequence[str], score: str) -> Data
     model = LogisticRegression(
         maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, probabilityCol="class_probabilities"
     ).fit(assembler.transform(training))
+    # The training summary would take the session along to every task, and Spark cannot serialize
+    # a session in which an earlier job has observed its rows.
+    model._java_obj.setSummary(cases.sparkSession._jvm.scala.Option.empty())
     scored = model.transform(assembler.transform(unlabelled))
     return scored.select(*cases.columns, vector_to_array("class_probabilities")[1].alias(score))

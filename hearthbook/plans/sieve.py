@@ -3,7 +3,7 @@
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.plans.sizes import broadcast_limits, is_small
@@ -19,12 +19,13 @@ class Sifted(NamedTuple):
     others: DataFrame
 
 
-def sift(rows: DataFrame, keys: DataFrame) -> Sifted:
+def sift(rows: DataFrame, keys: DataFrame, also: Column | None = None) -> Sifted:
     """Split ``rows`` by a Bloom filter of ``keys``, for keys that are too many to broadcast.
 
     Every row that equals a key in its columns is a candidate, and so are some more: the filter
     keeps to the broadcast limits however many keys there are. ``rows`` is read once for each part.
     Where the keys themselves can be broadcast, or nothing may be, all rows are candidates.
+    Rows for which ``also`` holds are candidates whatever their key.
     """
     max_bytes, max_rows = broadcast_limits(rows.sparkSession)
     words = min(max_rows, max_bytes // _WORD_BYTES)
@@ -41,6 +42,8 @@ def sift(rows: DataFrame, keys: DataFrame) -> Sifted:
     marks = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     marked = rows.join(F.broadcast(marks), word == F.col("_word"), "left")
     is_candidate = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    if also is not None:
+        is_candidate |= also.eqNullSafe(True)
     return Sifted(
         marked.where(is_candidate).select(rows.columns),
         marked.where(~is_candidate).select(rows.columns),

@@ -1,13 +1,15 @@
 """Weeks of changes, statement lines and new households taken into one store."""
 
 import json
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from hearthbook import Ledger, schema
 from hearthbook.catalog import plain_sql
 from hearthbook.jobs import queries
-from hearthbook.jobs.intake import take_in_week
+from hearthbook.jobs.intake import read_intake, take_in_week
 from hearthbook.jobs.transaction_store import IdClashError
 from hearthbook.operators.audit import ledger_audit
 from hearthbook.operators.totals import monthly_category_spend
@@ -16,6 +18,7 @@ from hearthbook.streaming.queries import stream_monthly_spending
 from tests.builders import frame, make_ledger
 from tests.compare import rows_of, run_sql
 from tests.failures import stop_before_commit
+from tests.reads import counting_reads
 
 ORIGIN = ("transaction_id", "source", "source_id", "account_id", "amount")
 
@@ -30,6 +33,12 @@ def booking(record_id, local_id, account_id=1):
     return record(record_id, schema.TRANSACTIONS, transaction_date="2025-10-26", **fields)
 
 
+def take_in_changes(ledger, changes, store):
+    spark = ledger.spark
+    others = [frame(spark, table, []) for table in (schema.STATEMENT_LINES, schema.LOAD_RECORDS)]
+    return take_in_week(ledger, frame(spark, schema.CHANGES, changes), *others, str(store))
+
+
 def test_weeks_share_one_sequence_and_survive_stops_and_replays(spark, tmp_path):
     store, ledger = f"{tmp_path}/store", make_ledger(spark, transactions=[{}, {}, {}])
 
@@ -97,3 +106,44 @@ def test_the_given_feeds_make_a_sound_ledger_that_streams_can_read(spark, small_
         stream_table(spark, str(tmp_path), schema.TRANSACTIONS)
     with pytest.raises(ValueError, match="kept in versions"):
         queries.ledger_rebuild(spark, small_folder, str(tmp_path))
+
+
+def test_a_week_reads_the_ledger_twice_and_keeps_its_odd_rows(spark, tmp_path):
+    rows = [
+        {"household_id": 9, "merchant": ""},
+        {"household_id": None},
+        {"transaction_id": 2, "household_id": 3},
+        {"transaction_id": None},
+        {"transaction_date": None},
+        {"transaction_id": 6, "transaction_date": "2020-01-01"},
+        {"transaction_id": 6},
+    ]
+    transactions, reads = counting_reads(frame(spark, schema.TRANSACTIONS, rows))
+    moved = {"transaction_id": 6, "transaction_date": "2025-11-02"}
+    week = take_in_changes(make_ledger(spark).with_transactions(transactions), [moved], tmp_path)
+    assert reads.value == 2 * len(rows)
+    assert rows_of(week.transactions(), "transaction_id", "household_id", "source") == [
+        (None, 1, "ledger"),
+        (1, 9, "ledger"),
+        (2, None, "ledger"),
+        (2, 3, "ledger"),
+        (5, 1, "ledger"),
+        (6, 1, "change"),
+    ]
+    assert not week.summary().inputFiles()
+    for intake in (week, read_intake(spark, str(tmp_path))):
+        assert rows_of(intake.summary()) == [(6, date(2025, 10, 10), date(2025, 11, 2))]
+
+
+def test_an_empty_week_on_an_empty_ledger_has_no_date_range(spark, tmp_path):
+    assert rows_of(take_in_changes(Ledger.of(spark), [], tmp_path).summary()) == [(0, None, None)]
+
+
+def test_a_crowded_month_is_cut_into_sorted_files_of_households(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ledger = make_ledger(spark, transactions=[{"household_id": n % 80} for n in range(800)])
+    take_in_changes(ledger, [], tmp_path)
+    paths = tmp_path.glob("version-*/ledger_transactions.parquet/*/*.parquet")
+    files = [pq.read_table(path)["household_id"].to_pylist() for path in paths]
+    assert all(file == sorted(file) and len(file) < 400 for file in files)
+    assert sum(len(set(file)) for file in files) == 80

@@ -6,10 +6,12 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hearthbook import Ledger
 from hearthbook.models.categorizer import category_prediction
+from hearthbook.models.logistic import fit_and_score
 from hearthbook.models.overspend import overspend_prediction
 from hearthbook.models.recurrence import recurring_prediction
 from hearthbook.models.resolution import merchant_resolution, with_resolved_merchants
@@ -288,3 +290,10 @@ def test_every_transaction_gets_a_finite_score(awkward):
     assert scores["transaction_id"].nunique() == len(scores) == awkward.transactions.count()
     assert np.isfinite(scores["score"]).all()
     assert (scores["score"] >= 0).all()
+
+
+def test_a_model_scores_in_a_session_that_has_observed_rows(spark):
+    cases = spark.range(0, 12, 1, 1).selectExpr("id", "CASE WHEN id < 10 THEN id > 4 END label")
+    cases.observe(Observation(), F.count("*")).collect()
+    scored = fit_and_score(cases, ["id"], "score")
+    assert rows_of(scored.where("score > 0.5"), "id") == [(10,), (11,)]

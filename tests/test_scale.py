@@ -19,7 +19,7 @@ from hearthbook.operators.recurring import recurring_reconciliation
 from hearthbook.operators.spending import category_spending
 from hearthbook.plans import skew
 from hearthbook.plans.joins import keep_keys, lookup_join
-from hearthbook.plans.lineage import checkpoint
+from hearthbook.plans.lineage import checkpoint, columnar_checkpoint
 from hearthbook.plans.ranking import top_per_group
 from hearthbook.plans.running import Span, running_count, with_running
 from hearthbook.plans.sieve import sift
@@ -253,3 +253,18 @@ def test_untouched_transactions_are_not_joined_to_their_origins(spark, configure
     assert rows_of(traced) == [
         (n, "feed", -n) if n % 20 == 0 or n >= 2900 else (n, "ledger", None) for n in range(3_000)
     ]
+
+
+@pytest.mark.parametrize(("max_bytes", "scans"), [("800", 2), ("800000", 1)])
+def test_issued_transactions_take_no_scan_of_their_own(spark, configure, max_bytes, scans):
+    configure({MAX_BROADCAST_BYTES_SETTING: max_bytes})
+    ids = [(None,), (1,), (2,), (2,), (950,), (950,), (951,)]
+    transactions = columnar_checkpoint(literal_frame(spark, ids, "transaction_id bigint"))
+    origins = spark.range(0, 1_000, 2).selectExpr(
+        "id transaction_id", "'feed' source", "-id source_id", "id > 900 is_issued"
+    )
+    intake = Intake(Ledger.of(spark).with_transactions(transactions), origins, None, None, None)
+    traced = intake.transactions()
+    assert plan_of(traced).count(") Scan parquet") == scans
+    expected = [(1, None), (2, -2), (2, -2), (950, -950), (950, -950), (951, None)]
+    assert rows_of(traced, "transaction_id", "source_id") == expected
