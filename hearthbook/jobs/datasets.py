@@ -3,13 +3,15 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthbook.functions.money import total
 from hearthbook.sources.folders import Folder
-from hearthbook.sources.tables import read_rows, write_rows
+from hearthbook.sources.tables import literal_frame, read_rows, write_rows
+
+_CONTROL_FIGURES = "dataset string, row_count bigint, total decimal(22,2)"
 
 
 @dataclass(frozen=True)
@@ -25,22 +27,41 @@ class Dataset:
     control_column: str
     order: Sequence[Column | str] = ()
 
-    def write(self, folder: str, file_format: str = "parquet") -> StructType:
-        """Write the dataset and return the schema to read it with."""
+    def write(
+        self, folder: str, file_format: str = "parquet", tally: Observation | None = None
+    ) -> StructType:
+        """Write the dataset and return the schema to read it with.
+
+        A ``tally`` gets the control figures of the rows as they are written.
+        """
         rows = self.build().sortWithinPartitions("household_id", *self.order)
+        if tally is not None:
+            rows = rows.observe(tally, *self._figures())
         write_rows(rows, f"{folder}/{self.name}", file_format)
         return rows.schema
 
     def control_figures(
-        self, spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        file_format: str = "parquet",
+        tally: Observation | None = None,
     ) -> DataFrame:
-        """One row with ``dataset``, ``row_count`` and ``total``, taken from the written files."""
+        """One row with ``dataset``, ``row_count`` and ``total``.
+
+        They come from the ``tally`` of the write, or without one from the written files.
+        """
+        if tally is not None:
+            counted = (self.name, tally.get["row_count"], tally.get["total"])
+            return literal_frame(spark, [counted], _CONTROL_FIGURES)
         return read_rows(spark, f"{folder}/{self.name}", schema, file_format).select(
-            F.lit(self.name).alias("dataset"),
-            F.count("*").alias("row_count"),
-            total(self.control_column).alias("total"),
+            F.lit(self.name).alias("dataset"), *self._figures()
         )
 
+    def _figures(self) -> list[Column]:
+        return [F.count("*").alias("row_count"), total(self.control_column).alias("total")]
+
 
 def publish(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Write ``rows`` as ``folder/name`` in place of any earlier output, and read them back."""

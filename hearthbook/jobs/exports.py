@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.jobs.datasets import Dataset, publish
@@ -115,16 +116,25 @@ def export_datasets(
     A dataset that fails has the status ``failed`` and an ``error`` in place of control figures.
     It keeps its earlier output, and the others are written all the same.
     """
+    planning = Lock()
+
+    def plan(dataset: Dataset) -> DataFrame:
+        # One at a time, so that each plan reuses the table sizes that earlier ones have counted.
+        with planning:
+            return dataset.build()
 
     def export(dataset: Dataset) -> DataFrame:
+        # Text carries no types, so only reading it back shows what a reader will get.
+        tally = None if file_format in ("csv", "json") else Observation()
+        in_turn = replace(dataset, build=partial(plan, dataset))
         try:
             with Folder(spark, output).publishing() as staging:
-                schema = dataset.write(staging, file_format)
+                schema = in_turn.write(staging, file_format, tally)
         except Exception as error:
             log.exception("Could not export %s", dataset.name)
             failure = (dataset.name, "failed", None, None, f"{type(error).__name__}: {error}")
             return literal_frame(spark, [failure], _MANIFEST)
-        return dataset.control_figures(spark, output, schema, file_format).select(
+        return dataset.control_figures(spark, output, schema, file_format, tally).select(
             "dataset",
             F.lit("ok").alias("status"),
             "row_count",
@@ -132,4 +142,6 @@ def export_datasets(
             F.lit(None).cast("string").alias("error"),
         )
 
-    return reduce(DataFrame.unionByName, run_side_by_side(spark, export, datasets))
+    # The largest dataset heads the list. It starts last, so the others free their shuffles early.
+    manifest = run_side_by_side(spark, export, datasets[::-1])
+    return reduce(DataFrame.unionByName, reversed(manifest))

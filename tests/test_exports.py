@@ -1,15 +1,18 @@
 """Report runs, dashboard exports and the rebuilt ledger."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hearthbook import Ledger, schema
 from hearthbook.catalog import all_queries, plain_sql
 from hearthbook.jobs import exports, reports
+from hearthbook.jobs.datasets import Dataset
 from hearthbook.jobs.rebuild import rebuild_ledger
 from hearthbook.operators.enrichment import enriched_transactions
+from hearthbook.plans import sizes
 from hearthbook.sources.csv import read_csv
-from tests.builders import AS_OF
+from tests.builders import AS_OF, make_ledger
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
@@ -52,6 +55,42 @@ def test_a_failed_dataset_keeps_its_old_output_and_stops_no_other(spark, awkward
     assert_written(spark, tmp_path, datasets, awkward_folder)
 
 
+@pytest.mark.parametrize(
+    "transactions",
+    [[], [{}, {"transaction_id": 1}, {"category_id": None}, {"amount": None, "household_id": 0}]],
+    ids=["empty", "odd"],
+)
+def test_the_manifest_describes_the_files_without_reading_them(spark, tmp_path, transactions):
+    categories = [{"parent_category_id": 1}, {"category_id": 1, "category_type": None}]
+    ledger = make_ledger(spark, transactions=transactions, categories=categories)
+    manifest = exports.export_dashboard(ledger, AS_OF, str(tmp_path))
+    assert not manifest.inputFiles()
+
+    read_back = []
+    for dataset in exports.dashboard_datasets(ledger, AS_OF):
+        values = pq.read_table(tmp_path / dataset.name)[dataset.control_column]
+        read_back.append((dataset.name, "ok", len(values), sum(values.drop_null().to_pylist())))
+    assert_same_rows(rows_of(manifest.drop("error")), read_back)
+    for path in tmp_path.glob("dashboard_transactions/*.parquet"):
+        households = pq.read_table(path)["household_id"].to_pylist()
+        assert households == sorted(households)
+
+
+def test_datasets_share_one_count_of_a_table(spark, small_folder, tmp_path, configure):
+    configure({sizes.MAX_BROADCAST_ROWS_SETTING: "1"})
+    budgets = Ledger.read(spark, small_folder).budgets
+
+    def build():
+        assert not sizes.is_small(budgets)
+        return budgets
+
+    sizes._stored_rows.cache_clear()
+    datasets = [Dataset(name, build, "budget_amount") for name in "abcd"]
+    manifest = exports.export_datasets(spark, datasets, str(tmp_path), "parquet")
+    assert rows_of(manifest, "status") == [("ok",)] * 4
+    assert sizes._stored_rows.cache_info().misses == 1
+
+
 def test_an_unusable_target_falls_back_to_csv(spark, awkward_folder, tmp_path):
     ledger = Ledger.read(spark, awkward_folder)
     (tmp_path / "file").touch()
@@ -66,6 +105,7 @@ def test_an_unusable_target_falls_back_to_csv(spark, awkward_folder, tmp_path):
         for dataset, name in zip(exports.core_datasets(ledger, AS_OF), counterparts, strict=True)
     ]
     assert_same_rows(rows_of(manifest, "dataset", "row_count", "total"), expected)
+    assert manifest.inputFiles()
     original = enriched_transactions(ledger)
     restored = read_csv(spark, f"{fallback}/transactions", original.schema)
     assert rows_of(restored) == rows_of(original)
