incremental_monthly_refresh: look up all waiting days together

Symptom: Every day of the change log scanned and shuffled the whole journal and scanned all stored totals.
Evidence: On 3.5 million transactions and seven days, each day read about 6 million rows and shuffled over 100 MB to record at most 40,000 changes.
Fix: The waiting days share one sifted lookup in the journal and one in the totals. Windows carry each transaction and total from day to day. Each day is still committed under its own label with only the totals it affects.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1346 -> 1049 s, shuffle 2.54 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 2.49 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6725 -> 2862 s, shuffle 73.17 -> 17.35 GB, spill 0.00 -> 0.00 GB, read 45.15 -> 14.78 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 474 -> 403 MB; with hot keys, at 1 GB of input CPU 1402 -> 901 s, shuffle 2.59 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 2.50 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from hearthbook.plans.ranking import first_per_group
 
 
-def deciding_changes(changes: DataFrame) -> DataFrame:
-    """The change with the highest log position for each transaction, with ``is_deleted``."""
-    latest = first_per_group(changes, ["transaction_id"], [F.desc("change_id")])
+def deciding_changes(changes: DataFrame, *within: str) -> DataFrame:
+    """The change with the highest log position for each transaction, with ``is_deleted``.
+
+    Changes that differ in the ``within`` columns are decided separately.
+    """
+    latest = first_per_group(changes, ["transaction_id", *within], [F.desc("change_id")])
     return latest.withColumn("is_deleted", F.col("change_type") == "delete")

@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from hearthbook.plans.joins import drop_keys, keep_keys
 from hearthbook.plans.lineage import checkpoint
+from hearthbook.plans.sieve import sift
 from hearthbook.plans.sizes import is_small
 from hearthbook.sources.folders import Folder
 from hearthbook.sources.ranges import Part, parts_holding, write_parts
@@ -66,20 +67,23 @@ class StoredTable:
         """The current rows. Later writes do not change what the returned DataFrame holds."""
         return self._resolved(*self._live_parts())
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
+    def read_matching(self, keys: DataFrame, sifted: bool = False) -> DataFrame:
         """The current rows that match a row of ``keys``.
 
         Unlike a join with ``read()``, this discards the other rows before versions are resolved,
         so ``keys`` may only have columns that stay the same in all versions of a row. Files are
         skipped if the table's first key column is among them.
+
+        A ``sifted`` lookup reads ``keys`` once more if they are too many to broadcast, and in
+        return keeps most other rows out of the shuffle.
         """
         base, upserts = self._live_parts()
         if self.key[0] in keys.columns:
             wanted = set(parts_holding(base + upserts, keys, self.key[0]))
             base, upserts = ([p for p in parts if p in wanted] for parts in (base, upserts))
-        if not upserts:
-            return keep_keys(self._scan(base, self.schema), keys)
-        return self._latest(keep_keys(self._versions(base + upserts), keys))
+        rows = self._versions(base + upserts) if upserts else self._scan(base, self.schema)
+        matching = keep_keys(sift(rows, keys).candidates if sifted else rows, keys)
+        return self._latest(matching) if upserts else matching
 
     def rows_written(self, label: str) -> DataFrame:
         """The rows that one write brought."""

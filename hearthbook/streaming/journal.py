@@ -1,13 +1,13 @@
 """Turning a change log that is late, repeated and out of order into exact movements."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthbook.operators.changes import deciding_changes
 from hearthbook.schema import ID, TRANSACTIONS
 from hearthbook.sources.stored import StoredTable
-from hearthbook.streaming.live import INITIAL
+from hearthbook.streaming.live import BATCH, INITIAL, upsert_batches
 
 # The columns of a transaction that totals depend on.
 TRACKED_COLUMNS = (
@@ -42,16 +42,23 @@ class ChangeJournal:
         unchanged = {"change_id": F.lit(None), "before": F.lit(None), "after": _image()}
         self.table.replace(transactions.withColumns(unchanged), INITIAL)
 
-    def record(self, changes: DataFrame, label: str) -> None:
-        """Record what the ``changes`` do to the transactions as the journal has them."""
-        incoming = deciding_changes(changes).select(
-            "transaction_id", "change_id", F.when(~F.col("is_deleted"), _image()).alias("after")
+    def record(self, changes: DataFrame, *labels: str) -> None:
+        """Record what the ``changes`` do to the transactions as the journal has them.
+
+        With several labels, each change names its ``BATCH``. The batches are recorded as if they
+        came one after another, but the journal is searched only once.
+        """
+        batch = [BATCH] if len(labels) > 1 else []
+        after = F.when(~F.col("is_deleted"), _image()).alias("after")
+        incoming = deciding_changes(changes, *batch).select(
+            "transaction_id", "change_id", after, *batch
         )
-        recorded = self.table.read_matching(changes.select("transaction_id")).select(
+        stored = self.table.read_matching(changes.select("transaction_id"), sifted=bool(batch))
+        recorded = stored.select(
             "transaction_id", F.col("change_id").alias("recorded"), F.col("after").alias("before")
         )
-        is_newer = F.isnull("recorded") | (F.col("change_id") > F.col("recorded"))
-        self.table.upsert(incoming.join(recorded, "transaction_id", "left").where(is_newer), label)
+        entries = _chained_entries(incoming, recorded) if batch else _entries(incoming, recorded)
+        upsert_batches(self.table, entries, labels)
 
     def movements(self, label: str) -> DataFrame:
         """The rows that a batch took away and put in, with a ``weight`` of -1 and 1.
@@ -70,5 +77,31 @@ class ChangeJournal:
         )
 
 
+def _entries(incoming: DataFrame, recorded: DataFrame) -> DataFrame:
+    known = incoming.join(recorded, "transaction_id", "left")
+    return known.where(_is_newer("change_id", "recorded"))
+
+
+def _chained_entries(incoming: DataFrame, recorded: DataFrame) -> DataFrame:
+    """``_entries`` for several batches, each of which starts from what the earlier ones left."""
+    in_order = Window.partitionBy("transaction_id").orderBy(BATCH)
+    highest = F.max("change_id").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    previous = F.lag(F.struct("change_id", "after")).over(in_order)
+    # As in the join, a change without an id follows on from no other.
+    has_id = F.isnotnull("transaction_id")
+    rising = (
+        incoming.withColumn("highest", F.when(has_id, highest))
+        .where(_is_newer("change_id", "highest"))
+        .withColumn("previous", F.when(has_id, previous))
+    )
+    follows_on = F.isnotnull("previous") & _is_newer("previous.change_id", "recorded")
+    before = F.when(follows_on, F.col("previous.after")).otherwise(F.col("before"))
+    return _entries(rising, recorded).withColumn("before", before)
+
+
+def _is_newer(change_id: str, than: str) -> Column:
+    return F.isnull(than) | (F.col(change_id) > F.col(than))
+
+
 def _image() -> Column:
     return F.struct(*TRACKED_COLUMNS)

@@ -1,15 +1,20 @@
 """What all live tables share: how they start, take a batch and follow a stream."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hearthbook.plans.lineage import spilled
 from hearthbook.sources.stored import StoredTable
 
 INITIAL = "initial"
 
+# Where several batches are taken in together, this column has the position of each row's label.
+BATCH = "batch_position"
+
 
 class LiveTable(ABC):
     """A result that is stored in ``folder`` together with all that is needed to resume it."""
@@ -45,13 +50,51 @@ class LiveTable(ABC):
         return self.read()
 
 
-def add_to_totals(totals: StoredTable, deltas: DataFrame, label: str, count: str) -> None:
-    """Add signed ``deltas`` to the totals of their keys; a total whose ``count`` is 0 goes away."""
+def upsert_batches(
+    table: StoredTable, rows: DataFrame, labels: Sequence[str], remove: Column | None = None
+) -> None:
+    """Compute ``rows`` once, and commit those of each ``BATCH`` in turn under its own label."""
+    if len(labels) == 1:
+        table.upsert(rows, labels[0], remove)
+        return
+    # Without this, every task would sort its rows once more and leave a small file for each batch.
+    by_batch = rows.select(*table.schema.names, BATCH).hint("rebalance", BATCH)
+    with spilled(by_batch, BATCH) as saved:
+        for position, label in enumerate(labels):
+            table.upsert(saved.where(F.col(BATCH) == position), label, remove)
+
+
+def add_to_totals(
+    totals: StoredTable, deltas: DataFrame, label: str | Sequence[str], count: str
+) -> None:
+    """Add signed ``deltas`` to the totals of their keys; a total whose ``count`` is 0 goes away.
+
+    With several labels, ``deltas`` has one row per key and ``BATCH``. The stored totals are then
+    looked up once for all the batches.
+    """
+    labels = [label] if isinstance(label, str) else label
     measures = [name for name in totals.schema.names if name not in totals.key]
-    affected = totals.read_matching(deltas.select(totals.key))
-    updated = (
-        affected.unionByName(deltas.select(totals.schema.names))
-        .groupBy(totals.key)
-        .agg(*[F.sum(name).alias(name) for name in measures])
+    affected = totals.read_matching(deltas.select(totals.key), sifted=len(labels) > 1)
+    if len(labels) == 1:
+        updated = (
+            affected.unionByName(deltas.select(totals.schema.names))
+            .groupBy(totals.key)
+            .agg(*[F.sum(name).alias(name) for name in measures])
+        )
+    else:
+        steps = affected.withColumn(BATCH, F.lit(-1)).unionByName(deltas)
+        updated = _running_totals(steps, totals.key, measures, count).where(F.col(BATCH) >= 0)
+    upsert_batches(totals, updated, labels, remove=F.col(count) == 0)
+
+
+def _running_totals(
+    steps: DataFrame, key: Sequence[str], measures: Sequence[str], count: str
+) -> DataFrame:
+    """Each total after each batch. One that went away begins anew, from null rather than 0."""
+    so_far = Window.partitionBy(*key).orderBy(BATCH)
+    since_beginning = Window.partitionBy(*key, "_beginnings").orderBy(BATCH)
+    return (
+        steps.withColumn("_begins", F.sum(count).over(so_far) == F.col(count))
+        .withColumn("_beginnings", F.count_if("_begins").over(so_far))
+        .withColumns({name: F.sum(name).over(since_beginning) for name in measures})
     )
-    totals.upsert(updated, label, remove=F.col(count) == 0)

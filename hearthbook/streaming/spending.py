@@ -1,6 +1,7 @@
 """Monthly spending totals that follow new transactions or the change log."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from hearthbook.plans.lineage import checkpoint
 from hearthbook.schema import TIMESTAMP
 from hearthbook.sources.stored import StoredTable
 from hearthbook.streaming.journal import ChangeJournal
-from hearthbook.streaming.live import INITIAL, LiveTable, add_to_totals
+from hearthbook.streaming.live import BATCH, INITIAL, LiveTable, add_to_totals
 
 _MEASURES = "monthly_spend decimal(22,2), transaction_count bigint"
 
@@ -59,8 +60,9 @@ class MonthlyCategoryTotals(LiveTable):
         self._journal.seed(self._transactions)
         self._totals.replace(_by_month(self._transactions.withColumn("weight", F.lit(1))), INITIAL)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self._journal.record(batch, label)
+    def apply(self, batch: DataFrame, label: str, *later: str) -> None:
+        """With ``later`` labels, take in several batches, whose rows each name their ``BATCH``."""
+        self._journal.record(batch, label, *later)
         self._follow_journal()
 
     def read(self) -> DataFrame:
@@ -71,27 +73,44 @@ class MonthlyCategoryTotals(LiveTable):
 
         A batch is known by its day and a checksum of its change ids. Applied batches are passed
         over. Any other delivery for a day is applied, and only its new changes have an effect.
+
+        The waiting days share one search of the journal and one of the totals, and each is still
+        committed on its own.
         """
         self.prepare()
         self._follow_journal()
-        changed_at = F.col("changed_at")
         checksum = F.sum(F.xxhash64("change_id").cast("decimal(28,0)"))
         applied = set(self._journal.table.labels())
-        for day, content in sorted(changes.groupBy(F.to_date(changed_at)).agg(checksum).collect()):
-            if (label := f"{day}_{content}") not in applied:
-                start, end = (F.lit(day + timedelta(days=n)).cast(TIMESTAMP) for n in (0, 1))
-                self.apply(changes.where((changed_at >= start) & (changed_at < end)), label)
+        days = sorted(changes.groupBy(F.to_date("changed_at")).agg(checksum).collect())
+        labels = {day: f"{day}_{content}" for day, content in days}
+        if waiting := {day: label for day, label in labels.items() if label not in applied}:
+            self.apply(_in_daily_batches(changes, list(waiting)), *waiting.values())
         return self.read()
 
     def _follow_journal(self) -> None:
-        for label in self._journal.table.labels_missing_from(self._totals):
-            deltas = _by_month(self._journal.movements(label))
-            add_to_totals(self._totals, deltas, label, "transaction_count")
+        if labels := self._journal.table.labels_missing_from(self._totals):
+            movements = [
+                self._journal.movements(label).withColumn(BATCH, F.lit(position))
+                for position, label in enumerate(labels)
+            ]
+            deltas = checkpoint(_by_month(reduce(DataFrame.union, movements), BATCH))
+            add_to_totals(self._totals, deltas, labels, "transaction_count")
+
+
+def _in_daily_batches(changes: DataFrame, days: list[date]) -> DataFrame:
+    """The changes made on the ascending ``days``, with the position of their day as ``BATCH``."""
+    changed_at = F.col("changed_at")
+    start, end = (F.lit(day).cast(TIMESTAMP) for day in (days[0], days[-1] + timedelta(days=1)))
+    return (
+        changes.where((changed_at >= start) & (changed_at < end))
+        .withColumn(BATCH, F.array_position(F.lit(days), F.to_date(changed_at)) - 1)
+        .where(F.col(BATCH) >= 0)
+    )
 
 
-def _by_month(movements: DataFrame) -> DataFrame:
+def _by_month(movements: DataFrame, *within: str) -> DataFrame:
     return (
         movements.where(is_debit())
-        .groupBy("household_id", transaction_month(), "category_id")
+        .groupBy("household_id", transaction_month(), "category_id", *within)
         .agg(F.sum("amount").alias("monthly_spend"), F.sum("weight").alias("transaction_count"))
     )

@@ -1,5 +1,7 @@
 """Live tables end up equal to the batch result, however the feed is cut and wherever they stop."""
 
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,6 +10,7 @@ from hearthbook.catalog import plain_sql
 from hearthbook.jobs.rebuild import save_ledger
 from hearthbook.plans.sizes import MAX_BROADCAST_BYTES_SETTING
 from hearthbook.sources.ranges import MAX_FILE_ROWS_SETTING
+from hearthbook.sources.stored import StoredTable
 from hearthbook.sources.tables import stream_table
 from hearthbook.streaming import queries
 from hearthbook.streaming.alerts import LiveBudgetAlerts
@@ -69,6 +72,47 @@ def test_a_batch_writes_only_the_totals_it_affects(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/totals/[0-9a-f]*").count() == 50 + 2
 
 
+def test_waiting_days_share_one_search_of_each_stored_table(spark, tmp_path):
+    days = [{"transaction_id": 1, "amount": n, "changed_at": f"2025-10-2{n}"} for n in range(4)]
+    totals = MonthlyCategoryTotals(make_ledger(spark, transactions=[{}, {}]), str(tmp_path))
+    search = StoredTable.read_matching
+    with patch.object(StoredTable, "read_matching", autospec=True, side_effect=search) as searched:
+        result = totals.refresh_daily(frame(spark, schema.CHANGES, days))
+    assert searched.call_count == 2
+    assert rows_of(result, "monthly_spend", "transaction_count") == [(13, 2)]
+
+
+@pytest.mark.parametrize("max_bytes", ["80", "10000000"])
+def test_days_taken_together_commit_what_they_would_singly(spark, tmp_path, configure, max_bytes):
+    def change(day, change_id, transaction_id, **fields):
+        ids = {"change_id": change_id, "transaction_id": transaction_id}
+        return {**ids, "changed_at": f"2025-10-2{day}", "amount": change_id, **fields}
+
+    def commits(totals):
+        tables = (totals._journal.table, totals._totals)
+        return [(label, rows_of(t.rows_written(label))) for t in tables for label in t.labels()]
+
+    configure({MAX_BROADCAST_BYTES_SETTING: max_bytes})
+    outdated = [change(0, 15, 1), change(1, 12, 1), change(2, 17, 1), change(3, 16, 1)]
+    stored_twice = [change(1, 21, 2), change(2, 22, 2, category_id=None), change(1, 21, 2)]
+    emptied = [change(1, 31, 3, change_type="delete"), change(3, 32, 3, category_id=3, amount=None)]
+    nulls = [change(1, 42, None), change(2, 41, None), change(1, None, 5), change(2, 51, 5)]
+    untyped = [change(2, 61, 6, transaction_type=None), change(3, 62, 5, change_type=None)]
+    changes = frame(spark, schema.CHANGES, outdated + stored_twice + emptied + nulls + untyped)
+    ledger = make_ledger(spark, transactions=[{}, {}, {"category_id": 3}, {"transaction_id": 2}])
+
+    singly, together = (MonthlyCategoryTotals(ledger, f"{tmp_path}/{name}") for name in "ab")
+    for totals, days in ((singly, range(4)), (together, (0, 3))):
+        for day in days:
+            totals.refresh_daily(changes.where(f"changed_at <= '2025-10-2{day}'"))
+    assert commits(together) == commits(singly)
+    assert rows_of(together.read(), "category_id", "monthly_spend", "transaction_count") == [
+        (None, 44, 2),
+        (1, 100, 3),
+        (3, None, 1),
+    ]
+
+
 def test_an_alert_is_raised_updated_and_withdrawn(spark, tmp_path):
     ledger = make_ledger(
         spark, categories=[{"parent_category_id": 9}], budgets=[{"budget_amount": 10}]
